@@ -9,7 +9,7 @@ from roadtick.functions.clock import HOUR, window_start
 from roadtick.functions.readings import all_present
 from roadtick.operators.link_traffic import SPEED_PERCENTILES, speed_readings
 
-# 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 8 KB.
+# 2^14 HyperLogLog registers of one byte each give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # Percentile ranks are off by at most one part in this many.

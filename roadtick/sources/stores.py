@@ -179,7 +179,7 @@ class KeyedTable(ParquetTable):
         oldest = {}
         for part in parts:
             oldest.setdefault(part.date, part)
-        base = self._scan(list(oldest.values())).drop("commit", "label")
+        base = self._scan(list(oldest.values())).drop("label")
         revisions = [part for part in parts if part is not oldest[part.date]]
         if not revisions:
             return base
@@ -187,7 +187,7 @@ class KeyedTable(ParquetTable):
         revised = self._scan(revisions)
         values = [name for name in self.schema.names if name not in self.key]
         latest = revised.groupBy(*self.key, *self._partitions).agg(
-            *(F.max_by(name, "commit").alias(name) for name in values)
+            F.max("commit").alias("commit"), *(F.max_by(v, "commit").alias(v) for v in values)
         )
         untouched = join_lookup(base, revised.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(latest)

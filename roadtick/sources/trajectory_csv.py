@@ -23,6 +23,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_READ_OPTIONS = {
+    "multiLine": True,
+    # Check every file's header instead of trusting the first.
+    "enforceSchema": False,
+    # Left at its default, the parser takes NUL for this character and drops it from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
+
 # What a finished or interrupted export leaves in its folder.
 _EXPORT_FILES = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
 
@@ -46,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = TRAJECTORY) ->
     Text may span lines. Columns outside ``schema`` are ignored; absent ones and unreadable values
     are null. A file with another header fails the job: see ``read_csv_lines`` for mixed layouts.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    texts = spark.read.options(**_DIALECT, **_READ_OPTIONS).csv(path)
     texts = texts.withColumns({n: F.lit(None) for n in schema.names if n not in texts.columns})
     return texts.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 

@@ -1,24 +1,24 @@
 """Comparing Spark results with expected rows or with DuckDB."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadtick.schemas import TABLES
 
-_DUCKDB_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+_DUCKDB_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as bare UTC readings whatever the machine's zone."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
-    return [
-        tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row)
-        for row in zip(*columns)
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in frame.toArrow().columns
     ]
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
