@@ -206,7 +206,7 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], str] = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadtick", description="Road-traffic telemetry on Spark.")
+    parser = argparse.ArgumentParser(prog="roadtick", description="Road-traffic telemetry.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         name, summary = command.__name__.lstrip("_"), command.__doc__

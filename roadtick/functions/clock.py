@@ -68,6 +68,16 @@ def event_time(started_at: Column | str, tick: Column) -> Column:
     return add_seconds(window_start(started_at, 1), tick)
 
 
+def time_span(earliest: str, latest: str) -> list[Column]:
+    """Aggregates: the first and the last time in two columns, as microseconds for ``in_span``."""
+    return [F.min(F.unix_micros(earliest)), F.max(F.unix_micros(latest))]
+
+
+def in_span(time: str, first: int | None, last: int | None) -> Column:
+    """Whether ``time`` is within a fetched ``time_span``, as a filter that scans can use."""
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` with an explicit zone; Spark would read a bare one in the machine's zone."""
     if moment.tzinfo is None:

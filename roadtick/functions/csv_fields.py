@@ -26,8 +26,8 @@ def _unquote(field: Column) -> Column:
 
 
 def read_field(text: Column, data_type: DataType) -> Column:
-    """A field as the given text, integer or floating-point type; null if empty or unreadable."""
+    """A field as the given text, integer or floating-point type; null if it is unreadable."""
     if isinstance(data_type, StringType):
-        return F.when(text != "", text)
+        return text
     shape = _INTEGER if isinstance(data_type, IntegralType) else _DECIMAL
     return F.when(text.rlike(shape), text.try_cast(data_type))

@@ -1,9 +1,13 @@
 """The wire format: one UTF-8 JSON object with eight fields per position event."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtick.functions.readings import is_finite
 from roadtick.schemas import EVENT_FIELDS, READING_FIELDS, SENT_EVENT
 
 # Spark puts NaN and the infinities in quotes, whereas the wire format has them bare. Text inside a
@@ -15,7 +19,9 @@ def encode_json(time_text: Column) -> Column:
     """The row's event fields as a message payload. Nulls are written out, not left out."""
     fields = [time_text.alias(name) if name == "time" else F.col(name) for name in EVENT_FIELDS]
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1$2").cast("binary")
+    has_special_number = reduce(or_, (~is_finite(name) for name in READING_FIELDS))
+    unquoted = F.regexp_replace(text, _QUOTED_SPECIAL_NUMBER, "$1$2")
+    return F.when(has_special_number, unquoted).otherwise(text).cast("binary")
 
 
 def decode_utf8(payload: Column) -> Column:
@@ -23,11 +29,18 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def decode_json(text: Column, schema: StructType = SENT_EVENT) -> Column:
-    """Message text as a struct. Unreadable fields are null, and all are if the JSON is broken."""
-    return F.from_json(text, schema)
+def decode_json(payload: Column, schema: StructType = SENT_EVENT) -> Column:
+    """A payload as a struct. Unreadable fields are null, and all are if the JSON is broken."""
+    return F.from_json(payload.cast("string"), schema)
 
 
-def field_texts(text: Column) -> Column:
+def field_texts(payload: Column) -> Column:
     """A JSON object as a map from field name to value text; null for anything but an object."""
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(payload.cast("string"), "map<string,string>")
+
+
+def field_count(payload: Column) -> Column:
+    """How many fields a JSON object has; null for anything but an object."""
+    # Listing the keys is several times faster than reading the values, but gives up at a bare NaN.
+    keys = F.json_object_keys(payload.cast("string"))
+    return F.array_size(F.coalesce(keys, F.map_keys(field_texts(payload))))

@@ -5,6 +5,7 @@ far too long. With blocks, a task advances as far as its edges reach, and Spark
 crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013).
 """
 
+import math
 import sys
 from collections.abc import Callable
 from typing import NamedTuple
@@ -14,19 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.toolkit.ranking import with_place
+from roadtick.workspace import materialise
 
-EDGES_PER_BLOCK = 50_000
+# Plain Python walks this many edges in about the time that Spark needs to start a step.
+EDGES_PER_BLOCK = 200_000
 
 
 class Blocks(NamedTuple):
-    """Edges with a ``block`` number, and how many edges there are."""
+    """A graph's ``edges`` with their ``block`` numbers.
+
+    ``exits`` pairs each ``node`` with every ``block`` in which an edge leaves it.
+    """
 
     edges: DataFrame
+    exits: DataFrame
     edge_count: int
-
-    def exits(self) -> DataFrame:
-        """Each ``node`` with every ``block`` in which an edge leaves it."""
-        return self.edges.select(F.col("src").alias("node"), "block").distinct()
+    block_count: int
 
 
 def split_into_blocks(edges: DataFrame, edges_per_block: int) -> Blocks:
@@ -35,9 +39,19 @@ def split_into_blocks(edges: DataFrame, edges_per_block: int) -> Blocks:
     Nodes that lie close together tend to be named alike, which keeps most paths inside one block.
     Other names make the algorithms slower, never wrong.
     """
-    numbered, edge_count = with_place(edges, "src", "dst")
+    edges = materialise(edges.withColumn("block", F.lit(0).cast("long")), "edges")
+    edge_count = edges.count()
+    block_count = math.ceil(edge_count / edges_per_block)
+    if block_count <= 1:
+        return Blocks(edges, _exits(edges), edge_count, block_count)
+
     block = F.floor((F.col("place") - 1) / edges_per_block)
-    return Blocks(numbered.withColumn("block", block).drop("place"), edge_count)
+    edges = with_place(edges, "src", "dst").withColumn("block", block).drop("place")
+    return Blocks(edges, materialise(_exits(edges), "exits"), edge_count, block_count)
+
+
+def _exits(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("src").alias("node"), "block").distinct()
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

@@ -3,10 +3,9 @@
 In each pass every node takes the name of a connected node with a low random rank, and the edges are
 renamed to match. That removes a constant share of the nodes, so the number of passes grows with the
 logarithm of the graph's size, whatever its shape (Bögeholz et al., "In-database connected component
-analysis", 2020). Tasks first merge whatever edges they hold, which usually leaves only a few passes.
+analysis", 2020). Tasks first merge the edges that they hold, which usually leaves few passes.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     passes = []
     while not passes or not edges.isEmpty():
         roots = materialise(_nearby_roots(edges, len(passes), edges_per_chunk), "component-roots")
-        edges = materialise(contract(edges, roots), "component-edges")
+        edges = materialise(edges_between_roots(edges, roots), "component-edges")
         passes.append(roots)
 
     # Later passes are smaller, so the renamings are chained from the last one back.
@@ -47,7 +46,7 @@ def rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
-def contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def edges_between_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct edges between different roots."""
     renamed = rename(rename(edges, "src", roots), "dst", roots)
     return renamed.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
@@ -55,8 +54,8 @@ def contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _nearby_roots(edges: DataFrame, salt: int, edges_per_chunk: int) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(salt)) for end in edges.columns})
-    proposals = ranked.mapInPandas(
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(salt)) for end in ("src", "dst")}
+    proposals = edges.withColumns(ranks).mapInPandas(
         lambda batches: map(_merge_chunk, _chunks(batches, edges_per_chunk)),
         f"node {node_type}, root {node_type}, rank long",
     )
@@ -65,13 +64,15 @@ def _nearby_roots(edges: DataFrame, salt: int, edges_per_chunk: int) -> DataFram
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """The same rows in frames of less than twice ``size``."""
-    pieces = (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
     held = []
-    for piece in itertools.chain(pieces, [None]):
-        if held and (piece is None or sum(map(len, held)) >= size):
-            yield pd.concat(held)
-            held = []
-        held.append(piece)
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            held.append(batch[start : start + size])
+            if sum(map(len, held)) >= size:
+                yield pd.concat(held)
+                held = []
+    if held:
+        yield pd.concat(held)
 
 
 @runs_in_tasks

@@ -13,10 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import EDGES_PER_BLOCK, nodes_of, runs_in_tasks, split_into_blocks
+from roadtick.graphs.blocks import nodes_of, runs_in_tasks, split_into_blocks
 from roadtick.toolkit.joins import join_lookup
 from roadtick.workspace import materialise
 
+# The work in a block is vectorised, so a block can be large.
+EDGES_PER_BLOCK = 1_000_000
+
 
 def pagerank(
     edges: DataFrame,
@@ -24,7 +27,7 @@ def pagerank(
     tolerance: float = 1e-4,
     edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
-    """Each ``node`` with its ``score``. Scores sum to 1, and ``tolerance`` is their relative error."""
+    """Each ``node`` with its ``score``; they sum to 1, and ``tolerance`` is the relative error."""
     blocks = split_into_blocks(edges.select("src", "dst", "weight"), edges_per_block)
     senders = blocks.edges.groupBy("src").agg(
         F.sum("weight").alias("out_weight"),
@@ -44,7 +47,7 @@ def pagerank(
     while True:
         unsent = masses.where(F.col("unsent") > 0).select("node", "unsent")
         arrived = (
-            join_lookup(unsent, blocks.exits(), "node")
+            join_lookup(unsent, blocks.exits, "node")
             .groupBy("block")
             .cogroup(shares.groupBy("block"))
             .applyInPandas(
@@ -66,7 +69,7 @@ def pagerank(
 
 @runs_in_tasks
 def _spread_in_block(masses, edges, *, negligible):
-    """Pass mass along one block's edges, and on from every node whose edges are all in the block."""
+    """Pass mass along a block's edges, and on from every node that has all its edges in it."""
     ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
     src, dst = ends.reshape(2, -1)
     share = edges["share"].to_numpy()

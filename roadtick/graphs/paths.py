@@ -13,10 +13,13 @@ from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.ranking import with_place
 from roadtick.workspace import materialise
 
-SEARCHES_PER_TASK = 256
+SEARCHES_PER_TASK = 512
+
+# Every task gets its own copy of a block, so many short searches do better with small blocks.
+EDGES_PER_SMALL_BLOCK = 10_000
 
 # A node with more outgoing edges than this is a hub.
-HUB_DEGREE = 64
+HUB_DEGREE = 128
 
 _LABEL_SCHEMA = "search long, node string, distance double, seed string, via string, limit double"
 _LABEL_COLUMNS = ["search", "node", "distance", "seed", "via", "limit"]
@@ -40,25 +43,23 @@ def search(edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDGES_PER_
         F.col("node").alias("seed"),
         F.lit(None).cast("string").alias("via"),
         F.col("limit").cast("double"),
-        F.lit(-1).cast("long").alias("improved_in"),
     )
+    news = join_lookup(labels, blocks.exits, "node")
     while True:
-        # A block that improved a label has already followed it as far as its own edges go.
-        news = join_lookup(labels.dropna(subset="improved_in"), blocks.exits(), "node")
-        news = news.where(F.col("block") != F.col("improved_in"))
-        if news.isEmpty():
-            return labels.drop("improved_in")
-        found = _follow(news, blocks.edges)
         # Null sorts first, so a label that is no better than the known one does not displace it.
         best = F.min(F.struct("distance", "seed", "improved_in", "via", "limit"))
         labels = materialise(
             labels.drop("improved_in")
-            .unionByName(found, allowMissingColumns=True)
+            .unionByName(_follow(news, blocks.edges), allowMissingColumns=True)
             .groupBy("search", "node")
             .agg(best.alias("best"))
             .select("search", "node", "best.*"),
             "path-labels",
         )
+        # A block that improved a label has already followed it as far as its own edges go.
+        news = join_lookup(labels, blocks.exits, "node").where("block != improved_in")
+        if blocks.block_count <= 1 or news.isEmpty():
+            return labels.drop("improved_in")
 
 
 def _follow(news: DataFrame, block_edges: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def _search_block(task, labels, edges):
     return pd.DataFrame(rows, columns=_LABEL_COLUMNS).assign(improved_in=task[0])
 
 
-def distances_from(edges: DataFrame, node: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def distances_from(
+    edges: DataFrame, node: str, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """Every ``node`` that can be reached from one, with its ``distance`` and last edge ``via``."""
-    seed = edges.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("search"),
-        F.lit(node).alias("node"),
-        F.lit(0.0).alias("distance"),
-        F.lit(math.inf).alias("limit"),
+    seed = edges.sparkSession.sql(
+        "VALUES (0, :node, 0, double('inf')) AS seeds(search, node, distance, limit)",
+        args={"node": node},
     )
     return search(edges, seed, edges_per_block).select("node", "distance", "via")
 
@@ -112,7 +113,7 @@ def distances_from(edges: DataFrame, node: str, edges_per_block: int = EDGES_PER
 def distances_between(
     edges: DataFrame,
     pairs: DataFrame,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    edges_per_block: int = EDGES_PER_SMALL_BLOCK,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """The shortest ``distance`` for pairs of ``source``, ``target`` and a ``known`` path length.
@@ -145,10 +146,9 @@ def distances_between(
 
 
 def _surroundings(edges: DataFrame, sources: DataFrame, edges_per_block: int) -> DataFrame:
-    """``source``, ``target``, ``distance`` and ``limit`` for all that is within a source's limit."""
+    """Each ``source`` with every ``target`` whose ``distance`` is within its ``limit``."""
     # Numbering by name puts neighbours, which need the same blocks, into the same tasks.
-    numbered, _ = with_place(sources, "source")
-    seeds = numbered.select(
+    seeds = with_place(sources, "source").select(
         F.col("place").alias("search"),
         F.col("source").alias("node"),
         F.lit(0.0).alias("distance"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.graphs.blocks import EDGES_PER_BLOCK, nodes_of, runs_in_tasks, split_into_blocks
-from roadtick.graphs.components import connected_components, contract, rename
+from roadtick.graphs.components import connected_components, edges_between_roots, rename
 from roadtick.graphs.paths import search
 from roadtick.toolkit.joins import join_lookup
 from roadtick.workspace import materialise
@@ -29,7 +29,7 @@ def strong_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK)
     for salt in count():
         blocks = split_into_blocks(remaining, edges_per_block)
         remaining = blocks.edges.drop("block")
-        is_last = blocks.edge_count <= edges_per_block
+        is_last = blocks.block_count <= 1
         if is_last or blocks.edge_count <= edges_before / 2:
             by_block = blocks.edges.groupBy("block")
             together = by_block.applyInPandas(_cycles_in_block, "src string, dst string")
@@ -41,7 +41,7 @@ def strong_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK)
         owners = materialise(rename(owners, "root", roots), "strong-components")
         if is_last:
             return owners
-        remaining = contract(remaining, roots)
+        remaining = edges_between_roots(remaining, roots)
 
 
 def _split_by_colour(

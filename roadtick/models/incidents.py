@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import MINUTE, seconds_between, window_number
 from roadtick.functions.readings import is_standing
-from roadtick.operators.diagrams import with_map_position
+from roadtick.operators.diagrams import map_segments, with_map_position
 from roadtick.operators.events import TICK_SECONDS
 from roadtick.operators.fixes import with_adjacent_fixes
 from roadtick.operators.roads import on_roads
@@ -23,7 +23,6 @@ from roadtick.toolkit.sequences import (
     how_many,
     lowest,
     summarise_spells,
-    total,
     with_neighbours,
 )
 from roadtick.workspace import materialise
@@ -33,7 +32,7 @@ _CLOSE_METRES = 40.0
 
 
 def detect_incidents(
-    fixes: DataFrame, links: DataFrame, nodes: DataFrame, min_seconds: int = 45
+    fixes: DataFrame, links: DataFrame, nodes: DataFrame, min_seconds: int = 60
 ) -> DataFrame:
     """One row per incident, with its place, ``start_time`` and ``end_time``.
 
@@ -51,7 +50,7 @@ def detect_incidents(
         F.when(F.col("vehicles") > 1, "blocked_road").otherwise("breakdown").alias("kind"),
         "vehicles",
     )
-    located = with_map_position(incidents, links, nodes, how="left")
+    located = with_map_position(incidents, map_segments(links, nodes), how="left")
     return located.select("link", "position", "x", "y", *incidents.columns[2:])
 
 
@@ -76,7 +75,8 @@ def _long_standstills(
     )
     seconds = seconds_between("start_time", "end_time")
     cycles = signal_plans(nodes).select(F.col("node").alias("to_node"), "cycle_seconds")
-    placed = on_roads(spells.where(seconds >= min_seconds), links, "from_node", "to_node", "length_m")
+    lasting = spells.where(seconds >= min_seconds)
+    placed = on_roads(lasting, links, "from_node", "to_node", "length_m")
     return (
         join_lookup(placed, cycles, "to_node", "left")
         .where(seconds > F.coalesce("cycle_seconds", F.lit(0)))
@@ -91,8 +91,8 @@ def _with_cause(standstills: DataFrame) -> DataFrame:
     minutes = F.sequence(window_number("start_time", MINUTE), window_number("end_time", MINUTE))
     full_exits = (
         standstills.where(F.col("position") <= _CLOSE_METRES)
-        .select(F.col("from_node").alias("to_node"), F.explode(minutes).alias("minute"), "start_time")
-        .groupBy("to_node", "minute")
+        .withColumn("minute", F.explode(minutes))
+        .groupBy(F.col("from_node").alias("to_node"), "minute")
         .agg(F.min("start_time").alias("exit_full_since"))
     )
     by_start = standstills.withColumn("minute", window_number("start_time", MINUTE))

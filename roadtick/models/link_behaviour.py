@@ -63,7 +63,7 @@ def link_profiles(stats: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add each road's k-means ``cluster``; the three fractions share a scale and are not rescaled."""
+    """Add each road's k-means ``cluster``; the three fractions need no rescaling."""
     profiles = materialise(profiles, "link-profiles")
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))

@@ -40,7 +40,7 @@ def impute_speeds(history: DataFrame, links: DataFrame, train_before: datetime)
 
 
 def _observed_motion(records: DataFrame, links: DataFrame) -> DataFrame:
-    """Per vehicle and time, the speeds of the moves ``arriving`` there and ``leaving`` from there."""
+    """Per vehicle and time, the speeds of the ``arriving`` and the ``leaving`` move."""
     # A moment that needs an estimate gives no target, or its copies would shape that estimate.
     all_known = F.count("actual_speed") == F.count("*")
     moments = (
@@ -64,7 +64,7 @@ def _observed_motion(records: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _move_speed(start: str, end: str) -> Column:
-    """The mean speed between two positions with these column prefixes; null if it is implausible."""
+    """The mean speed between two positions with these column prefixes; null if implausible."""
     same_link = F.col(f"{start}link") == F.col(f"{end}link")
     offset = F.when(same_link, 0.0).otherwise(F.col(f"{start}length_m"))
     metres = offset + F.col(f"{end}position") - F.col(f"{start}position")

@@ -1,73 +1,87 @@
 """The chance that a vehicle will be standing a few seconds from now."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import add_seconds, instant
 from roadtick.functions.readings import STANDING_SPEED, if_usable, is_standing
+from roadtick.operators.fixes import is_fix
 from roadtick.operators.roads import on_roads
-from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.joins import broadcast_if_small, join_lookup
 from roadtick.workspace import materialise
 
 # Class borders: speed in metres per second, and the room ahead in seconds at that speed.
 _SPEED_CLASSES = (STANDING_SPEED, 5, 10, 15)
 _HEADWAY_CLASSES = (1, 3, 5, 7, 10, 20, 50)
 
-# Ever finer descriptions of a vehicle's situation; the finest has fewer than a thousand values.
+# Ever finer descriptions of a vehicle's situation, and how many values the finest can take.
 _SITUATIONS = (
     ["speed_class", "at_signal"],
     ["speed_class", "at_signal", "to_stop_line", "to_leader"],
 )
+_MAX_SITUATIONS = (len(_SPEED_CLASSES) + 1) * 2 * (len(_HEADWAY_CLASSES) + 2) ** 2
 
 # How many examples' worth of weight a situation gives to the coarser estimate before it.
 _PRIOR_EXAMPLES = 5
 
 
 def predict_stops(
-    fixes: DataFrame, links: DataFrame, train_before: datetime, seconds_ahead: int = 10
+    history: DataFrame, links: DataFrame, train_before: datetime, seconds_ahead: int = 10
 ) -> DataFrame:
     """Learn how often each situation ended in a stop before ``train_before``; score later fixes.
 
     A fix is an example if its vehicle has another exactly ``seconds_ahead`` later, which tells
     whether it was then ``standing``.
     """
-    outcomes = fixes.select(
-        "name", add_seconds("time", -seconds_ahead).alias("time"), is_standing().alias("standing")
+    examples = materialise(_examples(history, links, seconds_ahead), "stop-examples")
+    outcomes = (
+        examples.where(F.col("time") < instant(train_before - timedelta(seconds=seconds_ahead)))
+        .groupBy(*_SITUATIONS[-1])
+        .agg(F.count_if("standing").alias("stops"), F.count("*").alias("seen"))
     )
-    examples = materialise(
-        _situations(fixes.join(outcomes, ["name", "time"]), links), "stop-examples"
-    )
-    training = examples.where(add_seconds("time", seconds_ahead) < instant(train_before))
 
     scored = examples.where(F.col("time") >= instant(train_before))
     scored = scored.withColumn("probability", F.lit(0.5))
     for situation in _SITUATIONS:
-        learnt = training.groupBy(*situation).agg(
-            F.count_if("standing").alias("stops"), F.count("*").alias("seen")
-        )
+        learnt = outcomes.groupBy(*situation).agg(*(F.sum(n).alias(n) for n in ("stops", "seen")))
         prior_stops = _PRIOR_EXAMPLES * F.col("probability")
         refined = (F.col("stops") + prior_stops) / (F.col("seen") + _PRIOR_EXAMPLES)
         scored = (
-            join_lookup(scored, F.broadcast(learnt), situation, "left")
+            join_lookup(scored, broadcast_if_small(learnt, _MAX_SITUATIONS), situation, "left")
             .withColumn("probability", F.coalesce(refined, "probability"))
             .drop("stops", "seen")
         )
     return scored.select("name", "time", "standing", "probability")
 
 
-def _situations(examples: DataFrame, links: DataFrame) -> DataFrame:
+def _examples(history: DataFrame, links: DataFrame, seconds_ahead: int) -> DataFrame:
+    """Each fix's situation next to its outcome.
+
+    A record is filed under its own time as a situation and under the earlier time as an outcome. So
+    one aggregate both picks the lowest record among copies and pairs the two.
+    """
     pace = F.greatest("speed", F.lit(STANDING_SPEED))
-    to_stop_line = (F.col("length_m") - F.col("position")) / pace
-    return on_roads(examples, links, "length_m", "signal_group", how="left").select(
-        "name",
-        "time",
-        "standing",
-        _class_of(F.col("speed"), _SPEED_CLASSES).alias("speed_class"),
-        F.isnotnull("signal_group").alias("at_signal"),
-        _class_of(to_stop_line, _HEADWAY_CLASSES).alias("to_stop_line"),
-        _class_of(if_usable("spacing") / pace, _HEADWAY_CLASSES).alias("to_leader"),
+    situation = {
+        "speed_class": _class_of(F.col("speed"), _SPEED_CLASSES),
+        "at_signal": F.isnotnull("signal_group"),
+        "to_stop_line": _class_of((F.col("length_m") - F.col("position")) / pace, _HEADWAY_CLASSES),
+        "to_leader": _class_of(if_usable("spacing") / pace, _HEADWAY_CLASSES),
+    }
+    as_situation, as_outcome = (
+        F.when(F.col("ahead") == ahead, F.col("record_id")) for ahead in (0, seconds_ahead)
+    )
+    return (
+        on_roads(history.where(is_fix()), links, "length_m", "signal_group", how="left")
+        .withColumns(situation)
+        .withColumn("ahead", F.explode(F.lit([0, seconds_ahead])))
+        .groupBy("name", add_seconds("time", -F.col("ahead")).alias("time"))
+        .agg(
+            *(F.min_by(name, as_situation).alias(name) for name in situation),
+            F.min_by(is_standing(), as_outcome).alias("standing"),
+        )
+        .dropna(subset=["speed_class", "standing"])
     )
 
 

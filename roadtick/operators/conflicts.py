@@ -14,9 +14,11 @@ def with_leader(fixes: DataFrame) -> DataFrame:
     """
     own = F.struct("position", "name", "speed")
     in_stretch = Window.partitionBy("time", "link", "stretch").orderBy("position", "name")
-    sorted_stretches = fixes.withColumn(
-        "stretch", F.floor(F.col("position") / _STRETCH_METRES)
-    ).withColumns({"leader": F.lead(own).over(in_stretch), "behind": F.lag("name").over(in_stretch)})
+    sorted_stretches = (
+        fixes.withColumn("stretch", F.floor(F.col("position") / _STRETCH_METRES))
+        .withColumn("leader", F.lead(own).over(in_stretch))
+        .withColumn("behind", F.lag("name").over(in_stretch))
+    )
 
     inner_stretch = F.when(F.isnotnull("leader") & F.isnotnull("behind"), F.col("stretch"))
     across_stretches = Window.partitionBy("time", "link", inner_stretch).orderBy("position", "name")

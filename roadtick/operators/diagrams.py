@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import MINUTE, window_start
 from roadtick.functions.readings import is_finite, is_positive, is_standing, share_of
 from roadtick.toolkit.joins import join_lookup
+from roadtick.workspace import materialise
 
 
 def _cell_summary() -> list[Column]:
@@ -17,7 +18,7 @@ def _cell_summary() -> list[Column]:
 
 
 def time_space_speeds(fixes: DataFrame, stretch_metres: float = 50.0) -> DataFrame:
-    """Traffic per link, stretch of it and minute, which shows where queues form and how they move."""
+    """Traffic per link, stretch of it and minute, which shows where queues form."""
     position = F.col("position").cast("double")
     return fixes.groupBy(
         "link",
@@ -30,31 +31,35 @@ def map_frames(
     fixes: DataFrame, links: DataFrame, nodes: DataFrame, cell_metres: float = 250.0
 ) -> DataFrame:
     """Traffic per minute and square map cell."""
+    # Spark vastly overrates the size of joined tables, and would shuffle all fixes to meet them.
+    segments = materialise(map_segments(links, nodes), "map-segments")
     # Going through millimetres keeps arithmetic noise from moving a point across a cell border.
     cells = [F.floor(F.round(axis, 3) / cell_metres).alias(f"cell_{axis}") for axis in ("x", "y")]
     return (
-        with_map_position(fixes, links, nodes)
+        with_map_position(fixes, segments)
         .groupBy(window_start("time", MINUTE).alias("minute_start"), *cells)
         .agg(*_cell_summary())
     )
 
 
-def with_map_position(
-    rows: DataFrame, links: DataFrame, nodes: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Add ``x`` and ``y`` for a ``position`` on a ``link``, taking links as straight lines.
-
-    Rows whose link cannot be drawn are dropped, or with ``how="left"`` get nulls.
-    """
+def map_segments(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links that can be drawn, as straight lines of a length between two points."""
     points = nodes.where(is_finite("x") & is_finite("y")).select("node", F.struct("x", "y"))
     segments = links.where(is_positive("length_m"))
     for end in ("from", "to"):
         segments = join_lookup(segments, points.toDF(f"{end}_node", f"{end}_point"), f"{end}_node")
-    geometry = ("length_m", "from_point", "to_point")
+    return segments.select("link", "length_m", "from_point", "to_point")
+
+
+def with_map_position(rows: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``x`` and ``y`` for a ``position`` on a ``link``.
+
+    Rows whose link has no segment are dropped, or with ``how="left"`` get nulls.
+    """
 
     def along(axis: str) -> Column:
         start, end = F.col("from_point")[axis], F.col("to_point")[axis]
         return start + F.least(F.lit(1.0), F.col("position") / F.col("length_m")) * (end - start)
 
-    placed = join_lookup(rows, segments.select("link", *geometry), "link", how)
-    return placed.withColumns({"x": along("x"), "y": along("y")}).drop(*geometry)
+    placed = join_lookup(rows, segments, "link", how)
+    return placed.select(*rows.columns, along("x").alias("x"), along("y").alias("y"))

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadtick.functions.clock import event_time
-from roadtick.schemas import EVENT
+from roadtick.schemas import EVENT, conform
 from roadtick.toolkit.joins import join_lookup
 
 # Vehicles are observed every five seconds, for the one hour that a run lasts.
@@ -91,17 +90,11 @@ def replay_events(
     return to_position_events(with_event_time(sendable(trajectories, grid), runs))
 
 
-def conform(records: DataFrame, schema: StructType = EVENT) -> DataFrame:
-    """Exactly the schema's fields in its types. Absent fields and unreadable values are null."""
-    records = records.withColumns({n: F.lit(None) for n in schema.names if n not in records.columns})
-    return records.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
-
-
 def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All events of the batches in the event schema; repeats stay."""
-    events = conform(first)
+    events = conform(first, EVENT)
     for batch in others:
-        events = events.unionByName(conform(batch))
+        events = events.unionByName(conform(batch, EVENT))
     return events
 
 

@@ -38,7 +38,7 @@ class StatsArchive:
     """The link statistics of the events that have been expired from one history table.
 
     Every expiry keeps its own share of a key. So an event that arrives after its time has been
-    expired adds to the key later, while an expiry that is repeated after a crash replaces its share.
+    expired adds to the key later, while an expiry repeated after a crash replaces its share.
     """
 
     _SHARES = struct_of(**types_of(LINK_STATS), speeds=LongType(), expiry=LongType())

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import instant
+from roadtick.functions.clock import in_span, instant, time_span
 from roadtick.schemas import LINK_STATS_KEY
-from roadtick.toolkit.joins import join_lookup
 
 # Mean speeds this close together differ only by the order in which they were summed.
 SPEED_TOLERANCE = 1e-6
@@ -55,16 +54,20 @@ def stats_as_of(history: DataFrame, built_at: datetime) -> DataFrame:
 
 
 def revisions_since(history: DataFrame, built_at: datetime) -> DataFrame:
-    """New and ``old_`` statistics of only those keys that have rows stored after ``built_at``."""
+    """New and ``old_`` statistics of only those keys that have rows stored after ``built_at``.
+
+    Only the span of time that the new rows cover is aggregated, and the scan can skip the rest.
+    """
     is_old = F.col("stored_at") <= instant(built_at)
-    touched = history.where(~is_old).select(*LINK_STATS_KEY).distinct()
+    first, last = history.where(~is_old).agg(*time_span("time", "time")).first()
     revised = link_stats(
-        join_lookup(history, touched, LINK_STATS_KEY, "left_semi"),
+        history.where(F.isnull("time") | in_span("time", first, last)),
         *stat_columns(is_old, "old_"),
-        F.bool_or(is_old).alias("existed"),
+        F.bool_or(is_old).alias("has_old"),
+        F.bool_or(~is_old).alias("has_new"),
     )
-    old_vcount = F.when(F.col("existed"), F.col("old_vcount"))
-    return revised.withColumn("old_vcount", old_vcount).drop("existed")
+    old_vcount = F.when(F.col("has_old"), F.col("old_vcount"))
+    return revised.where("has_new").withColumn("old_vcount", old_vcount).drop("has_old", "has_new")
 
 
 def reconcile(stored: DataFrame, history: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def roll_up(stats: DataFrame) -> DataFrame:
 
 
 def busiest_links(stats: DataFrame, places: int = 10) -> DataFrame:
-    """Per hour, the links with the most vehicle observations and their share; ties share a place."""
+    """Per hour, the links with the most observations and their share; ties get equal places."""
     hourly = (
         stats.where(all_present("time", "link") & (F.col("vcount") > 0))
         .groupBy(window_start("time", HOUR).alias("hour_start"), "link")

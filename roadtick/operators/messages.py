@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtick.functions.clock import format_time, parse_time
-from roadtick.functions.wire import decode_json, decode_utf8, encode_json, field_texts
+from roadtick.functions.readings import all_present
+from roadtick.functions.structs import fields_of
+from roadtick.functions.wire import decode_json, encode_json, field_texts
 from roadtick.schemas import EVENT_FIELDS, READING_FIELDS, SENT_EVENT
 
 
@@ -18,19 +20,11 @@ def to_messages(events: DataFrame) -> DataFrame:
     return events.select("time", encode_json(format_time("time")).alias("value"))
 
 
-def with_event_struct(messages: DataFrame, schema: StructType = SENT_EVENT) -> DataFrame:
-    """Add ``event``: the payload decoded into a struct."""
-    event = decode_json(decode_utf8(F.col("value")), schema)
-    # Going through a generator keeps the optimiser from copying the JSON parse into every filter
-    # on an event field.
-    return messages.withColumn("event", F.explode(F.array(event)))
-
-
 def sent_events(
     messages: DataFrame, keep: Sequence[str] = (), schema: StructType = SENT_EVENT
 ) -> DataFrame:
     """One row per message: the columns to ``keep`` and the event, its time still as text."""
-    return with_event_struct(messages, schema).select(*keep, "event.*")
+    return messages.select(*keep, fields_of(decode_json(F.col("value"), schema)))
 
 
 def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -44,14 +38,20 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     The faults are ``not_json``, ``missing_field``, ``wrong_type`` and ``bad_time``, in this order.
     A field given as null is present, and unknown fields are no fault.
     """
-    with_texts = messages.withColumn("_texts", field_texts(decode_utf8(F.col("value"))))
-    texts = F.col("_texts")
+    # An event without nulls has no fault, so only the few others are parsed a second time.
+    complete, texts = all_present(*EVENT_FIELDS), F.col("_texts")
     missing = [~F.map_contains_key(texts, name) for name in EVENT_FIELDS]
     mistyped = [texts[name].isNotNull() & F.isnull(name) for name in ("name", *READING_FIELDS)]
     reason = (
-        F.when(texts.isNull(), "not_json")
+        F.when(complete, None)
+        .when(texts.isNull(), "not_json")
         .when(reduce(or_, missing), "missing_field")
         .when(reduce(or_, mistyped), "wrong_type")
         .when(F.isnull("time"), "bad_time")
     )
-    return decode_events(with_texts, with_texts.columns).withColumn("reason", reason).drop("_texts")
+    return (
+        decode_events(messages, messages.columns)
+        .withColumn("_texts", F.when(~complete, field_texts(F.col("value"))))
+        .withColumn("reason", reason)
+        .drop("_texts")
+    )

@@ -29,7 +29,9 @@ def _with_junctions(rows: DataFrame, links: DataFrame) -> DataFrame:
     return join_lookup(join_lookup(rows, exits, "previous_link", "left"), entries, "link", "left")
 
 
-def implausible_moves(fixes: DataFrame, links: DataFrame, top_speed: float = TOP_SPEED) -> DataFrame:
+def implausible_moves(
+    fixes: DataFrame, links: DataFrame, top_speed: float = TOP_SPEED
+) -> DataFrame:
     """The moves whose ``fault`` is ``backwards``, ``too_fast`` or ``disconnected``."""
     same_link = F.col("link") == F.col("previous_link")
     advance = F.col("position").cast("double") - F.col("previous_position")

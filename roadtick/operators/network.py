@@ -141,7 +141,9 @@ def link_importance(fixes: DataFrame) -> DataFrame:
 
 
 def reachable_areas(links: DataFrame) -> DataFrame:
-    """Each node's strong ``component``, named by its smallest node, and how many ``nodes`` it has."""
+    """Each node's strong ``component``, named by its smallest node, and its size ``nodes``."""
     owners = strong_components(links.select("from_node", "to_node").toDF("src", "dst"))
-    areas = owners.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("nodes"))
+    areas = owners.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("nodes")
+    )
     return join_lookup(owners, areas, "root").drop("root")

@@ -8,7 +8,7 @@ from roadtick.functions.readings import all_present, if_usable
 from roadtick.operators.messages import decode_events
 from roadtick.schemas import MESSAGE_ID
 from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.ranking import with_preceding
+from roadtick.toolkit.ranking import with_running
 from roadtick.workspace import materialise
 
 OFFSETS_PER_TASK = 2**16
@@ -40,12 +40,12 @@ def history_quality(history: DataFrame, links: DataFrame) -> DataFrame:
         .select("stored_date", F.lit(True).alias("original"))
     )
 
-    counts = ("events", "no_name", "no_time", "no_link", "unknown_link", "bad_position", "bad_speed")
+    fault_counts = ("no_name", "no_time", "no_link", "unknown_link", "bad_position", "bad_speed")
     return (
         faults.unionByName(originals, allowMissingColumns=True)
         .groupBy("stored_date")
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
+            *(F.sum(name).alias(name) for name in ("events", *fault_counts)),
             (F.sum("identified") - F.count("original")).alias("repeated"),
         )
     )
@@ -59,16 +59,8 @@ def delivery_delay(messages: DataFrame, offsets_per_task: int = OFFSETS_PER_TASK
     arrival = [*MESSAGE_ID, "broker_time"]
     # The running maximum reads its input twice, so the payloads are parsed once beforehand.
     times = materialise(decode_events(messages, arrival).select(*arrival, "time"), "arrivals")
-    with_newest = with_preceding(
-        times,
-        "newest_before",
-        F.max,
-        F.greatest,
-        "time",
-        per=["topic_partition"],
-        order="topic_offset",
-        block=F.floor(F.col("topic_offset") / offsets_per_task),
-    )
+    block = F.floor(F.col("topic_offset") / offsets_per_task)
+    with_newest = with_running(times, "max", "time", ["topic_partition"], "topic_offset", block)
     delay = seconds_between("time", "broker_time")
     hour_start = window_start("broker_time", HOUR).alias("hour_start")
     return with_newest.groupBy("topic_partition", hour_start).agg(
@@ -76,5 +68,5 @@ def delivery_delay(messages: DataFrame, offsets_per_task: int = OFFSETS_PER_TASK
         F.count_if(F.isnull("time")).alias("untimed"),
         F.avg(delay).alias("mean_delay"),
         F.max(delay).alias("max_delay"),
-        F.count_if(F.col("time") < F.col("newest_before")).alias("out_of_order"),
+        F.count_if(F.col("time") < F.col("time_before")).alias("out_of_order"),
     )

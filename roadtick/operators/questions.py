@@ -55,7 +55,8 @@ def link_extents(positions: DataFrame) -> DataFrame:
 
 def link_distances(positions: DataFrame) -> DataFrame:
     """Each link's span of positions; a single observation spans 0."""
-    return with_distance(link_extents(positions)).select("link", "distance")
+    lowest, highest = position_extremes()
+    return positions.groupBy("link").agg(without_nan(highest - lowest).alias("distance"))
 
 
 def fewest_vehicle_links(stats: DataFrame) -> DataFrame:
@@ -76,8 +77,7 @@ def longest_routes(positions: DataFrame) -> DataFrame:
 def links_by_distance(positions: DataFrame) -> DataFrame:
     """All links with their extents and their ``place``, widest span first and then by name."""
     spans = with_distance(link_extents(positions))
-    ranked, _ = with_place(spans, F.desc_nulls_last("distance"), F.asc_nulls_last("link"))
-    return ranked
+    return with_place(spans, F.desc_nulls_last("distance"), F.asc_nulls_last("link"))
 
 
 def winners(candidates: DataFrame, per: Sequence[str] = ()) -> DataFrame:

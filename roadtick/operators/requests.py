@@ -65,8 +65,8 @@ def _candidates(valid: DataFrame, stats: DataFrame, positions: DataFrame) -> Dat
     )
     from_positions = questions.with_distance(extents).withColumnRenamed("distance", "metric")
 
-    columns = ("request_id", "question", "link", "metric")
-    return from_stats.select(*columns).union(from_positions.select(*columns)).dropna(subset="metric")
+    from_both = from_stats.unionByName(from_positions, allowMissingColumns=True)
+    return from_both.select("request_id", "question", "link", "metric").dropna(subset="metric")
 
 
 def period_extremes(requests: DataFrame, stats: DataFrame, positions: DataFrame) -> DataFrame:

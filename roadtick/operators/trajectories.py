@@ -49,6 +49,7 @@ def resample(trajectories: DataFrame, grid: TickGrid = TickGrid(), max_gap: int
     usable = all_present("name", "link") & is_usable("x") & is_usable("v")
     # Only the first and last observation between two ticks can matter. That leaves a few hundred
     # rows per vehicle and run for the window, however densely it was observed.
+    in_order = Window.partitionBy("run_id", "name").orderBy("slot")
     slots = (
         trajectories.where(usable & t.between(0, grid.horizon + max_gap))
         .groupBy("run_id", "name", (t - t % grid.step).cast("int").alias("slot"))
@@ -56,7 +57,7 @@ def resample(trajectories: DataFrame, grid: TickGrid = TickGrid(), max_gap: int
             F.min(F.struct("t", "link", "x", "v")).alias("first"),
             F.min_by(F.struct("t", "link", "x", "v"), F.struct(-t, "link", "x", "v")).alias("last"),
         )
-        .withColumn("next", F.lead("first").over(Window.partitionBy("run_id", "name").orderBy("slot")))
+        .withColumn("next", F.lead("first").over(in_order))
     )
 
     span = F.col("next.t") - F.col("last.t")

@@ -145,12 +145,13 @@ def link_travel_times(fixes: DataFrame) -> DataFrame:
         seconds_between("start_time", "left_at").alias("seconds"),
     )
     group = ["link", "hour_start"]
+    all_seconds = F.sum(F.col("seconds") * F.col("frequency"))
     return (
         ranked_histogram(traversals, group, "seconds")
         .groupBy(*group)
         .agg(
             F.sum("frequency").alias("traversals"),
-            (F.sum(F.col("seconds") * F.col("frequency")) / F.sum("frequency")).alias("mean_seconds"),
+            (all_seconds / F.sum("frequency")).alias("mean_seconds"),
             *percentile_columns("seconds", {"median_seconds": 0.5, "p95_seconds": 0.95}),
         )
     )

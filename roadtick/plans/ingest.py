@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import Period, parse_time, read_bound
-from roadtick.functions.wire import decode_utf8
+from roadtick.functions.wire import decode_json, decode_utf8
 from roadtick.operators import messages, quality
 from roadtick.operators.events import replay_events
 from roadtick.operators.questions import all_answers
@@ -39,7 +39,8 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = entries.select(*MESSAGE_ID, "broker_time", _payload_bytes())
     folder = new_folder(spark, "message-log")
     log = AppendTable(spark, f"{folder}/log", entries.schema)
-    return StreamJob([Flow("log", entries, log.append)], f"{folder}/checkpoint", log.read).drain()
+    flow = Flow("log", entries, log.append)
+    return StreamJob([flow], [log], f"{folder}/checkpoint", log.read).drain()
 
 
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as a typed struct ``event``."""
-    decoded = messages.with_event_struct(position_topic(spark, data_dir).read())
-    return decoded.select(*MESSAGE_ID, "event")
+    captured = position_topic(spark, data_dir).read()
+    return captured.select(*MESSAGE_ID, decode_json(F.col("value")).alias("event"))
 
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def consume_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound events and set the other messages aside; return those with their reasons."""
-    quarantine = Quarantine(position_topic(spark, data_dir).stream(), new_folder(spark, "validated"))
+    stream = position_topic(spark, data_dir).stream()
+    quarantine = Quarantine(stream, new_folder(spark, "validated"))
     return quarantine.job.drain().select(*MESSAGE_ID, "reason", _payload_bytes())
 
 

@@ -68,13 +68,13 @@ def predict_vehicle_stop(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """The chance that a vehicle stands ten seconds after each fix, next to whether it did."""
-    fixes, links = stored_fixes(spark, data_dir), read_table(spark, data_dir, "road_links")
-    return stop_risk.predict_stops(fixes, links, read_bound(train_before))
+    history, links = read_tables(spark, data_dir, "raw_positions", "road_links")
+    return stop_risk.predict_stops(history, links, read_bound(train_before))
 
 
 def impute_missing_speeds(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
-    """Estimates for the speeds that events lack, and for held-back ones to judge them by."""
+    """Estimates for the speeds that events lack, and for held-back ones to show their quality."""
     history, links = read_tables(spark, data_dir, "raw_positions", "road_links")
     return speed_imputation.impute_speeds(history, links, read_bound(train_before))

@@ -16,13 +16,13 @@ RUNNING_LINK_STATS = f"WITH {DECODED} SELECT time, link, {STATS_COLUMNS} FROM de
 # What a ten-minute limit on lateness must count of each key, and what it may.
 BOUNDED_STATE_LIMITS = f"""
 WITH {DECODED},
-judged AS (
+rated AS (
     SELECT *, time > max(time) OVER (ORDER BY broker_time) - INTERVAL 10 MINUTE AS safe
     FROM decoded WHERE time IS NOT NULL
 )
 SELECT time, link, bool_or(safe) AS any_safe, bool_and(safe) AS all_safe,
     count(name) FILTER (safe) AS safe_vcount, {STATS_COLUMNS}
-FROM judged GROUP BY ALL
+FROM rated GROUP BY ALL
 """
 
 STREAM_DEDUPLICATED_LINK_STATS = f"""
@@ -32,10 +32,10 @@ SELECT time, link, {STATS_COLUMNS} FROM (SELECT DISTINCT {EVENT_COLUMNS} FROM de
 
 STREAM_STATS_WITH_LATE_CUTOFF = f"""
 WITH {DECODED},
-judged AS (SELECT *, broker_time > time + INTERVAL 120 SECOND AS late FROM decoded)
+rated AS (SELECT *, broker_time > time + INTERVAL 120 SECOND AS late FROM decoded)
 SELECT time, link, count(name) FILTER (NOT late) AS vcount, avg(speed) FILTER (NOT late) AS vspeed,
     count(*) FILTER (late) AS late_events
-FROM judged WHERE time IS NOT NULL GROUP BY ALL
+FROM rated WHERE time IS NOT NULL GROUP BY ALL
 """
 
 STREAM_SLIDING_LINK_STATS = f"""
@@ -84,7 +84,9 @@ FROM numbered GROUP BY name, trip
 
 STREAM_LINK_CHANGES = f"""
 WITH {DECODED},
-located AS (SELECT DISTINCT name, time, link FROM decoded WHERE isfinite(position) AND position >= 0)
+located AS (
+    SELECT DISTINCT name, time, link FROM decoded WHERE isfinite(position) AND position >= 0
+)
 SELECT later.name, later.time, earlier.link AS from_link, later.link AS to_link
 FROM located earlier JOIN located later
     ON later.name = earlier.name AND later.time = earlier.time + INTERVAL 5 SECOND
@@ -103,7 +105,8 @@ marked AS (
     FROM fixes WINDOW w AS (PARTITION BY name ORDER BY time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY name ORDER BY time) AS stall
+    SELECT *,
+        count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY name ORDER BY time) AS stall
     FROM marked WHERE speed < 1
 )
 SELECT name, min(time) AS start_time, max(time) AS end_time, link,

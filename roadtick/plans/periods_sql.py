@@ -34,13 +34,17 @@ FROM ({POSITIONS_IN_PERIOD}) GROUP BY link
 
 LINK_DISTANCES = f"SELECT link, {SPAN} AS distance FROM ({POSITIONS_IN_PERIOD}) GROUP BY link"
 
-MAX_DISTANCE = f"SELECT max(distance) AS distance FROM ({LINK_DISTANCES}) HAVING count(distance) > 0"
+MAX_DISTANCE = f"""
+SELECT max(distance) AS distance FROM ({LINK_DISTANCES}) HAVING count(distance) > 0
+"""
 
 LONGEST_ROUTES = f"SELECT * FROM ({LINK_DISTANCES}) WHERE distance = ({MAX_DISTANCE})"
 
 LINKS_BY_DISTANCE = f"""
 SELECT *, row_number() OVER (ORDER BY distance DESC NULLS LAST, link NULLS LAST) AS place
-FROM (SELECT *, nullif(max_position - min_position, 'NaN'::DOUBLE) AS distance FROM ({LINK_EXTENTS}))
+FROM (
+    SELECT *, nullif(max_position - min_position, 'NaN'::DOUBLE) AS distance FROM ({LINK_EXTENTS})
+)
 """
 
 EMPTY_LINKS_IN_PERIOD = f"""
@@ -58,7 +62,8 @@ def _bound(text: str) -> str:
 
 
 _PARSED = f"""parsed AS (
-    SELECT request_id, {_bound("start_text")} AS start_time, {_bound("end_text")} AS end_time, choice
+    SELECT request_id, choice,
+        {_bound("start_text")} AS start_time, {_bound("end_text")} AS end_time
     FROM period_requests
 )"""
 
@@ -76,7 +81,8 @@ REQUEST_BOUNDS = f"WITH {_PARSED} SELECT * EXCLUDE (choice) FROM parsed"
 ANSWER_PERIOD_REQUESTS = f"""
 WITH {_REQUESTED_ROWS},
 candidates AS (
-    SELECT request_id, choice, link, vcount::DOUBLE AS metric FROM requested_stats WHERE choice = '1'
+    SELECT request_id, choice, link, vcount::DOUBLE AS metric
+    FROM requested_stats WHERE choice = '1'
     UNION SELECT request_id, choice, link, vspeed FROM requested_stats WHERE choice = '2'
     UNION SELECT request_id, choice, link, distance FROM requested_spans WHERE choice = '3'
 ),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import format_time
-from roadtick.functions.wire import decode_utf8, field_texts
+from roadtick.functions.wire import decode_utf8, field_count
 from roadtick.operators import events, messages, trajectories
 from roadtick.operators.events import HORIZON_SECONDS, TICK_SECONDS, TickGrid
-from roadtick.schemas import OBSERVATION, PRECISE_SENT_EVENT
+from roadtick.schemas import EVENT, EVENT_FIELDS, OBSERVATION, PRECISE_SENT_EVENT, conform
 from roadtick.sources.tables import read_table, read_tables
 from roadtick.sources.topics import LineTopic
 from roadtick.sources.trajectory_csv import export_csv, parse_csv_lines, read_csv
@@ -61,7 +61,7 @@ def replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position events of all replayed runs, in the types of the history."""
-    return events.conform(replayed_events(spark, data_dir))
+    return conform(replayed_events(spark, data_dir), EVENT)
 
 
 def wire_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +97,11 @@ def _replay(replayed: DataFrame) -> DataFrame:
 
 
 def republish_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored history to a new topic; return its messages and their numbers of fields."""
+    """Publish the history to a new topic; return its messages with their numbers of fields."""
     topic = LineTopic(spark, new_folder(spark, "topic"))
     publish_events(read_table(spark, data_dir, "raw_positions"), topic, in_order=False)
-    field_count = F.size(field_texts(decode_utf8(F.col("value"))))
-    received = messages.with_event_struct(topic.read())
-    return received.select("event.*", field_count.alias("field_count"))
+    received = topic.read().withColumn("field_count", field_count(F.col("value")))
+    return messages.sent_events(received, ["field_count"]).select(*EVENT_FIELDS, "field_count")
 
 
 def replay_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:

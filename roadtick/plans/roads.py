@@ -7,6 +7,8 @@ from roadtick.operators.fixes import select_fixes
 from roadtick.sources.tables import read_table, read_tables
 from roadtick.workspace import materialise
 
+_HISTORY_AND_MAP = ("raw_positions", "road_links", "road_nodes")
+
 
 def link_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics per five minutes, hour and day, for each link and for the whole network."""
@@ -44,7 +46,7 @@ def signal_queue_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing time at each signal phase per hour, next to its share of the green."""
-    history, links, nodes = read_tables(spark, data_dir, "raw_positions", "road_links", "road_nodes")
+    history, links, nodes = read_tables(spark, data_dir, *_HISTORY_AND_MAP)
     return signals.junction_delay(select_fixes(history), links, nodes)
 
 
@@ -55,12 +57,12 @@ def time_space_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per minute and 250-metre map cell, as the frames of an animation."""
-    history, links, nodes = read_tables(spark, data_dir, "raw_positions", "road_links", "road_nodes")
+    history, links, nodes = read_tables(spark, data_dir, *_HISTORY_AND_MAP)
     return diagrams.map_frames(select_fixes(history), links, nodes)
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sketch per link and date, and estimate distinct vehicles at every level from those."""
+    """Write a sketch per link and date, and estimate distinct vehicles at every level."""
     history = read_table(spark, data_dir, "raw_positions")
     return sketches.distinct_vehicles(materialise(sketches.vehicle_sketches(history), "sketches"))
 

@@ -101,7 +101,7 @@ def expire_old_history(
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per storage date, how much of the history is incomplete, unusable, repeated or off the map."""
+    """Per storage date, how much of the history is incomplete, unusable, repeated or unmapped."""
     return quality.history_quality(*read_tables(spark, data_dir, "raw_positions", "road_links"))
 
 

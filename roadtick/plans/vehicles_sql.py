@@ -47,7 +47,9 @@ WITH {TRACKS},
 turns AS (
     SELECT a.link AS from_link, b.link AS to_link, date_trunc('hour', time) AS hour_start,
         a.to_node AS node, count(*) AS turns
-    FROM tracks JOIN road_links a ON a.link = previous_link JOIN road_links b ON b.link = tracks.link
+    FROM tracks
+        JOIN road_links a ON a.link = previous_link
+        JOIN road_links b ON b.link = tracks.link
     WHERE continues AND a.link <> b.link AND a.to_node = b.from_node GROUP BY ALL
 )
 SELECT *, turns / sum(turns) OVER (PARTITION BY from_link, hour_start) AS share FROM turns
@@ -59,7 +61,8 @@ SELECT name, time, tracks.link, previous_time, previous_link, CASE
         WHEN tracks.link <> previous_link THEN if(a.to_node <> b.from_node, 'disconnected', NULL)
         WHEN position < previous_position THEN 'backwards'
         WHEN position::DOUBLE - previous_position::DOUBLE
-            > 50 * (date_diff('microsecond', previous_time, time) / 1e6) THEN 'too_fast' END AS fault
+            > 50 * (date_diff('microsecond', previous_time, time) / 1e6) THEN 'too_fast'
+    END AS fault
 FROM tracks
     LEFT JOIN road_links a ON a.link = previous_link
     LEFT JOIN road_links b ON b.link = tracks.link

@@ -1,5 +1,7 @@
 """Schemas of the traffic tables. Units are metres, seconds and metres per second."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -25,7 +27,14 @@ def types_of(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
-# One observation of a vehicle, ``t`` seconds into a run: position ``x``, spacing ``s``, speed ``v``.
+def conform(records: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's fields in its types. Absent fields and unreadable values are null."""
+    absent = {name: F.lit(None) for name in schema.names if name not in records.columns}
+    fields = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    return records.withColumns(absent).select(*fields)
+
+
+# A vehicle seen ``t`` seconds into a run, with position ``x``, spacing ``s`` and speed ``v``.
 OBSERVATION = struct_of(
     name=LongType(),
     orig=StringType(),

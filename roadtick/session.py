@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+# These cannot be changed once a session runs, and none is needed for right results.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 _PREFERRED_SETTINGS = {
     # The legacy INT96 encoding has no statistics, so period filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot partitions of a join even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress so well that the default of 256 MB lets millions through.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Streams that accept any lateness hold more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,4 +48,5 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "roadtick") -> SparkSession:
     """A configured session; the master and the resources are left to ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return configure(builder.getOrCreate())

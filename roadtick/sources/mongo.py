@@ -1,4 +1,4 @@
-"""The history and the statistics in MongoDB. Needs the MongoDB Spark connector 10 on the class path."""
+"""The two stores in MongoDB. Needs version 10 of its Spark connector on the class path."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ class MongoCollection:
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The documents as rows; the connector hands a period filter to the server."""
-        rows = self.spark.read.format("mongodb").schema(self.schema).options(**self.options()).load()
+        rows = self.spark.read.load(format="mongodb", schema=self.schema, **self.options())
         return rows.where(period.contains()) if period else rows
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -52,7 +52,11 @@ class MongoCollection:
 
     def options(self) -> dict[str, str]:
         """The connector options that name the collection."""
-        return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
+        return {
+            "connection.uri": self.uri,
+            "database": self.database,
+            "collection": self.collection,
+        }
 
     def to_documents(self, rows: DataFrame) -> DataFrame:
         """The rows that ``upsert`` hands to the connector."""

@@ -50,17 +50,19 @@ class ParquetTable:
 
     def read_written(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
-        return self._scan(self._parts_written(label)).select(*self.schema.names)
+        return self._scan(commits.parts_labelled(self._commits(), label)).select(*self.schema.names)
 
     def read_touched_hours(self, label: str) -> DataFrame:
         """All current rows of an hourly table in the hours that received rows under ``label``."""
+        seen = self._commits()
+        written = [part for part in commits.parts_labelled(seen, label) if part.date]
+        dates = {part.date for part in written}
         hours = {
             int(folder.rpartition("=")[2])
-            for part in self._parts_written(label)
-            if part.date
+            for part in written
             for folder in folders.find(self.spark, part.folder, "event_hour=*")
         }
-        rows = self._current_rows(self._commits())
+        rows = self._resolve([part for part in commits.live_parts(seen) if part.date in dates])
         return rows.where(F.col("event_hour").isin(sorted(hours))).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
@@ -95,9 +97,7 @@ class ParquetTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders whose rows have all been replaced and which no new reader will open."""
-        seen = self._commits()
-        live = set(commits.live_parts(seen))
-        return [part.folder for commit in seen for part in commit.parts if part not in live]
+        return commits.obsolete_folders(self._commits())
 
     def _resolve(self, parts: list[Part]) -> DataFrame:
         """The rows that count among those in the live ``parts``."""
@@ -106,9 +106,6 @@ class ParquetTable:
     def _commits(self) -> list[Commit]:
         return commits.list_commits(self.spark, self.folder, by_date=bool(self.time_column))
 
-    def _parts_written(self, label: str) -> list[Part]:
-        return next((commit.parts for commit in self._commits() if commit.label == label), [])
-
     def _current_rows(self, seen: list[Commit], dates: DateRange | None = None) -> DataFrame:
         return self._resolve([part for part in commits.live_parts(seen) if part.within(dates)])
 

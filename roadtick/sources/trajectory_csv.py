@@ -1,17 +1,15 @@
 """Trajectories as CSV. Columns are always found by their header name, never by position."""
 
-from functools import reduce
-from operator import add, or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from roadtick.functions.csv_fields import read_field, split_fields
-from roadtick.schemas import OBSERVATION, TRAJECTORY
+from roadtick.functions.structs import fields_of
+from roadtick.schemas import OBSERVATION, TRAJECTORY, conform
 from roadtick.sources import folders
 from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.ranking import with_preceding
+from roadtick.toolkit.ranking import with_running
 from roadtick.workspace import materialise
 
 # Doubled quotes, as in RFC 4180, and no trimming.
@@ -31,6 +29,9 @@ _READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
 }
 
+# A file whose text may span lines is read by a single task, so none should grow large.
+_ROWS_PER_FILE = 1_000_000
+
 # What a finished or interrupted export leaves in its folder.
 _EXPORT_FILES = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
 
@@ -42,10 +43,11 @@ def export_csv(trajectories: DataFrame, folder: str) -> None:
     anything but an export is refused, so that a mistyped one cannot cost other data.
     """
     spark = trajectories.sparkSession
-    foreign = set(folders.find(spark, folder, "*")) - set(folders.find(spark, folder, _EXPORT_FILES))
-    if foreign or folders.is_file(spark, folder):
+    present, exported = (set(folders.find(spark, folder, names)) for names in ("*", _EXPORT_FILES))
+    if present != exported or folders.is_file(spark, folder):
         raise FileExistsError(f"{folder} holds something other than a trajectory export")
-    trajectories.write.options(**_DIALECT, emptyValue="").mode("overwrite").csv(folder)
+    writer = trajectories.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.mode("overwrite").csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = TRAJECTORY) -> DataFrame:
@@ -54,9 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = TRAJECTORY) ->
     Text may span lines. Columns outside ``schema`` are ignored; absent ones and unreadable values
     are null. A file with another header fails the job: see ``read_csv_lines`` for mixed layouts.
     """
-    texts = spark.read.options(**_DIALECT, **_READ_OPTIONS).csv(path)
-    texts = texts.withColumns({n: F.lit(None) for n in schema.names if n not in texts.columns})
-    return texts.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+    return conform(spark.read.options(**_DIALECT, **_READ_OPTIONS).csv(path), schema)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -71,17 +71,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.lit(1).alias("lines"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_preceding(
-        materialise(lines, "csv-lines"),
-        "line_no",
-        F.sum,
-        add,
-        "lines",
-        per=["file"],
-        order="read_order",
-        block=F.col("split"),
-    )
-    return numbered.fillna({"line_no": 0}).select("file", "line_no", "line_text")
+    lines = materialise(lines, "csv-lines")
+    numbered = with_running(lines, "sum", "lines", ["file"], "read_order", block=F.col("split"))
+    return numbered.select("file", F.zeroifnull("lines_before").alias("line_no"), "line_text")
 
 
 def parse_csv_lines(lines: DataFrame, file: str = "run_id") -> DataFrame:
@@ -90,31 +82,28 @@ def parse_csv_lines(lines: DataFrame, file: str = "run_id") -> DataFrame:
     Every later line that is not empty gives an observation. It is marked ``damaged`` if it has not
     as many fields as its header or if one of its numbers is unreadable.
     """
-    headers = lines.groupBy(file).agg(
+    titles = split_fields(F.min_by("line_text", "line_no"))
+    layouts = lines.groupBy(file).agg(
         F.min("line_no").alias("header_no"),
-        split_fields(F.min_by("line_text", "line_no")).alias("titles"),
+        F.size(titles).alias("width"),
+        F.transform(
+            F.lit(OBSERVATION.names), lambda name: F.array_position(titles, name).cast("int") - 1
+        ).alias("places"),
     )
-    layouts = headers.select(
-        file,
-        "header_no",
-        F.size("titles").alias("width"),
-        *(F.array_position("titles", name).alias(f"{name}_at") for name in OBSERVATION.names),
-    )
-    texts = (
+    texts = {
+        name: F.nullif(F.get("fields", F.get("places", number)), F.lit(""))
+        for number, name in enumerate(OBSERVATION.names)
+    }
+    values, damaged = [], F.size("fields") != F.col("width")
+    for field in OBSERVATION:
+        value = read_field(F.col(field.name), field.dataType)
+        values.append(value.alias(field.name))
+        damaged |= value.isNull() & F.isnotnull(field.name)
+    return (
         join_lookup(lines.where(F.col("line_text") != ""), layouts, file)
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({n: F.get("fields", F.col(f"{n}_at").cast("int") - 1) for n in OBSERVATION.names})
-    )
-
-    values = {field.name: read_field(F.col(field.name), field.dataType) for field in OBSERVATION}
-    unreadable = [
-        read_field(F.col(name), StringType()).isNotNull() & value.isNull()
-        for name, value in values.items()
-    ]
-    return texts.select(
-        file,
-        "line_no",
-        *(value.alias(name) for name, value in values.items()),
-        reduce(or_, unreadable, F.size("fields") != F.col("width")).alias("damaged"),
+        .withColumns(texts)
+        .select(file, "line_no", *values, damaged.alias("damaged"))
+        .select(fields_of(F.struct("*")))
     )

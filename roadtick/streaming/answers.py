@@ -33,4 +33,5 @@ def live_answers(messages: DataFrame, folder: str) -> StreamJob:
         answers.upsert(answers_per_window(touched, HOUR, "hour_start"), label)
         return written
 
-    return StreamJob([Flow("instants", summaries, revise)], f"{folder}/checkpoint", answers.read)
+    flow = Flow("instants", summaries, revise)
+    return StreamJob([flow], [instants, answers], f"{folder}/checkpoint", answers.read)

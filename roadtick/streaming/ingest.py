@@ -23,7 +23,7 @@ def consume(messages: DataFrame, folder: str) -> StreamJob:
     events = sent_events(messages, MESSAGE_ID)
     received = AppendTable(messages.sparkSession, f"{folder}/received", events.schema)
     flow = Flow("received", events, displaying(received.append, "Received events"))
-    return StreamJob([flow], f"{folder}/checkpoint", received.read)
+    return StreamJob([flow], [received], f"{folder}/checkpoint", received.read)
 
 
 def ingest(
@@ -43,7 +43,7 @@ def ingest(
     stats = link_stats(within_lateness(events, lateness) if lateness else events)
     upsert = displaying(store.stats.upsert, "Link statistics") if display else store.stats.upsert
     flows = [Flow("history", events, store.history.append), Flow("link_stats", stats, upsert)]
-    return StreamJob(flows, checkpoint, store.stats.read)
+    return StreamJob(flows, store, checkpoint, store.stats.read)
 
 
 class Quarantine:
@@ -55,8 +55,8 @@ class Quarantine:
         faults = struct_of(**types_of(MESSAGE), reason=StringType())
         self.accepted = AppendTable(spark, f"{folder}/accepted", events, "time")
         self.rejected = AppendTable(spark, f"{folder}/rejected", faults, "broker_time")
-        flow = Flow("validation", checked, self._sort_out)
-        self.job = StreamJob([flow], f"{folder}/checkpoint", self.rejected.read)
+        flow, tables = Flow("validation", checked, self._sort_out), [self.accepted, self.rejected]
+        self.job = StreamJob([flow], tables, f"{folder}/checkpoint", self.rejected.read)
 
     def _sort_out(self, batch: DataFrame, label: str) -> bool:
         # Only rejected payloads are written, so the others need not be cached.

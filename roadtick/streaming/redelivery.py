@@ -37,7 +37,7 @@ class Redelivery:
         return [datetime.fromtimestamp(second, timezone.utc) for second in seconds]
 
     def feed(self, job: StreamJob, stops: Sequence[datetime]) -> None:
-        """Deliver what arrived before each stop, and then the rest; run ``job`` after each stage."""
+        """Deliver what arrived before each stop, and then the rest; run ``job`` every time."""
         for since, until in pairwise([None, *sorted(stops), None]):
             stage = self._backlog
             if since:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadtick.sources import console
-from roadtick.sources.stores import KeyedTable
+from roadtick.sources.stores import KeyedTable, ParquetTable
 
 # Takes a micro-batch and a label that is the same whenever that batch is delivered. Returns false
 # if it left the batch unread, because it had been written before.
@@ -47,9 +47,13 @@ class Flow:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Flows that run side by side, and ``read``, which returns their current result."""
+    """Flows that run side by side, and ``read``, which returns their current result.
+
+    The ``tables`` that they fill gain files with every batch; compact them from time to time.
+    """
 
     flows: Sequence[Flow]
+    tables: Sequence[ParquetTable]
     checkpoint: str
     read: Callable[[], DataFrame]
 
@@ -119,7 +123,8 @@ def upsert_job(
 
     With a ``title``, each batch is also displayed.
     """
-    table = KeyedTable(revisions.sparkSession, f"{folder}/table", revisions.schema, key, time_column)
+    spark = revisions.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", revisions.schema, key, time_column)
     write = displaying(table.upsert, title) if title else table.upsert
     flow = Flow("table", revisions, write)
-    return StreamJob([flow], f"{folder}/checkpoint", lambda: view(table.read()))
+    return StreamJob([flow], [table], f"{folder}/checkpoint", lambda: view(table.read()))

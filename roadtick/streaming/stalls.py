@@ -59,6 +59,7 @@ def stalled_vehicles(messages: DataFrame, folder: str, min_seconds: int = 60) ->
 
     return StreamJob(
         [Flow("fixes", revised_fixes, revise)],
+        [fixes, pieces],
         f"{folder}/checkpoint",
         lambda: _join_pieces(pieces.read(), min_seconds),
     )

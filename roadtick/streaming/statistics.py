@@ -75,7 +75,7 @@ def deduplicated_stats(messages: DataFrame, folder: str) -> StreamJob:
         return per_key.agg(F.sum("vcount").alias("vcount"), vspeed.alias("vspeed"))
 
     flow = Flow("increments", first_arrivals(decode_events(messages)), add)
-    return StreamJob([flow], f"{folder}/checkpoint", totals)
+    return StreamJob([flow], [increments], f"{folder}/checkpoint", totals)
 
 
 def timely_stats(messages: DataFrame, folder: str, max_delay_seconds: float = 120) -> StreamJob:
@@ -99,7 +99,7 @@ def timely_stats(messages: DataFrame, folder: str, max_delay_seconds: float = 12
         Flow("link_stats", revisions, stats.upsert),
         Flow("late_events", events.where(is_late), late.append),
     ]
-    return StreamJob(flows, f"{folder}/checkpoint", report)
+    return StreamJob(flows, [stats, late], f"{folder}/checkpoint", report)
 
 
 def sliding_stats(

@@ -1,13 +1,11 @@
 """Exact percentiles of groups that are too large for one task's memory."""
 
-import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.ranking import with_preceding
+from roadtick.toolkit.ranking import with_running
 
 _BANDS_PER_DOUBLING = 4
 
@@ -22,11 +20,9 @@ def ranked_histogram(rows: DataFrame, per: Sequence[str], value: str) -> DataFra
     histogram = rows.groupBy(*per, value).agg(F.count("*").alias("frequency"))
     # The logarithm of zero is null, which sorts first.
     band = F.floor(F.log2(value) * _BANDS_PER_DOUBLING)
-    ranked = with_preceding(
-        histogram, "below", F.sum, operator.add, "frequency", per, order=value, block=band
-    )
-    sizes = histogram.groupBy(*per).agg(F.sum("frequency").alias("group_size"))
-    return join_lookup(ranked.fillna({"below": 0}), sizes, per)
+    ranked = with_running(histogram, "sum", "frequency", per, order=value, block=band)
+    names = {"frequency_before": "below", "frequency_overall": "group_size"}
+    return ranked.withColumnsRenamed(names).fillna({"below": 0})
 
 
 def percentile_columns(value: str, fractions: Mapping[str, float]) -> list[Column]:

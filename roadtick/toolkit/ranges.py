@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import MICROS, window_number
+from roadtick.functions.clock import MICROS, in_span, time_span, window_number
 from roadtick.toolkit.joins import broadcast_if_small
 
 # A tile is made of 64 tiles of the level below, and seven levels span all four-digit years.
@@ -35,15 +35,10 @@ def aggregate_per_period(
     summaries. A period without rows gives no result.
     """
     period_id = [name for name in periods.columns if name not in ("start_time", "end_time")]
-    period_count, first_second, last_second = periods.agg(
-        F.count("*"), F.min(F.unix_seconds("start_time")), F.max(F.unix_seconds("end_time"))
-    ).first()
-    at_most = period_count * _MAX_TILES_PER_PERIOD
-    tiles = _cover(periods, period_id)
-
-    first, last = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second))
+    period_count, *span = periods.agg(F.count("*"), *time_span("start_time", "end_time")).first()
+    tiles, at_most = _cover(periods, period_id), period_count * _MAX_TILES_PER_PERIOD
     per_tile = (
-        rows.where(F.col("time").between(first, last))
+        rows.where(in_span("time", *span))
         .withColumn("_slot", _slot_of("time"))
         .withColumn("_level", _each_level())
         .withColumn("_tile", _tile_id(_coarsen(F.col("_slot"), F.col("_level"))))

@@ -1,5 +1,6 @@
 """Winners, places and running aggregates that never sort a whole table or key in one task."""
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,9 @@ from roadtick.workspace import materialise
 # ``monotonically_increasing_id`` keeps the partition above this bit and the row below it.
 _ROW_BITS = 33
 
+# An aggregate over rows, and the same over two columns.
+_RUNNING_AGGREGATES = {"sum": (F.sum, operator.add), "max": (F.max, F.greatest)}
+
 
 def keep_best(
     rows: DataFrame, metric: str, best: Callable[[str], Column], per: Sequence[str] = ()
@@ -27,8 +31,8 @@ def keep_best(
     return rows.where(F.col(metric) == record.scalar())
 
 
-def with_place(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
-    """Number the rows 1, 2, 3, ... in a new column ``place``; also return how many there are.
+def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Number the rows 1, 2, 3, ... in a new column ``place``.
 
     The rows are range-sorted and numbered within each partition. Only one count per partition is
     fetched, to shift those numbers.
@@ -44,36 +48,31 @@ def with_place(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
         shifts.append(row_count + 1 - (number << _ROW_BITS))
         row_count += sizes.get(number, 0)
     shift = F.get(F.lit(shifts), partition.cast("int"))
-    return numbered.withColumn("place", F.col("place") + shift), row_count
-
-
-def with_preceding(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[Column | str], Column],
-    merge: Callable[[Column, Column], Column],
-    value: str,
-    per: Sequence[str],
-    order: str,
-    block: Column,
+    return numbered.withColumn("place", F.col("place") + shift)
+
+
+def with_running(
+    rows: DataFrame, kind: str, value: str, per: Sequence[str], order: str, block: Column
 ) -> DataFrame:
-    """Add ``name``: the aggregate of ``value`` over the group's earlier rows, or null if none.
+    """Add the ``sum`` or ``max`` of ``value`` over the group's earlier rows and over all of them.
 
+    The new columns are ``<value>_before`` and ``<value>_overall``; without values they are null.
     ``block`` cuts a group into pieces and must not fall as ``order`` rises. Each block is scanned
-    on its own, and ``merge`` adds in the aggregate of the blocks before it. ``rows`` is read twice.
+    on its own and then merged with a summary of the blocks before it. ``rows`` is read twice.
     """
-    before = (Window.unboundedPreceding, -1)
+    aggregate, merge = _RUNNING_AGGREGATES[kind]
+    before, overall = f"{value}_before", f"{value}_overall"
+    earlier = (Window.unboundedPreceding, -1)
     rows = rows.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(*before)
-    carried = rows.groupBy(*per, "_block").agg(
-        aggregate(aggregate(value)).over(earlier_blocks).alias("_carried")
-    )
-    earlier_rows = Window.partitionBy(*per, "_block").orderBy(order).rowsBetween(*before)
-    scanned = rows.withColumn("_local", aggregate(value).over(earlier_rows))
-
-    merged = F.coalesce(merge(F.col("_carried"), F.col("_local")), "_carried", "_local")
-    return (
-        join_lookup(scanned, carried, [*per, "_block"])
-        .withColumn(name, merged)
-        .drop("_block", "_carried", "_local")
+
+    blocks, of_blocks = Window.partitionBy(*per), aggregate(aggregate(value))
+    summaries = rows.groupBy(*per, "_block").agg(
+        of_blocks.over(blocks.orderBy("_block").rowsBetween(*earlier)).alias("_carried"),
+        of_blocks.over(blocks).alias(overall),
     )
+    in_block = Window.partitionBy(*per, "_block").orderBy(order).rowsBetween(*earlier)
+    scanned = rows.withColumn(before, aggregate(value).over(in_block))
+
+    merged = F.coalesce(merge(F.col("_carried"), F.col(before)), "_carried", before)
+    joined = join_lookup(scanned, summaries, [*per, "_block"])
+    return joined.withColumn(before, merged).drop("_block", "_carried")

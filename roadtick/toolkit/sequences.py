@@ -67,23 +67,26 @@ def with_neighbours(
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>`` from the key's adjacent rows.
 
-    The new columns are null unless that row is at most ``within`` seconds away. Rows that close to
-    the border of their hour are lent to the adjacent hour while it is sorted.
+    A side that is asked for always includes its time. The new columns are null unless that row is
+    at most ``within`` seconds away. Rows that close to the border of their hour are lent to the
+    adjacent hour while it is sorted.
     """
     first_hour = window_number(add_seconds("time", -within if following else 0), HOUR)
     last_hour = window_number(add_seconds("time", within if previous else 0), HOUR)
     in_order = Window.partitionBy(key, _HOUR_NUMBER).orderBy("time")
 
-    neighbours = {}
-    for prefix, shift, columns in (("previous", F.lag, previous), ("next", F.lead, following)):
-        is_near = F.abs(seconds_between(shift("time").over(in_order), "time")) <= within
-        for column in columns:
-            neighbours[f"{prefix}_{column}"] = F.when(is_near, shift(column).over(in_order))
+    shifted, if_near = {}, {}
+    for side, shift, columns in (("previous", F.lag, previous), ("next", F.lead, following)):
+        if columns:
+            shifted |= {f"{side}_{name}": shift(name).over(in_order) for name in ("time", *columns)}
+            is_near = F.abs(seconds_between(f"{side}_time", "time")) <= within
+            if_near |= {n: F.when(is_near, F.col(n)) for n in shifted if n.startswith(side)}
 
     return (
         rows.withColumn(_HOUR_NUMBER, F.explode(F.sequence(first_hour, last_hour)))
-        .withColumns(neighbours)
+        .withColumns(shifted)
         .where(F.col(_HOUR_NUMBER) == window_number("time", HOUR))
+        .withColumns(if_near)
     )
 
 

@@ -25,6 +25,7 @@ _MOMENTS = [
 _NODES = ["CORE", "A", "B", "C", "a", "É", "￮", "😀"]
 _STRAY_LINKS = ["trip finished", "", " AB", 'A, "B"\\', "ÉA", "NaN", "#null", "x" * 700]
 _BAD_READINGS = [None, NAN, INF, -INF, -1.0]
+_ODD_CELLS = ["err", "1,5", " 5", "5", "5.0", "1d"]
 _WAITING = "waiting at origin node"
 
 
@@ -210,13 +211,13 @@ def _trajectories(rng: random.Random, more_links: list[str]) -> list[dict]:
 def _csv_lines(rng: random.Random, trajectories: list[dict]) -> list[dict]:
     lines = []
     for run_id in range(6):
-        columns = rng.sample(["remark", "name", "dn", "orig", "dest", "t", "link", "x", "s", "v"], 9)
+        columns = rng.sample("remark name dn orig dest t link x s v".split(), 9)
         records = [columns]
         for row in trajectories:
             if row["run_id"] == run_id:
                 cells = [row.get(column, 'a "b", c') for column in columns]
                 # Some cells and lines are corrupted on purpose.
-                cells = [_mostly(rng, c, ["err", "1,5", " 5", "5", "5.0", "1d"], 0.02) for c in cells]
+                cells = [_mostly(rng, c, _ODD_CELLS, 0.02) for c in cells]
                 records.append(_mostly(rng, cells, [[], cells[:4], [*cells, ""], columns], 0.1))
         text = io.StringIO()
         quoting = csv.QUOTE_ALL if run_id == 2 else csv.QUOTE_MINIMAL

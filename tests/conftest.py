@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from roadtick.session import configure
+from roadtick.session import STARTUP_SETTINGS, configure
 from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,7 +47,7 @@ def settings(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic tables, large enough to judge a model by."""
+    """Realistic tables, large enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -29,7 +29,7 @@ def replay_and_ingest(work: Path) -> Path:
     (work / "csv").mkdir()
     (work / "csv" / "run.csv").write_text(worked_example.CSV)
     replay(work)
-    main(["ingest", "--topic", f"{work}/topic", "--store", f"{work}/store", "--folder", f"{work}/i"])
+    main(["ingest", *(f"--{name}={work}/{name}" for name in ("topic", "store", "folder"))])
     return work
 
 

@@ -29,8 +29,8 @@ def test_ordered_publishing_needs_the_number_of_partitions(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    received = KafkaTopic.from_records(frame(spark, schema, [(None, b"{}", "t", 2, 7, START)]))
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    received = KafkaTopic.from_records(frame(spark, schema, [(None, b"{}", 2, 7, START)]))
     assert received.schema.simpleString() == MESSAGE.simpleString()
     assert rows_of(received) == [(2, 7, START, b"{}")]
 

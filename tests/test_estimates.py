@@ -23,9 +23,11 @@ def test_distinct_vehicles_at_every_level(spark, data_dir):
     exact = sql_rows(
         data_dir,
         """SELECT link, time::DATE AS day, count(DISTINCT name) FROM raw_positions
-        WHERE name IS NOT NULL AND time IS NOT NULL AND link IS NOT NULL GROUP BY CUBE (link, day)""",
+        WHERE name IS NOT NULL AND time IS NOT NULL AND link IS NOT NULL
+        GROUP BY CUBE (link, day)""",
     )
-    estimated = {row[:2]: row[2] for row in rows_of(roads.approx_distinct_vehicles(spark, data_dir))}
+    rows = rows_of(roads.approx_distinct_vehicles(spark, data_dir))
+    estimated = {row[:2]: row[2] for row in rows}
     assert estimated == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
@@ -97,7 +99,9 @@ def test_the_probe_fleet_has_whole_histories(spark, sample_dir):
 
 def test_the_draw_ignores_patterns_in_names_and_grows_with_the_chance(spark):
     vehicles = spark.range(10_000).select(F.nullif(F.col("id") * 1000, F.lit(0)).alias("name"))
-    none, tenth, half, everyone = (set(rows_of(sample_vehicles(vehicles, c))) for c in (0, 0.1, 0.5, 1))
+    none, tenth, half, everyone = (
+        set(rows_of(sample_vehicles(vehicles, chance))) for chance in (0, 0.1, 0.5, 1)
+    )
     assert none < tenth < half < everyone
     assert (len(none), len(everyone)) == (0, 9999)
     assert abs(len(tenth) - 1000) <= 1.2 * math.sqrt(10_000)

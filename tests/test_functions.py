@@ -12,7 +12,7 @@ from roadtick.functions import clock
 from roadtick.operators import events, messages
 from roadtick.plans import ingest, periods, replay
 from roadtick.plans.ingest_sql import FLAT_EVENTS
-from roadtick.schemas import EVENT, EVENT_FIELDS, MESSAGE_ID
+from roadtick.schemas import EVENT, EVENT_FIELDS, MESSAGE_ID, conform
 from tests.building import INF, NAN, START, at, event, frame, payload
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
@@ -74,7 +74,8 @@ def test_windows_start_at_or_before_a_time_also_before_1970(spark):
 NOTHING = dict.fromkeys(EVENT_FIELDS)
 PAYLOADS = [
     (payload(event()), event(), None),
-    (payload(event(speed=NAN, position=3, link=None)), event(speed=NAN, position=3, link=None), None),
+    (payload(event(speed=NAN, link=None)), event(speed=NAN, link=None), None),
+    (payload(event(position=3)), event(position=3.0), None),
     (payload(event(name="7")), event(name=None), "wrong_type"),
     (payload(event(name=7.0)), event(name=None), "wrong_type"),
     (payload(event(name=2**63)), event(name=None), "wrong_type"),
@@ -128,7 +129,7 @@ def test_any_event_survives_the_wire(spark, rows):
 
 def test_conform_types_picks_and_fills_fields(spark):
     records = frame(spark, "speed string, extra int, name int", [("2.5", 0, 1), ("fast", 0, 2)])
-    conformed = events.conform(records)
+    conformed = conform(records, EVENT)
     assert conformed.schema.simpleString() == EVENT.simpleString()
     assert rows_of(conformed.select("name", "link", "speed")) == [(1, None, 2.5), (2, None, None)]
 
@@ -146,7 +147,9 @@ def test_event_times_drop_the_fractions_of_the_start(spark):
 
 def test_payload_texts_are_the_payloads(spark, awkward_dir):
     stored = sql_rows(awkward_dir, f"SELECT {', '.join(MESSAGE_ID)}, value FROM position_messages")
-    texts = [(*key, value if value is None else value.decode(errors="replace")) for *key, value in stored]
+    texts = [
+        (*key, None if value is None else value.decode(errors="replace")) for *key, value in stored
+    ]
     assert_same_rows(ingest.payload_texts(spark, awkward_dir), texts)
 
 

@@ -63,6 +63,7 @@ def test_a_queue_that_spills_over_a_junction_is_reported_where_it_starts(inciden
 
 
 def test_realistic_traffic_has_a_few_lasting_incidents(spark, sample_dir):
-    incidents = rows_of(learning.detect_incidents(spark, sample_dir).select("start_time", "end_time"))
+    found = learning.detect_incidents(spark, sample_dir)
+    incidents = rows_of(found.select("start_time", "end_time"))
     assert 5 <= len(incidents) <= 50
-    assert all(end - start >= timedelta(seconds=45) for start, end in incidents)
+    assert all(end - start >= timedelta(seconds=60) for start, end in incidents)

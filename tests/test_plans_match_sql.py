@@ -1,26 +1,19 @@
 """Every job whose result can be stated in SQL gives exactly that result."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from roadtick import plans
+from roadtick.plans.catalogue import all_jobs
 from tests.comparing import assert_matches_sql
 
 
 def _jobs_with_sql() -> list:
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
     cases = []
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        jobs = importlib.import_module(f"{plans.__name__}.{name}")
-        statements = vars(importlib.import_module(f"{plans.__name__}.{name}_sql"))
-        cases += [
-            pytest.param(job, statements[job_name.upper()], id=job_name)
-            for job_name, job in inspect.getmembers(jobs, inspect.isfunction)
-            if job.__module__ == jobs.__name__ and job_name.upper() in statements
-        ]
+    for name, job in all_jobs().items():
+        sql = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
+        if sql:
+            cases.append(pytest.param(job, sql, id=name))
     return cases
 
 

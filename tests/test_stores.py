@@ -37,7 +37,8 @@ def test_a_new_store_is_empty_and_typed(store):
 
 
 def test_an_upsert_replaces_whole_values_and_matches_null_keys(spark, store):
-    store.stats.upsert(stats(spark, (at(0), "A", 5, 1.0), (None, None, 5, 1.0), (at(0), "", 5, 1.0)))
+    keys = [(at(0), "A"), (None, None), (at(0), "")]
+    store.stats.upsert(stats(spark, *((*key, 5, 1.0) for key in keys)))
     store.stats.upsert(stats(spark, (at(0), "A", 9, 9.0), (None, None, 1, NAN)))
     store.stats.upsert(stats(spark, (at(0), "A", 2, None), (at(DAY), None, 3, 3.0)))
     store.stats.upsert(stats(spark))
@@ -71,7 +72,8 @@ def test_labels_cannot_leave_their_folder(spark, store):
 
 
 def test_a_period_opens_only_its_own_dates(spark, store):
-    store.history.append(events(spark, *(event(day, day * DAY) for day in range(3)), event(9, None)))
+    daily = [event(day, day * DAY) for day in range(3)]
+    store.history.append(events(spark, *daily, event(9, None)))
     second_day = store.history.read(Period(at(DAY), at(DAY)))
     assert [Path(file).parent.name for file in second_day.inputFiles()] == ["event_date=2024-06-02"]
     assert rows_of(second_day.select("name")) == [(1,)]
@@ -92,6 +94,17 @@ def test_compaction_keeps_the_content_and_deletes_nothing(spark, store):
     assert all(Path(f.removeprefix("file:")).exists() for f in store.stats.obsolete_folders())
 
 
+def test_obsolete_folders_hold_nothing_that_is_still_needed(spark, store):
+    for name in (1, 2, 3):
+        store.history.append(events(spark, event(name)), f"batch-{name}")
+    store.history.compact()
+    assert [folder.partition("/history/")[2] for folder in store.history.obsolete_folders()] == [
+        "commit=1",
+        "commit=2",
+        "commit=3/label=batch-3/event_date=2024-06-01",
+    ]
+
+
 def test_an_upsert_during_a_rewrite_is_not_lost(spark, store):
     store.stats.upsert(stats(spark, (at(0), "A", 1, 1.0), (at(0), "B", 1, 1.0)))
 

@@ -1,7 +1,6 @@
 """The building blocks agree with brute force, however finely their work is split."""
 
 import itertools
-import operator
 import random
 
 import numpy as np
@@ -74,26 +73,23 @@ def test_spells_are_joined_across_many_hours(spark, timelines):
 
 def test_places_run_through_all_partitions(spark, rng):
     rows = [(rng.choice([0, 0, 0, 1, 2]), number) for number in range(500)]
-    placed, count = ranking.with_place(frame(spark, "a int, b int", rows), F.desc("a"), "b")
+    placed = ranking.with_place(frame(spark, "a int, b int", rows), F.desc("a"), "b")
     in_order = sorted(rows, key=lambda row: (-row[0], row[1]))
-    assert count == 500
     assert_same_rows(placed, [(*row, place) for place, row in enumerate(in_order, 1)])
 
 
-@pytest.mark.parametrize(
-    ("aggregate", "merge", "plain"), [(F.max, F.greatest, max), (F.sum, operator.add, sum)]
-)
-def test_running_aggregates_carry_over_blocks(spark, rng, aggregate, merge, plain):
+@pytest.mark.parametrize("aggregate", [max, sum])
+def test_running_aggregates_carry_over_blocks(spark, rng, aggregate):
     rows = [(rng.choice([None, 1]), n, rng.choice([None, None, n % 17])) for n in range(200)]
-    table = frame(spark, "key int, n int, value int", rows)
-    block = F.floor(F.col("n") / 6)
-    scanned = ranking.with_preceding(table, "before", aggregate, merge, "value", ["key"], "n", block)
+    table, block = frame(spark, "key int, n int, value int", rows), F.floor(F.col("n") / 6)
+    scanned = ranking.with_running(table, aggregate.__name__, "value", ["key"], "n", block)
 
     def before(key, n):
         earlier = [value for k, _, value in rows[:n] if k == key and value is not None]
-        return plain(earlier) if earlier else None
+        return aggregate(earlier) if earlier else None
 
-    assert_same_rows(scanned, [(key, n, value, before(key, n)) for key, n, value in rows])
+    expected = [(key, n, value, before(key, n), before(key, len(rows))) for key, n, value in rows]
+    assert_same_rows(scanned, expected)
 
 
 def test_percentiles_equal_numpys(spark, rng):
