@@ -1,7 +1,6 @@
 """Shortest paths over edges with text nodes and a ``weight`` that is not negative."""
 
 import heapq
-import math
 from collections import defaultdict
 
 import pandas as pd

@@ -9,7 +9,8 @@ from roadtick.operators.events import TICK_SECONDS
 from roadtick.toolkit.joins import join_lookup
 
 
-def _approaches(links: DataFrame, *columns: str) -> DataFrame:
+def approaches(links: DataFrame, *columns: str) -> DataFrame:
+    """Each ``link`` that ends at a signal, with the given columns."""
     return links.where(F.isnotnull("signal_group")).select("link", *columns)
 
 
@@ -27,7 +28,7 @@ def queue_lengths(fixes: DataFrame, links: DataFrame) -> DataFrame:
         F.min(F.when(is_standing(), F.col("position"))).alias("tail"),
     )
     return (
-        join_lookup(instants, _approaches(links, "length_m"), "link")
+        join_lookup(instants, approaches(links, "length_m"), "link")
         .groupBy("link", window_start("time", FIVE_MINUTES).alias("window_start"))
         .agg(
             F.count("*").alias("instants"),
@@ -40,9 +41,9 @@ def queue_lengths(fixes: DataFrame, links: DataFrame) -> DataFrame:
 
 def junction_delay(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per signal phase and hour: the time that its traffic stands, and its share of the green."""
-    approaches = _approaches(links, "to_node", "signal_group").withColumnRenamed("to_node", "node")
+    phase_of = approaches(links, "to_node", "signal_group").withColumnRenamed("to_node", "node")
     phases = (
-        join_lookup(fixes, approaches, "link")
+        join_lookup(fixes, phase_of, "link")
         .groupBy("node", "signal_group", window_start("time", HOUR).alias("hour_start"))
         .agg(
             F.count_distinct("name").alias("vehicles"),

@@ -8,6 +8,23 @@ from roadtick.operators.events import WAITING, TickGrid
 from roadtick.toolkit.joins import join_lookup
 
 
+def demand(trajectories: DataFrame, interval: int = 30) -> DataFrame:
+    """Per run, origin, destination and ``interval`` of seconds, the traffic that wanted to depart.
+
+    A platoon counts at its first row, even if it then has to wait. It is ``dn`` vehicles, and at
+    least one. ``rate`` is in vehicles per second.
+    """
+    flow, t = ["run_id", "orig", "dest"], F.col("t")
+    return (
+        trajectories.where(all_present("name", "orig", "dest") & is_usable("t"))
+        .groupBy(*flow, "name")
+        .agg(F.min("t").alias("t"), F.greatest(F.max("dn"), F.lit(1)).alias("size"))
+        .groupBy(*flow, (t - t % interval).alias("interval_start"))
+        .agg(F.count("*").alias("platoons"), F.sum("size").alias("vehicles"))
+        .withColumn("rate", F.col("vehicles") / interval)
+    )
+
+
 def origin_waiting_times(trajectories: DataFrame) -> DataFrame:
     """Per run and origin, how many vehicles waited to enter the network and for how long.
 

@@ -7,6 +7,7 @@ from roadtick.models import (
     incidents,
     link_behaviour,
     route_choice,
+    signal_timing,
     speed_forecast,
     speed_imputation,
     stop_risk,
@@ -40,6 +41,12 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.detect_incidents(stored_fixes(spark, data_dir), links, nodes)
 
 
+def estimate_signal_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each busy signal's cycle length as its traffic shows it, next to the planned one."""
+    links, nodes = read_tables(spark, data_dir, "road_links", "road_nodes")
+    return signal_timing.estimate_cycles(stored_fixes(spark, data_dir), links, nodes)
+
+
 def forecast_link_speed(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:

@@ -109,6 +109,11 @@ def replay_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.audit_replay(*read_tables(spark, data_dir, "trajectories", "replay_runs"))
 
 
+def observed_demand(spark: SparkSession, data_dir: str, interval: int = 30) -> DataFrame:
+    """The departures that each run asked for, per origin, destination and interval of seconds."""
+    return trajectories.demand(read_table(spark, data_dir, "trajectories"), interval)
+
+
 def origin_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long vehicles wait to enter the network, per run and origin."""
     return trajectories.origin_waiting_times(read_table(spark, data_dir, "trajectories"))

@@ -107,6 +107,19 @@ SELECT run_id, count(started_at) > 0 AS replayed, count(fate) AS total_rows,
 FROM classed FULL JOIN replay_runs USING (run_id) GROUP BY run_id
 """
 
+OBSERVED_DEMAND = """
+WITH departures AS (
+    SELECT run_id, orig, dest, name, floor(min(t) / 30) * 30 AS interval_start,
+        max(CASE WHEN dn >= 1 THEN dn ELSE 1 END) AS size
+    FROM trajectories
+    WHERE name IS NOT NULL AND orig IS NOT NULL AND dest IS NOT NULL AND isfinite(t) AND t >= 0
+    GROUP BY ALL
+)
+SELECT run_id, orig, dest, interval_start,
+    count(*) AS platoons, sum(size)::BIGINT AS vehicles, sum(size) / 30 AS rate
+FROM departures GROUP BY ALL
+"""
+
 ORIGIN_WAITING_TIMES = """
 WITH observed AS (
     SELECT *, min(t) FILTER (link = 'waiting at origin node')
