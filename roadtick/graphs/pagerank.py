@@ -70,8 +70,8 @@ def pagerank(
 @runs_in_tasks
 def _spread_in_block(masses, edges, *, negligible):
     """Pass mass along a block's edges, and on from every node that has all its edges in it."""
-    ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-    src, dst = ends.reshape(2, -1)
+    nodes = pd.Index(dict.fromkeys([*edges["src"], *edges["dst"]]))
+    src, dst = nodes.get_indexer(edges["src"]), nodes.get_indexer(edges["dst"])
     share = edges["share"].to_numpy()
     is_whole = np.zeros(len(nodes), dtype=bool)
     is_whole[src] = edges["src_is_whole"]

@@ -24,13 +24,14 @@ from roadtick.toolkit.joins import join_lookup
 from roadtick.workspace import new_folder
 
 # Bounds the work that a failure can cost; a larger backlog is worked off in several batches.
-MAX_BATCH_BYTES = 64 * 2**30
+BATCH_BYTES_PER_CORE = 2**29
 
 
 def position_topic(spark: SparkSession, data_dir: str) -> CapturedTopic:
     """The captured position messages, as a topic."""
     path = table_path(data_dir, "position_messages")
-    return CapturedTopic(configure(spark), path, {"maxBytesPerTrigger": str(MAX_BATCH_BYTES)})
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return CapturedTopic(configure(spark), path, {"maxBytesPerTrigger": str(batch_bytes)})
 
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """Session settings that the library relies on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These cannot be changed once a session runs, and none is needed for right results.
 STARTUP_SETTINGS = {
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -38,14 +43,28 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     preferred = dict(_PREFERRED_SETTINGS)
     if is_local(spark):
-        # A stream opens one state store per shuffle partition, and Spark's default is 200.
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def starting_streams(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give the streams started here at most one state store per core.
+
+    A stream opens a store for every shuffle partition and, unlike a batch job, never merges them.
+    """
+    partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if is_local(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+
+
 def build_session(app_name: str = "roadtick") -> SparkSession:
     """A configured session; the master and the resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)

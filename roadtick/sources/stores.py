@@ -116,7 +116,7 @@ class ParquetTable:
         reader = self.spark.read.schema(schema)
         if parts:
             reader = reader.option("basePath", self.folder)
-        return reader.parquet(*(part.folder for part in parts))
+        return reader.parquet(*(folders.escape_glob(part.folder) for part in parts))
 
     def _commit(self, rows: DataFrame, label: str | None) -> bool:
         folder = commits.folder_for_write(self.spark, self.folder, label or uuid.uuid4().hex)

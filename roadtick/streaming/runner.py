@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from roadtick.session import starting_streams
 from roadtick.sources import console
 from roadtick.sources.stores import KeyedTable, ParquetTable
 
@@ -29,13 +30,14 @@ class Flow:
     def start(self, checkpoint: str, interval: str | None) -> StreamingQuery:
         """Start the stream: with an ``interval`` for good, otherwise until it is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint}/{self.name}")
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-            .start()
-        )
+        with starting_streams(self.rows.sparkSession):
+            return (
+                self.rows.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{checkpoint}/{self.name}")
+                .foreachBatch(self._handle)
+                .trigger(**trigger)
+                .start()
+            )
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's id lasts as long as its checkpoint, and so does its numbering of batches.

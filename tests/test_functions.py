@@ -23,6 +23,8 @@ VALID_BOUNDS = {
     "10/3/2024 2:30:0": datetime(2024, 3, 10, 2, 30),
     "1/1/0001 0:0:0": datetime(1, 1, 1),
 }
+
+# Typing mistakes, made up for the test.
 MALFORMED_BOUNDS = [
     None,
     "",
@@ -70,8 +72,9 @@ def test_windows_start_at_or_before_a_time_also_before_1970(spark):
     assert rows_of(starts) == [(at(0),), (at(300),), (datetime(1969, 12, 31, 23, 55),)]
 
 
-# Payloads that are damaged on purpose, with the fields that survive and the reason for rejection.
 NOTHING = dict.fromkeys(EVENT_FIELDS)
+
+# Damaged payloads, made up for the test, with the fields that survive and the reason for rejection.
 PAYLOADS = [
     (payload(event()), event(), None),
     (payload(event(speed=NAN, link=None)), event(speed=NAN, link=None), None),

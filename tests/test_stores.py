@@ -16,7 +16,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 @pytest.fixture
 def store(spark, folder) -> TrafficStore:
-    return TrafficStore.at(spark, f"{folder} with spaces")
+    return TrafficStore.at(spark, f"{folder} with spaces [and brackets]")
 
 
 def stats(spark, *rows):

@@ -62,7 +62,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path
 
 
 def test_damage_is_marked_and_the_rest_of_the_line_is_kept(spark):
-    # Most of these lines are damaged on purpose.
+    # These lines are made up for the test, and most are damaged on purpose.
     header = "link,name,v"
     texts = [header, '" A, ""B""",1,NaN', "", "AB,1.0,2", "AB,1", "AB,1,2,3", ",,", header]
     lines = frame(spark, "trajectory_csv_lines", [(1, n + 5, text) for n, text in enumerate(texts)])
