@@ -31,17 +31,11 @@ def pagerank(
     blocks = split_into_blocks(edges.select("src", "dst", "weight"), edges_per_block)
     senders = blocks.edges.groupBy("src").agg(
         F.sum("weight").alias("out_weight"),
-        F.when(F.min("block") == F.max("block"), F.min("block")).alias("home"),
+        (F.min("block") == F.max("block")).alias("src_is_whole"),
     )
-    with_sender = join_lookup(blocks.edges, senders, "src")
-    shares = with_sender.select(
-        F.col("block").alias("block"),
-        "src",
-        "dst",
-        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        F.isnotnull("home").alias("src_is_whole"),
-    )
-    shares = materialise(shares, "pagerank-shares")
+    share = damping * F.col("weight") / F.col("out_weight")
+    shares = join_lookup(blocks.edges, senders, "src").withColumn("share", share)
+    shares = materialise(shares.drop("weight", "out_weight"), "pagerank-shares")
 
     masses = nodes_of(blocks.edges).withColumns({"received": F.lit(1.0), "unsent": F.lit(1.0)})
     while True:
@@ -68,7 +62,9 @@ def pagerank(
 
 
 @runs_in_tasks
-def _spread_in_block(masses, edges, *, negligible):
+def _spread_in_block(
+    masses: pd.DataFrame, edges: pd.DataFrame, *, negligible: float
+) -> pd.DataFrame:
     """Pass mass along a block's edges, and on from every node that has all its edges in it."""
     nodes = pd.Index(dict.fromkeys([*edges["src"], *edges["dst"]]))
     src, dst = nodes.get_indexer(edges["src"]), nodes.get_indexer(edges["dst"])

@@ -68,13 +68,14 @@ def _follow(news: DataFrame, block_edges: DataFrame) -> DataFrame:
         "shard", F.floor(F.col("search") / SEARCHES_PER_TASK)
     )
     edges = join_lookup(block_edges, news.select(*task).distinct(), "block")
+    # Both sides stem from ``news``; only fresh aliases let Spark tell their columns apart.
     edges = edges.select(*(F.col(name).alias(name) for name in edges.columns))
     paired = news.groupBy(*task).cogroup(edges.groupBy(*task))
     return paired.applyInPandas(_search_block, f"{_LABEL_SCHEMA}, improved_in long")
 
 
 @runs_in_tasks
-def _search_block(task, labels, edges):
+def _search_block(task: tuple, labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra's algorithm within one block, from the labels that have entered it."""
     leaving = defaultdict(list)
     for src, *onward in edges[["src", "dst", "weight", "edge"]].itertuples(index=False, name=None):

@@ -42,16 +42,11 @@ def detect_incidents(
     """
     standstills = materialise(_long_standstills(fixes, links, nodes, min_seconds), "standstills")
     blockages = _blockages(_with_cause(standstills)).where("front.is_cause")
-    incidents = blockages.select(
-        "link",
-        "front.position",
-        "start_time",
-        "end_time",
-        F.when(F.col("vehicles") > 1, "blocked_road").otherwise("breakdown").alias("kind"),
-        "vehicles",
+    kind = F.when(F.col("vehicles") > 1, "blocked_road").otherwise("breakdown")
+    incidents = blockages.withColumns({"position": F.col("front.position"), "kind": kind})
+    return with_map_position(incidents, map_segments(links, nodes), how="left").select(
+        "link", "position", "x", "y", "start_time", "end_time", "kind", "vehicles"
     )
-    located = with_map_position(incidents, map_segments(links, nodes), how="left")
-    return located.select("link", "position", "x", "y", *incidents.columns[2:])
 
 
 def _long_standstills(
@@ -94,6 +89,8 @@ def _with_cause(standstills: DataFrame) -> DataFrame:
         .withColumn("minute", F.explode(minutes))
         .groupBy(F.col("from_node").alias("to_node"), "minute")
         .agg(F.min("start_time").alias("exit_full_since"))
+        # Spark's size estimate overlooks the explosion into minutes, so rule out a broadcast.
+        .hint("merge")
     )
     by_start = standstills.withColumn("minute", window_number("start_time", MINUTE))
     at_stop_line = F.col("length_m") - F.col("position") <= _CLOSE_METRES

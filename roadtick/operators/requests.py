@@ -113,11 +113,11 @@ def positions_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     fixes = history.where(is_fix()).withColumn("slot", window_number("time", MAX_GAP_SECONDS))
 
     # The latest time wins, and among its copies the lowest record.
-    preference = F.struct("time", F.bitwise_not("record_id"))
+    preference = F.struct(-F.unix_micros("time"), "record_id")
     return (
         join_lookup(fixes, moments, "slot")
         .where(F.col("time").between(oldest, F.col("as_of")))
         .groupBy("request_id", "name", "as_of")
-        .agg(F.max_by(F.struct("time", "link", "position", "speed"), preference).alias("fix"))
+        .agg(F.min_by(F.struct("time", "link", "position", "speed"), preference).alias("fix"))
         .select("request_id", "name", "as_of", "fix.*")
     )

@@ -70,10 +70,14 @@ class ParquetTable:
         self.rewrite("replace", lambda _: rows)
 
     def compact(self, period: Period | None = None) -> None:
-        """Merge the many small files of streamed batches into large ones, sorted by time."""
+        """Merge the many small files of streamed batches into large ones, clustered by hour."""
 
         def arrange(rows: DataFrame) -> DataFrame:
-            return rows.orderBy(self.time_column) if self.time_column else rows.hint("rebalance")
+            if not self.time_column:
+                return rows.hint("rebalance")
+            # Unlike repartitioning, rebalancing splits an hour that is too large for one task.
+            by_hour = rows.withColumn("_hour", window_number(self.time_column, HOUR))
+            return by_hour.hint("rebalance", "_hour")
 
         self.rewrite("compact", arrange, period)
 
@@ -141,6 +145,19 @@ class AppendTable(ParquetTable):
         """Add the rows, unless ``label`` was written before. Return whether they were added."""
         return self._commit(rows, label)
 
+    def read_records(self, period: Period | None = None) -> DataFrame:
+        """Like ``read``, with the ``record_id`` and ``stored_at`` that work on a history needs.
+
+        The id is a struct that sorts by order of storage. A rewrite stores its rows anew.
+        """
+        place = F.struct("commit", F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+        rows = self._current_rows(self._commits(), _dates_of(period)).select(
+            place.alias("record_id"),
+            *self.schema.names,
+            F.col("_metadata.file_modification_time").alias("stored_at"),
+        )
+        return rows.where(period.contains(self.time_column)) if period else rows
+
 
 class KeyedTable(ParquetTable):
     """A table with one row per key, in which null is a key value like any other.

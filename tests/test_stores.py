@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import DAY, HOUR, Period
+from roadtick.operators.fixes import select_fixes
 from roadtick.operators.history import StatsArchive
 from roadtick.plans import upkeep, upkeep_sql
 from roadtick.schemas import EVENT, LINK_STATS, LINK_STATS_KEY
@@ -66,6 +67,15 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, store):
     assert names_in(store.history) == [1, 2]
 
 
+def test_a_stored_history_can_be_analysed_and_its_first_copies_count(spark, store):
+    assert select_fixes(store.history.read_records()).isEmpty()
+    store.history.append(events(spark, event(1, 5), event(speed=2.0), event(speed=1.0)))
+    store.history.append(events(spark, event(speed=3.0), event(1, DAY)))
+    records = store.history.read_records(Period(at(0), at(5)))
+    assert records.select("record_id").distinct().count() == 4
+    assert_same_rows(select_fixes(records).select("time", "speed"), [(at(0), 2.0), (at(5), 10.0)])
+
+
 def test_labels_cannot_leave_their_folder(spark, store):
     with pytest.raises(ValueError):
         store.history.append(events(spark), "../other")
