@@ -13,30 +13,19 @@ from roadtick.operators.questions import all_answers
 from roadtick.plans.defaults import INGEST_STOPS, PERIOD_END, PERIOD_START
 from roadtick.plans.replay import export_trajectories_csv
 from roadtick.schemas import LINK_STATS_KEY, MESSAGE_ID
-from roadtick.session import configure
 from roadtick.sources.stores import AppendTable, TrafficStore
-from roadtick.sources.tables import read_table, table_path
-from roadtick.sources.topics import CapturedTopic, LineTopic
+from roadtick.sources.tables import position_stream, read_table
+from roadtick.sources.topics import LineTopic
 from roadtick.streaming.ingest import Quarantine, consume, ingest, publish_events
 from roadtick.streaming.redelivery import Redelivery
 from roadtick.streaming.runner import Flow, StreamJob
 from roadtick.toolkit.joins import join_lookup
 from roadtick.workspace import new_folder
 
-# Bounds the work that a failure can cost; a larger backlog is worked off in several batches.
-BATCH_BYTES_PER_CORE = 2**29
-
-
-def position_topic(spark: SparkSession, data_dir: str) -> CapturedTopic:
-    """The captured position messages, as a topic."""
-    path = table_path(data_dir, "position_messages")
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return CapturedTopic(configure(spark), path, {"maxBytesPerTrigger": str(batch_bytes)})
-
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from its start and log each message's place, arrival and size."""
-    entries = position_topic(spark, data_dir).stream()
+    entries = position_stream(spark, data_dir)
     entries = entries.select(*MESSAGE_ID, "broker_time", _payload_bytes())
     folder = new_folder(spark, "message-log")
     log = AppendTable(spark, f"{folder}/log", entries.schema)
@@ -46,19 +35,19 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text."""
-    captured = position_topic(spark, data_dir).read()
+    captured = read_table(spark, data_dir, "position_messages")
     return captured.select(*MESSAGE_ID, decode_utf8(F.col("value")).alias("text"))
 
 
 def decoded_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as a typed struct ``event``."""
-    captured = position_topic(spark, data_dir).read()
+    captured = read_table(spark, data_dir, "position_messages")
     return captured.select(*MESSAGE_ID, decode_json(F.col("value")).alias("event"))
 
 
 def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's event as eight columns, with its time as it was sent."""
-    return messages.sent_events(position_topic(spark, data_dir).read(), MESSAGE_ID)
+    return messages.sent_events(read_table(spark, data_dir, "position_messages"), MESSAGE_ID)
 
 
 def message_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +61,13 @@ def consume_position_topic(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Decode and display the topic; a later call with the same ``folder`` carries on from there."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return consume(stream, folder or new_folder(spark, "consumer")).drain()
 
 
 def consume_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the earlier half of the topic, stop, and resume when the later half has arrived."""
-    arrivals = Redelivery(position_topic(spark, data_dir).read(), new_folder(spark, "topic"))
+    arrivals = Redelivery(read_table(spark, data_dir, "position_messages"))
     job = consume(arrivals.stream(), new_folder(spark, "consumer"))
     arrivals.feed(job, arrivals.even_stops(2))
     return job.read()
@@ -86,19 +75,19 @@ def consume_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound events and set the other messages aside; return those with their reasons."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     quarantine = Quarantine(stream, new_folder(spark, "validated"))
     return quarantine.job.drain().select(*MESSAGE_ID, "reason", _payload_bytes())
 
 
 def topic_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order messages arrive, per partition and hour."""
-    return quality.delivery_delay(position_topic(spark, data_dir).read())
+    return quality.delivery_delay(read_table(spark, data_dir, "position_messages"))
 
 
 def ingest_positions_and_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a new store; return its statistics, each with its history rows."""
-    store, job = _new_ingest(position_topic(spark, data_dir).stream())
+    store, job = _new_ingest(position_stream(spark, data_dir))
     stats = job.drain()
     raw_rows = store.history.read().groupBy(*LINK_STATS_KEY).agg(F.count("*").alias("raw_rows"))
     return join_lookup(stats, raw_rows, LINK_STATS_KEY, "left").fillna({"raw_rows": 0})
@@ -111,7 +100,7 @@ def ingest_resume_after_stop(
 
     Returns the history, each event with the stored statistics of its time and link.
     """
-    arrivals = Redelivery(position_topic(spark, data_dir).read(), new_folder(spark, "topic"))
+    arrivals = Redelivery(read_table(spark, data_dir, "position_messages"))
     store, job = _new_ingest(arrivals.stream())
     arrivals.feed(job, [read_bound(stop) for stop in stops])
     stats = job.drain()

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtick.plans.ingest import position_topic
-from roadtick.sources.tables import read_table
+from roadtick.sources.tables import position_stream, read_table
 from roadtick.streaming import answers, stalls, statistics, vehicles
 from roadtick.streaming.redelivery import Redelivery
 from roadtick.workspace import new_folder
@@ -11,7 +10,7 @@ from roadtick.workspace import new_folder
 
 def running_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle count and mean speed per instant and link, revised and displayed with every batch."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return statistics.running_stats(stream, new_folder(spark, "running-stats")).drain()
 
 
@@ -19,7 +18,7 @@ def stream_bounded_state_link_stats(
     spark: SparkSession, data_dir: str, lateness: str = "10 minutes", batches: int = 3
 ) -> DataFrame:
     """Link statistics in bounded memory, fed with the messages in their order of arrival."""
-    arrivals = Redelivery(position_topic(spark, data_dir).read(), new_folder(spark, "topic"))
+    arrivals = Redelivery(read_table(spark, data_dir, "position_messages"))
     job = statistics.bounded_stats(arrivals.stream(), new_folder(spark, "bounded-stats"), lateness)
     arrivals.feed(job, arrivals.even_stops(batches))
     return job.read()
@@ -27,7 +26,7 @@ def stream_bounded_state_link_stats(
 
 def stream_deduplicated_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link statistics in which a resent event counts once."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return statistics.deduplicated_stats(stream, new_folder(spark, "deduplicated-stats")).drain()
 
 
@@ -35,48 +34,48 @@ def stream_stats_with_late_cutoff(
     spark: SparkSession, data_dir: str, max_delay_seconds: float = 120
 ) -> DataFrame:
     """Link statistics of the timely events, with the number diverted to a side table as late."""
-    stream, folder = position_topic(spark, data_dir).stream(), new_folder(spark, "timely-stats")
+    stream, folder = position_stream(spark, data_dir), new_folder(spark, "timely-stats")
     return statistics.timely_stats(stream, folder, max_delay_seconds).drain()
 
 
 def stream_sliding_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link statistics over five minutes, advancing every minute."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return statistics.sliding_stats(stream, new_folder(spark, "sliding-stats")).drain()
 
 
 def stream_congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which a road runs below half its free-flow speed."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     links = read_table(spark, data_dir, "road_links")
     return statistics.congestion_alerts(stream, links, new_folder(spark, "alerts")).drain()
 
 
 def stream_live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winners of the three questions in every hour."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return answers.live_answers(stream, new_folder(spark, "live-answers")).drain()
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's last known event."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return vehicles.latest_positions(stream, new_folder(spark, "latest-positions")).drain()
 
 
 def stream_vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's trips, including those that are still open."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return vehicles.vehicle_trips(stream, new_folder(spark, "live-trips")).drain()
 
 
 def stream_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of a vehicle from one link to another between two ticks."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return vehicles.link_changes(stream, new_folder(spark, "link-changes")).drain()
 
 
 def stream_stalled_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that stand on one link for a minute or more."""
-    stream = position_topic(spark, data_dir).stream()
+    stream = position_stream(spark, data_dir)
     return stalls.stalled_vehicles(stream, new_folder(spark, "stalls")).drain()

@@ -8,7 +8,7 @@ from roadtick.functions.wire import decode_utf8, field_count
 from roadtick.operators import events, messages, trajectories
 from roadtick.operators.events import HORIZON_SECONDS, TICK_SECONDS, TickGrid
 from roadtick.schemas import EVENT, EVENT_FIELDS, OBSERVATION, PRECISE_SENT_EVENT, conform
-from roadtick.sources.tables import read_table, read_tables
+from roadtick.sources.tables import read_for_text_work, read_table, read_tables
 from roadtick.sources.topics import LineTopic
 from roadtick.sources.trajectory_csv import export_csv, parse_csv_lines, read_csv
 from roadtick.streaming.ingest import publish_events
@@ -20,20 +20,20 @@ def export_trajectories_csv(
 ) -> DataFrame:
     """Export the trajectories as CSV, replacing an earlier export, and read the files back."""
     folder = folder or new_folder(spark, "export")
-    export_csv(read_table(spark, data_dir, "trajectories"), folder)
+    export_csv(read_for_text_work(spark, data_dir, "trajectories"), folder)
     return read_csv(spark, folder)
 
 
 def exported_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the trajectories and pick the eight observation columns from the files by name."""
     folder = new_folder(spark, "export")
-    export_csv(read_table(spark, data_dir, "trajectories"), folder)
+    export_csv(read_for_text_work(spark, data_dir, "trajectories"), folder)
     return read_csv(spark, folder, OBSERVATION)
 
 
 def load_trajectory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table from CSV files with differing headers, marking the damaged lines."""
-    lines = read_table(spark, data_dir, "trajectory_csv_lines")
+    lines = read_for_text_work(spark, data_dir, "trajectory_csv_lines")
     return materialise(parse_csv_lines(lines), "typed-trajectories")
 
 
@@ -80,7 +80,8 @@ def replay_csv_to_topic(
     spark: SparkSession, data_dir: str, step: int = TICK_SECONDS, horizon: int = HORIZON_SECONDS
 ) -> DataFrame:
     """Replay the runs' CSV files onto a topic in tick order, and read the messages back."""
-    lines, runs = read_tables(spark, data_dir, "trajectory_csv_lines", "replay_runs")
+    lines = read_for_text_work(spark, data_dir, "trajectory_csv_lines")
+    runs = read_table(spark, data_dir, "replay_runs")
     return _replay(events.replay_events(parse_csv_lines(lines), runs, TickGrid(step, horizon)))
 
 

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# On a local disk the default manager starts a ``readlink`` process for every file that it renames.
+_LOCAL_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 # These cannot be changed once a session runs, and none is needed for right results.
 STARTUP_SETTINGS = {
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -44,6 +49,7 @@ def configure(spark: SparkSession) -> SparkSession:
     preferred = dict(_PREFERRED_SETTINGS)
     if is_local(spark):
         preferred[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

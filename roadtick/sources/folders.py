@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    path, file_system = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents where they are missing."""
     path, file_system = _resolve(spark, folder)

@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.schemas import TABLES
 from roadtick.session import configure
+from roadtick.sources.folders import size_of
+from roadtick.sources.topics import CapturedTopic
+
+# Bounds the work that a failure can cost; a larger backlog is worked off in several batches.
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
+# Spark does not cut a file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,3 +27,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose rows are about to be parsed or formatted, which is costly."""
+    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configure the session and read the table of position messages as a stream."""
+    path = table_path(data_dir, "position_messages")
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    topic = CapturedTopic(configure(spark), path, {"maxBytesPerTrigger": str(batch_bytes)})
+    return _on_all_cores(topic.stream(), path)
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it is too small to give each core a split."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if size_of(spark, path) < cores * _SMALLEST_SPLIT_BYTES else rows

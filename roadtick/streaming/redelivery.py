@@ -11,16 +11,18 @@ from roadtick.functions.clock import instant
 from roadtick.sources import folders
 from roadtick.sources.topics import CapturedTopic
 from roadtick.streaming.runner import StreamJob
+from roadtick.workspace import new_folder
 
 
 class Redelivery:
-    """A topic in ``folder`` that starts empty and receives a ``backlog`` stage by stage.
+    """A topic in the shared folder that starts empty and receives a ``backlog`` stage by stage.
 
     The files of a capture are in no particular order, but a job with a limit on lateness must see
     earlier arrivals first.
     """
 
-    def __init__(self, backlog: DataFrame, folder: str):
+    def __init__(self, backlog: DataFrame):
+        folder = new_folder(backlog.sparkSession, "topic")
         folders.create(backlog.sparkSession, folder)
         self._backlog = backlog
         self._topic = CapturedTopic(backlog.sparkSession, folder)
