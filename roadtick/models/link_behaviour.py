@@ -2,11 +2,13 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.readings import is_standing, share_of, weighted_speed
 from roadtick.operators.roads import minute_speeds, on_roads, usable_stats
+from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.percentiles import with_median
 from roadtick.workspace import materialise
 
 PROFILE = ["speed_ratio", "standing_share", "crowded_share"]
@@ -76,17 +78,19 @@ def speed_anomalies(
     stats: DataFrame, threshold: float = 3.5, min_minutes: int = 10, min_spread: float = 0.5
 ) -> DataFrame:
     """The minutes in which a link's speed is far from its median, by a robust z-score."""
-    # Traffic is reduced to minutes first, so even the busiest link has only 1440 rows a day here.
-    whole_link = Window.partitionBy("link")
+    minutes = materialise(minute_speeds(stats), "minute-speeds")
+    sizes = minutes.groupBy("link").count().where(F.col("count") >= min_minutes)
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+
     departure = F.col("mean_speed") - F.col("usual_speed")
-    deviation = F.median(F.abs(departure)).over(whole_link)
+    well_known = join_lookup(minutes, sizes, "link", "left_semi")
+    centred = with_median(well_known, ["link"], "mean_speed", "usual_speed", largest)
+    centred = centred.withColumn("deviation", F.abs(departure))
+    spread = F.greatest(_MAD_TO_SIGMA * F.col("usual_deviation"), F.lit(min_spread))
     return (
-        minute_speeds(stats)
-        .withColumn("minutes", F.count("*").over(whole_link))
-        .withColumn("usual_speed", F.median("mean_speed").over(whole_link))
-        .where(F.col("minutes") >= min_minutes)
-        .withColumn("spread", F.greatest(_MAD_TO_SIGMA * deviation, F.lit(min_spread)))
+        with_median(centred, ["link"], "deviation", "usual_deviation", largest)
+        .withColumn("spread", spread)
         .withColumn("score", departure / F.col("spread"))
         .where(F.abs("score") > threshold)
-        .drop("minutes")
+        .drop("deviation", "usual_deviation")
     )

@@ -68,16 +68,17 @@ def busiest_links(stats: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(window_start("time", HOUR).alias("hour_start"), "link")
         .agg(F.sum("vcount").alias("observations"))
     )
-    by_traffic = Window.partitionBy("hour_start").orderBy(F.desc("observations"))
-    top = hourly.withColumn("place", F.rank().over(by_traffic)).where(F.col("place") <= places)
-    totals = hourly.groupBy("hour_start").agg(F.sum("observations").alias("hour_total"))
-    return join_lookup(top, totals, "hour_start").select(
-        "hour_start",
-        "link",
-        "observations",
-        F.col("place").cast("long").alias("place"),
-        (F.col("observations") / F.col("hour_total")).alias("share"),
+    # Any number of links may tie, so places are worked out for the distinct counts instead. An hour
+    # with n observations has fewer than the square root of 2n of those.
+    whole_hour, links_at_level = Window.partitionBy("hour_start"), F.count("*")
+    as_busy = F.sum(links_at_level).over(whole_hour.orderBy(F.desc("observations")))
+    hour_total = F.sum(links_at_level * F.col("observations")).over(whole_hour)
+    level = ["hour_start", "observations"]
+    levels = hourly.groupBy(*level).agg(
+        (as_busy - links_at_level + 1).alias("place"),
+        (F.col("observations") / hour_total).alias("share"),
     )
+    return join_lookup(hourly, levels.where(F.col("place") <= places), level)
 
 
 def empty_links(links: DataFrame, stats: DataFrame, period: Period) -> DataFrame:

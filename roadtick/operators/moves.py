@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import HOUR, seconds_between, window_start
 from roadtick.operators.fixes import with_adjacent_fixes
 from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.ranking import with_share
 
 # No road vehicle is faster than this many metres per second.
 TOP_SPEED = 50.0
@@ -58,20 +59,13 @@ def turning_movements(fixes: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("previous_link", "link", hour_start)
         .agg(F.count("*").alias("turns"))
     )
-    # This window holds one row for each road that leaves the junction, however busy it is.
-    all_turns = F.sum("turns").over(Window.partitionBy("previous_link", "hour_start"))
-    return (
+    turns = (
         _with_junctions(changes, links)
         .where(F.col("left_at") == F.col("entered_at"))
-        .select(
-            F.col("previous_link").alias("from_link"),
-            F.col("link").alias("to_link"),
-            "hour_start",
-            F.col("left_at").alias("node"),
-            "turns",
-            (F.col("turns") / all_turns).alias("share"),
-        )
+        .select("previous_link", "link", "hour_start", "left_at", "turns")
+        .toDF("from_link", "to_link", "hour_start", "node", "turns")
     )
+    return with_share(turns, "turns", ["from_link", "hour_start"], among=turns)
 
 
 def farthest_driven(fixes: DataFrame, links: DataFrame, places: int = 100) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import HOUR, seconds_between, window_start
 from roadtick.functions.readings import is_standing
 from roadtick.operators.fixes import with_adjacent_fixes
-from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.percentiles import percentile_columns, ranked_histogram
+from roadtick.toolkit.ranking import with_share
 from roadtick.toolkit.sequences import (
     Measure,
     earliest,
@@ -115,14 +115,8 @@ def popular_routes(fixes: DataFrame, places: int = 3) -> DataFrame:
     )
     by_use = Window.partitionBy(*_ENDS).orderBy(F.desc("trips"), "route")
     top = usage.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= places)
-    totals = usage.groupBy(*_ENDS).agg(F.sum("trips").alias("all_trips"))
-    return join_lookup(top, totals, _ENDS).select(
-        *_ENDS,
-        F.col("place").cast("long").alias("place"),
-        "route",
-        "trips",
-        (F.col("trips") / F.col("all_trips")).alias("share"),
-    )
+    listed = top.select(*_ENDS, F.col("place").cast("long").alias("place"), "route", "trips")
+    return with_share(listed, "trips", _ENDS, among=usage)
 
 
 def link_travel_times(fixes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Folder access through Hadoop's file system layer, so that any path Spark can read will do."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +11,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match a glob ``pattern``; none if the folder is missing."""
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match a glob ``pattern``, in descending order.
+
+    A missing folder has none. Each path costs calls into the JVM, but only once it is asked for.
+    """
     path, file_system = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or ()))
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -39,6 +39,7 @@ class ParquetTable:
         self.folder = folder.rstrip("/")
         self.schema = struct_of(**types_of(schema))
         self.time_column = time_column
+        self._write_folders = commits.WriteFolders(spark, self.folder)
         self._partitions = {"event_date": DateType()} if time_column else {}
         if hourly:
             self._partitions["event_hour"] = LongType()
@@ -123,7 +124,7 @@ class ParquetTable:
         return reader.parquet(*(folders.escape_glob(part.folder) for part in parts))
 
     def _commit(self, rows: DataFrame, label: str | None) -> bool:
-        folder = commits.folder_for_write(self.spark, self.folder, label or uuid.uuid4().hex)
+        folder = self._write_folders.next_for(label or uuid.uuid4().hex)
         if folder:
             self._save(rows, folder)
         return bool(folder)

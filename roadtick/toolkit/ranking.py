@@ -31,6 +31,13 @@ def keep_best(
     return rows.where(F.col(metric) == record.scalar())
 
 
+def with_share(rows: DataFrame, value: str, per: Sequence[str], among: DataFrame) -> DataFrame:
+    """Add ``share``: each row's ``value`` as a fraction of its group's total in ``among``."""
+    totals = among.groupBy(*per).agg(F.sum(value).alias("_total"))
+    with_total = join_lookup(rows, totals, per)
+    return with_total.withColumn("share", F.col(value) / F.col("_total")).drop("_total")
+
+
 def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number the rows 1, 2, 3, ... in a new column ``place``.
 

@@ -14,6 +14,7 @@ from roadtick.models.link_behaviour import PROFILE, cluster_profiles
 from roadtick.operators.fixes import select_fixes
 from roadtick.plans import learning, learning_sql
 from roadtick.sources.tables import read_tables
+from roadtick.toolkit import percentiles
 from tests.building import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -103,6 +104,12 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     assert squares[rows.index, rows.cluster].sum() <= 0.4 * ((points - points.mean(0)) ** 2).sum()
 
 
+def test_anomalies_are_the_same_for_links_too_large_for_a_task(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(percentiles, "VALUES_PER_TASK", 5)
+    anomalies = learning.link_speed_anomalies(spark, awkward_dir)
+    assert_matches_sql(anomalies, awkward_dir, learning_sql.LINK_SPEED_ANOMALIES)
+
+
 def test_equal_profiles_share_a_cluster(spark):
     schema = ", ".join(f"{name} double" for name in PROFILE)
     clustered = cluster_profiles(frame(spark, schema, [(1.0, 0.0, 0.0), (0.0, 1.0, 0.5)] * 3))

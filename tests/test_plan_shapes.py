@@ -78,6 +78,7 @@ def test_questions_scan_three_columns_of_their_period_once(spark, sample_dir, jo
         roads.link_speed_percentiles,
         vehicles.link_travel_times,
         vehicles.popular_routes,
+        vehicles.turning_movements,
     ],
 )
 def test_branching_jobs_scan_the_history_once(spark, sample_dir, job):

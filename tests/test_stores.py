@@ -59,8 +59,21 @@ def test_a_batch_delivered_again_changes_nothing(spark, store):
     assert_same_rows(store.stats.read(), [(at(0), "A", 2, 1.0)])
 
 
+def test_writers_that_take_turns_see_each_others_batches(spark, folder):
+    one, other = (TrafficStore.at(spark, folder).stats for _ in range(2))
+    for table, label, vcount in [(one, "a", 1), (other, "b", 2), (one, "c", 3), (one, "b", 2)]:
+        table.upsert(stats(spark, (at(0), "A", vcount, 1.0)), label)
+    assert_same_rows(other.read(), [(at(0), "A", 3, 1.0)])
+
+
+def test_the_latest_of_many_commits_wins(spark, folder):
+    for vcount in range(12):
+        TrafficStore.at(spark, folder).stats.upsert(stats(spark, (at(0), "A", vcount, 1.0)))
+    assert_same_rows(TrafficStore.at(spark, folder).stats.read(), [(at(0), "A", 11, 1.0)])
+
+
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, store):
-    half_written = f"{store.history.folder}/commit=1/label=batch-1/event_date=2024-06-01"
+    half_written = f"{store.history.folder}/commit=0000000001/label=batch-1/event_date=2024-06-01"
     events(spark, event(1)).write.parquet(half_written)
     assert names_in(store.history) == []
     assert store.history.append(events(spark, event(1), event(2)), "batch-1")
@@ -109,9 +122,9 @@ def test_obsolete_folders_hold_nothing_that_is_still_needed(spark, store):
         store.history.append(events(spark, event(name)), f"batch-{name}")
     store.history.compact()
     assert [folder.partition("/history/")[2] for folder in store.history.obsolete_folders()] == [
-        "commit=1",
-        "commit=2",
-        "commit=3/label=batch-3/event_date=2024-06-01",
+        "commit=0000000001",
+        "commit=0000000002",
+        "commit=0000000003/label=batch-3/event_date=2024-06-01",
     ]
 
 
