@@ -123,7 +123,8 @@ def distances_between(
     """
     degrees = edges.groupBy("src").count()
     hubs = degrees.where(F.col("count") > hub_degree).select("src")
-    reach = pairs.groupBy("source").agg(F.max("known").alias("limit"))
+    needed = F.when(F.col("source") == F.col("target"), 0.0).otherwise(F.col("known"))
+    reach = pairs.groupBy("source").agg(F.max(needed).alias("limit"))
     nearby = _surroundings(join_lookup(edges, hubs, "src", "left_anti"), reach, edges_per_block)
 
     ends = ["source", "target"]

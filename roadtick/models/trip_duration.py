@@ -7,35 +7,34 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import add_seconds, instant, seconds_between
 from roadtick.operators.fixes import MAX_GAP_SECONDS
+from roadtick.operators.roads import on_roads
 from roadtick.operators.trips import summarise_trips
 from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.sequences import earliest
 from roadtick.workspace import materialise
 
-# Ever narrower groups of similar trips. A trip's ``link`` is the one that it starts on.
-_GROUPS = (["destination"], ["origin", "destination"], ["link", "destination"])
+# Ever narrower groups of similar trips. A trip starts on its ``link``, which leads to ``to_node``.
+_GROUPS = (["destination"], ["to_node", "destination"], ["link", "destination"])
 
 # How many trips' worth of weight a group gives to the estimate of the wider group before it.
 _PRIOR_TRIPS = 0.5
 
 
-def predict_trip_duration(fixes: DataFrame, train_before: datetime) -> DataFrame:
+def predict_trip_duration(fixes: DataFrame, links: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the trips known to be over by ``train_before`` and predict those that start later.
 
     The prediction starts as the median of all trips and moves towards the median of each narrower
     group, the more so the more trips that group has. Unseen places keep the wider estimate.
     """
     start = earliest(F.struct("origin", "destination", "link"))
-    trips = materialise(
-        summarise_trips(fixes, start=start).select(
-            "name",
-            "start_time",
-            "end_time",
-            "start.value.*",
-            seconds_between("start_time", "end_time").alias("actual_seconds"),
-        ),
-        "trip-examples",
+    observed = summarise_trips(fixes, start=start).select(
+        "name",
+        "start_time",
+        "end_time",
+        "start.value.*",
+        seconds_between("start_time", "end_time").alias("actual_seconds"),
     )
+    trips = materialise(on_roads(observed, links, "to_node", how="left"), "trip-examples")
     training = trips.where(add_seconds("end_time", MAX_GAP_SECONDS) < instant(train_before))
     median = F.percentile_approx("actual_seconds", 0.5)
 
@@ -51,4 +50,4 @@ def predict_trip_duration(fixes: DataFrame, train_before: datetime) -> DataFrame
             .withColumn("predicted_seconds", refined)
             .drop("median", "trips")
         )
-    return predicted.drop("end_time", "link")
+    return predicted.drop("end_time", "link", "to_node")

@@ -77,7 +77,8 @@ def longest_routes(positions: DataFrame) -> DataFrame:
 def links_by_distance(positions: DataFrame) -> DataFrame:
     """All links with their extents and their ``place``, widest span first and then by name."""
     spans = with_distance(link_extents(positions))
-    return with_place(spans, F.desc_nulls_last("distance"), F.asc_nulls_last("link"))
+    placed = with_place(spans, F.desc_nulls_last("distance"), F.asc_nulls_last("link"))
+    return placed.orderBy("place")
 
 
 def winners(candidates: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -59,8 +59,8 @@ def predict_trip_duration(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
     """Each trip's duration as predicted at its start, next to what it turned out to be."""
-    fixes = stored_fixes(spark, data_dir)
-    return trip_duration.predict_trip_duration(fixes, read_bound(train_before))
+    fixes, links = stored_fixes(spark, data_dir), read_table(spark, data_dir, "road_links")
+    return trip_duration.predict_trip_duration(fixes, links, read_bound(train_before))
 
 
 def predict_next_link(

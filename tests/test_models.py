@@ -130,11 +130,10 @@ class TestNoLookAhead:
     @pytest.mark.parametrize(
         ("predict", "time"),
         [
-            (lambda fixes, _: trip_duration.predict_trip_duration(fixes, CUT), "start_time"),
-            (lambda fixes, links: route_choice.predict_next_link(fixes, links, CUT), "time"),
-            (lambda fixes, links: stop_risk.predict_stops(fixes, links, CUT), "time"),
+            (trip_duration.predict_trip_duration, "start_time"),
+            (route_choice.predict_next_link, "time"),
+            (stop_risk.predict_stops, "time"),
         ],
-        ids=["trip duration", "next link", "stop"],
     )
     def test_from_fixes(self, spark, sample_dir, predict, time):
         history, links = read_tables(spark, sample_dir, "raw_positions", "road_links")
@@ -143,8 +142,8 @@ class TestNoLookAhead:
         changed = fixes.withColumns(
             {name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()}
         )
-        before = self.predictions(predict(fixes, links), time)
-        after = {row[:2]: row for row in self.predictions(predict(changed, links), time)}
+        before = self.predictions(predict(fixes, links, CUT), time)
+        after = {row[:2]: row for row in self.predictions(predict(changed, links, CUT), time)}
         assert_same_rows([after[row[:2]] for row in before], before)
 
     def test_speed_forecast(self, spark, sample_dir):

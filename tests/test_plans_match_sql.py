@@ -1,6 +1,8 @@
 """Every job whose result can be stated in SQL gives exactly that result."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -17,8 +19,22 @@ def _jobs_with_sql() -> list:
     return cases
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, run a few at a time: on small tables one leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+
+    def compare(job, sql, tables) -> None:
+        assert_matches_sql(job(spark.newSession(), folders[tables]), folders[tables], sql)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [tuple(map(item.callspec.getparam, ("job", "sql", "tables"))) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize(("job", "sql"), _jobs_with_sql())
-def test_job_matches_its_sql(spark, request, tables, job, sql):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+def test_job_matches_its_sql(comparisons, job, sql, tables):
+    comparisons[job, sql, tables].result()
