@@ -10,16 +10,20 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import nodes_of, runs_in_tasks, split_into_blocks
+from roadtick.graphs.blocks import Blocks, runs_in_tasks, split_into_blocks
 from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.ranking import with_share
 from roadtick.workspace import materialise
 
 # The work in a block is vectorised, so a block can be large.
 EDGES_PER_BLOCK = 1_000_000
 
+# A node is busy if it has just handled this fraction of the largest mass that is still unsent.
+_BUSY_FRACTION = 0.001
+
 
 def pagerank(
     edges: DataFrame,
@@ -28,38 +32,66 @@ def pagerank(
     edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """Each ``node`` with its ``score``; they sum to 1, and ``tolerance`` is the relative error."""
-    blocks = split_into_blocks(edges.select("src", "dst", "weight"), edges_per_block)
-    senders = blocks.edges.groupBy("src").agg(
-        F.sum("weight").alias("out_weight"),
-        (F.min("block") == F.max("block")).alias("src_is_whole"),
+    shares = with_share(edges, "weight", ["src"], among=edges)
+    graph = _blocks_of(shares.withColumn("share", damping * F.col("share")), edges_per_block)
+    masses = (
+        graph.edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        .groupBy("node")
+        .agg(F.bool_or(F.col("end") == 0).alias("has_exit"))
+        .withColumns({"received": F.lit(1.0), "unsent": F.lit(1.0)})
     )
-    share = damping * F.col("weight") / F.col("out_weight")
-    shares = join_lookup(blocks.edges, senders, "src").withColumn("share", share)
-    shares = materialise(shares.drop("weight", "out_weight"), "pagerank-shares")
-
-    masses = nodes_of(blocks.edges).withColumns({"received": F.lit(1.0), "unsent": F.lit(1.0)})
     while True:
-        unsent = masses.where(F.col("unsent") > 0).select("node", "unsent")
-        arrived = (
-            join_lookup(unsent, blocks.exits, "node")
-            .groupBy("block")
-            .cogroup(shares.groupBy("block"))
-            .applyInPandas(
-                partial(_spread_in_block, negligible=tolerance**2),
-                "node string, received double, unsent double",
-            )
-        )
-        masses = materialise(
-            masses.withColumn("unsent", F.lit(0.0))
-            .unionByName(arrived)
-            .groupBy("node")
-            .agg(F.sum("received").alias("received"), F.sum("unsent").alias("unsent")),
-            "pagerank-masses",
-        )
+        masses = _pass_on(masses, F.col("has_exit"), graph, tolerance)
         total, most_unsent = masses.agg(F.sum("received"), F.max("unsent")).first()
         if total is None or most_unsent <= tolerance:
             return masses.select("node", (F.col("received") / F.lit(total)).alias("score"))
 
+        # Mass that circles between blocks fades only slowly. Giving the busiest nodes blocks of
+        # their own brings such circles together, where one step settles them.
+        is_busy = F.col("turnover") >= _BUSY_FRACTION * most_unsent
+        busy_nodes = masses.where(is_busy).select(F.col("node").alias("src"))
+        busy_edges = join_lookup(graph.edges, busy_nodes, "src", "left_semi")
+        masses = _pass_on(masses, is_busy, _blocks_of(busy_edges, edges_per_block), tolerance)
+
+
+def _blocks_of(shares: DataFrame, edges_per_block: int) -> Blocks:
+    """Blocks whose edges know whether their source has all its edges in that one block."""
+    blocks = split_into_blocks(shares.select("src", "dst", "share"), edges_per_block)
+    is_whole = (F.min("block") == F.max("block")).alias("src_is_whole")
+    marked = join_lookup(blocks.edges, blocks.edges.groupBy("src").agg(is_whole), "src")
+    return blocks._replace(edges=materialise(marked, "pagerank-shares"))
+
+
+def _pass_on(masses: DataFrame, sends: Column, blocks: Blocks, tolerance: float) -> DataFrame:
+    """One step, in which every node that ``sends`` passes on what it holds.
+
+    The blocks must have all edges of those nodes. ``turnover`` is what a node held or received.
+    """
+    sent = masses.where(sends & (F.col("unsent") > 0)).select("node", "unsent")
+    arrived = (
+        join_lookup(sent, blocks.exits, "node")
+        .groupBy("block")
+        .cogroup(blocks.edges.groupBy("block"))
+        .applyInPandas(
+            partial(_spread_in_block, negligible=tolerance**2),
+            "node string, received double, unsent double",
+        )
+        .withColumn("turnover", F.col("received"))
+    )
+    kept = F.when(sends, 0.0).otherwise(F.col("unsent"))
+    return materialise(
+        masses.withColumns({"unsent": kept, "turnover": F.col("unsent")})
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.bool_or("has_exit").alias("has_exit"),
+            F.sum("received").alias("received"),
+            F.when(F.bool_or("has_exit"), F.sum("unsent")).otherwise(0.0).alias("unsent"),
+            F.sum("turnover").alias("turnover"),
+        ),
+        "pagerank-masses",
+    )
+
 
 @runs_in_tasks
 def _spread_in_block(
