@@ -7,7 +7,7 @@ from roadtick.functions.clock import add_seconds, parse_bound, window_number
 from roadtick.operators import questions
 from roadtick.operators.fixes import MAX_GAP_SECONDS, is_fix
 from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.ranges import aggregate_per_period
+from roadtick.toolkit.ranges import TiledPeriods
 from roadtick.workspace import materialise
 
 # What a user types to ask each question.
@@ -50,18 +50,18 @@ def answer_requests(requests: DataFrame, stats: DataFrame, positions: DataFrame)
 
 def _candidates(valid: DataFrame, stats: DataFrame, positions: DataFrame) -> DataFrame:
     """Per request and link the value that its question compares, taken from the right store."""
-    question = F.col("question")
+    periods, question = TiledPeriods(valid), F.col("question")
     extremes = questions.stat_extremes()
-    from_stats = aggregate_per_period(
-        stats, valid.where(question != "longest"), ["link"], extremes, extremes
-    ).withColumn("metric", F.when(question == "fewest", F.col("vcount")).otherwise(F.col("vspeed")))
+    records = periods.aggregate(stats, ["link"], extremes, extremes, only=question != "longest")
+    metric = F.when(question == "fewest", F.col("vcount")).otherwise(F.col("vspeed"))
+    from_stats = records.withColumn("metric", metric)
 
-    extents = aggregate_per_period(
+    extents = periods.aggregate(
         positions,
-        valid.where(question == "longest"),
         ["link"],
         questions.position_extremes(),
         questions.position_extremes("min_position", "max_position"),
+        only=question == "longest",
     )
     from_positions = questions.with_distance(extents).withColumnRenamed("distance", "metric")
 
@@ -72,15 +72,15 @@ def _candidates(valid: DataFrame, stats: DataFrame, positions: DataFrame) -> Dat
 def period_extremes(requests: DataFrame, stats: DataFrame, positions: DataFrame) -> DataFrame:
     """Per request with valid bounds: how many rows its period holds, and its three extremes."""
     periods = parse_requests(requests).drop("question").dropna()
+    tiled = TiledPeriods(periods)
     count, add_counts = F.count("*").alias("row_count"), F.sum("row_count").alias("row_count")
 
     extremes = questions.stat_extremes()
-    of_stats = aggregate_per_period(stats, periods, [], [count, *extremes], [add_counts, *extremes])
+    of_stats = tiled.aggregate(stats, [], [count, *extremes], [add_counts, *extremes])
     of_stats = of_stats.toDF("request_id", "stat_rows", "min_vcount", "max_vspeed")
 
-    extents = aggregate_per_period(
+    extents = tiled.aggregate(
         positions,
-        periods,
         ["link"],
         [count, *questions.position_extremes()],
         [add_counts, *questions.position_extremes("min_position", "max_position")],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import MICROS, in_span, time_span, window_number
 from roadtick.toolkit.joins import broadcast_if_small
+from roadtick.workspace import materialise
 
 # A tile is made of 64 tiles of the level below, and seven levels span all four-digit years.
 _BITS_PER_LEVEL = 6
@@ -21,33 +22,44 @@ _LEVELS = 7
 _MAX_TILES_PER_PERIOD = 2 * _FAN_OUT * _LEVELS
 
 
-def aggregate_per_period(
-    rows: DataFrame,
-    periods: DataFrame,
-    by: Sequence[str],
-    aggregates: Sequence[Column],
-    merges: Sequence[Column],
-) -> DataFrame:
-    """Aggregate the rows whose ``time`` is in each period, per value of the ``by`` columns.
+class TiledPeriods:
+    """Periods, covered with tiles once so that several tables can be aggregated over them.
 
-    A period runs from ``start_time`` to ``end_time``, both included and in whole seconds; its other
-    columns identify it in the result. ``aggregates`` summarise a tile, and ``merges`` combine those
-    summaries. A period without rows gives no result.
+    A period runs from ``start_time`` to ``end_time``, both included and in whole seconds. Its other
+    columns identify it.
     """
-    period_id = [name for name in periods.columns if name not in ("start_time", "end_time")]
-    period_count, *span = periods.agg(F.count("*"), *time_span("start_time", "end_time")).first()
-    tiles, at_most = _cover(periods, period_id), period_count * _MAX_TILES_PER_PERIOD
-    per_tile = (
-        rows.where(in_span("time", *span))
-        .withColumn("_slot", _slot_of("time"))
-        .withColumn("_level", _each_level())
-        .withColumn("_tile", _tile_id(_coarsen(F.col("_slot"), F.col("_level"))))
-        .join(broadcast_if_small(tiles.select("_tile"), at_most), "_tile", "left_semi")
-        .groupBy("_tile", *by)
-        .agg(*aggregates)
-    )
-    per_period = per_tile.join(broadcast_if_small(tiles, at_most), "_tile")
-    return per_period.groupBy(*period_id, *by).agg(*merges)
+
+    def __init__(self, periods: DataFrame):
+        bounds = ("start_time", "end_time")
+        self._period_id = [name for name in periods.columns if name not in bounds]
+        period_count, *self._span = periods.agg(F.count("*"), *time_span(*bounds)).first()
+        self._max_tiles = period_count * _MAX_TILES_PER_PERIOD
+        self._tiles = materialise(_cover(periods, self._period_id), "period-tiles")
+
+    def aggregate(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        aggregates: Sequence[Column],
+        merges: Sequence[Column],
+        only: Column | bool = True,
+    ) -> DataFrame:
+        """Aggregate the rows whose ``time`` is in each period, per value of the ``by`` columns.
+
+        ``aggregates`` summarise a tile, and ``merges`` combine those summaries. ``only`` picks the
+        periods to use. A period without rows gives no result.
+        """
+        tiles = broadcast_if_small(self._tiles.where(F.lit(only)), self._max_tiles)
+        per_tile = (
+            rows.where(in_span("time", *self._span))
+            .withColumn("_slot", _slot_of("time"))
+            .withColumn("_level", _each_level())
+            .withColumn("_tile", _tile_id(_coarsen(F.col("_slot"), F.col("_level"))))
+            .join(tiles.select("_tile"), "_tile", "left_semi")
+            .groupBy("_tile", *by)
+            .agg(*aggregates)
+        )
+        return per_tile.join(tiles, "_tile").groupBy(*self._period_id, *by).agg(*merges)
 
 
 def _cover(periods: DataFrame, period_id: Sequence[str]) -> DataFrame:

@@ -113,9 +113,9 @@ def test_each_period_gets_each_of_its_rows_once(spark, rng, monkeypatch, broadca
     bounds = [rng.choice([-1, 1]) * int(10 ** rng.uniform(0, 10.5)) for _ in range(60)]
     times = [at(bound + shift) for bound in bounds for shift in (-1, -0.5, 0, 0.5, 1)]
     periods = [(n, at(rng.choice(bounds)), at(rng.choice(bounds))) for n in range(200)]
-    counts = ranges.aggregate_per_period(
+    table = frame(spark, "n int, start_time timestamp, end_time timestamp", periods)
+    counts = ranges.TiledPeriods(table).aggregate(
         frame(spark, "time timestamp", [(time,) for time in [*times, None]]),
-        frame(spark, "n int, start_time timestamp, end_time timestamp", periods),
         by=[],
         aggregates=[F.count("*").alias("rows")],
         merges=[F.sum("rows")],
