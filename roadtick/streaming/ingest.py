@@ -36,8 +36,8 @@ def ingest(
     """Append every event to the history and keep the link statistics current.
 
     An event of any age revises its statistics, at the price of one row of state per time and link
-    for good. A ``lateness`` such as ``"1 day"`` bounds the state; older events then reach only the
-    history. The two tables are fed independently and agree once both have caught up.
+    for good. A ``lateness`` such as ``"1 day"`` bounds the state; older and untimed events then
+    reach only the history. The tables are fed independently and agree once both have caught up.
     """
     events = decode_events(messages, MESSAGE_ID)
     stats = link_stats(within_lateness(events, lateness) if lateness else events)

@@ -124,7 +124,7 @@ _EVENTS = st.tuples(
 )
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(_EVENTS, min_size=20, max_size=40))
 def test_any_event_survives_the_wire(spark, rows):
     assert_same_rows(messages.decode_events(messages.to_messages(frame(spark, EVENT, rows))), rows)

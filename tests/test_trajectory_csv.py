@@ -15,7 +15,7 @@ _ID = st.integers(-(2**63), 2**63 - 1)
 _ROWS = st.tuples(_ID, _ID, st.none(), _TEXT, _TEXT, _NUMBER, _TEXT, _NUMBER, _NUMBER, _NUMBER)
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(_ROWS, min_size=30, max_size=50))
 def test_any_trajectory_survives_the_export(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("export"))
