@@ -83,9 +83,18 @@ def _merge_chunk(edges: pd.DataFrame) -> pd.DataFrame:
     nodes = pd.DataFrame({"root": ends, "rank": ranks}).drop_duplicates().sort_values("rank")
     sides = pd.Index(nodes["root"]).get_indexer(ends).reshape(2, -1)
 
-    parent = np.arange(len(nodes))
-    while (parent[sides[0]] != parent[sides[1]]).any():
-        np.minimum.at(parent, parent[sides].max(axis=0), parent[sides].min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    return nodes.iloc[parent].assign(node=nodes["root"].to_numpy())
+    lowest = join_sets(np.arange(len(nodes)), sides)
+    return nodes.iloc[lowest].assign(node=nodes["root"].to_numpy())
+
+
+def join_sets(lowest: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Unite the sets of the two numbers in each column of ``pairs``.
+
+    ``lowest`` and the result give, for each number, the lowest number in its set.
+    """
+    lowest = lowest.copy()
+    while (pairs := pairs[:, lowest[pairs[0]] != lowest[pairs[1]]]).size:
+        np.minimum.at(lowest, lowest[pairs].max(axis=0), lowest[pairs].min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest

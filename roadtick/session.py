@@ -36,7 +36,7 @@ _PREFERRED_SETTINGS = {
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:

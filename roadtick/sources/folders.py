@@ -1,6 +1,7 @@
 """Folder access through Hadoop's file system layer, so that any path Spark can read will do."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,31 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+class OwnFolders:
+    """Names new folders, and removes those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._paths.values()))
+
+    def new(self, parent: str, prefix: str) -> str:
+        """A path in ``parent`` whose name is ``prefix`` and a random ending."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._paths[name] = f"{parent}/{name}"
+        return self._paths[name]
+
+    def remove(self, folder: str) -> bool:
+        """Delete ``folder`` if this object named it, and tell whether it did."""
+        own = self._paths.pop(folder.rpartition("/")[2], None)
+        if own is not None:
+            path, file_system = _resolve(self._spark, own)
+            file_system.delete(path, True)
+        return own is not None
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -31,7 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_for_text_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are about to be parsed or formatted, which is costly."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "position_messages")
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     topic = CapturedTopic(configure(spark), path, {"maxBytesPerTrigger": str(batch_bytes)})
-    return _on_all_cores(topic.stream(), path)
+    return on_all_cores(topic.stream(), path)
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows read from ``path`` if it is too small to give each core a split."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Rows of a few numbers each; this many make a hash table of some tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Salts reach tasks by hash, so it takes several for each task to even them out.
+_SALTS_PER_TASK = 2
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -25,6 +28,21 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` that deals the rows of every key over all tasks, by their ``salt_by``.
+
+    A lookup row is repeated only for the salts that its key has, so quiet keys cost no copies.
+    ``rows`` is read twice.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS_PER_TASK * salts)))
+    copies = join_lookup(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return join_lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(narrow_rows: DataFrame, at_most_rows: int) -> DataFrame:
     """Mark a join side for broadcast if its proven row bound allows, and for a shuffle if not.
 

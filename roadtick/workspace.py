@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.session import is_local
+from roadtick.sources.folders import OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +34,38 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
     Besides cutting the lineage, this gives Spark the true size of the rows to plan joins with.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return _copy_to(new_folder(rows.sparkSession, purpose), rows)
+
+
+class Scratch:
+    """Intermediate tables that last until the end of a ``with`` block, or until released."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = f"{shared_folder(spark)}/roadtick"
+        self._folders = OwnFolders(spark)
+        self._tables: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error) -> None:
+        for folder in self._folders:
+            self._folders.remove(folder)
+
+    def materialise(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """As the function of that name; nothing that leaves the block may depend on the copy."""
+        folder = self._folders.new(self._parent, f"{purpose}-")
+        table = _copy_to(folder, rows)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free those of the tables that were made here."""
+        for table in tables:
+            if table in self._tables:
+                self._folders.remove(self._tables.pop(table))
+
+
+def _copy_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
