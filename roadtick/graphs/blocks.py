@@ -1,57 +1,86 @@
-"""Cutting a graph into blocks of edges that one task can hold.
+"""Cutting a graph into blocks of neighbouring edges, and working on them in rounds.
 
 Road networks are thousands of links across, so algorithms that advance one link per Spark job take
 far too long. With blocks, a task advances as far as its edges reach, and Spark only carries what
 crosses between blocks (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013).
 """
 
-import math
-import sys
-from collections.abc import Callable
-from typing import NamedTuple
+import itertools
+from collections.abc import Callable, Iterator
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtick.graphs.components import edges_between_roots, nearby_roots, rename
+from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.ranking import with_place
-from roadtick.workspace import materialise
+from roadtick.workspace import Scratch, materialise, new_folder, write_and_scan
 
 # Plain Python walks this many edges in about the time that Spark needs to start a step.
-EDGES_PER_BLOCK = 200_000
+EDGES_PER_BLOCK = 100_000
+MIN_BLOCKS = 4
 
+# Neighbourhoods grow until there are no more connections between them than this for each block.
+_BORDERS_PER_BLOCK = 4
 
-class Blocks(NamedTuple):
-    """A graph's ``edges`` with their ``block`` numbers.
-
-    ``exits`` pairs each ``node`` with every ``block`` in which an edge leaves it.
-    """
-
-    edges: DataFrame
-    exits: DataFrame
-    edge_count: int
-    block_count: int
 
+def split_into_blocks(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Add each edge's ``block``, and the range of blocks in which edges leave its ``dst``.
 
-def split_into_blocks(edges: DataFrame, edges_per_block: int) -> Blocks:
-    """Sort the edges by name and cut them evenly; a hub's edges may fill several blocks.
-
-    Nodes that lie close together tend to be named alike, which keeps most paths inside one block.
-    Other names make the algorithms slower, never wrong.
+    That range, ``first_exit`` to ``last_exit``, is null at a dead end and has several blocks for a
+    hub. Nodes are contracted into ever larger neighbourhoods, and the edges are sorted by these and
+    cut, between neighbourhoods where possible. A block has less than three times the edges asked
+    for, and even a small graph is cut into several.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.materialise(edges, "edges")
+        count = edges.count()
+        size = max(min(edges_per_block, count // MIN_BLOCKS), 1)
+
+        nested, levels = edges, ["src"]
+        for roots in _neighbourhoods(edges, max(count // size, 1), size, scratch):
+            level = f"_level_{len(levels)}"
+            nested = rename(nested.withColumn(level, F.col(levels[0])), level, roots)
+            levels.insert(0, level)
+        placed = with_place(nested, *levels, "dst")
+
+    is_small = F.count("*") <= 2 * size
+    starts = placed.groupBy(levels[0]).agg(F.when(is_small, F.min("place")).alias("_start"))
+    block = F.floor((F.coalesce("_start", "place") - 1) / size).alias("block")
+    blocked = join_lookup(placed, starts, levels[0]).select(*edges.columns, block)
+    onward = exits_of(blocked).withColumnRenamed("node", "dst")
+    return materialise(join_lookup(blocked, onward, "dst", "left"), "blocks")
+
+
+def _neighbourhoods(
+    edges: DataFrame, blocks: int, size: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """For each level of contraction, the ``root`` of every ``node`` of the level below.
+
+    Tasks get ranges of names, so where neighbours are named alike one level is enough.
     """
-    edges = materialise(edges.withColumn("block", F.lit(0).cast("long")), "edges")
-    edge_count = edges.count()
-    block_count = math.ceil(edge_count / edges_per_block)
-    if block_count <= 1:
-        return Blocks(edges, _exits(edges), edge_count, block_count)
+    borders = edges.select("src", "dst")
+    for salt in itertools.count():
+        roots = nearby_roots(borders.repartitionByRange(blocks, "src", "dst"), salt, 2 * size)
+        roots = scratch.materialise(roots, "neighbourhoods")
+        yield roots
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        borders = edges_between_roots(borders, roots).select(*ends).distinct()
+        borders = scratch.materialise(borders, "borders")
+        if borders.count() <= _BORDERS_PER_BLOCK * blocks:
+            return
+
 
-    block = F.floor((F.col("place") - 1) / edges_per_block)
-    edges = with_place(edges, "src", "dst").withColumn("block", block).drop("place")
-    return Blocks(edges, materialise(_exits(edges), "exits"), edge_count, block_count)
+def exits_of(blocks: DataFrame) -> DataFrame:
+    """Each ``node`` that edges leave, with their ``first_exit`` and ``last_exit`` block."""
+    by_node = blocks.groupBy(F.col("src").alias("node"))
+    return by_node.agg(F.min("block").alias("first_exit"), F.max("block").alias("last_exit"))
 
 
-def _exits(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("node"), "block").distinct()
+def each_exit() -> Column:
+    """A row for each block from ``first_exit`` to ``last_exit``."""
+    return F.explode(F.sequence("first_exit", "last_exit"))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -59,7 +88,35 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def runs_in_tasks(function: Callable) -> Callable:
-    """Have Spark ship the code of ``function``'s module, so executors need not have the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+class Rounds:
+    """Work on ``blocks`` in rounds. Each round writes only its own results, of one ``schema``."""
+
+    def __init__(self, blocks: DataFrame, schema: str):
+        self._blocks = blocks
+        self._schema = schema
+        self._folder = new_folder(blocks.sparkSession, "rounds")
+        self.count = 0
+
+    def run(
+        self, rows: DataFrame, work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+    ) -> DataFrame:
+        """Apply ``work`` to the rows of each ``block`` and ``shard``, and that block's edges.
+
+        Blocks without rows are not shuffled.
+        """
+        task = ["block", "shard"]
+        edges = join_lookup(self._blocks, rows.select(*task).distinct(), "block")
+        # Both sides stem from ``rows``; only fresh aliases let Spark tell their columns apart.
+        edges = edges.select(*(F.col(name).alias(name) for name in edges.columns))
+
+        # Spark would merge these few bytes of much work into one task, unless given a number.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows, edges = (side.repartition(tasks, *task).groupBy(*task) for side in (rows, edges))
+        self.count += 1
+        results = rows.cogroup(edges).applyInPandas(work, self._schema)
+        return write_and_scan(results, f"{self._folder}/round={self.count}")
+
+    def results(self) -> DataFrame:
+        """The results of all rounds so far, each with its ``round`` from 1."""
+        reader = self._blocks.sparkSession.read.schema(f"{self._schema}, round int")
+        return reader.parquet(self._folder)

@@ -2,8 +2,8 @@
 
 In each pass every node takes the name of a connected node with a low random rank, and the edges are
 renamed to match. That removes a constant share of the nodes, so the number of passes grows with the
-logarithm of the graph's size, whatever its shape (Bögeholz et al., "In-database connected component
-analysis", 2020). Tasks first merge the edges that they hold, which usually leaves few passes.
+logarithm of the graph's size, whatever its shape (Bögeholz et al., "In-database connected
+component analysis", 2020). Tasks first merge the edges that they hold, which leaves fewer passes.
 """
 
 from collections.abc import Iterator
@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import runs_in_tasks
+from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
-from roadtick.workspace import materialise
+from roadtick.workspace import Scratch, materialise
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -25,18 +25,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     The direction of the edges is ignored.
     """
-    edges = materialise(edges.select("src", "dst"), "component-edges")
-    passes = []
-    while not passes or not edges.isEmpty():
-        roots = materialise(_nearby_roots(edges, len(passes), edges_per_chunk), "component-roots")
-        edges = materialise(edges_between_roots(edges, roots), "component-edges")
-        passes.append(roots)
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.materialise(edges.select("src", "dst"), "component-edges")
+        passes = []
+        while not passes or not edges.isEmpty():
+            roots = nearby_roots(edges, len(passes), edges_per_chunk)
+            passes.append(scratch.materialise(roots, "component-roots"))
+            edges = scratch.materialise(edges_between_roots(edges, passes[-1]), "component-edges")
 
-    # Later passes are smaller, so the renamings are chained from the last one back.
-    roots = passes.pop()
-    while passes:
-        roots = materialise(rename(passes.pop(), "root", roots), "component-roots")
-    return roots
+        # Later passes are smaller, so the renamings are chained from the last one back.
+        roots = passes.pop()
+        while passes:
+            roots = rename(passes.pop(), "root", roots)
+        return materialise(roots, "components")
 
 
 def rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def edges_between_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return renamed.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def _nearby_roots(edges: DataFrame, salt: int, edges_per_chunk: int) -> DataFrame:
+def nearby_roots(edges: DataFrame, salt: int, edges_per_chunk: int) -> DataFrame:
+    """One pass of contraction: each ``node`` with a ``root`` that a chunk of edges links it to."""
     node_type = edges.schema["src"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(salt)) for end in ("src", "dst")}
     proposals = edges.withColumns(ranks).mapInPandas(

@@ -3,26 +3,32 @@
 Every node starts with one unit of mass and passes on a damped share of all that it receives. What a
 node has received in total is proportional to its PageRank, even with nodes that no edge leaves. If
 no node has more than a fraction ``e`` of a unit left to pass on, every total is within ``e`` of its
-limit, which gives a stopping rule with a guaranteed relative error.
+limit, which gives a stopping rule with a guaranteed relative error. Mass moves freely inside a
+block, so a round is needed only for each border that it crosses.
+
+Mass that circles between blocks fades slowly. But the rule also holds for any blend of the rounds'
+totals, and in the right blend such mass cancels out (reduced-rank extrapolation).
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import Blocks, runs_in_tasks, split_into_blocks
-from roadtick.toolkit.joins import join_lookup
+from roadtick.graphs.blocks import Rounds, each_exit, exits_of, nodes_of, split_into_blocks
+from roadtick.session import runs_in_tasks
 from roadtick.toolkit.ranking import with_share
 from roadtick.workspace import materialise
 
 # The work in a block is vectorised, so a block can be large.
-EDGES_PER_BLOCK = 1_000_000
+EDGES_PER_BLOCK = 500_000
 
-# A node is busy if it has just handled this fraction of the largest mass that is still unsent.
-_BUSY_FRACTION = 0.001
+_ROUNDS_PER_TEST = 4
+_BLENDED_ROUNDS = 12
+_RIDGE = 1e-14
 
 
 def pagerank(
@@ -33,64 +39,55 @@ def pagerank(
 ) -> DataFrame:
     """Each ``node`` with its ``score``; they sum to 1, and ``tolerance`` is the relative error."""
     shares = with_share(edges, "weight", ["src"], among=edges)
-    graph = _blocks_of(shares.withColumn("share", damping * F.col("share")), edges_per_block)
-    masses = (
-        graph.edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-        .groupBy("node")
-        .agg(F.bool_or(F.col("end") == 0).alias("has_exit"))
-        .withColumns({"received": F.lit(1.0), "unsent": F.lit(1.0)})
+    shares = shares.select("src", "dst", (damping * F.col("share")).alias("share"))
+    blocks = split_into_blocks(shares, edges_per_block)
+    rounds = Rounds(
+        blocks, "node string, received double, unsent double, first_exit long, last_exit long"
     )
-    while True:
-        masses = _pass_on(masses, F.col("has_exit"), graph, tolerance)
-        total, most_unsent = masses.agg(F.sum("received"), F.max("unsent")).first()
-        if total is None or most_unsent <= tolerance:
-            return masses.select("node", (F.col("received") / F.lit(total)).alias("score"))
-
-        # Mass that circles between blocks fades only slowly. Giving the busiest nodes blocks of
-        # their own brings such circles together, where one step settles them.
-        is_busy = F.col("turnover") >= _BUSY_FRACTION * most_unsent
-        busy_nodes = masses.where(is_busy).select(F.col("node").alias("src"))
-        busy_edges = join_lookup(graph.edges, busy_nodes, "src", "left_semi")
-        masses = _pass_on(masses, is_busy, _blocks_of(busy_edges, edges_per_block), tolerance)
-
-
-def _blocks_of(shares: DataFrame, edges_per_block: int) -> Blocks:
-    """Blocks whose edges know whether their source has all its edges in that one block."""
-    blocks = split_into_blocks(shares.select("src", "dst", "share"), edges_per_block)
-    is_whole = (F.min("block") == F.max("block")).alias("src_is_whole")
-    marked = join_lookup(blocks.edges, blocks.edges.groupBy("src").agg(is_whole), "src")
-    return blocks._replace(edges=materialise(marked, "pagerank-shares"))
 
-
-def _pass_on(masses: DataFrame, sends: Column, blocks: Blocks, tolerance: float) -> DataFrame:
-    """One step, in which every node that ``sends`` passes on what it holds.
-
-    The blocks must have all edges of those nodes. ``turnover`` is what a node held or received.
+    spread = partial(_spread_in_block, negligible=tolerance**2)
+    waiting = exits_of(blocks).withColumn("unsent", F.lit(1.0))
+    most_unsent = math.inf
+    while most_unsent > tolerance / 2:
+        for _ in range(_ROUNDS_PER_TEST):
+            sent = waiting.select("node", "unsent", each_exit().alias("block"))
+            moved = rounds.run(sent.withColumn("shard", F.lit(0)), spread)
+            waiting = moved.where("unsent > 0")
+        blend, most_unsent = _best_blend(rounds)
+
+    # The totals after a round include what was received in all rounds before it.
+    factor = F.get(F.lit(np.cumsum(blend[::-1])[::-1].tolist()), F.col("round") - 1)
+    own_units = nodes_of(blocks).withColumn("received", F.lit(1.0))
+    received = own_units.union(rounds.results().select("node", F.col("received") * factor))
+    totals = materialise(received.groupBy("node").agg(F.sum("received").alias("mass")), "masses")
+    all_mass = totals.agg(F.sum("mass")).scalar()
+    return totals.select("node", (F.col("mass") / all_mass).alias("score"))
+
+
+def _best_blend(rounds: Rounds) -> tuple[np.ndarray, float]:
+    """Factors for the rounds that sum to 1 and make their unsent masses cancel as far as possible.
+
+    Also returns the most that any node then has left, in either direction.
     """
-    sent = masses.where(sends & (F.col("unsent") > 0)).select("node", "unsent")
-    arrived = (
-        join_lookup(sent, blocks.exits, "node")
-        .groupBy("block")
-        .cogroup(blocks.edges.groupBy("block"))
-        .applyInPandas(
-            partial(_spread_in_block, negligible=tolerance**2),
-            "node string, received double, unsent double",
-        )
-        .withColumn("turnover", F.col("received"))
-    )
-    kept = F.when(sends, 0.0).otherwise(F.col("unsent"))
-    return materialise(
-        masses.withColumns({"unsent": kept, "turnover": F.col("unsent")})
-        .unionByName(arrived, allowMissingColumns=True)
+    recent = range(max(rounds.count - _BLENDED_ROUNDS, 0) + 1, rounds.count + 1)
+    names = [f"after_{number}" for number in recent]
+    unsent = (
+        rounds.results()
+        .where((F.col("round") >= recent[0]) & (F.col("unsent") > 0))
         .groupBy("node")
-        .agg(
-            F.bool_or("has_exit").alias("has_exit"),
-            F.sum("received").alias("received"),
-            F.when(F.bool_or("has_exit"), F.sum("unsent")).otherwise(0.0).alias("unsent"),
-            F.sum("turnover").alias("turnover"),
-        ),
-        "pagerank-masses",
+        .agg(*(F.expr(f"sum(if(round = {n}, unsent, 0)) AS after_{n}") for n in recent))
     )
+    products = ", ".join(f"zeroifnull(sum({a} * {b}))" for a in names for b in names)
+    gram = np.reshape(unsent.selectExpr(f"array({products})").first()[0], (len(names), -1))
+
+    blend, sizes = np.zeros(rounds.count), np.sqrt(gram.diagonal())
+    if not sizes[-1]:
+        return np.append(blend[1:], 1), 0.0
+    cosines = gram / np.outer(sizes, sizes) + _RIDGE * np.eye(len(names))
+    factors = np.linalg.solve(cosines, sizes[-1] / sizes) * sizes[-1] / sizes
+    blend[-len(names) :] = factors / factors.sum()
+    left = sum(F.col(name) * factor for name, factor in zip(names, blend[-len(names) :].tolist()))
+    return blend, unsent.agg(F.max(F.abs(left))).first()[0]
 
 
 @runs_in_tasks
@@ -98,18 +95,22 @@ def _spread_in_block(
     masses: pd.DataFrame, edges: pd.DataFrame, *, negligible: float
 ) -> pd.DataFrame:
     """Pass mass along a block's edges, and on from every node that has all its edges in it."""
-    nodes = pd.Index(dict.fromkeys([*edges["src"], *edges["dst"]]))
+    nodes = pd.Index(dict.fromkeys([*edges["src"], *edges["dst"]]), name="node")
     src, dst = nodes.get_indexer(edges["src"]), nodes.get_indexer(edges["dst"])
     share = edges["share"].to_numpy()
-    is_whole = np.zeros(len(nodes), dtype=bool)
-    is_whole[src] = edges["src_is_whole"]
+    exits = np.full((len(nodes), 2), np.nan)
+    exits[dst] = edges[["first_exit", "last_exit"]]
+    is_whole = (exits == edges["block"].iloc[0]).all(axis=1)
 
     sending, received, unsent = np.zeros((3, len(nodes)))
-    sending[nodes.get_indexer(masses["node"])] = masses["unsent"]
+    np.add.at(sending, nodes.get_indexer(masses["node"]), masses["unsent"].to_numpy())
     while sending.any():
         arriving = np.bincount(dst, sending[src] * share, len(nodes))
         received += arriving
         unsent += arriving
         sending = np.where(is_whole & (unsent > negligible), unsent, 0.0)
         unsent -= sending
-    return pd.DataFrame({"node": nodes, "received": received, "unsent": unsent})[received > 0]
+
+    unsent[np.isnan(exits[:, 0])] = 0
+    results = pd.DataFrame(exits, nodes, ["first_exit", "last_exit"]).reset_index()
+    return results.assign(received=received, unsent=unsent)[received > 0]

@@ -1,102 +1,86 @@
-"""Shortest paths over edges with text nodes and a ``weight`` that is not negative."""
+"""Shortest-path searches over edges with text nodes and a ``weight`` that is not negative.
+
+A task runs Dijkstra's algorithm on one block from the labels that are offered to it. Those that
+it improves at the block's border are offered to the blocks beyond in the next round.
+"""
 
 import heapq
+import math
 from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import EDGES_PER_BLOCK, runs_in_tasks, split_into_blocks
+from roadtick.graphs.blocks import EDGES_PER_BLOCK, Rounds, each_exit, exits_of, split_into_blocks
+from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.ranking import with_place
 from roadtick.workspace import materialise
 
 SEARCHES_PER_TASK = 512
 
-# Every task gets its own copy of a block, so many short searches do better with small blocks.
-EDGES_PER_SMALL_BLOCK = 10_000
+_LABEL = {
+    "search": "long",
+    "node": "string",
+    "distance": "double",
+    "seed": "string",
+    "route": "array<string>",
+    "first_exit": "long",
+    "last_exit": "long",
+    "block": "long",
+}
 
-# A node with more outgoing edges than this is a hub.
-HUB_DEGREE = 128
+# The marks of a node in the two halves of ``both_ways``.
+FORWARD, BACKWARD = ">", "<"
 
-_LABEL_SCHEMA = "search long, node string, distance double, seed string, via string, limit double"
-_LABEL_COLUMNS = ["search", "node", "distance", "seed", "via", "limit"]
 
+def search(blocks: DataFrame, seeds: DataFrame, goals: DataFrame | None = None) -> DataFrame:
+    """Run many searches at once, each from ``seeds`` of ``search``, ``node`` and ``distance``.
 
-def search(edges: DataFrame, seeds: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Run many shortest-path searches at once.
+    A result row has a ``search``, a ``node``, its least ``distance``, the ``seed`` that gives it
+    (the smallest on ties) and a ``route`` of ``edge`` names. Without ``goals`` every node reached
+    has a row, and its route holds only the last edge.
 
-    ``seeds`` has a ``search`` number, a ``node`` to start from, the ``distance`` to start with and
-    the ``limit`` beyond which that search gives up. The result has one row per search and node
-    reached: the least ``distance``, the ``seed`` node that gives it (the smallest on ties), and
-    ``via``, the ``edge`` column of the path's last edge.
+    ``goals`` has a ``search``, a ``node`` and a ``bound`` beyond which its distance is of no use.
+    A search then stops once it has settled its goals, and keeps labels, with whole routes, only for
+    those and at the borders of blocks. It also reports the nodes with a true ``is_landmark`` on
+    their incoming edges, if it meets them before it stops.
     """
-    if "edge" not in edges.columns:
-        edges = edges.withColumn("edge", F.lit(None).cast("string"))
-    blocks = split_into_blocks(edges.select("src", "dst", "weight", "edge"), edges_per_block)
-    labels = seeds.select(
+    rounds = Rounds(blocks, ", ".join(f"{name} {kind}" for name, kind in _LABEL.items()))
+    work = partial(_search_block, keep_all=goals is None)
+    starts = seeds.select(
         F.col("search").cast("long"),
         "node",
         F.col("distance").cast("double"),
         F.col("node").alias("seed"),
-        F.lit(None).cast("string").alias("via"),
-        F.col("limit").cast("double"),
-    )
-    news = join_lookup(labels, blocks.exits, "node")
-    while True:
-        # Null sorts first, so a label that is no better than the known one does not displace it.
-        best = F.min(F.struct("distance", "seed", "improved_in", "via", "limit"))
-        labels = materialise(
-            labels.drop("improved_in")
-            .unionByName(_follow(news, blocks.edges), allowMissingColumns=True)
-            .groupBy("search", "node")
-            .agg(best.alias("best"))
-            .select("search", "node", "best.*"),
-            "path-labels",
-        )
-        # A block that improved a label has already followed it as far as its own edges go.
-        news = join_lookup(labels, blocks.exits, "node").where("block != improved_in")
-        if blocks.block_count <= 1 or news.isEmpty():
-            return labels.drop("improved_in")
-
-
-def _follow(news: DataFrame, block_edges: DataFrame) -> DataFrame:
-    """Continue each label through its block, in tasks of one block and a few searches."""
-    task = ["block", "shard"]
-    news = news.select(*_LABEL_COLUMNS, "block").withColumn(
-        "shard", F.floor(F.col("search") / SEARCHES_PER_TASK)
+        F.array().cast("array<string>").alias("route"),
     )
-    edges = join_lookup(block_edges, news.select(*task).distinct(), "block")
-    # Both sides stem from ``news``; only fresh aliases let Spark tell their columns apart.
-    edges = edges.select(*(F.col(name).alias(name) for name in edges.columns))
-    paired = news.groupBy(*task).cogroup(edges.groupBy(*task))
-    return paired.applyInPandas(_search_block, f"{_LABEL_SCHEMA}, improved_in long")
-
-
-@runs_in_tasks
-def _search_block(task: tuple, labels: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's algorithm within one block, from the labels that have entered it."""
-    leaving = defaultdict(list)
-    for src, *onward in edges[["src", "dst", "weight", "edge"]].itertuples(index=False, name=None):
-        leaving[src].append(onward)
-
-    rows = []
-    for (search_id, limit), entered in labels.groupby(["search", "limit"]):
-        queue = sorted(zip(entered["distance"], entered["seed"], entered["node"]))
-        best = {node: (distance, seed) for distance, seed, node in queue}
-        via = {}
-        while queue:
-            distance, seed, node = heapq.heappop(queue)
-            if (distance, seed) > best[node]:
-                continue
-            for dst, weight, edge in leaving.get(node, ()):
-                offer = (distance + weight, seed)
-                if offer[0] <= limit and (dst not in best or offer < best[dst]):
-                    best[dst], via[dst] = offer, edge
-                    heapq.heappush(queue, (*offer, dst))
-        rows += [(search_id, node, *best[node], edge, limit) for node, edge in via.items()]
-    return pd.DataFrame(rows, columns=_LABEL_COLUMNS).assign(improved_in=task[0])
+    offers = join_lookup(starts, exits_of(blocks), "node").withColumn("block", each_exit())
+    sites = []
+    if goals is not None:
+        entrances = blocks.select(F.col("dst").alias("node"), "block").distinct()
+        sited = join_lookup(goals.select("search", "node"), entrances, "node")
+        sites.append(materialise(sited.withColumn("role", F.lit("goal")), "goals"))
+
+    labels, context = starts, sites
+    while not (offers := _limited(offers, goals, labels)).isEmpty():
+        rows = offers.withColumn("role", F.lit("offer"))
+        for others in context:
+            concerned = others.join(offers, ["search", "block"], "left_semi")
+            rows = rows.unionByName(concerned, allowMissingColumns=True)
+        shard = F.floor(F.col("search") / SEARCHES_PER_TASK)
+        improved = rounds.run(rows.withColumn("shard", shard), work)
+
+        offers = improved.withColumnRenamed("block", "found_in").withColumn("block", each_exit())
+        offers = offers.where("block != found_in").drop("found_in")
+        so_far = rounds.results()
+        labels = so_far.select(*starts.columns).union(starts)
+        context = [*sites, so_far.drop("route", "round").withColumn("role", F.lit("known"))]
+
+    best = F.min(F.struct("distance", "seed", "route")).alias("best")
+    return labels.groupBy("search", "node").agg(best).select("search", "node", "best.*")
 
 
 def distances_from(
@@ -104,56 +88,100 @@ def distances_from(
 ) -> DataFrame:
     """Every ``node`` that can be reached from one, with its ``distance`` and last edge ``via``."""
     seed = edges.sparkSession.sql(
-        "VALUES (0, :node, 0, double('inf')) AS seeds(search, node, distance, limit)",
-        args={"node": node},
+        "VALUES (0, :node, 0) AS seeds(search, node, distance)", args={"node": node}
     )
-    return search(edges, seed, edges_per_block).select("node", "distance", "via")
+    reached = search(split_into_blocks(named(edges), edges_per_block), seed)
+    return reached.select("node", "distance", F.get("route", 0).alias("via"))
 
 
-def distances_between(
-    edges: DataFrame,
-    pairs: DataFrame,
-    edges_per_block: int = EDGES_PER_SMALL_BLOCK,
-    hub_degree: int = HUB_DEGREE,
-) -> DataFrame:
-    """The shortest ``distance`` for pairs of ``source``, ``target`` and a ``known`` path length.
+def named(edges: DataFrame) -> DataFrame:
+    """The columns that a search needs; ``edge`` is null if the edges have no names."""
+    name = F.col("edge") if "edge" in edges.columns else F.lit(None).cast("string")
+    return edges.select("src", "dst", "weight", name.alias("edge"))
 
-    Each source is searched only as far as its known paths are long. Those searches stop at hubs,
-    or every one of them would fan out over the whole network; each hub is searched once for all.
-    """
-    degrees = edges.groupBy("src").count()
-    hubs = degrees.where(F.col("count") > hub_degree).select("src")
-    needed = F.when(F.col("source") == F.col("target"), 0.0).otherwise(F.col("known"))
-    reach = pairs.groupBy("source").agg(F.max(needed).alias("limit"))
-    nearby = _surroundings(join_lookup(edges, hubs, "src", "left_anti"), reach, edges_per_block)
-
-    ends = ["source", "target"]
-    offers = pairs.select(*ends, F.col("known").alias("distance"))
-    offers = offers.union(nearby.join(pairs, ends, "left_semi").select(*ends, "distance"))
-
-    at_hubs = join_lookup(nearby, hubs.toDF("target"), "target", "left_semi")
-    at_hubs = at_hubs.toDF("source", "hub", "to_hub", "limit")
-    if not at_hubs.isEmpty():
-        rest = F.max(F.col("limit") - F.col("to_hub")).alias("limit")
-        hub_reach = at_hubs.groupBy(F.col("hub").alias("source")).agg(rest)
-        onward = _surroundings(edges, hub_reach, edges_per_block).drop("limit")
-        through_hubs = join_lookup(
-            join_lookup(pairs, at_hubs, "source"),
-            onward.toDF("hub", "target", "from_hub"),
-            ["hub", "target"],
-        )
-        offers = offers.union(through_hubs.select(*ends, F.col("to_hub") + F.col("from_hub")))
-    return offers.groupBy(*ends).agg(F.min("distance").alias("distance"))
-
-
-def _surroundings(edges: DataFrame, sources: DataFrame, edges_per_block: int) -> DataFrame:
-    """Each ``source`` with every ``target`` whose ``distance`` is within its ``limit``."""
-    # Numbering by name puts neighbours, which need the same blocks, into the same tasks.
-    seeds = with_place(sources, "source").select(
-        F.col("place").alias("search"),
-        F.col("source").alias("node"),
-        F.lit(0.0).alias("distance"),
-        "limit",
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """The graph beside its reverse, so that one run can search both. Nodes are ``marked``."""
+    halves = [
+        F.struct(marked(F.lit(mark), src).alias("src"), marked(F.lit(mark), dst).alias("dst"))
+        for mark, src, dst in ((FORWARD, "src", "dst"), (BACKWARD, "dst", "src"))
+    ]
+    return named(edges).select(F.inline(F.array(*halves)), "weight", "edge")
+
+
+def marked(mark: Column, node: Column | str) -> Column:
+    """A node's name in one half of ``both_ways``."""
+    return F.concat(mark, node)
+
+
+def _limited(offers: DataFrame, goals: DataFrame | None, labels: DataFrame) -> DataFrame:
+    """The offers that can still help, with their search's ``limit`` and its number of ``goals``."""
+    if goals is None:
+        return offers.withColumns({"limit": F.lit(math.inf), "goals": F.lit(-1)})
+    goal = ["search", "node"]
+    found = goals.join(labels.select(*goal, "distance"), goal, "left")
+    limits = (
+        found.groupBy(*goal)
+        .agg(F.min(F.least("bound", "distance")).alias("bound"))
+        .groupBy("search")
+        .agg(F.max("bound").alias("limit"), F.count("*").alias("goals"))
     )
-    reached = search(edges, seeds, edges_per_block).select("seed", "node", "distance", "limit")
-    return reached.toDF("source", "target", "distance", "limit")
+    return materialise(join_lookup(offers, limits, "search").where("distance <= limit"), "offers")
+
+
+@runs_in_tasks
+def _search_block(rows: pd.DataFrame, edges: pd.DataFrame, *, keep_all: bool) -> pd.DataFrame:
+    """The labels that the offers among ``rows`` improve in this block."""
+    block, leaving, searches = edges["block"].iloc[0], defaultdict(list), defaultdict(list)
+    for edge in edges.itertuples():
+        leaving[edge.src].append(edge)
+    for row in rows.itertuples():
+        searches[row.search].append(row)
+
+    leads_out = (edges["first_exit"] < block) | (edges["last_exit"] > block)
+    reported = set(edges["dst"][keep_all | leads_out | edges.get("is_landmark", False)])
+    labels = [
+        (number, *label, block)
+        for number, own_rows in searches.items()
+        for label in _dijkstra(own_rows, leaving, reported, whole_routes=not keep_all)
+    ]
+    return pd.DataFrame(labels, columns=list(_LABEL))
+
+
+def _dijkstra(
+    rows: list, leaving: Mapping[str, list], reported: set[str], whole_routes: bool
+) -> Iterator[tuple]:
+    """One search's accepted offers, and its improved labels of goals and ``reported`` nodes."""
+    known = sorted((row.distance, row.seed, row.node) for row in rows if row.role == "known")
+    best = {node: (distance, seed) for distance, seed, node in reversed(known)}
+    goals = {row.node for row in rows if row.role == "goal"}
+    offers = [row for row in rows if row.role == "offer"]
+    limit, unsettled = offers[0].limit, offers[0].goals
+
+    # An entry's last item is the offer or the edge that it came by; the one before breaks ties.
+    queue = sorted((row.distance, row.seed, row.node, -1 - row.Index, row) for row in offers)
+    came_by = {}
+    while queue and unsettled:
+        distance, seed, node, number, way = heapq.heappop(queue)
+        if node in best and (distance, seed) >= best[node]:
+            continue
+        best[node], came_by[node] = (distance, seed), way
+        unsettled -= node in goals
+        if number < 0:
+            yield node, distance, seed, list(way.route), None, None
+        elif node in goals or node in reported:
+            route = _route_to(node, came_by) if whole_routes else [way.edge]
+            yield node, distance, seed, route, way.first_exit, way.last_exit
+        for edge in leaving.get(node, ()):
+            if edge.dst not in came_by and distance + edge.weight <= limit:
+                heapq.heappush(queue, (distance + edge.weight, seed, edge.dst, edge.Index, edge))
+
+
+def _route_to(node: str, came_by: Mapping[str, tuple]) -> list[str]:
+    names = []
+    while hasattr(way := came_by[node], "src"):
+        if way.edge is None:
+            return []
+        names.append(way.edge)
+        node = way.src
+    return [*way.route, *reversed(names)]

@@ -1,12 +1,10 @@
 """Strongly connected components of a directed graph with text nodes.
 
-Two steps take turns until no edge is left. Cycles that lie inside one block of edges are contracted
-to single nodes, which shrinks a road network to a sliver. When that stops paying, colouring settles
-what spans the blocks: nodes of one component reach the same nodes and are reached by the same, so
-an edge between nodes that differ in this can be cut.
+Cycles that lie inside one block of edges are first contracted to single nodes, which shrinks a road
+network to a sliver. Colouring then settles what spans the blocks: nodes of one component reach the
+same nodes and are reached by the same, so an edge between nodes that differ in this can be cut.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import count
@@ -15,58 +13,64 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import EDGES_PER_BLOCK, nodes_of, runs_in_tasks, split_into_blocks
+from roadtick.graphs.blocks import EDGES_PER_BLOCK, nodes_of, split_into_blocks
 from roadtick.graphs.components import connected_components, edges_between_roots, rename
-from roadtick.graphs.paths import search
+from roadtick.graphs.paths import FORWARD, both_ways, search
+from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
-from roadtick.workspace import materialise
+from roadtick.workspace import Scratch, materialise
 
 
 def strong_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each ``node`` with a ``root`` that it shares with the nodes it reaches and is reached by."""
-    owners = nodes_of(edges).withColumn("root", F.col("node"))
-    remaining, edges_before = edges.select("src", "dst"), math.inf
-    for salt in count():
-        blocks = split_into_blocks(remaining, edges_per_block)
-        remaining = blocks.edges.drop("block")
-        is_last = blocks.block_count <= 1
-        if is_last or blocks.edge_count <= edges_before / 2:
-            by_block = blocks.edges.groupBy("block")
-            together = by_block.applyInPandas(_cycles_in_block, "src string, dst string")
-            edges_before = blocks.edge_count
-        else:
-            together, remaining = _split_by_colour(remaining, salt, edges_per_block)
-
-        roots = connected_components(together)
-        owners = materialise(rename(owners, "root", roots), "strong-components")
-        if is_last:
-            return owners
-        remaining = edges_between_roots(remaining, roots)
-
-
-def _split_by_colour(
-    edges: DataFrame, salt: int, edges_per_block: int
-) -> tuple[DataFrame, DataFrame]:
-    """Pairs of nodes proven to share a component, and the edges that may still lie on a cycle."""
-    seeds = nodes_of(edges).withColumns(
-        {"search": F.lit(0), "distance": F.hash("node", F.lit(salt)), "limit": F.lit(math.inf)}
+    remaining = split_into_blocks(edges.select("src", "dst"), edges_per_block)
+    owners = nodes_of(remaining).withColumn("root", F.col("node"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_block = remaining.repartition(tasks, "block").groupBy("block")
+    roots = connected_components(by_block.applyInPandas(_cycles_in_block, "src string, dst string"))
+
+    with Scratch(edges.sparkSession) as scratch:
+        for salt in count():
+            owners = rename(owners, "root", roots)
+            remaining = scratch.materialise(edges_between_roots(remaining, roots), "open-edges")
+            remaining = scratch.materialise(_without_loose_ends(remaining), "open-edges")
+            if remaining.isEmpty():
+                return materialise(owners, "strong-components")
+
+            colours = scratch.materialise(_colours(remaining, salt, edges_per_block), "colours")
+            roots = colours.where("upstream = downstream").select("node", "upstream")
+            roots, remaining = roots.toDF("node", "root"), _within_colours(remaining, colours)
+
+
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """The edges that follow another and are followed by one, as those on a cycle are."""
+    following = join_lookup(edges, edges.select("dst").distinct().toDF("src"), "src", "left_semi")
+    return join_lookup(following, edges.select("src").distinct().toDF("dst"), "dst", "left_semi")
+
+
+def _colours(edges: DataFrame, salt: int, edges_per_block: int) -> DataFrame:
+    """Each ``node`` with the nodes of lowest random rank ``upstream`` and ``downstream`` of it."""
+    blocks = split_into_blocks(both_ways(edges.withColumn("weight", F.lit(0.0))), edges_per_block)
+    node, seed = (F.substr(F.col(name), F.lit(2)) for name in ("node", "seed"))
+    ranks = {"search": F.lit(0), "distance": F.hash(node, F.lit(salt))}
+    is_forward = F.col("node").startswith(FORWARD)
+    return (
+        search(blocks, nodes_of(blocks).withColumns(ranks))
+        .groupBy(node.alias("node"))
+        .agg(
+            F.max(F.when(is_forward, seed)).alias("upstream"),
+            F.max(F.when(~is_forward, seed)).alias("downstream"),
+        )
     )
 
-    def lowest_ranked_reaching(directed: DataFrame, name: str) -> DataFrame:
-        free = directed.toDF("src", "dst").withColumn("weight", F.lit(0.0))
-        return search(free, seeds, edges_per_block).select("node", F.col("seed").alias(name))
-
-    colours = lowest_ranked_reaching(edges.select("src", "dst"), "upstream").join(
-        lowest_ranked_reaching(edges.select("dst", "src"), "downstream"), "node"
-    )
-    together = colours.where(F.col("upstream") == F.col("downstream")).select("node", "upstream")
 
+def _within_colours(edges: DataFrame, colours: DataFrame) -> DataFrame:
+    """The edges whose ends have the same colour, which are those that may lie on a cycle."""
     colour = F.struct("upstream", "downstream")
     for end in ("src", "dst"):
         lookup = colours.select(F.col("node").alias(end), colour.alias(f"{end}_colour"))
         edges = join_lookup(edges, lookup, end)
-    uncut = edges.where(F.col("src_colour") == F.col("dst_colour")).select("src", "dst")
-    return together.toDF("src", "dst"), uncut
+    return edges.where(F.col("src_colour") == F.col("dst_colour")).select("src", "dst")
 
 
 @runs_in_tasks

@@ -1,20 +1,30 @@
 """Questions about the road network as a graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import MINUTE, add_seconds
+from roadtick.functions.clock import MINUTE, add_seconds, seconds_between
 from roadtick.functions.readings import CONGESTED_RATIO, STANDING_SPEED, weighted_speed
 from roadtick.graphs.components import connected_components, rename
 from roadtick.graphs.pagerank import pagerank
-from roadtick.graphs.paths import distances_between, distances_from
+from roadtick.graphs.pairs import paths_between
+from roadtick.graphs.paths import distances_from
 from roadtick.graphs.strong_components import strong_components
 from roadtick.operators.fixes import with_adjacent_fixes
-from roadtick.operators.moves import link_changes
+from roadtick.operators.moves import TOP_SPEED, link_changes
 from roadtick.operators.roads import minute_speeds, on_roads, usable_roads, usable_stats
 from roadtick.operators.trips import opens_trip, opens_visit
 from roadtick.toolkit.joins import join_lookup
-from roadtick.toolkit.sequences import earliest, highest, lowest, summarise_spells, total
+from roadtick.toolkit.sequences import (
+    earliest,
+    highest,
+    lowest,
+    summarise_spells,
+    total,
+    with_neighbours,
+)
 from roadtick.workspace import materialise
 
 
@@ -64,9 +74,47 @@ def trip_detours(fixes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
     ends = ["from_node", "to_node"]
-    pairs = trips.groupBy(*ends).agg(F.min("driven_m")).toDF("source", "target", "known")
+    pairs = trips.groupBy(*ends).agg(F.min("driven_m").alias("least_driven"))
     edges = usable_roads(links).select(*ends, "length_m").toDF("src", "dst", "weight")
-    return join_lookup(trips, distances_between(edges, pairs).toDF(*ends, "shortest_m"), ends)
+    paths = paths_between(edges, pairs.toDF("source", "target", "bound")).drop("route")
+    lengths = pairs.join(paths.toDF(*ends, "distance"), ends, "left").select(
+        *ends, F.least("least_driven", "distance").alias("shortest_m")
+    )
+    return join_lookup(trips, lengths, ends)
+
+
+def lost_routes(fixes: DataFrame, links: DataFrame, max_gap_seconds: int = 120) -> DataFrame:
+    """Each hole in a vehicle's route, with the shortest way through it.
+
+    A hole lies between consecutive fixes on roads that do not meet. ``missed_m`` and ``route`` are
+    null if no way exists, and ``plausible`` tells whether a vehicle could have driven it in time.
+    """
+    placed = on_roads(fixes, links, "from_node", "to_node", how="left")
+    holes = (
+        with_neighbours(placed, "name", max_gap_seconds, previous=["link", "to_node"])
+        .where("link != previous_link AND from_node != previous_to_node")
+        .select(
+            "name",
+            F.col("previous_time").alias("start_time"),
+            F.col("time").alias("end_time"),
+            F.col("previous_link").alias("from_link"),
+            F.col("link").alias("to_link"),
+            F.col("previous_to_node").alias("source"),
+            F.col("from_node").alias("target"),
+        )
+    )
+    holes, ends = materialise(holes, "holes"), ["source", "target"]
+    edges = usable_roads(links).select("from_node", "to_node", "length_m", "link")
+    pairs = holes.select(*ends).distinct().withColumn("bound", F.lit(math.inf))
+    paths = paths_between(edges.toDF("src", "dst", "weight", "edge"), pairs)
+
+    in_reach = F.col("distance") <= TOP_SPEED * seconds_between("start_time", "end_time")
+    return join_lookup(holes, paths, ends, "left").select(
+        *holes.drop(*ends).columns,
+        F.col("distance").alias("missed_m"),
+        F.array_join("route", ">").alias("route"),
+        in_reach.eqNullSafe(True).alias("plausible"),
+    )
 
 
 def congestion_clusters(stats: DataFrame, links: DataFrame) -> DataFrame:

@@ -22,6 +22,14 @@ def trip_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.trip_detours(stored_fixes(spark, data_dir), links)
 
 
+def reconstruct_lost_routes(
+    spark: SparkSession, data_dir: str, max_gap_seconds: int = 120
+) -> DataFrame:
+    """The holes that lost messages leave in vehicle routes, with the roads that fill them."""
+    links = read_table(spark, data_dir, "road_links")
+    return network.lost_routes(stored_fixes(spark, data_dir), links, max_gap_seconds)
+
+
 def congestion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow roads joined into jams that spread through the network and last through time."""
     stats, links = read_tables(spark, data_dir, "stored_link_stats", "road_links")

@@ -2,7 +2,7 @@
 
 from roadtick.plans.common_sql import ROADS, TRACKS, TRAFFIC, VISITS
 
-# The inputs of the two results that have no single right answer: ties and a limit.
+# The inputs of the results that have no single right answer: ties and a limit.
 ROAD_TIMES = f"""
 WITH {TRAFFIC}, {ROADS},
 observed AS (
@@ -18,6 +18,15 @@ SELECT previous_link, link, count(*) AS changes FROM tracks
 WHERE continues AND link <> previous_link GROUP BY ALL
 """
 
+ROUTE_HOLES = f"""
+WITH {TRACKS}, {ROADS}
+SELECT name, previous_time, time, previous_link, b.link, a.to_node, b.from_node
+FROM tracks JOIN roads a ON a.link = previous_link JOIN roads b ON b.link = tracks.link
+WHERE time <= previous_time + INTERVAL 120 SECOND AND a.link <> b.link AND a.to_node <> b.from_node
+"""
+
+ROAD_LENGTHS = f"WITH {ROADS} SELECT link, from_node, to_node, length_m FROM roads"
+
 TRIP_DETOURS = f"""
 WITH RECURSIVE {TRACKS}, {VISITS}, {ROADS},
 legs AS (

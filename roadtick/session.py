@@ -1,11 +1,14 @@
 """Session settings that the library relies on."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # On a local disk the default manager starts a ``readlink`` process for every file that it renames.
 _LOCAL_CHECKPOINT_FILES = (
@@ -71,6 +74,23 @@ def starting_streams(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
 
 
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Allow adaptive execution, which a stream turns off also for the writes of its batches."""
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Have Spark ship the code of ``function``'s module, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def build_session(app_name: str = "roadtick") -> SparkSession:
     """A configured session; the master and the resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)

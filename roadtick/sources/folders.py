@@ -1,8 +1,8 @@
 """Folder access through Hadoop's file system layer, so that any path Spark can read will do."""
 
 import re
-import uuid
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,31 +39,47 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def date_in_order(spark: SparkSession, files: Iterable[str]) -> None:
+    """Give the files rising modification times, by which a stream orders them."""
+    for millis, file in enumerate(files, start=int(time.time() * 1000)):
+        path, file_system = _resolve(spark, file)
+        file_system.setTimes(path, millis, -1)
+        if file_system.getFileStatus(path).getModificationTime() != millis:
+            raise OSError(f"The file system cannot set the modification time of {file}.")
+
+
 class OwnFolders:
-    """Names new folders, and removes those and no others."""
+    """The folders that one piece of work makes. It can remove those, and no others."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._paths: dict[str, str] = {}
+        self._folders: set[str] = set()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(list(self._paths.values()))
-
-    def new(self, parent: str, prefix: str) -> str:
-        """A path in ``parent`` whose name is ``prefix`` and a random ending."""
-        name = f"{prefix}{uuid.uuid4().hex}"
-        self._paths[name] = f"{parent}/{name}"
-        return self._paths[name]
-
-    def remove(self, folder: str) -> bool:
-        """Delete ``folder`` if this object named it, and tell whether it did."""
-        own = self._paths.pop(folder.rpartition("/")[2], None)
-        if own is not None:
-            path, file_system = _resolve(self._spark, own)
+        return iter(sorted(self._folders))
+
+    def claim(self, folder: str) -> str:
+        """Note that ``folder`` is about to be made, and return it. It must not exist yet."""
+        path, file_system = _resolve(self._spark, folder)
+        if file_system.exists(path):
+            raise FileExistsError(folder)
+        self._folders.add(file_system.makeQualified(path).toString())
+        return folder
+
+    def remove(self, folder: str) -> None:
+        """Delete ``folder`` if it or its parent was claimed here, and otherwise leave it."""
+        path, file_system = _resolve(self._spark, folder)
+        name = file_system.makeQualified(path).toString()
+        if name in self._folders or name.rpartition("/")[0] in self._folders:
             file_system.delete(path, True)
-        return own is not None
+            self._folders.discard(name)
+
+    def remove_if_empty(self, folder: str) -> None:
+        """Like ``remove``, for a folder that others may have put something into."""
+        if not any(find(self._spark, folder, "*")):
+            self.remove(folder)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.session import is_local
-from roadtick.sources.folders import OwnFolders
+from roadtick.sources.folders import OwnFolders, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,19 +29,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/roadtick/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet ``folder`` and return a scan of it."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     Besides cutting the lineage, this gives Spark the true size of the rows to plan joins with.
     """
-    return _copy_to(new_folder(rows.sparkSession, purpose), rows)
+    return write_and_scan(rows, new_folder(rows.sparkSession, purpose))
 
 
 class Scratch:
     """Intermediate tables that last until the end of a ``with`` block, or until released."""
 
     def __init__(self, spark: SparkSession):
-        self._parent = f"{shared_folder(spark)}/roadtick"
         self._folders = OwnFolders(spark)
         self._tables: dict[DataFrame, str] = {}
 
@@ -54,8 +59,8 @@ class Scratch:
 
     def materialise(self, rows: DataFrame, purpose: str) -> DataFrame:
         """As the function of that name; nothing that leaves the block may depend on the copy."""
-        folder = self._folders.new(self._parent, f"{purpose}-")
-        table = _copy_to(folder, rows)
+        folder = self._folders.claim(new_folder(rows.sparkSession, purpose))
+        table = write_and_scan(rows, folder)
         self._tables[table] = folder
         return table
 
@@ -64,8 +69,3 @@ class Scratch:
         for table in tables:
             if table in self._tables:
                 self._folders.remove(self._tables.pop(table))
-
-
-def _copy_to(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,19 +2,24 @@
 
 import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from roadtick.graphs.blocks import Rounds, split_into_blocks
 from roadtick.graphs.components import connected_components
 from roadtick.graphs.pagerank import pagerank
-from roadtick.graphs.paths import distances_between, distances_from
+from roadtick.graphs.pairs import paths_between
+from roadtick.graphs.paths import distances_from
 from roadtick.graphs.strong_components import strong_components
 from roadtick.plans import network, network_sql
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 WEIGHTED = "src string, dst string, weight double"
+PAIRS = "source string, target string, bound double"
 
 
 def random_edges(seed: int, nodes: int, edges: int) -> list[tuple]:
@@ -62,7 +67,37 @@ def mutually_reachable(edges: list[tuple]) -> set[frozenset]:
     return groups_of((a, b) for a, b in reach if (b, a) in reach)
 
 
-@pytest.mark.parametrize("edges_per_block", [25, 1000])
+def assert_is_path(route: list[str], roads: dict, source: str, target: str, length: float) -> None:
+    steps = [roads[name] for name in route]
+    assert [source, *(dst for _, dst, _ in steps)] == [*(src for src, _, _ in steps), target]
+    assert sum(weight for _, _, weight in steps) == pytest.approx(length)
+
+
+@pytest.fixture
+def rounds(monkeypatch) -> list:
+    """The input and the results of every round of block work during the test."""
+    seen, run = [], Rounds.run
+
+    def run_and_record(self, rows, work):
+        seen.append((rows, run(self, rows, work)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(Rounds, "run", run_and_record)
+    return seen
+
+
+def blocks_in(rounds: list) -> set:
+    return {block for rows, _ in rounds[:3] for block in rows_of(rows.select("block").distinct())}
+
+
+def test_blocks_are_bounded_even_around_a_hub(spark):
+    edges = random_edges(0, 60, 100) + [("hub", f"leaf{n}", 1.0) for n in range(200)]
+    blocks = rows_of(split_into_blocks(frame(spark, WEIGHTED, edges), edges_per_block=20))
+    assert sorted(row[:3] for row in blocks) == sorted(edges)
+    assert max(Counter(row[3] for row in blocks).values()) < 60
+
+
+@pytest.mark.parametrize("edges_per_block", [8, 1000])
 def test_distances_from_one_node(spark, edges_per_block):
     edges = random_edges(1, 30, 55)
     found = distances_from(frame(spark, WEIGHTED, edges), "n00", edges_per_block).drop("via")
@@ -70,24 +105,42 @@ def test_distances_from_one_node(spark, edges_per_block):
     assert_same_rows(found, expected)
 
 
-def test_a_long_chain_takes_one_step_per_block(spark):
-    chain = frame(spark, WEIGHTED, [(f"{n:04}", f"{n + 1:04}", 2.0) for n in range(3000)])
-    found = distances_from(chain, "0000", edges_per_block=1000).drop("via")
-    assert_same_rows(found, [(f"{n:04}", 2.0 * n) for n in range(3001)])
+@pytest.mark.parametrize(("scrambled", "most_rounds"), [(False, 8), (True, 30)])
+def test_a_long_chain_takes_few_rounds_whatever_its_names(spark, rounds, scrambled, most_rounds):
+    names = [f"{zlib.crc32(b'node %d' % n) if scrambled else n:010}" for n in range(3001)]
+    chain = frame(spark, WEIGHTED, [(src, dst, 2.0) for src, dst in zip(names, names[1:])])
+    found = distances_from(chain, names[0]).drop("via")
+    assert_same_rows(found, [(name, 2.0 * n) for n, name in enumerate(names)])
+    assert len(rounds) <= most_rounds and len(blocks_in(rounds)) > 1
 
 
-def test_distances_between_pairs_through_hubs_and_blocks(spark):
+def test_paths_between_pairs_through_hubs_and_blocks(spark):
     edges = random_edges(2, 24, 45)
-    exact = all_distances(edges)
-    pairs = random.Random(2).sample(sorted(exact), 80)
-    known = [(*pair, exact[pair] + number % 3 * 7.0) for number, pair in enumerate(pairs)]
-    found = distances_between(
-        frame(spark, WEIGHTED, edges),
-        frame(spark, "source string, target string, known double", known),
-        edges_per_block=30,
+    exact, roads = all_distances(edges), {f"e{n}": edge for n, edge in enumerate(edges)}
+    nodes = sorted({node for node, _ in exact})
+    pairs = random.Random(2).sample([(a, b) for a in nodes for b in nodes], 150)
+    slack = [0.0, 7.0, math.inf, -1.0]
+    bounds = {pair: exact.get(pair, 9) + slack[n % 4] for n, pair in enumerate(pairs)}
+    found = paths_between(
+        frame(spark, f"{WEIGHTED}, edge string", [(*edge, name) for name, edge in roads.items()]),
+        frame(spark, PAIRS, [(*pair, bound) for pair, bound in bounds.items()]),
         hub_degree=3,
     )
-    assert_same_rows(found, [(*pair, exact[pair]) for pair in pairs])
+    within = [pair for pair in pairs if pair in exact and exact[pair] <= bounds[pair]]
+    assert_same_rows(found.drop("route"), [(*pair, exact[pair]) for pair in within])
+    for source, target, distance, route in rows_of(found):
+        assert_is_path(route, roads, source, target, distance)
+
+
+def test_a_shared_destination_is_searched_once(spark, rounds):
+    cells = {(x, y): f"{x:02}-{y:02}" for x in range(40) for y in range(40)}
+    steps = ((0, 1), (1, 0), (0, -1), (-1, 0))
+    sides = [((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in steps]
+    grid = frame(spark, WEIGHTED, [(cells[a], cells[b], 1.0) for a, b in sides if b in cells])
+    pairs = frame(spark, PAIRS, [(name, "00-00", 100.0) for name in cells.values()])
+    expected = [(name, "00-00", x + y) for (x, y), name in cells.items()]
+    assert_same_rows(paths_between(grid, pairs).drop("route"), expected)
+    assert sum(labels.count() for _, labels in rounds) < 2 * len(cells)
 
 
 @pytest.mark.parametrize("edges_per_chunk", [20, 10_000])
@@ -100,7 +153,7 @@ def test_connected_components_of_chains_and_a_star(spark, edges_per_chunk):
     assert groups_of(rows_of(roots)) == set(map(frozenset, expected))
 
 
-@pytest.mark.parametrize(("seed", "edges_per_block"), [(4, 1000), (5, 1000), (6, 20)])
+@pytest.mark.parametrize(("seed", "edges_per_block"), [(4, 1000), (5, 1000), (6, 8)])
 def test_strong_components(spark, seed, edges_per_block):
     edges = random_edges(seed, 30, 42)
     roots = strong_components(frame(spark, WEIGHTED, edges), edges_per_block)
@@ -114,7 +167,7 @@ def test_a_ring_that_no_block_sees_whole_is_one_strong_component(spark):
     assert groups_of(rows_of(roots)) == mutually_reachable(edges)
 
 
-@pytest.mark.parametrize("edges_per_block", [30, 1000])
+@pytest.mark.parametrize("edges_per_block", [8, 1000])
 def test_pagerank_is_within_its_tolerance(spark, edges_per_block):
     edges = random_edges(7, 30, 35)
     scores = pagerank(frame(spark, WEIGHTED, edges), edges_per_block=edges_per_block)
@@ -122,18 +175,19 @@ def test_pagerank_is_within_its_tolerance(spark, edges_per_block):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_link_importance(spark, request, tables):
+def test_link_importance(spark, request, rounds, tables):
     data_dir = request.getfixturevalue(tables)
     scores = dict(rows_of(network.link_importance(spark, data_dir)))
     expected = exact_pagerank(sql_rows(data_dir, network_sql.LINK_CHANGE_COUNTS))
     assert scores == pytest.approx(expected, rel=1e-4)
     assert sum(scores.values()) == pytest.approx(1)
+    assert len(blocks_in(rounds)) > 1
 
 
 @pytest.mark.parametrize(
     ("tables", "target"), [("awkward_dir", "CORE"), ("awkward_dir", "?"), ("sample_dir", "CORE")]
 )
-def test_quickest_times_and_first_roads(spark, request, tables, target):
+def test_quickest_times_and_first_roads(spark, request, rounds, tables, target):
     data_dir = request.getfixturevalue(tables)
     roads = {link: road for link, *road in sql_rows(data_dir, network_sql.ROAD_TIMES)}
     exact = all_distances(list(roads.values()))
@@ -147,3 +201,22 @@ def test_quickest_times_and_first_roads(spark, request, tables, target):
             start, end, road_seconds = roads[next_link]
             assert start == node
             assert road_seconds + exact[end, target] == pytest.approx(seconds)
+    assert target not in nodes or len(blocks_in(rounds)) > 1
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_holes_in_routes_are_filled_by_shortest_paths(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    roads = {link: road for link, *road in sql_rows(data_dir, network_sql.ROAD_LENGTHS)}
+    exact = all_distances(list(roads.values()))
+    ends = {hole[:5]: hole[5:] for hole in sql_rows(data_dir, network_sql.ROUTE_HOLES)}
+    found = rows_of(network.reconstruct_lost_routes(spark, data_dir))
+
+    assert ends
+    assert_same_rows([row[:6] for row in found], [(*hole, exact.get(ends[hole])) for hole in ends])
+    for *hole, metres, route, plausible in found:
+        seconds = (hole[2] - hole[1]).total_seconds()
+        assert plausible == (metres is not None and metres <= 50 * seconds)
+        assert (route is None) == (metres is None)
+        if route:
+            assert_is_path(route.split(">"), roads, *ends[tuple(hole)], metres)

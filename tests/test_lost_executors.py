@@ -15,6 +15,17 @@ def lose_executor_data(spark) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def lose_data_after_writes(spark, monkeypatch) -> None:
+    """For the rest of the test, lose the executors' data after every table that is written."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer, path):
+        write(writer, path)
+        lose_executor_data(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -26,11 +37,5 @@ def lose_executor_data(spark) -> None:
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_results_survive_a_loss_after_every_write(spark, awkward_dir, monkeypatch, job, sql):
-    write = DataFrameWriter.parquet
-
-    def write_and_lose(writer, path):
-        write(writer, path)
-        lose_executor_data(spark)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+    lose_data_after_writes(spark, monkeypatch)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)

@@ -139,3 +139,12 @@ def test_a_hot_key_is_split_even_against_an_aggregate_by_that_key(spark, setting
     joined = joins.join_lookup(rows, rows.groupBy("key").count(), "key")
     assert len(rows_of(joined)) == 100_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 3000, F.col("id") % 100))
+    lookup = frame(spark, "key long, value string", [(None, "hot"), (1, "quiet"), (-1, "unused")])
+    joined = joins.join_salted(rows, lookup, "key", salt_by="id", how="left")
+    assert_same_rows(joined, joins.join_lookup(rows, lookup, "key", "left"))
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3000

@@ -1,11 +1,13 @@
 """Session settings and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from roadtick.session import configure
-from roadtick.workspace import materialise, shared_folder
+from roadtick.sources.folders import OwnFolders
+from roadtick.workspace import Scratch, materialise, shared_folder
 
 
 def cluster_session(folder: str | None) -> SimpleNamespace:
@@ -35,3 +37,23 @@ def test_configure_insists_on_utc_but_respects_other_choices(spark, settings):
     configure(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_scratch_tables_last_until_released_or_left(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.materialise(spark.range(3), "numbers") for _ in range(2)]
+        first, second = (Path(table.inputFiles()[0].removeprefix("file:")) for table in tables)
+        scratch.release(tables[0], spark.range(1))
+        assert not first.parent.exists() and second.exists()
+    assert not second.parent.exists()
+
+
+def test_only_folders_that_were_claimed_when_new_are_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    own = OwnFolders(spark)
+    with pytest.raises(FileExistsError):
+        own.claim(f"{tmp_path}/theirs")
+    Path(own.claim(f"{tmp_path}/mine")).mkdir()
+    for name in ("theirs", "mine", ""):
+        own.remove(f"{tmp_path}/{name}")
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
