@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtick.functions.clock import Period, instant, read_bound
 from roadtick.operators import events, questions
 from roadtick.operators.history import StatsArchive
+from roadtick.operators.requests import answer_requests
 from roadtick.plans.catalogue import Job, all_jobs
 from roadtick.schemas import OBSERVATION
 from roadtick.session import build_session
@@ -74,7 +75,7 @@ def _replay(options: argparse.Namespace) -> None:
         lines = trajectory_csv.read_csv_lines(spark, options.csv)
         observed = trajectory_csv.parse_csv_lines(lines, "file")
     else:
-        observed = trajectory_csv.read_csv(spark, options.csv, OBSERVATION)
+        observed = trajectory_csv.read_csv(spark, options.csv, OBSERVATION, options.multi_line)
     ticks = events.sendable(observed, events.TickGrid(options.step, options.horizon))
     timed = events.with_clock(ticks, instant(options.started_at or datetime.now(timezone.utc)))
     ingest.publish_events(events.to_position_events(timed), open_topic(spark, options.topic))
@@ -96,7 +97,10 @@ def _ingest(options: argparse.Namespace) -> None:
     """Feed the topic into the history and the link statistics."""
     spark = build_session()
     stream, store = open_topic(spark, options.topic).stream(), open_store(spark, options.store)
-    job = ingest.ingest(stream, store, options.folder, options.lateness, options.display)
+    try:
+        job = ingest.ingest(stream, store, options.folder, options.lateness, options.display)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
     job.run(options.every)
 
 
@@ -107,6 +111,14 @@ def _ask(options: argparse.Namespace) -> None:
     _deliver(answer, options.question, options)
 
 
+def _answer(options: argparse.Namespace) -> None:
+    """Answer a whole table of typed period requests from a store."""
+    spark = build_session()
+    typed = read_table(spark, options.tables, "period_requests")
+    store = open_store(spark, options.store)
+    _deliver(answer_requests(typed, store.stats.read(), store.history.read()), "answers", options)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Merge a Parquet store's batches on the dates of a period, and list the obsolete folders."""
     for table in TrafficStore.at(build_session(), options.store):
@@ -180,6 +192,7 @@ _ARGUMENTS = {
     "--lateness": {"help": "close statistics this far behind the newest event, such as '1 day'"},
     "--display": {"action": "store_true", "help": "show each batch's statistics"},
     "--mixed-headers": {"action": "store_true", "help": "the files differ in their columns"},
+    "--multi-line": {"action": "store_true", "help": "quoted text may span lines"},
     "--started-at": _MOMENT | {"help": "clock time of second 0 in UTC; the default is now"},
     "--step": {"type": int, "default": events.TICK_SECONDS, "help": "seconds between ticks"},
     "--horizon": {"type": int, "default": events.HORIZON_SECONDS, "help": "seconds to replay"},
@@ -193,11 +206,12 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[Callable[[argparse.Namespace], None], str] = {
     _export: "--tables --csv",
-    _replay: "--csv --topic --started-at --step --horizon --mixed-headers",
+    _replay: "--csv --topic --started-at --step --horizon --mixed-headers --multi-line",
     _consume: "--topic --folder --every",
     _watch: "--topic --folder --every",
     _ingest: "--topic --store --folder --every --lateness --display",
     _ask: "question --store --start --end --output --rows",
+    _answer: "--tables --store --output --rows",
     _compact: "--store --start --end",
     _expire: "--store --before",
     _list: "",

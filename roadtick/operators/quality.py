@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import HOUR, seconds_between, window_start
-from roadtick.functions.readings import all_present, if_usable
+from roadtick.functions.readings import all_present, if_usable, without_nan
 from roadtick.operators.messages import decode_events
 from roadtick.schemas import MESSAGE_ID
 from roadtick.toolkit.joins import join_lookup
@@ -70,3 +70,18 @@ def delivery_delay(messages: DataFrame, offsets_per_task: int = OFFSETS_PER_TASK
         F.max(delay).alias("max_delay"),
         F.count_if(F.col("time") < F.col("time_before")).alias("out_of_order"),
     )
+
+
+def store_contents(history: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per hour and link, the history's ``events`` beside what the statistics hold.
+
+    ``stat_rows`` counts the statistics, ``observations`` sums their vehicles, and ``max_vspeed`` is
+    their highest speed. A null hour or link is a key like any other.
+    """
+    both = history.select("time", "link").unionByName(stats, allowMissingColumns=True)
+    return both.groupBy(window_start("time", HOUR).alias("hour_start"), "link").agg(
+        F.count_if(F.isnull("vcount")).alias("events"),
+        F.count("vcount").alias("stat_rows"),
+        F.coalesce(F.sum("vcount"), F.lit(0)).alias("observations"),
+        F.max(without_nan("vspeed")).alias("max_vspeed"),
+    )

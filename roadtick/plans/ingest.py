@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import Period, parse_time, read_bound
 from roadtick.functions.wire import decode_json, decode_utf8
-from roadtick.operators import messages, quality
+from roadtick.operators import messages, quality, requests
 from roadtick.operators.events import replay_events
 from roadtick.operators.questions import all_answers
 from roadtick.plans.defaults import INGEST_STOPS, PERIOD_END, PERIOD_START
@@ -17,7 +17,7 @@ from roadtick.sources.stores import AppendTable, TrafficStore
 from roadtick.sources.tables import position_stream, read_table
 from roadtick.sources.topics import LineTopic
 from roadtick.streaming.ingest import Quarantine, consume, ingest, publish_events
-from roadtick.streaming.redelivery import Redelivery
+from roadtick.streaming.redelivery import Redelivery, in_arrival_order
 from roadtick.streaming.runner import Flow, StreamJob
 from roadtick.toolkit.joins import join_lookup
 from roadtick.workspace import new_folder
@@ -29,8 +29,8 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = entries.select(*MESSAGE_ID, "broker_time", _payload_bytes())
     folder = new_folder(spark, "message-log")
     log = AppendTable(spark, f"{folder}/log", entries.schema)
-    flow = Flow("log", entries, log.append)
-    return StreamJob([flow], [log], f"{folder}/checkpoint", log.read).drain()
+    flow = Flow("log", entries, log.append, [log])
+    return StreamJob([flow], f"{folder}/checkpoint", log.read).drain()
 
 
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +120,37 @@ def trajectories_to_answers(
     return all_answers(store.stats.read(period), store.history.read(period))
 
 
-def _new_ingest(stream: DataFrame) -> tuple[TrafficStore, StreamJob]:
-    folder = new_folder(stream.sparkSession, "store")
+def answer_requests_from_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Ingest the topic into a store, and answer all typed period requests from that store.
+
+    A later call with the same ``folder`` ingests only what has arrived since.
+    """
+    store, job = _new_ingest(position_stream(spark, data_dir), folder)
+    job.run()
+    typed = read_table(spark, data_dir, "period_requests")
+    return requests.answer_requests(typed, store.stats.read(), store.history.read())
+
+
+def ingest_with_store_upkeep(
+    spark: SparkSession, data_dir: str, batches: int = 20, folder: str | None = None
+) -> DataFrame:
+    """Ingest the topic in many batches, during which the stores merge and free their own files.
+
+    Returns what the two stores hold per hour and link. ``folder`` must be new or be that of an
+    earlier call, which is then carried on.
+    """
+    folder = folder or new_folder(spark, "store")
+    backlog = read_table(spark, data_dir, "position_messages")
+    stream = in_arrival_order(backlog, batches, messages_per_batch=None, folder=f"{folder}/topic")
+    store, job = _new_ingest(stream, folder)
+    job.run()
+    return quality.store_contents(store.history.read(), store.stats.read())
+
+
+def _new_ingest(stream: DataFrame, folder: str | None = None) -> tuple[TrafficStore, StreamJob]:
+    folder = folder or new_folder(stream.sparkSession, "store")
     store = TrafficStore.at(stream.sparkSession, folder)
     return store, ingest(stream, store, f"{folder}/checkpoint")
 

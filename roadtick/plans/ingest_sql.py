@@ -9,6 +9,7 @@ from roadtick.plans.common_sql import (
     answers,
     replayed,
 )
+from roadtick.plans.periods_sql import ANSWER_PERIOD_REQUESTS
 from roadtick.plans.replay_sql import EXPORT_TRAJECTORIES_CSV
 
 MESSAGE_LOG = """
@@ -71,3 +72,17 @@ asked AS (SELECT * FROM conformed WHERE {IN_PERIOD}),
 {answers("asked", "'whole period'")}
 SELECT question, link, metric FROM answers
 """
+
+ANSWER_REQUESTS_FROM_INGEST = f"""
+WITH {DECODED},
+raw_positions AS (SELECT {EVENT_COLUMNS} FROM decoded),
+stored_link_stats AS (SELECT time, link, {STATS_COLUMNS} FROM decoded GROUP BY ALL)
+SELECT * FROM ({ANSWER_PERIOD_REQUESTS})
+"""
+
+INGEST_WITH_STORE_UPKEEP = f"""
+SELECT date_trunc('hour', time) AS hour_start, link, sum(raw_rows)::BIGINT AS events,
+    count(*) AS stat_rows, sum(vcount)::BIGINT AS observations,
+    max(vspeed) FILTER (NOT isnan(vspeed)) AS max_vspeed
+FROM ({INGEST_POSITIONS_AND_STATS}) GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.sources.tables import position_stream, read_table
 from roadtick.streaming import answers, stalls, statistics, vehicles
-from roadtick.streaming.redelivery import Redelivery
+from roadtick.streaming.redelivery import MESSAGES_PER_BATCH, in_arrival_order
 from roadtick.workspace import new_folder
 
 
@@ -15,13 +15,16 @@ def running_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bounded_state_link_stats(
-    spark: SparkSession, data_dir: str, lateness: str = "10 minutes", batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    lateness: str = "10 minutes",
+    min_batches: int = 7,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> DataFrame:
-    """Link statistics in bounded memory, fed with the messages in their order of arrival."""
-    arrivals = Redelivery(read_table(spark, data_dir, "position_messages"))
-    job = statistics.bounded_stats(arrivals.stream(), new_folder(spark, "bounded-stats"), lateness)
-    arrivals.feed(job, arrivals.even_stops(batches))
-    return job.read()
+    """Link statistics in bounded memory, fed in bounded batches in the order of arrival."""
+    backlog = read_table(spark, data_dir, "position_messages")
+    stream = in_arrival_order(backlog, min_batches, messages_per_batch)
+    return statistics.bounded_stats(stream, new_folder(spark, "bounded-stats"), lateness).drain()
 
 
 def stream_deduplicated_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:

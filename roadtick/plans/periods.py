@@ -11,6 +11,7 @@ from roadtick.functions.clock import FIVE_MINUTES, Period
 from roadtick.functions.readings import without_nan
 from roadtick.operators import link_traffic, questions, requests
 from roadtick.plans.defaults import PERIOD_END, PERIOD_START
+from roadtick.sources.stores import TrafficStore
 from roadtick.sources.tables import read_table, read_tables
 
 _REQUESTS_AND_STORES = ("period_requests", "stored_link_stats", "raw_positions")
@@ -118,9 +119,17 @@ def request_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.parse_requests(read_table(spark, data_dir, "period_requests")).drop("question")
 
 
-def answer_period_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate all typed requests and answer each from the store that its question needs."""
-    return requests.answer_requests(*read_tables(spark, data_dir, *_REQUESTS_AND_STORES))
+def answer_period_requests(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Validate all typed requests and answer each from the table that its question needs.
+
+    With ``store``, a folder that an ingest has filled, its two tables are asked instead.
+    """
+    if store is None:
+        return requests.answer_requests(*read_tables(spark, data_dir, *_REQUESTS_AND_STORES))
+    typed, ingested = read_table(spark, data_dir, "period_requests"), TrafficStore.at(spark, store)
+    return requests.answer_requests(typed, ingested.stats.read(), ingested.history.read())
 
 
 def period_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from roadtick.sources.tables import read_for_text_work, read_table, read_tables
 from roadtick.sources.topics import LineTopic
 from roadtick.sources.trajectory_csv import export_csv, parse_csv_lines, read_csv
 from roadtick.streaming.ingest import publish_events
-from roadtick.workspace import materialise, new_folder
+from roadtick.workspace import new_folder, write_and_scan
 
 
 def export_trajectories_csv(
@@ -31,10 +31,10 @@ def exported_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, folder, OBSERVATION)
 
 
-def load_trajectory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed table from CSV files with differing headers, marking the damaged lines."""
+def load_trajectory_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write CSV files with differing headers to a new ``folder`` as one table, marking damage."""
     lines = read_for_text_work(spark, data_dir, "trajectory_csv_lines")
-    return materialise(parse_csv_lines(lines), "typed-trajectories")
+    return write_and_scan(parse_csv_lines(lines), folder or new_folder(spark, "typed-trajectories"))
 
 
 def on_tick_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from roadtick.plans.replay import conformed_events, replayed_events
 from roadtick.sources import console
 from roadtick.sources.stores import AppendTable, KeyedTable, TrafficStore
 from roadtick.sources.tables import read_table, read_tables
-from roadtick.workspace import materialise, new_folder
+from roadtick.workspace import materialise, new_folder, write_and_scan
 
 
 def history_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,12 @@ def revised_stats_in_period(
     return _revised_copy_of_stats(spark, data_dir).read(Period.parse(start, end))
 
 
-def compact_stat_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the log of revisions anew with one current row per key, and read it back."""
-    updates = read_table(spark, data_dir, "link_stat_updates")
-    return materialise(link_stats.compact_updates(updates), "compacted-updates")
+def compact_stat_updates(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write the log of revisions to a new ``folder`` with one current row per key, and scan it."""
+    compacted = link_stats.compact_updates(read_table(spark, data_dir, "link_stat_updates"))
+    return write_and_scan(compacted, folder or new_folder(spark, "compacted-updates"))
 
 
 def refresh_stats_for_late_rows(
@@ -84,10 +86,10 @@ def reconcile_stats_with_history(spark: SparkSession, data_dir: str) -> DataFram
     return link_stats.reconcile(*read_tables(spark, data_dir, "stored_link_stats", "raw_positions"))
 
 
-def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history without the copies that resends and restarts left, and read it back."""
+def deduplicate_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the history to a new ``folder`` without the copies that resends and restarts left."""
     distinct = history.deduplicate(read_table(spark, data_dir, "raw_positions"))
-    return materialise(distinct, "deduplicated-history")
+    return write_and_scan(distinct, folder or new_folder(spark, "deduplicated-history"))
 
 
 def expire_old_history(
@@ -97,6 +99,7 @@ def expire_old_history(
     table = _copy_of_history(spark, data_dir)
     archive = history.StatsArchive(spark, new_folder(spark, "archive"))
     archive.expire(table, read_bound(retain_from))
+    table.vacuum()
     return history.retention_report(table.read(), archive.read())
 
 

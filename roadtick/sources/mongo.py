@@ -50,6 +50,12 @@ class MongoCollection:
             rows = rows.withColumn(name, F.coalesce(name, missing))
         return self.upsert(rows, label)
 
+    def tidy(self) -> None:
+        """Nothing to do: the server revises documents in place."""
+
+    def vacuum(self) -> None:
+        """Nothing to do: the server frees its own space."""
+
     def options(self) -> dict[str, str]:
         """The connector options that name the collection."""
         return {

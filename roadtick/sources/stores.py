@@ -1,8 +1,8 @@
 """Parquet tables that streams and batch jobs can append to and upsert into, safely under retries.
 
-A table takes one writer of new rows at a time, and one ``rewrite`` beside it. Nothing is deleted
-here, so running readers are never disturbed; ``obsolete_folders`` lists what the storage's own
-clean-up may drop. See ``roadtick.sources.commits`` for the layout.
+A table takes one writer of new rows at a time, and one ``rewrite`` beside it. That writer keeps the
+table small with ``tidy`` and ``vacuum``. It deletes only folders that it wrote itself; those of
+other runs are listed by ``obsolete_folders``. See ``roadtick.sources.commits`` for the layout.
 """
 
 import uuid
@@ -20,6 +20,11 @@ from roadtick.sources.commits import Commit, DateRange, Part
 from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.ranking import keep_best
 
+WRITES_PER_MERGE = 8
+
+# An earlier merge of less than this is always taken into the next one.
+_SMALL_MERGE_BYTES = 128 * 2**20
+
 
 class ParquetTable:
     """Reading and rewriting, which all kinds of table share.
@@ -40,6 +45,9 @@ class ParquetTable:
         self.schema = struct_of(**types_of(schema))
         self.time_column = time_column
         self._write_folders = commits.WriteFolders(spark, self.folder)
+        self._own_folders = folders.OwnFolders(spark)
+        self._own_parents = folders.OwnFolders(spark)
+        self._has_superseded = False
         self._partitions = {"event_date": DateType()} if time_column else {}
         if hourly:
             self._partitions["event_hour"] = LongType()
@@ -72,15 +80,48 @@ class ParquetTable:
 
     def compact(self, period: Period | None = None) -> None:
         """Merge the many small files of streamed batches into large ones, clustered by hour."""
+        self.rewrite("compact", self._in_large_files, period)
 
-        def arrange(rows: DataFrame) -> DataFrame:
-            if not self.time_column:
-                return rows.hint("rebalance")
-            # Unlike repartitioning, rebalancing splits an hour that is too large for one task.
-            by_hour = rows.withColumn("_hour", window_number(self.time_column, HOUR))
-            return by_hour.hint("rebalance", "_hour")
+    def tidy(self) -> None:
+        """Merge the newest writes once there are several. The writer calls this between writes.
 
-        self.rewrite("compact", arrange, period)
+        An earlier merge is taken in unless it is larger than all after it. So the table keeps only
+        logarithmically many commits in its size, and rewrites a row as rarely. What one merge
+        supersedes is freed before the next, which leaves running readers time to finish.
+        """
+        seen = self._commits()
+        if len(seen) < WRITES_PER_MERGE or any(c.purpose for c in seen[-WRITES_PER_MERGE:]):
+            return
+        self.vacuum()
+
+        merged, size = [], 0
+        for commit in reversed({commit.number: commit for commit in seen}.values()):
+            own_size = folders.size_of(self.spark, commit.folder)
+            is_too_large = commit.purpose and own_size > max(size, _SMALL_MERGE_BYTES)
+            if is_too_large or commits.is_being_rewritten(self.spark, commit):
+                break
+            merged, size = [commit, *merged], size + own_size
+        if len(merged) >= WRITES_PER_MERGE:
+            rows = self._resolve([part for commit in merged for part in commit.parts])
+            folder = self._own_folders.claim(commits.folder_for_merge(self.spark, merged))
+            self._save(self._in_large_files(rows), folder)
+            self._has_superseded = True
+
+    def vacuum(self) -> None:
+        """Delete the folders that this object wrote and has since merged or rewritten.
+
+        A reader that started before they were superseded may fail, and has to read again.
+        """
+        if not self._has_superseded:
+            return
+        seen = self._commits(merged_too=True)
+        obsolete = set(commits.obsolete_folders(seen))
+        for commit in seen:
+            if commits.parent_of(commit.folder) in obsolete:
+                self._discard(commit.folder)
+            for folder in obsolete.intersection(part.folder for part in commit.parts):
+                self._own_folders.remove(folder)
+        self._has_superseded = False
 
     def rewrite(
         self, purpose: str, change: Callable[[DataFrame], DataFrame], period: Period | None = None
@@ -93,8 +134,17 @@ class ParquetTable:
         seen, dates = self._commits(), _dates_of(period)
         if dates and not any(part.within(dates) for part in commits.live_parts(seen)):
             return
-        rows = change(self._current_rows(seen, dates).select(*self.schema.names))
-        self._save(rows, commits.folder_for_rewrite(self.spark, self.folder, seen, purpose, dates))
+
+        # The new folder keeps merges from spanning this point, if it is there before the next write.
+        while True:
+            folder = commits.folder_for_rewrite(self.spark, self.folder, seen, purpose, dates)
+            folders.create(self.spark, self._own_folders.claim(folder))
+            seen, before = self._commits(), seen
+            if seen == before:
+                break
+            self._own_folders.remove(folder)
+        self._save(change(self._current_rows(seen, dates).select(*self.schema.names)), folder)
+        self._has_superseded = True
 
     def rewrites(self, purpose: str) -> int:
         """How many rewrites with this purpose have been completed."""
@@ -102,14 +152,21 @@ class ParquetTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders whose rows have all been replaced and which no new reader will open."""
-        return commits.obsolete_folders(self._commits())
+        return commits.obsolete_folders(self._commits(merged_too=True))
 
     def _resolve(self, parts: list[Part]) -> DataFrame:
         """The rows that count among those in the live ``parts``."""
         return self._scan(parts)
 
-    def _commits(self) -> list[Commit]:
-        return commits.list_commits(self.spark, self.folder, by_date=bool(self.time_column))
+    def _commits(self, merged_too: bool = False) -> list[Commit]:
+        return commits.list_commits(self.spark, self.folder, bool(self.time_column), merged_too)
+
+    def _in_large_files(self, rows: DataFrame) -> DataFrame:
+        if not self.time_column:
+            return rows.hint("rebalance")
+        # Unlike repartitioning, rebalancing splits an hour that is too large for one task.
+        by_hour = rows.withColumn("_hour", window_number(self.time_column, HOUR))
+        return by_hour.hint("rebalance", "_hour")
 
     def _current_rows(self, seen: list[Commit], dates: DateRange | None = None) -> DataFrame:
         return self._resolve([part for part in commits.live_parts(seen) if part.within(dates)])
@@ -125,9 +182,22 @@ class ParquetTable:
 
     def _commit(self, rows: DataFrame, label: str | None) -> bool:
         folder = self._write_folders.next_for(label or uuid.uuid4().hex)
-        if folder:
-            self._save(rows, folder)
-        return bool(folder)
+        if not folder:
+            return False
+        self._own_parents.claim(commits.parent_of(folder))
+        self._save(self._in_large_files(rows), self._own_folders.claim(folder))
+        if self._holds_no_rows(folder):
+            self._discard(folder)
+        return True
+
+    def _holds_no_rows(self, folder: str) -> bool:
+        if self.time_column:
+            return not any(folders.find(self.spark, folder, "event_date=*"))
+        return self.spark.read.schema(self.schema).parquet(folders.escape_glob(folder)).isEmpty()
+
+    def _discard(self, folder: str) -> None:
+        self._own_folders.remove(folder)
+        self._own_parents.remove_if_empty(commits.parent_of(folder))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
@@ -136,7 +206,7 @@ class ParquetTable:
         if "event_hour" in self._partitions:
             rows = rows.withColumn("event_hour", window_number(self.time_column, HOUR))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partitions).parquet(folder)
+        writer.mode("append").partitionBy(*self._partitions).parquet(folder)
 
 
 class AppendTable(ParquetTable):

@@ -14,6 +14,13 @@ from roadtick.sources.folders import escape_glob, is_file
 
 DEFAULT_TOPIC = "vehicle_positions"
 
+_ABSENT = "absent"
+
+
+def has_offsets(messages: DataFrame) -> bool:
+    """Whether the messages come from a transport that numbers them."""
+    return _ABSENT not in messages.schema["topic_offset"].metadata
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -99,7 +106,7 @@ class LineTopic:
     def _as_messages(lines: DataFrame) -> DataFrame:
         return lines.select(
             F.xxhash64("_metadata.file_name").alias("topic_partition"),
-            F.lit(None).cast("long").alias("topic_offset"),
+            F.lit(None).cast("long").alias("topic_offset", metadata={_ABSENT: True}),
             F.col("_metadata.file_modification_time").alias("broker_time"),
             F.col("value").cast("binary").alias("value"),
         )

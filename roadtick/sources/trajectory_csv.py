@@ -22,7 +22,6 @@ _DIALECT = {
 }
 
 _READ_OPTIONS = {
-    "multiLine": True,
     # Check every file's header instead of trusting the first.
     "enforceSchema": False,
     # Left at its default, the parser takes NUL for this character and drops it from quoted text.
@@ -32,8 +31,11 @@ _READ_OPTIONS = {
 # A file whose text may span lines is read by a single task, so none should grow large.
 _ROWS_PER_FILE = 1_000_000
 
+# An export has this marker if some text in it spans lines.
+_MULTI_LINE = "_MULTI_LINE"
+
 # What a finished or interrupted export leaves in its folder.
-_EXPORT_FILES = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
+_EXPORT_FILES = f"{{part-*.csv,.*.crc,_SUCCESS,_temporary,{_MULTI_LINE}}}"
 
 
 def export_csv(trajectories: DataFrame, folder: str) -> None:
@@ -49,14 +51,24 @@ def export_csv(trajectories: DataFrame, folder: str) -> None:
     writer = trajectories.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.mode("overwrite").csv(folder)
 
+    texts = [name for name, kind in trajectories.dtypes if kind == "string"]
+    if not trajectories.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty():
+        folders.create(spark, f"{folder}/{_MULTI_LINE}")
+
 
-def read_csv(spark: SparkSession, path: str, schema: StructType = TRAJECTORY) -> DataFrame:
-    """Read CSV files that all have the same header, such as an export.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType = TRAJECTORY, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files that all have the same header, such as an export, in parallel splits.
 
-    Text may span lines. Columns outside ``schema`` are ignored; absent ones and unreadable values
-    are null. A file with another header fails the job: see ``read_csv_lines`` for mixed layouts.
+    Quoted text may span lines only with ``multi_line``, or in an export that says it does; each
+    file is then read by a single task. Columns outside ``schema`` are ignored; absent ones and
+    unreadable values are null. A file with another header fails the job: see ``read_csv_lines``
+    for mixed layouts.
     """
-    return conform(spark.read.options(**_DIALECT, **_READ_OPTIONS).csv(path), schema)
+    multi_line = multi_line or any(folders.find(spark, path, _MULTI_LINE))
+    reader = spark.read.options(**_DIALECT, **_READ_OPTIONS, multiLine=multi_line)
+    return conform(reader.csv(path), schema)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

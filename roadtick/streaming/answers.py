@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
-from roadtick.functions.clock import HOUR
+from roadtick.functions.clock import FIVE_MINUTES, HOUR, window_start
 from roadtick.operators.messages import decode_events
-from roadtick.operators.questions import answers_per_window, instant_summaries
+from roadtick.operators.questions import answers_per_window, instant_summaries, merged_extremes
 from roadtick.schemas import LINK_STATS_KEY, struct_of
 from roadtick.sources.stores import GroupedTable, KeyedTable
 from roadtick.streaming.runner import Flow, StreamJob
+from roadtick.toolkit.joins import join_lookup
 
 _ANSWERS = struct_of(
     hour_start=TimestampType(), question=StringType(), link=StringType(), metric=DoubleType()
@@ -19,19 +20,29 @@ def live_answers(messages: DataFrame, folder: str) -> StreamJob:
     """Keep a table of each hour's winning links.
 
     A late event can make a winner worse, so a running maximum would not do. Instead each batch
-    revises its instants, and then the answers of only the hours that it touched are replaced.
+    revises its instants, then the extremes of the five minutes and links that it touched, and from
+    those the answers of the touched hours.
     """
     spark, summaries = messages.sparkSession, instant_summaries(decode_events(messages))
-    instants = KeyedTable(
-        spark, f"{folder}/instants", summaries.schema, LINK_STATS_KEY, "time", hourly=True
+    instants, extremes = (
+        KeyedTable(spark, f"{folder}/{name}", summaries.schema, LINK_STATS_KEY, "time", hourly=True)
+        for name in ("instants", "extremes")
     )
     answers = GroupedTable(spark, f"{folder}/answers", _ANSWERS, ["hour_start"], "hour_start")
 
     def revise(batch: DataFrame, label: str) -> bool:
         written = instants.upsert(batch, label)
-        touched = instants.read_touched_hours(label)
-        answers.upsert(answers_per_window(touched, HOUR, "hour_start"), label)
+        touched = _in_windows(instants.read_written(label)).select(*LINK_STATS_KEY).distinct()
+        nearby = _in_windows(instants.read_touched_hours(label))
+        current = join_lookup(nearby, touched, LINK_STATS_KEY, "left_semi")
+        extremes.upsert(current.groupBy(*LINK_STATS_KEY).agg(*merged_extremes()), label)
+        hours = extremes.read_touched_hours(label)
+        answers.upsert(answers_per_window(hours, HOUR, "hour_start"), label)
         return written
 
-    flow = Flow("instants", summaries, revise)
-    return StreamJob([flow], [instants, answers], f"{folder}/checkpoint", answers.read)
+    flow = Flow("instants", summaries, revise, [instants, extremes, answers])
+    return StreamJob([flow], f"{folder}/checkpoint", answers.read)
+
+
+def _in_windows(instants: DataFrame) -> DataFrame:
+    return instants.withColumn("time", window_start("time", FIVE_MINUTES))

@@ -7,8 +7,9 @@ from pyspark.sql.types import StringType
 from roadtick.operators.link_stats import link_stats
 from roadtick.operators.messages import decode_events, sent_events, to_messages, validate_messages
 from roadtick.schemas import EVENT_FIELDS, MESSAGE, MESSAGE_ID, struct_of, types_of
+from roadtick.sources.mongo import MongoCollection
 from roadtick.sources.stores import AppendTable, TrafficStore
-from roadtick.sources.topics import KafkaTopic, LineTopic
+from roadtick.sources.topics import KafkaTopic, LineTopic, has_offsets
 from roadtick.streaming.runner import Flow, StreamJob, cached, displaying
 from roadtick.streaming.statistics import within_lateness
 
@@ -22,8 +23,8 @@ def consume(messages: DataFrame, folder: str) -> StreamJob:
     """Decode and display the messages, and keep a table of all that were received."""
     events = sent_events(messages, MESSAGE_ID)
     received = AppendTable(messages.sparkSession, f"{folder}/received", events.schema)
-    flow = Flow("received", events, displaying(received.append, "Received events"))
-    return StreamJob([flow], [received], f"{folder}/checkpoint", received.read)
+    flow = Flow("received", events, displaying(received.append, "Received events"), [received])
+    return StreamJob([flow], f"{folder}/checkpoint", received.read)
 
 
 def ingest(
@@ -39,11 +40,16 @@ def ingest(
     for good. A ``lateness`` such as ``"1 day"`` bounds the state; older and untimed events then
     reach only the history. The tables are fed independently and agree once both have caught up.
     """
+    if isinstance(store.history, MongoCollection) and not has_offsets(messages):
+        raise ValueError("A MongoDB store tells events apart by offsets, which this topic lacks.")
     events = decode_events(messages, MESSAGE_ID)
     stats = link_stats(within_lateness(events, lateness) if lateness else events)
     upsert = displaying(store.stats.upsert, "Link statistics") if display else store.stats.upsert
-    flows = [Flow("history", events, store.history.append), Flow("link_stats", stats, upsert)]
-    return StreamJob(flows, store, checkpoint, store.stats.read)
+    flows = [
+        Flow("history", events, store.history.append, [store.history]),
+        Flow("link_stats", stats, upsert, [store.stats]),
+    ]
+    return StreamJob(flows, checkpoint, store.stats.read)
 
 
 class Quarantine:
@@ -55,8 +61,8 @@ class Quarantine:
         faults = struct_of(**types_of(MESSAGE), reason=StringType())
         self.accepted = AppendTable(spark, f"{folder}/accepted", events, "time")
         self.rejected = AppendTable(spark, f"{folder}/rejected", faults, "broker_time")
-        flow, tables = Flow("validation", checked, self._sort_out), [self.accepted, self.rejected]
-        self.job = StreamJob([flow], tables, f"{folder}/checkpoint", self.rejected.read)
+        flow = Flow("validation", checked, self._sort_out, [self.accepted, self.rejected])
+        self.job = StreamJob([flow], f"{folder}/checkpoint", self.rejected.read)
 
     def _sort_out(self, batch: DataFrame, label: str) -> bool:
         # Only rejected payloads are written, so the others need not be cached.

@@ -1,5 +1,6 @@
-"""Playing captured messages back to a job in stages, in the order in which they once arrived."""
+"""Playing captured messages back to a job, in the order in which they once arrived."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from itertools import pairwise
@@ -8,17 +9,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import instant
+from roadtick.schemas import MESSAGE_ID
 from roadtick.sources import folders
 from roadtick.sources.topics import CapturedTopic
 from roadtick.streaming.runner import StreamJob
 from roadtick.workspace import new_folder
 
+MESSAGES_PER_BATCH = 2_000_000
+
+_MESSAGES_PER_FILE = 100_000
+
+
+def in_arrival_order(
+    backlog: DataFrame,
+    min_batches: int,
+    messages_per_batch: int | None = MESSAGES_PER_BATCH,
+    folder: str | None = None,
+) -> DataFrame:
+    """The captured messages as one stream, whose batches follow their ``broker_time``.
+
+    There are ``min_batches`` batches if the messages suffice, and more if they would otherwise
+    exceed about ``messages_per_batch``. The messages are sorted once into files in ``folder``; a
+    stream that is to be resumed must name it, and then finds its files again.
+    """
+    spark, count = backlog.sparkSession, backlog.count()
+    batches = max(min_batches, math.ceil(count / (messages_per_batch or math.inf)), 1)
+    files_per_batch = max(math.ceil(count / batches / _MESSAGES_PER_FILE), 1)
+    options = {"maxFilesPerTrigger": str(files_per_batch)}
+    topic = CapturedTopic(spark, folder or new_folder(spark, "topic"), options)
+
+    if not any(folders.find(spark, topic.path, "_SUCCESS")):
+        order = ("broker_time", *MESSAGE_ID)
+        topic.deliver(backlog.repartitionByRange(batches * files_per_batch, *order))
+    files = folders.find(spark, topic.path, "part-*")
+    folders.date_in_order(spark, sorted(files, key=lambda file: (len(file), file)))
+    return topic.stream()
+
 
 class Redelivery:
     """A topic in the shared folder that starts empty and receives a ``backlog`` stage by stage.
 
-    The files of a capture are in no particular order, but a job with a limit on lateness must see
-    earlier arrivals first.
+    A job is stopped and started again between the stages.
     """
 
     def __init__(self, backlog: DataFrame):

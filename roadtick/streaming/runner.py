@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtick.session import starting_streams
+from roadtick.session import adaptive, starting_streams
 from roadtick.sources import console
 from roadtick.sources.stores import KeyedTable, ParquetTable
 
@@ -21,11 +21,15 @@ _POLL_SECONDS = 0.02
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream and the writer for its new or revised rows; ``name`` names its checkpoint."""
+    """A stream, the writer for its new or revised rows, and the ``tables`` that the writer fills.
+
+    ``name`` names its checkpoint. The tables are tidied after every batch.
+    """
 
     name: str
     rows: DataFrame
     write: BatchWriter
+    tables: Sequence[ParquetTable]
 
     def start(self, checkpoint: str, interval: str | None) -> StreamingQuery:
         """Start the stream: with an ``interval`` for good, otherwise until it is drained."""
@@ -42,28 +46,33 @@ class Flow:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's id lasts as long as its checkpoint, and so does its numbering of batches.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not self.write(batch, f"{stream_id}-{batch_id}"):
-            # Spark saves the state of a batch only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        with adaptive(batch.sparkSession):
+            if not self.write(batch, f"{stream_id}-{batch_id}"):
+                # Spark saves the state of a batch only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+        for table in self.tables:
+            table.tidy()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Flows that run side by side, and ``read``, which returns their current result.
-
-    The ``tables`` that they fill gain files with every batch; compact them from time to time.
-    """
+    """Flows that run side by side, and ``read``, which returns their current result."""
 
     flows: Sequence[Flow]
-    tables: Sequence[ParquetTable]
     checkpoint: str
     read: Callable[[], DataFrame]
 
+    @property
+    def tables(self) -> list[ParquetTable]:
+        """The tables of all flows."""
+        return [table for flow in self.flows for table in flow.tables]
+
     def run(self, interval: str | None = None) -> list[StreamingQuery]:
         """Process what has arrived since the last run, and return the stopped queries.
 
         With an ``interval`` such as ``"10 seconds"``, go on until interrupted. Whether one flow
         fails or the caller is interrupted, all flows are stopped before the exception is passed on.
+        Either way, the files that the run has superseded are freed.
         """
         queries = []
         try:
@@ -73,6 +82,8 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+            for table in self.tables:
+                table.vacuum()
         return queries
 
     def drain(self) -> DataFrame:
@@ -128,5 +139,5 @@ def upsert_job(
     spark = revisions.sparkSession
     table = KeyedTable(spark, f"{folder}/table", revisions.schema, key, time_column)
     write = displaying(table.upsert, title) if title else table.upsert
-    flow = Flow("table", revisions, write)
-    return StreamJob([flow], [table], f"{folder}/checkpoint", lambda: view(table.read()))
+    flow = Flow("table", revisions, write, [table])
+    return StreamJob([flow], f"{folder}/checkpoint", lambda: view(table.read()))

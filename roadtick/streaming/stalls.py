@@ -57,11 +57,9 @@ def stalled_vehicles(messages: DataFrame, folder: str, min_seconds: int = 60) ->
         pieces.upsert(_cut_into_pieces(current, min_seconds), label)
         return written
 
+    flow = Flow("fixes", revised_fixes, revise, [fixes, pieces])
     return StreamJob(
-        [Flow("fixes", revised_fixes, revise)],
-        [fixes, pieces],
-        f"{folder}/checkpoint",
-        lambda: _join_pieces(pieces.read(), min_seconds),
+        [flow], f"{folder}/checkpoint", lambda: _join_pieces(pieces.read(), min_seconds)
     )
 
 

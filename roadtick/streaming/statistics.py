@@ -74,8 +74,8 @@ def deduplicated_stats(messages: DataFrame, folder: str) -> StreamJob:
         per_key = increments.read().groupBy(*LINK_STATS_KEY)
         return per_key.agg(F.sum("vcount").alias("vcount"), vspeed.alias("vspeed"))
 
-    flow = Flow("increments", first_arrivals(decode_events(messages)), add)
-    return StreamJob([flow], [increments], f"{folder}/checkpoint", totals)
+    flow = Flow("increments", first_arrivals(decode_events(messages)), add, [increments])
+    return StreamJob([flow], f"{folder}/checkpoint", totals)
 
 
 def timely_stats(messages: DataFrame, folder: str, max_delay_seconds: float = 120) -> StreamJob:
@@ -96,10 +96,10 @@ def timely_stats(messages: DataFrame, folder: str, max_delay_seconds: float = 12
 
     revisions = events.groupBy(*LINK_STATS_KEY).agg(*stat_columns(counted=~is_late))
     flows = [
-        Flow("link_stats", revisions, stats.upsert),
-        Flow("late_events", events.where(is_late), late.append),
+        Flow("link_stats", revisions, stats.upsert, [stats]),
+        Flow("late_events", events.where(is_late), late.append, [late]),
     ]
-    return StreamJob(flows, [stats, late], f"{folder}/checkpoint", report)
+    return StreamJob(flows, f"{folder}/checkpoint", report)
 
 
 def sliding_stats(

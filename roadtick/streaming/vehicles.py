@@ -4,17 +4,20 @@ Apart from the last position, state is keyed by a vehicle and a second or minute
 grows with a vehicle's history, and a very talkative vehicle is spread over all tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import add_seconds, seconds_between, window_start
+from roadtick.functions.clock import HOUR, add_seconds, seconds_between, window_start
 from roadtick.functions.readings import all_present, if_usable
 from roadtick.operators.events import TICK_SECONDS
 from roadtick.operators.fixes import MAX_GAP_SECONDS, is_located
 from roadtick.operators.messages import decode_events
 from roadtick.schemas import EVENT_FIELDS, MESSAGE_ID
-from roadtick.streaming.runner import StreamJob, upsert_job
-from roadtick.toolkit.sequences import highest, lowest, summarise_spells, total, with_neighbours
+from roadtick.sources.stores import GroupedTable, KeyedTable
+from roadtick.streaming.runner import Flow, StreamJob, upsert_job
+
+_VEHICLE_HOUR = ["name", "hour_start"]
+_TRIP_SUMS = ("events", "speed_sum", "speeds")
 
 
 def latest_positions(messages: DataFrame, folder: str) -> StreamJob:
@@ -34,41 +37,60 @@ def vehicle_trips(messages: DataFrame, folder: str) -> StreamJob:
     """Each vehicle's events cut into trips wherever it is silent for over a minute.
 
     Events of one clock minute always share a trip, so the stream keeps one fragment per vehicle and
-    minute, and reading chains the fragments. Session windows would need either a limit on lateness
-    or a rewrite of all trips with every batch.
+    minute. Each batch chains the fragments of the vehicle-hours that it touched, and reading only
+    joins the trips that meet at a full hour. Session windows would need a limit on lateness.
     """
-    fragments = (
+    revised = (
         decode_events(messages)
         .where(all_present("name", "time"))
         .groupBy("name", window_start("time", MAX_GAP_SECONDS).alias("time"))
         .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
             F.count("*").alias("events"),
             F.sum(if_usable("speed")).alias("speed_sum"),
             F.count(if_usable("speed")).alias("speeds"),
         )
+        .withColumn("hour_start", window_start("time", HOUR))
+    )
+    spark, piece = messages.sparkSession, revised.drop("time").schema
+    fragments = KeyedTable(
+        spark, f"{folder}/fragments", revised.schema, ["name", "time"], "time", hourly=True
     )
-    return upsert_job(fragments, folder, ["name", "time"], "time", view=_chain_fragments)
-
-
-def _chain_fragments(fragments: DataFrame) -> DataFrame:
-    continues = seconds_between("previous_last_time", "first_time") <= MAX_GAP_SECONDS
-    trips = summarise_spells(
-        with_neighbours(fragments, "name", MAX_GAP_SECONDS, previous=["last_time"]),
-        "name",
-        opens=~continues.eqNullSafe(True),
-        first_time=lowest(F.col("first_time")),
-        end_time=highest(F.col("last_time")),
-        **{name: total(F.col(name)) for name in ("events", "speed_sum", "speeds")},
+    pieces = GroupedTable(spark, f"{folder}/pieces", piece, _VEHICLE_HOUR, "hour_start")
+
+    def revise(batch: DataFrame, label: str) -> bool:
+        written = fragments.upsert(batch, label)
+        touched = fragments.read_written(label).select(*_VEHICLE_HOUR).distinct()
+        current = fragments.read_touched_hours(label).join(touched, _VEHICLE_HOUR, "left_semi")
+        pieces.upsert(_chain(current, _VEHICLE_HOUR), label)
+        return written
+
+    flow = Flow("fragments", revised, revise, [fragments, pieces])
+    return StreamJob([flow], f"{folder}/checkpoint", lambda: _join_across_hours(pieces.read()))
+
+
+def _chain(spans: DataFrame, per: list[str]) -> DataFrame:
+    """Merge each group's spans of time where no more than a minute lies between them."""
+    in_order = Window.partitionBy(*per).orderBy("start_time")
+    continues = seconds_between(F.lag("end_time").over(in_order), "start_time") <= MAX_GAP_SECONDS
+    return (
+        spans.withColumn("opened", F.when(~continues.eqNullSafe(True), F.col("start_time")))
+        .withColumn("start_time", F.max("opened").over(in_order))
+        .groupBy(*per, "start_time")
+        .agg(F.max("end_time").alias("end_time"), *(F.sum(name).alias(name) for name in _TRIP_SUMS))
     )
-    return trips.select(
-        "name",
-        F.col("first_time").alias("start_time"),
-        "end_time",
-        "events",
-        F.try_divide("speed_sum", "speeds").alias("mean_speed"),
+
+
+def _join_across_hours(pieces: DataFrame) -> DataFrame:
+    """Only the pieces near a full hour are shuffled, which are at most two of a vehicle-hour."""
+    may_run_on = (seconds_between("hour_start", "start_time") < MAX_GAP_SECONDS) | (
+        seconds_between("hour_start", "end_time") >= HOUR - MAX_GAP_SECONDS
     )
+    whole = pieces.where(~may_run_on).drop("hour_start")
+    mean_speed = F.try_divide("speed_sum", "speeds").alias("mean_speed")
+    trips = whole.unionByName(_chain(pieces.where(may_run_on), ["name"]))
+    return trips.select("name", "start_time", "end_time", "events", mean_speed)
 
 
 def link_changes(messages: DataFrame, folder: str, step: int = TICK_SECONDS) -> StreamJob:

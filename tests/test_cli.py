@@ -11,7 +11,7 @@ from roadtick.operators import questions
 from roadtick.sources.stores import TrafficStore
 from roadtick.sources.topics import KafkaTopic, LineTopic
 from tests import worked_example
-from tests.building import at
+from tests.building import at, write_table
 from tests.comparing import assert_same_rows
 
 WHOLE_PERIOD = ["--start", "1/6/2024 10:0:0", "--end", "1/6/2024 10:0:10"]
@@ -134,6 +134,19 @@ def test_mistyped_commands_are_refused(arguments):
         main(arguments)
 
 
+def test_answer_takes_a_table_of_requests_to_a_store(spark, work, tmp_path, folder):
+    typed = {"request_id": 1, "start_text": WHOLE_PERIOD[1], "end_text": WHOLE_PERIOD[3]}
+    write_table(tmp_path, "period_requests", [typed | {"choice": "2"}])
+    main(["answer", "--tables", str(tmp_path), "--store", f"{work}/store", "--output", folder])
+    assert_same_rows(spark.read.parquet(folder).select("link"), [("E1I6",), ("I6I5",)])
+
+
+def test_a_folder_topic_is_refused_for_mongodb_before_the_stream_starts(work, folder, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["ingest", f"--topic={work}/topic", "--store=mongodb://x.invalid", "--folder", folder])
+    assert "offsets" in capsys.readouterr().err and not Path(folder).exists()
+
+
 def test_addresses_choose_the_transport(spark):
     assert open_topic(spark, "/t?maxFilesPerTrigger=1") == LineTopic(
         spark, "/t", {"maxFilesPerTrigger": "1"}

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from roadtick.operators.fixes import select_fixes
 from roadtick.operators.history import StatsArchive
 from roadtick.plans import upkeep, upkeep_sql
 from roadtick.schemas import EVENT, LINK_STATS, LINK_STATS_KEY
-from roadtick.sources.stores import GroupedTable, KeyedTable, TrafficStore
+from roadtick.sources import stores
+from roadtick.sources.stores import WRITES_PER_MERGE, GroupedTable, KeyedTable, TrafficStore
 from tests.building import NAN, at, event, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -166,6 +168,73 @@ def test_a_refresh_leaves_the_table_equal_to_a_rebuild(spark, awkward_dir, folde
     assert_matches_sql(refreshed, awkward_dir, upkeep_sql.REBUILD_LINK_STATS)
 
 
+@pytest.mark.parametrize("time_column", ["time", None])
+def test_an_empty_batch_leaves_nothing(spark, folder, time_column):
+    assert KeyedTable(spark, folder, LINK_STATS, LINK_STATS_KEY, time_column).upsert(stats(spark))
+    assert list(Path(folder).iterdir()) == []
+
+
+def test_a_batch_of_many_tasks_makes_one_file_for_each_date(spark, store):
+    daily = [event(number, number % 2 * DAY) for number in range(40)]
+    store.history.append(events(spark, *daily).repartition(8))
+    assert len(store.history.read().inputFiles()) == 2
+
+
+class TestMerging:
+    @staticmethod
+    def append(table, names) -> None:
+        for name in names:
+            table.append(events(table.spark, event(name)), f"batch-{name}")
+            table.tidy()
+
+    @staticmethod
+    def files(table) -> list[Path]:
+        return list(Path(table.folder).rglob("*.parquet"))
+
+    def test_the_latest_values_survive_in_one_file(self, spark, folder):
+        table = KeyedTable(spark, folder, LINK_STATS, LINK_STATS_KEY)
+        for number in range(WRITES_PER_MERGE):
+            table.upsert(stats(spark, (at(number % 2), "A", number, 1.0)), f"batch-{number}")
+            table.tidy()
+        table.vacuum()
+        assert len(table.read().inputFiles()) == 1
+        assert_same_rows(table.read(), [(at(0), "A", 6, 1.0), (at(1), "A", 7, 1.0)])
+        reopened = KeyedTable(spark, folder, LINK_STATS, LINK_STATS_KEY)
+        assert not reopened.upsert(stats(spark, (at(1), "A", 0, 0.0)), "batch-7")
+
+    def test_a_large_merge_is_left_alone(self, spark, store, monkeypatch):
+        monkeypatch.setattr(stores, "_SMALL_MERGE_BYTES", 0)
+        monkeypatch.setattr(stores, "WRITES_PER_MERGE", 2)
+        store.history.append(events(spark, *(event(-n, position=n / 7) for n in range(1, 9000))))
+        self.append(store.history, [1])
+        [large] = store.history.read().inputFiles()
+        self.append(store.history, [2, 3, 4, 5])
+        store.history.vacuum()
+        assert large in store.history.read().inputFiles() and len(self.files(store.history)) == 2
+        assert names_in(store.history) == [*range(-8999, 0), 1, 2, 3, 4, 5]
+
+    def test_the_files_of_an_earlier_run_are_listed_but_not_deleted(self, spark, folder):
+        earlier, later = (TrafficStore.at(spark, folder).history for _ in range(2))
+        self.append(earlier, range(3))
+        self.append(later, range(3, WRITES_PER_MERGE))
+        later.vacuum()
+        assert names_in(later) == list(range(WRITES_PER_MERGE))
+        assert len(later.obsolete_folders()) == 3 and len(self.files(later)) == 4
+
+    def test_a_merge_does_not_span_a_rewrite_that_is_under_way(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(stores, "WRITES_PER_MERGE", 2)
+        stream, other = (TrafficStore.at(spark, folder).history for _ in range(2))
+        self.append(stream, [1, 2, 3])
+
+        def slow_rewrite(rows):
+            self.append(stream, [4, 5, 6, 7])
+            stream.vacuum()
+            return rows.where("name != 2")
+
+        other.rewrite("slow", slow_rewrite)
+        assert names_in(other) == [1, 3, 4, 5, 6, 7]
+
+
 class TestExpiry:
     @pytest.fixture
     def archive(self, spark, store, folder) -> StatsArchive:
@@ -207,3 +276,10 @@ class TestExpiry:
 
         archive.expire(store.history, at(5))
         assert_same_rows(archive.read(), self.ARCHIVED)
+
+    def test_a_vacuum_frees_the_expired_rows(self, spark, store, archive):
+        archive.expire(store.history, at(5))
+        store.history.vacuum()
+        files = Path(store.history.folder).rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 3
+        assert names_in(store.history) == [4, 5, 6]

@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadtick.schemas import OBSERVATION, TRAJECTORY
 from roadtick.sources.trajectory_csv import export_csv, parse_csv_lines, read_csv, read_csv_lines
@@ -45,6 +46,20 @@ def test_columns_are_found_by_name(spark, tmp_path):
     ]
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", 2000)
+    (tmp_path / "run.csv").write_text("link,name\n" + "".join(f'"A,B",{n}\n' for n in range(1000)))
+    observed = read_csv(spark, str(tmp_path / "run.csv"))
+    assert_same_rows(observed.select("link", "name"), [("A,B", name) for name in range(1000)])
+    assert observed.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_foreign_text_may_span_lines_if_asked_for(spark, tmp_path):
+    (tmp_path / "run.csv").write_text('link,name\n"A\nB",1\n')
+    observed = read_csv(spark, str(tmp_path), multi_line=True)
+    assert rows_of(observed.select("link", "name")) == [("A\nB", 1)]
+
+
 def test_a_differing_header_fails_instead_of_swapping_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,v\n1,2\n")
     (tmp_path / "b.csv").write_text("v,x\n1,2\n")
