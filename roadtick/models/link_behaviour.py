@@ -80,15 +80,14 @@ def speed_anomalies(
     """The minutes in which a link's speed is far from its median, by a robust z-score."""
     minutes = materialise(minute_speeds(stats), "minute-speeds")
     sizes = minutes.groupBy("link").count().where(F.col("count") >= min_minutes)
-    largest = sizes.agg(F.max("count")).first()[0] or 0
 
     departure = F.col("mean_speed") - F.col("usual_speed")
     well_known = join_lookup(minutes, sizes, "link", "left_semi")
-    centred = with_median(well_known, ["link"], "mean_speed", "usual_speed", largest)
+    centred = with_median(well_known, ["link"], "mean_speed", "usual_speed")
     centred = centred.withColumn("deviation", F.abs(departure))
     spread = F.greatest(_MAD_TO_SIGMA * F.col("usual_deviation"), F.lit(min_spread))
     return (
-        with_median(centred, ["link"], "deviation", "usual_deviation", largest)
+        with_median(centred, ["link"], "deviation", "usual_deviation")
         .withColumn("spread", spread)
         .withColumn("score", departure / F.col("spread"))
         .where(F.abs("score") > threshold)

@@ -1,4 +1,4 @@
-"""Least squares with MLlib, scored as an ordinary column expression."""
+"""Least squares with MLlib that withstands wild readings, scored as a column expression."""
 
 from collections.abc import Sequence
 
@@ -7,23 +7,51 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough of a ridge penalty to make features that repeat each other harmless.
+# Just enough of a ridge penalty to make few rows, or features that repeat each other, harmless.
 _RIDGE = 1e-3
 
+# Values and errors up to this percentile are ordinary.
+_ORDINARY_SHARE = 0.9
+
 
 def fit_linear(
-    examples: DataFrame, features: Sequence[Column], target: str, untrained: Column
+    examples: DataFrame,
+    features: Sequence[Column],
+    target: str,
+    untrained: Column,
+    reweightings: int = 0,
 ) -> Column:
-    """Fit ``target`` to finite, non-null ``features`` in one pass and return the prediction.
+    """Fit ``target`` to finite, non-null ``features`` and return the prediction.
 
-    With no more examples than features there is nothing to learn, and ``untrained`` is returned.
+    Every example takes part. One whose values are over twice the ordinary size weighs only as much
+    as it would at that size. Each of the ``reweightings`` fits again and does the same for errors
+    beyond the ordinary. Only without any example is ``untrained`` returned instead.
     """
     named = {f"feature_{i}": feature.cast("double") for i, feature in enumerate(features)}
-    table = examples.withColumns(named).select(*named, F.col(target).cast("double").alias("label"))
-    if len(table.take(len(named) + 1)) <= len(named):
+    size = F.greatest(*(F.abs(value) for value in (F.col(target), *named.values())))
+    ordinary_size = _ordinary(examples, size)
+    if ordinary_size is None:
         return untrained
 
-    vectors = VectorAssembler(inputCols=list(named), outputCol="features").transform(table)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors)
-    terms = [float(weight) * feature for weight, feature in zip(model.coefficients, named.values())]
-    return sum(terms, F.lit(model.intercept))
+    def fit(weight: Column) -> Column:
+        table = examples.withColumns(named | {"weight": weight, "label": F.col(target)})
+        vectors = VectorAssembler(inputCols=list(named), outputCol="features").transform(table)
+        model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(vectors)
+        terms = [float(factor) * value for factor, value in zip(model.coefficients, named.values())]
+        return sum(terms, F.lit(model.intercept))
+
+    by_size = _damping(size, 2 * ordinary_size)
+    prediction = fit(by_size)
+    for _ in range(reweightings):
+        error = F.abs(prediction - F.col(target))
+        prediction = fit(F.least(by_size, _damping(error, _ordinary(examples, error))))
+    return prediction
+
+
+def _ordinary(rows: DataFrame, value: Column) -> float | None:
+    return rows.agg(F.percentile_approx(value, _ORDINARY_SHARE)).first()[0]
+
+
+def _damping(value: Column, limit: float) -> Column:
+    """The weight that makes the square of ``value`` count as at most that of ``limit``."""
+    return F.when((value > limit) & F.lit(limit > 0), (limit / value) ** 2).otherwise(1.0)

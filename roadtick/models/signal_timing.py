@@ -1,61 +1,149 @@
 """The cycle length of each signal, as its traffic shows it.
 
 Vehicles leave an approach only while it has green, so their crossing times bunch together when they
-are wound around a circle as long as the cycle. The Rayleigh statistic measures that bunching.
+are wound around a circle as long as the cycle. The Rayleigh power measures that bunching. It
+depends only on the lags between crossings, so one histogram per signal gives it for every cycle.
 """
 
-import math
-from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import HOUR, window_number
+from roadtick.operators.events import TICK_SECONDS
 from roadtick.operators.moves import link_changes
 from roadtick.operators.signals import approaches, signal_plans
+from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
 
-CYCLE_LENGTHS = range(30, 125, 5)
+# A cycle can be seen if it lasts over two ticks, and fits this often into a span of traffic.
+_SHORTEST_CYCLE = 2 * TICK_SECONDS + 1
+_MIN_REPEATS = 3
 
+# Evidence is minus the log of a bound on the chance of so much power without a rhythm. The best of
+# all cycles needs more than the planned one, or than a multiple of one that is already established.
+_EVIDENCE_FOR_ANY, _EVIDENCE_FOR_ONE, _EVIDENCE_FOR_PLANNED_MULTIPLE = 14.0, 6.0, 1.0
 
-def estimate_cycles(
-    fixes: DataFrame,
-    links: DataFrame,
-    nodes: DataFrame,
-    candidates: Sequence[int] = CYCLE_LENGTHS,
-    min_crossings: int = 100,
-) -> DataFrame:
-    """Per signal with enough traffic, the ``observed_cycle`` next to the ``planned_cycle``.
+_MULTIPLES = (2, 3, 4)
 
-    ``strength`` is near 0 for traffic without a rhythm and near 1 if all of it crosses at the same
-    point of the cycle. Each approach and hour is wound up on its own, so the signal may drift.
+
+def estimate_cycles(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For every signal, its ``crossings``, ``planned_cycle`` and ``observed_cycle`` in seconds.
+
+    ``observed_cycle`` and ``strength`` are null unless the traffic has a rhythm beyond chance.
+    ``strength`` nears 1 if all of it crosses at the same point of the cycle. Each approach and hour
+    is wound up on its own, so the signal may drift.
     """
     exits = approaches(links, "to_node").toDF("previous_link", "node")
-    angle = 2 * math.pi * F.pmod(F.unix_seconds("time"), "cycle") / F.col("cycle")
-    windings = (
+    second = F.pmod(F.unix_seconds("time"), F.lit(HOUR)).alias("second")
+    hours = (
         join_lookup(link_changes(fixes), exits, "previous_link")
-        .withColumn("cycle", F.explode(F.lit(list(candidates))))
-        .groupBy("node", "cycle", "previous_link", window_number("time", HOUR))
-        .agg(
-            F.count("*").alias("crossings"),
-            (F.sum(F.cos(angle)) ** 2 + F.sum(F.sin(angle)) ** 2).alias("power"),
-        )
+        .groupBy("node", "previous_link", window_number("time", HOUR).alias("hour"), second)
+        .count()
+        .groupBy("node", "previous_link", "hour")
+        .agg(F.collect_list(F.struct("second", "count")).alias("seen"))
+        .select("node", "seen.second", "seen.count")
     )
+    lags = hours.mapInPandas(
+        lambda batches: map(_lag_counts, batches), "node string, lag long, pairs long, own long"
+    )
+    lags = lags.groupBy("node", "lag").agg(F.sum("pairs").alias("pairs"), F.sum("own").alias("own"))
 
-    # This is the mean cosine of the angle between two crossings, found without forming the pairs.
-    crossings = F.col("crossings").cast("double")
-    strength = F.try_divide(F.sum(F.col("power") - crossings), F.sum(crossings * (crossings - 1)))
-    best = (
-        windings.groupBy("node", "cycle")
-        .agg(F.sum("crossings").alias("crossings"), strength.alias("strength"))
-        .where((F.col("crossings") >= min_crossings) & F.isnotnull("strength"))
-        .groupBy("node")
-        .agg(F.max(F.struct("strength", "cycle", "crossings")).alias("best"))
+    plans = signal_plans(nodes).select("node", F.col("cycle_seconds").alias("planned_cycle"))
+    by_signal = lags.join(plans, "node", "left").groupBy("node")
+    found = by_signal.applyInPandas(
+        _judge_signal, "node string, crossings long, observed_cycle long, strength double"
     )
-    return best.join(signal_plans(nodes), "node", "left").select(
-        "node",
-        "best.crossings",
-        F.col("cycle_seconds").alias("planned_cycle"),
-        F.col("best.cycle").cast("long").alias("observed_cycle"),
-        "best.strength",
+    signals = exits.select("node").distinct().join(plans, "node", "full")
+    return signals.join(found, "node", "left").select(
+        "node", F.zeroifnull("crossings").alias("crossings"), "planned_cycle", *found.columns[2:]
     )
+
+
+@runs_in_tasks
+def _lag_counts(hours: pd.DataFrame) -> pd.DataFrame:
+    """Per node and lag, the ordered ``pairs`` of crossings, and those of one with itself."""
+    histograms = []
+    for node, of_node in hours.groupby("node"):
+        power = sum(
+            np.abs(np.fft.rfft(np.bincount(seconds, counts), 2 * HOUR)) ** 2
+            for seconds, counts in zip(of_node["second"], of_node["count"])
+        )
+        pairs = np.rint(np.fft.irfft(power)[:HOUR]).astype(np.int64)
+        pairs[1:] *= 2
+        lags, crossings = np.flatnonzero(pairs), sum(map(sum, of_node["count"]))
+        columns = {"node": node, "lag": lags, "pairs": pairs[lags], "own": crossings * (lags == 0)}
+        histograms.append(pd.DataFrame(columns))
+    return pd.concat(histograms)
+
+
+class _Spectrum(NamedTuple):
+    """For each of the ``cycles``, the crossings' ``power`` and the ``evidence`` that it gives."""
+
+    cycles: np.ndarray
+    power: np.ndarray
+    evidence: np.ndarray
+
+    def best_near(self, cycle: float, tolerance: float) -> tuple[int, float]:
+        """The cycle within ``tolerance`` that has the most power, and its evidence."""
+        near = np.flatnonzero(np.abs(self.cycles - cycle) <= tolerance)
+        if not len(near):
+            return 0, 0.0
+        best = near[self.power[near].argmax()]
+        return self.cycles[best], self.evidence[best]
+
+
+def _judge_signal(lags: pd.DataFrame) -> pd.DataFrame:
+    crossings, pairs = lags["own"].sum(), lags["pairs"].sum()
+    planned = lags["planned_cycle"].iloc[0]
+    spectrum = _spectrum(lags, planned)
+    cycle, strength = _choose_cycle(spectrum, planned), None
+    if cycle:
+        # This is the mean cosine of the angle between two different crossings.
+        strength = (spectrum.power[spectrum.cycles == cycle][0] - crossings) / (pairs - crossings)
+    return pd.DataFrame([(lags["node"].iloc[0], crossings, cycle, strength)])
+
+
+def _spectrum(lags: pd.DataFrame, planned: float) -> _Spectrum:
+    """Every whole cycle that the crossings' span could show, and the planned one."""
+    lag, pairs, crossings = lags["lag"].to_numpy(), lags["pairs"].to_numpy(), lags["own"].sum()
+    cycles = np.arange(_SHORTEST_CYCLE, lag.max() // _MIN_REPEATS + 1)
+    cycles = np.union1d(cycles, [int(planned)]) if planned >= _SHORTEST_CYCLE else cycles
+    power = np.cos(2 * np.pi * lag / cycles[:, None]) @ pairs
+
+    # Platoons and rush hours raise the power over a broad band, so a cycle must stand out from the
+    # frequencies around it. Independent crossings would give the power of their number.
+    by_frequency = np.fft.rfft(np.bincount(lag, pairs), 2 * HOUR).real
+    around = (by_frequency[HOUR // cycle : 3 * HOUR // cycle + 1] for cycle in cycles)
+    ratio = power / np.array([max(np.median(band), crossings) for band in around])
+
+    # By chance, the ratio is a mean of about this many exponential variables.
+    samples = float(crossings) ** 2 / pairs.sum()
+    ratio = np.maximum(ratio, 1)
+    return _Spectrum(cycles, power, samples * (ratio - 1 - np.log(ratio)))
+
+
+def _choose_cycle(spectrum: _Spectrum, planned: float) -> int | None:
+    """The best supported cycle, or the longest supported one of which that is a harmonic."""
+    _, for_plan = spectrum.best_near(planned, 0)
+    if for_plan >= _EVIDENCE_FOR_ONE:
+        # A neighbouring length displaces the planned one only if it is clearly better.
+        rival, for_rival = spectrum.best_near(planned, planned / 10)
+        cycle = rival if for_rival > 2 * for_plan + _EVIDENCE_FOR_ANY else int(planned)
+    elif spectrum.evidence.max(initial=0) >= _EVIDENCE_FOR_ANY:
+        strongest = spectrum.cycles[spectrum.evidence.argmax()]
+        cycle, _ = spectrum.best_near(strongest, strongest / 20)
+    else:
+        return None
+
+    for multiple in reversed(_MULTIPLES):
+        is_plan = abs(multiple * cycle - planned) <= multiple / 2
+        if is_plan and for_plan >= _EVIDENCE_FOR_PLANNED_MULTIPLE:
+            return int(planned)
+        longer, evidence = spectrum.best_near(multiple * cycle, multiple / 2)
+        if evidence >= _EVIDENCE_FOR_ONE:
+            return longer
+    return cycle

@@ -9,7 +9,6 @@ from roadtick.functions.clock import MINUTE, add_seconds, instant, seconds_betwe
 from roadtick.functions.readings import weighted_speed
 from roadtick.models.regression import fit_linear
 from roadtick.operators.events import TICK_SECONDS
-from roadtick.operators.moves import TOP_SPEED
 from roadtick.operators.roads import on_roads, usable_stats
 from roadtick.workspace import materialise
 
@@ -18,16 +17,13 @@ def forecast_link_speed(stats: DataFrame, links: DataFrame, train_before: dateti
     """Learn from the minutes before ``train_before`` and forecast all later ones.
 
     One linear model serves all links, so it also covers quiet and unmapped ones. A minute gets a
-    forecast if the link had traffic in it and in the minute before.
+    forecast if the link had traffic in it and in the minute before. If there is nothing to learn
+    from, that minute's speed is the forecast.
     """
     examples = materialise(_consecutive_minutes(stats, links), "forecast-examples")
     is_training = F.col("minute_start") < instant(train_before)
-    believable = F.greatest("actual_speed", "previous_speed", "last_speed") <= TOP_SPEED
     forecast = fit_linear(
-        examples.where(is_training & believable),
-        _features(),
-        "actual_speed",
-        untrained=F.col("previous_speed"),
+        examples.where(is_training), _features(), "actual_speed", untrained=F.col("previous_speed")
     )
     return examples.where(~is_training).select(
         "link",

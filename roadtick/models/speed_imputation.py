@@ -1,5 +1,6 @@
 """Estimates of the speeds that events lack, from how far their vehicles moved."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,8 @@ from roadtick.functions.clock import instant, seconds_between
 from roadtick.functions.readings import if_usable
 from roadtick.models.regression import fit_linear
 from roadtick.operators.fixes import is_located, with_adjacent_fixes
-from roadtick.operators.moves import TOP_SPEED
 from roadtick.operators.roads import on_roads
-from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.joins import join_salted
 from roadtick.workspace import materialise
 
 
@@ -25,16 +25,17 @@ def impute_speeds(history: DataFrame, links: DataFrame, train_before: datetime)
     moments = materialise(_observed_motion(records, links), "imputation-examples")
     is_training = F.col("time") < instant(train_before)
     estimate = fit_linear(
-        moments.where(is_training & (F.col("target") <= TOP_SPEED)),
+        moments.where(is_training & F.isnotnull("target")),
         _features(),
         "target",
         untrained=F.coalesce("arriving", "leaving", "free_flow_speed", F.lit(0.0)),
+        reweightings=2,
     )
     estimates = moments.select(
         "name", "time", F.greatest(estimate, F.lit(0.0)).alias("estimated_speed")
     )
     wanted = records.where(~is_training | F.isnull("actual_speed"))
-    return join_lookup(wanted, estimates, ["name", "time"]).select(
+    return join_salted(wanted, estimates, ["name", "time"], salt_by="record_id").select(
         "record_id", "actual_speed", "estimated_speed"
     )
 
@@ -64,21 +65,22 @@ def _observed_motion(records: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _move_speed(start: str, end: str) -> Column:
-    """The mean speed between two positions with these column prefixes; null if implausible."""
+    """The mean speed between two positions with these column prefixes; null if backwards."""
     same_link = F.col(f"{start}link") == F.col(f"{end}link")
     offset = F.when(same_link, 0.0).otherwise(F.col(f"{start}length_m"))
     metres = offset + F.col(f"{end}position") - F.col(f"{start}position")
     speed = F.try_divide(metres, seconds_between(f"{start}time", f"{end}time"))
-    return F.when(speed.between(0, TOP_SPEED), speed)
+    return F.when((speed >= 0) & (speed < math.inf), speed)
 
 
 def _features() -> list[Column]:
-    """Separate weights for each combination of known moves."""
+    """Separate weights for each combination of known moves, and for the slower of two."""
     arriving, leaving = F.col("arriving"), F.col("leaving")
     blind = arriving.isNull() & leaving.isNull()
     features = [
         arriving,
         leaving - arriving,
+        F.abs(leaving - arriving),
         F.when(arriving.isNull(), leaving),
         F.when(blind, F.col("free_flow_speed")),
         blind.cast("int"),

@@ -42,7 +42,7 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_signal_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each busy signal's cycle length as its traffic shows it, next to the planned one."""
+    """Each signal's cycle length where its traffic shows one, next to the planned one."""
     links, nodes = read_tables(spark, data_dir, "road_links", "road_nodes")
     return signal_timing.estimate_cycles(stored_fixes(spark, data_dir), links, nodes)
 

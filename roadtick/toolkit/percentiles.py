@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.ranking import with_running
 from roadtick.workspace import materialise
 
-VALUES_PER_TASK = 100_000
-
 _BANDS_PER_DOUBLING = 4
 
 
@@ -43,15 +41,8 @@ def percentile_columns(value: str, fractions: Mapping[str, float]) -> list[Colum
     return columns
 
 
-def with_median(
-    rows: DataFrame, per: Sequence[str], value: str, name: str, largest_group: int
-) -> DataFrame:
-    """Add ``name``: the exact median of ``value`` in the row's group.
-
-    The counted size of the ``largest_group`` decides whether a plain window will do.
-    """
-    if largest_group <= VALUES_PER_TASK:
-        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*per)))
+def with_median(rows: DataFrame, per: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the exact median of ``value`` in the row's group."""
     groups = ranked_histogram(rows, per, value).groupBy(*per)
     medians = materialise(groups.agg(*percentile_columns(value, {name: 0.5})), "medians")
     return join_lookup(rows, medians, per)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from roadtick.functions.clock import instant
 from roadtick.models import route_choice, speed_forecast, speed_imputation, stop_risk, trip_duration
 from roadtick.models.link_behaviour import PROFILE, cluster_profiles
+from roadtick.models.regression import fit_linear
 from roadtick.operators.fixes import select_fixes
 from roadtick.plans import learning, learning_sql
 from roadtick.sources.tables import read_tables
-from roadtick.toolkit import percentiles
-from tests.building import frame
+from tests.building import at, event, frame, history, road
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 
 CUT = datetime(2024, 6, 6)
@@ -104,10 +104,30 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
     assert squares[rows.index, rows.cluster].sum() <= 0.4 * ((points - points.mean(0)) ** 2).sum()
 
 
-def test_anomalies_are_the_same_for_links_too_large_for_a_task(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(percentiles, "VALUES_PER_TASK", 5)
-    anomalies = learning.link_speed_anomalies(spark, awkward_dir)
-    assert_matches_sql(anomalies, awkward_dir, learning_sql.LINK_SPEED_ANOMALIES)
+def test_fast_roads_are_learned_and_wild_readings_do_no_harm(spark):
+    usual = [(float(speed), speed + 20.0) for speed in range(50, 90)]
+    examples = frame(spark, "x double, y double", usual + [(60.0, 1e30), (1e300, 5.0), (70.0, 0.0)])
+    line = fit_linear(examples, [F.col("x")], "y", untrained=F.lit(0.0), reweightings=3)
+    [(predicted,)] = rows_of(frame(spark, "x double", [(100.0,)]).select(line))
+    assert predicted == pytest.approx(120, abs=0.5)
+
+
+def test_speeds_above_fifty_reach_both_models(spark):
+    stats = [(at(60 * minute), "AB", 1, 60.0 + 20 * (minute % 2)) for minute in range(12)]
+    links = frame(spark, "road_links", [road("A", "B", 9000.0)])
+    stats = frame(spark, "stored_link_stats", stats)
+    forecast = speed_forecast.forecast_link_speed(stats, links, at(600))
+    # The reported speeds are a tenth above the true ones, which only training can find out.
+    fixes = [event(v, 5 * n, "AB", 5.0 * n * v, 1.1 * v) for v in (60, 70, 80) for n in range(9)]
+    imputed = speed_imputation.impute_speeds(history(spark, fixes), links, at(30))
+    for *_, actual, predicted in rows_of(forecast) + rows_of(imputed):
+        assert predicted == pytest.approx(actual, abs=0.5)
+
+
+def test_a_single_example_is_learned_from(spark):
+    examples = frame(spark, "x double, y double", [(1.0, 7.0)])
+    line = fit_linear(examples, [F.col("x"), F.col("x") * 2], "y", untrained=F.lit(0.0))
+    assert rows_of(examples.select(line)) == [(7.0,)]
 
 
 def test_equal_profiles_share_a_cluster(spark):

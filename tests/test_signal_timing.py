@@ -1,30 +1,71 @@
-"""Signal cycles are recovered from crossing times."""
+"""Signal cycles are recovered from crossing times, and not invented where there are none."""
 
 import random
 
+import pytest
+
 from roadtick.models.signal_timing import estimate_cycles
 from roadtick.operators.fixes import select_fixes
 from roadtick.plans import learning
 from tests.building import NAN, event, frame, history, road
 from tests.comparing import rows_of
 
+TICKS = range(0, 7200, 5)
+
+
+def crossings(count: int, is_green) -> list[int]:
+    return random.Random(count).choices([tick for tick in TICKS if is_green(tick)], k=count)
+
+
+def platoons_in_a_rush_hour() -> list[int]:
+    rng = random.Random(3)
+    leaders = [5 * round(rng.gauss(900, 200) / 5) for _ in range(60)]
+    return [leader + 5 * place for leader in leaders for place in range(6)]
+
+
+# Each signal's plan, its crossing times and the cycle that they show.
+SIGNALS = {
+    "off plan": ([30, None, 30], crossings(150, lambda t: t % 90 < 30), 90),
+    "odd": ([36, 36], crossings(400, lambda t: t % 72 < 36), 72),
+    "slightly off": ([35, 35], crossings(400, lambda t: t % 72 < 36), 72),
+    "long": ([70, 70], crossings(400, lambda t: t % 140 < 70), 140),
+    "unplanned": (None, crossings(400, lambda t: t % 150 < 75), 150),
+    "very long": ([30, 30], crossings(400, lambda t: t % 413 < 200), 413),
+    "short green": (None, crossings(400, lambda t: t % 120 < 10), 120),
+    "twice the plan": ([30, 30], crossings(400, lambda t: t % 120 < 20), 120),
+    "half the plan": ([40, 40], crossings(401, lambda t: t % 40 < 20), 40),
+    "two greens": (None, crossings(400, lambda t: t % 60 in (0, 5, 10, 35)), 60),
+    "random": ([30, 30], crossings(400, lambda t: True), None),
+    "platoons": ([30, 30], platoons_in_a_rush_hour(), None),
+    "quiet": ([30, 30], [100, 160], None),
+    "unused": ([30, 30], [], None),
+}
+
+
+@pytest.fixture(scope="module")
+def estimates(spark) -> dict[str, list]:
+    events, links = [event(None), event(second=None), event(speed=NAN)], []
+    for node, (_, seconds, _) in SIGNALS.items():
+        links += [road("A", node, signal_group=0), road(node, "C")]
+        for name, second in enumerate(seconds, start=len(events)):
+            events += [event(name, second - 5, f"A{node}"), event(name, second, f"{node}C")] * 2
+    nodes = frame(spark, "road_nodes", [(node, 0.0, 0.0, SIGNALS[node][0]) for node in SIGNALS])
+    fixes, links = select_fixes(history(spark, events)), frame(spark, "road_links", links)
+    return {node: found for node, *found in rows_of(estimate_cycles(fixes, links, nodes))}
 
-def test_a_signal_that_departs_from_its_plan_is_exposed(spark):
-    green = [second for second in range(0, 7200, 5) if second % 90 < 30]
-    events = [event(None), event(second=None), event(speed=NAN)]
-    for name, second in enumerate(random.Random(1).sample(green, 150)):
-        events += [event(name, second - 5, "AB"), event(name, second, "BC")] * 2
-    links = frame(spark, "road_links", [road("A", "B", signal_group=0), road("B", "C")])
-    nodes = frame(spark, "road_nodes", [("B", 0.0, 0.0, [30, None, 30])])
 
-    signals = estimate_cycles(select_fixes(history(spark, events)), links, nodes)
-    [(*found, strength)] = rows_of(signals)
-    assert found == ["B", 150, 60, 90]
-    assert 0.5 < strength < 1
+@pytest.mark.parametrize("node", SIGNALS)
+def test_each_signal_gets_the_cycle_that_its_traffic_shows(estimates, node):
+    plan, seconds, cycle = SIGNALS[node]
+    *found, strength = estimates[node]
+    # An hour holds so few cycles of over 200 seconds that their last second is uncertain.
+    to_the_second = cycle and pytest.approx(cycle, rel=0.005)
+    assert found == [len(seconds), plan and sum(filter(None, plan)), to_the_second]
+    assert 0.15 < strength <= 1 if cycle else strength is None
 
 
 def test_realistic_traffic_shows_the_planned_cycles(spark, sample_dir):
     signals = learning.estimate_signal_cycles(spark, sample_dir)
-    cycles = rows_of(signals.select("planned_cycle", "observed_cycle"))
+    cycles = rows_of(signals.select("planned_cycle", "observed_cycle").dropna())
     assert len(cycles) >= 5
-    assert sum(planned == observed for planned, observed in cycles) >= 0.9 * len(cycles)
+    assert all(planned == observed for planned, observed in cycles)
