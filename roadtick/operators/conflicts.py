@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_STRETCH_METRES = 25
+_STRETCH_METRES = 1000
+_STRETCH = ["time", "link", "stretch"]
 
 
 def with_leader(fixes: DataFrame) -> DataFrame:
     """Add ``leader``: position, name and speed of the next fix on the link at that instant.
 
-    Fixes are ordered by position and then name. A crowded link is sorted in short stretches, and
-    only the two outermost fixes of each stretch meet those of the other stretches.
+    Fixes are ordered by position and then name. A long link is sorted a kilometre at a time, and
+    only the first fix of each later stretch is handed to the occupied stretch behind it.
     """
     own = F.struct("position", "name", "speed")
-    in_stretch = Window.partitionBy("time", "link", "stretch").orderBy("position", "name")
-    sorted_stretches = (
-        fixes.withColumn("stretch", F.floor(F.col("position") / _STRETCH_METRES))
-        .withColumn("leader", F.lead(own).over(in_stretch))
-        .withColumn("behind", F.lag("name").over(in_stretch))
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("position", "name")
+    fixes = fixes.withColumn("stretch", F.floor(F.col("position") / _STRETCH_METRES))
+
+    behind = F.lag("stretch", default=0).over(Window.partitionBy("time", "link").orderBy("stretch"))
+    firsts = fixes.where(F.col("stretch") > 0).groupBy(*_STRETCH).agg(F.min(own).alias("beyond"))
+    return (
+        fixes.withColumn("leader", F.lead(own).over(in_stretch))
+        .join(firsts.withColumn("stretch", behind), _STRETCH, "left")
+        .withColumn("leader", F.coalesce("leader", "beyond"))
+        .drop("stretch", "beyond")
     )
 
-    inner_stretch = F.when(F.isnotnull("leader") & F.isnotnull("behind"), F.col("stretch"))
-    across_stretches = Window.partitionBy("time", "link", inner_stretch).orderBy("position", "name")
-    leader = F.coalesce("leader", F.lead(own).over(across_stretches))
-    return sorted_stretches.withColumn("leader", leader).drop("stretch", "behind")
-
 
 def closing_conflicts(fixes: DataFrame, within_seconds: float = 3.0) -> DataFrame:
     """The fixes that, at unchanged speeds, would reach their leader in under ``within_seconds``."""

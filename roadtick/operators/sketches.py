@@ -19,6 +19,9 @@ _RANK_ACCURACY = 1000
 # for each pair that could be reported, that is under a fifth of the reporting threshold.
 _COUNTERS_PER_REPORTED_PAIR = 20
 
+# With a million input splits, no task merges more than this many sketches.
+_FIRST_LEVEL_MERGERS = 1000
+
 
 def vehicle_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the vehicles seen on each link and date."""
@@ -53,15 +56,20 @@ def heavy_flows(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The origin-destination pairs whose estimated share of all events reaches ``min_share``.
 
     Each task fills one frequent-items sketch, so neither memory nor shuffle grows with the pairs.
+    The sketches are merged in two levels, so no task has to take those of all input splits.
     """
     pairs = math.ceil(1 / min_share)
+    counters = F.lit(_COUNTERS_PER_REPORTED_PAIR * pairs)
     pair = F.to_json(F.struct("origin", "destination"))
-    heaviest = F.call_function(
-        "approx_top_k", pair, F.lit(2 * pairs), F.lit(_COUNTERS_PER_REPORTED_PAIR * pairs)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", pair, counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(2 * pairs))
     return (
         events.where(all_present("origin", "destination"))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_events"))
+        .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        .agg(heaviest.alias("heaviest"), F.sum("events").alias("total_events"))
         .select(F.inline("heaviest").alias("pair", "events"), "total_events")
         .where(F.col("events") >= min_share * F.col("total_events"))
         .withColumn("pair", F.from_json("pair", "origin string, destination string"))

@@ -13,17 +13,17 @@ from roadtick.operators.fixes import with_adjacent_fixes
 from roadtick.toolkit.percentiles import percentile_columns, ranked_histogram
 from roadtick.toolkit.ranking import with_share
 from roadtick.toolkit.sequences import (
+    HOUR_NUMBER,
     Measure,
     earliest,
     highest,
-    how_many,
     in_time_order,
-    lowest,
     summarise_spells,
-    total,
 )
 
 _ENDS = ("origin", "destination")
+_TRIP_SUMS = ("fixes", "visits", "stops", "speed_sum", "distance")
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def opens_trip() -> Column:
@@ -53,30 +53,16 @@ def summarise_trips(fixes: DataFrame, **measures: Measure) -> DataFrame:
 
 
 def vehicle_trips(fixes: DataFrame) -> DataFrame:
-    """One row per trip with its ends, extent, observed distance, mean speed and number of stops."""
-    visits = summarise_spells(
-        with_adjacent_fixes(fixes, previous=["link", "speed"]),
-        "name",
-        opens_visit(),
-        first_of_trip=highest(opens_trip()),
-        end_time=highest(F.col("time")),
-        **{end: earliest(F.col(end)) for end in _ENDS},
-        fixes=how_many(),
-        nearest=lowest(F.col("position").cast("double")),
-        farthest=highest(F.col("position").cast("double")),
-        speed_sum=total(F.col("speed")),
-        stops=how_many(is_standing() & ~is_standing("previous_speed")),
-    )
-    trips = summarise_spells(
-        visits.withColumnRenamed("start_time", "time"),
-        "name",
-        F.col("first_of_trip"),
-        end_time=highest(F.col("end_time")),
-        **{end: lowest(F.col(end)) for end in _ENDS},
-        **{count: total(F.col(count)) for count in ("fixes", "speed_sum", "stops")},
-        visits=how_many(),
-        distance=total(F.col("farthest") - F.col("nearest")),
-    )
+    """One row per trip with its ends, extent, observed distance, mean speed and number of stops.
+
+    Trips and visits are found within each vehicle-hour. One more shuffle of a few rows for each
+    trip then joins those that run over a full hour.
+    """
+    in_order = Window.partitionBy("name", "whole").orderBy("start_time").rowsBetween(*_SO_FAR)
+    carried = {spell: F.max(spell).over(in_order) for spell in ("trip", "visit")}
+    pieces = _trip_pieces(fixes).withColumns(carried)
+    visits = _merge_pieces(pieces, "name", "whole", "trip", "visit")
+    trips = _merge_pieces(_close_visits(visits, F.lit(True)), "name", "whole", "trip")
     return trips.select(
         "name",
         "start_time",
@@ -90,6 +76,65 @@ def vehicle_trips(fixes: DataFrame) -> DataFrame:
     )
 
 
+def _trip_pieces(fixes: DataFrame) -> DataFrame:
+    """At most two rows for each trip and hour: the hour's last ``visit``, and all before it.
+
+    ``trip`` and ``visit`` are their starts, or null if they began in an earlier hour. ``whole`` is
+    set for a trip that is known to lie within its hour.
+    """
+    in_hour = Window.partitionBy("name", HOUR_NUMBER)
+    so_far = in_hour.orderBy("time").rowsBetween(*_SO_FAR)
+    starts = {
+        spell: F.max(F.when(opens, F.col("time"))).over(so_far)
+        for spell, opens in (("trip", opens_trip()), ("visit", opens_visit()))
+    }
+    # With the texts among the keys, Spark can aggregate the fixes in a hash table.
+    runs = (
+        with_adjacent_fixes(fixes, previous=["link", "speed"])
+        .withColumns(starts)
+        .groupBy("name", HOUR_NUMBER, "trip", "visit", *_ENDS)
+        .agg(
+            F.min("time").alias("start_time"),
+            F.max("time").alias("end_time"),
+            F.min("position").cast("double").alias("nearest"),
+            F.max("position").cast("double").alias("farthest"),
+            F.count("*").alias("fixes"),
+            F.count_if(opens_visit()).alias("visits"),
+            F.count_if(is_standing() & ~is_standing("previous_speed")).alias("stops"),
+            F.sum("speed").alias("speed_sum"),
+            F.lit(0.0).alias("distance"),
+        )
+    )
+    reports = {
+        end: F.when(F.isnotnull(end), F.struct("start_time", F.col(end).alias("value")))
+        for end in _ENDS
+    }
+    visits = _merge_pieces(runs.withColumns(reports), "name", HOUR_NUMBER, "trip", "visit")
+    visits = visits.withColumns({f"{s}_is_over": F.col(s) < F.max(s).over(in_hour) for s in starts})
+    pieces = _close_visits(visits, F.col("visit_is_over")).withColumns(
+        {
+            "whole": F.when(F.col("trip_is_over"), F.col("trip")),
+            "visit": F.when(~F.col("visit_is_over"), F.col("visit")),
+        }
+    )
+    return _merge_pieces(pieces, "name", HOUR_NUMBER, "trip", "visit", "whole")
+
+
+def _merge_pieces(pieces: DataFrame, *key: str) -> DataFrame:
+    return pieces.groupBy(*key).agg(
+        *(F.min(name).alias(name) for name in ("start_time", "nearest", *_ENDS)),
+        *(F.max(name).alias(name) for name in ("end_time", "farthest")),
+        *(F.sum(name).alias(name) for name in _TRIP_SUMS),
+    )
+
+
+def _close_visits(visits: DataFrame, is_complete: Column) -> DataFrame:
+    """Move the span of each complete visit's positions into its ``distance``."""
+    span = F.when(is_complete, F.col("farthest") - F.col("nearest"))
+    extremes = {n: F.when(is_complete, None).otherwise(F.col(n)) for n in ("nearest", "farthest")}
+    return visits.withColumns(extremes | {"distance": F.col("distance") + F.zeroifnull(span)})
+
+
 def origin_destination_matrix(fixes: DataFrame) -> DataFrame:
     """Per origin, destination and hour of departure: trips, vehicles and trip durations."""
     duration = seconds_between("start_time", "end_time")

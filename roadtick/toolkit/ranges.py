@@ -19,7 +19,8 @@ from roadtick.workspace import materialise
 _BITS_PER_LEVEL = 6
 _FAN_OUT = 2**_BITS_PER_LEVEL
 _LEVELS = 7
-_MAX_TILES_PER_PERIOD = 2 * _FAN_OUT * _LEVELS
+
+_BOUNDS = ("start_time", "end_time")
 
 
 class TiledPeriods:
@@ -30,11 +31,8 @@ class TiledPeriods:
     """
 
     def __init__(self, periods: DataFrame):
-        bounds = ("start_time", "end_time")
-        self._period_id = [name for name in periods.columns if name not in bounds]
-        period_count, *self._span = periods.agg(F.count("*"), *time_span(*bounds)).first()
-        self._max_tiles = period_count * _MAX_TILES_PER_PERIOD
-        self._tiles = materialise(_cover(periods, self._period_id), "period-tiles")
+        self._period_id = [name for name in periods.columns if name not in _BOUNDS]
+        self._tiles = materialise(_cover(periods), "period-tiles")
 
     def aggregate(
         self,
@@ -47,13 +45,16 @@ class TiledPeriods:
         """Aggregate the rows whose ``time`` is in each period, per value of the ``by`` columns.
 
         ``aggregates`` summarise a tile, and ``merges`` combine those summaries. ``only`` picks the
-        periods to use. A period without rows gives no result.
+        periods to use; only their span of time is scanned. A period without rows has no result.
         """
-        tiles = broadcast_if_small(self._tiles.where(F.lit(only)), self._max_tiles)
+        tiles = self._tiles.where(F.lit(only))
+        extent = tiles.agg(F.count("*"), F.collect_set("_level"), *time_span(*_BOUNDS))
+        count, levels, *span = extent.first()
+        tiles = broadcast_if_small(tiles.select(*self._period_id, "_tile"), count)
         per_tile = (
-            rows.where(in_span("time", *self._span))
+            rows.where(in_span("time", *span))
             .withColumn("_slot", _slot_of("time"))
-            .withColumn("_level", _each_level())
+            .withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
             .withColumn("_tile", _tile_id(_coarsen(F.col("_slot"), F.col("_level"))))
             .join(tiles.select("_tile"), "_tile", "left_semi")
             .groupBy("_tile", *by)
@@ -62,7 +63,7 @@ class TiledPeriods:
         return per_tile.join(tiles, "_tile").groupBy(*self._period_id, *by).agg(*merges)
 
 
-def _cover(periods: DataFrame, period_id: Sequence[str]) -> DataFrame:
+def _cover(periods: DataFrame) -> DataFrame:
     """Each period's tiles: those that lie wholly inside it while their parent does not."""
     start, stop = _slot_of("start_time"), _slot_of("end_time") + 1
     level, number = F.col("_level"), F.col("_number")
@@ -75,12 +76,12 @@ def _cover(periods: DataFrame, period_id: Sequence[str]) -> DataFrame:
         F.sequence(first, first + _FAN_OUT - 1), F.sequence(last - _FAN_OUT + 1, last)
     )
     return (
-        periods.select(*period_id, start.alias("_start"), stop.alias("_stop"))
-        .withColumn("_level", _each_level())
+        periods.withColumns({"_start": start, "_stop": stop})
+        .withColumn("_level", F.explode(F.lit(list(range(_LEVELS)))))
         .withColumn("_number", F.explode(near_an_end))
         .where(number.between(first, last))
         .where(~_coarsen(number, F.lit(1)).between(*tiles_inside(level + 1)))
-        .select(*period_id, _tile_id(number).alias("_tile"))
+        .select(*periods.columns, "_level", _tile_id(number).alias("_tile"))
     )
 
 
@@ -89,10 +90,6 @@ def _slot_of(time: str) -> Column:
     return 2 * window_number(time, 1) + (F.unix_micros(time) % MICROS != 0).cast("long")
 
 
-def _each_level() -> Column:
-    return F.explode(F.lit(list(range(_LEVELS))))
-
-
 def _coarsen(number: Column, levels: Column) -> Column:
     return F.call_function("shiftright", number, levels * _BITS_PER_LEVEL)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roadtick.functions.clock import HOUR, add_seconds, seconds_between, window_number
 
-_HOUR_NUMBER = "_hour_number"
+# The column by which ``with_neighbours`` leaves its rows partitioned, together with the key.
+HOUR_NUMBER = "_hour_number"
 
 
 class Measure(NamedTuple):
@@ -73,7 +74,7 @@ def with_neighbours(
     """
     first_hour = window_number(add_seconds("time", -within if following else 0), HOUR)
     last_hour = window_number(add_seconds("time", within if previous else 0), HOUR)
-    in_order = Window.partitionBy(key, _HOUR_NUMBER).orderBy("time")
+    in_order = Window.partitionBy(key, HOUR_NUMBER).orderBy("time")
 
     shifted, if_near = {}, {}
     for side, shift, columns in (("previous", F.lag, previous), ("next", F.lead, following)):
@@ -83,9 +84,9 @@ def with_neighbours(
             if_near |= {n: F.when(is_near, F.col(n)) for n in shifted if n.startswith(side)}
 
     return (
-        rows.withColumn(_HOUR_NUMBER, F.explode(F.sequence(first_hour, last_hour)))
+        rows.withColumn(HOUR_NUMBER, F.explode(F.sequence(first_hour, last_hour)))
         .withColumns(shifted)
-        .where(F.col(_HOUR_NUMBER) == window_number("time", HOUR))
+        .where(F.col(HOUR_NUMBER) == window_number("time", HOUR))
         .withColumns(if_near)
     )
 
@@ -96,22 +97,22 @@ def summarise_spells(rows: DataFrame, key: str, opens: Column, **measures: Measu
     A spell runs from a row for which ``opens`` is true up to the next such row; it must be true for
     a key's first row. Rows that come from ``with_neighbours`` are not shuffled again.
     """
-    if _HOUR_NUMBER not in rows.columns:
-        rows = rows.withColumn(_HOUR_NUMBER, window_number("time", HOUR))
-    in_hour = Window.partitionBy(key, _HOUR_NUMBER)
+    if HOUR_NUMBER not in rows.columns:
+        rows = rows.withColumn(HOUR_NUMBER, window_number("time", HOUR))
+    in_hour = Window.partitionBy(key, HOUR_NUMBER)
     so_far = (Window.unboundedPreceding, Window.currentRow)
 
     # A piece is the part of a spell that lies in one hour. Its start is null if it began earlier.
     start = F.max(F.when(opens, F.col("time"))).over(in_hour.orderBy("time").rowsBetween(*so_far))
     pieces = (
         rows.withColumn("_start", start)
-        .groupBy(key, _HOUR_NUMBER, "_start")
+        .groupBy(key, HOUR_NUMBER, "_start")
         .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
     )
 
     # A piece that starts in its hour and has a successor there is a whole spell and stays alone.
     has_successor = F.lead("_start").over(in_hour.orderBy("_start")).isNotNull()
-    across_hours = Window.partitionBy(key, "_whole").orderBy(_HOUR_NUMBER, "_start")
+    across_hours = Window.partitionBy(key, "_whole").orderBy(HOUR_NUMBER, "_start")
     return (
         pieces.withColumn("_whole", F.when(has_successor, F.col("_start")))
         .withColumn("start_time", F.max("_start").over(across_hours.rowsBetween(*so_far)))

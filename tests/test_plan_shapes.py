@@ -26,6 +26,11 @@ def final_plan_of(frame: DataFrame) -> str:
     return plan_of(frame).rpartition("== Initial Plan ==")[0]
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    """The keys of a plan's shuffles, the last one's first."""
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
 @pytest.fixture(autouse=True)
 def full_plan_text(settings):
     settings("spark.sql.maxMetadataStringLength", 2000)
@@ -87,11 +92,27 @@ def test_branching_jobs_scan_the_history_once(spark, sample_dir, job):
 
 def test_trips_never_sort_all_fixes_of_a_vehicle_together(spark, sample_dir):
     plan = plan_of(vehicles.origin_destination_matrix(spark, sample_dir))
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert shuffles[-3:] == ["name, _whole", "name, _hour_number", "name, time"]
+    assert shuffle_keys(plan)[-3:] == ["name, _whole", "name, _hour_number", "name, time"]
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_trips_and_visits_share_three_shuffles(spark, sample_dir):
+    plan = plan_of(vehicles.vehicle_trips(spark, sample_dir))
+    assert shuffle_keys(plan) == ["name, whole", "name, _hour_number", "name, time"]
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
+
+
+def test_conflicts_shuffle_all_fixes_only_twice(spark, sample_dir):
+    plan = plan_of(vehicles.closing_conflicts(spark, sample_dir))
+    of_all_fixes = plan.partition("FileScan")[0]
+    assert shuffle_keys(of_all_fixes) == ["time, link, stretch", "name, time"]
+
+
+def test_heavy_flow_sketches_are_merged_in_two_levels(spark, sample_dir):
+    plan = plan_of(roads.approx_heavy_flows(spark, sample_dir))
+    assert shuffle_keys(plan.partition("SinglePartition")[2]) == ["merger"]
+
+
 def test_filters_do_not_multiply_the_parsing(spark, sample_dir):
     messages = read_table(spark, sample_dir, "position_messages")
     assert plan_of(decode_events(messages).where(is_fix())).count("from_json") == 1

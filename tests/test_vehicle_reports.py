@@ -55,7 +55,8 @@ def test_detours_cover_connected_trips_and_a_loop_has_no_shortest_length(spark):
 
 def test_leaders_are_found_in_a_crowd_and_across_empty_stretches(spark):
     rng = random.Random(1)
-    crowd = sorted((rng.choice([0, 24, 25, 300, 900]) + rng.randrange(3), n) for n in range(200))
+    places = [0, 24, 999, 1000, 3000, 9000]
+    crowd = sorted((rng.choice(places) + rng.randrange(3), name) for name in range(200))
     scene = [event(name, position=float(position)) for position, name in crowd]
     leaders = conflicts.with_leader(fixes_of(spark, scene)).select("name", "leader.name")
     expected = list(pairwise([*(name for _, name in crowd), None]))
