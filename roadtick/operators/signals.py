@@ -1,13 +1,19 @@
-"""Queues and delay in front of traffic signals."""
+"""Queues and delay in front of traffic signals, and green times that suit the traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import FIVE_MINUTES, HOUR, window_start
+from roadtick.functions.clock import FIVE_MINUTES, HOUR, seconds_between, window_start
 from roadtick.functions.readings import is_standing
 from roadtick.operators.events import TICK_SECONDS
+from roadtick.operators.moves import link_changes
 from roadtick.toolkit.joins import join_lookup
 
+_MIN_GREEN_SECONDS = 5
+
+# Fixes further apart than this do not show when or whether a vehicle crossed.
+_MAX_CROSSING_SECONDS = 10
+
 
 def approaches(links: DataFrame, *columns: str) -> DataFrame:
     """Each ``link`` that ends at a signal, with the given columns."""
@@ -55,3 +61,38 @@ def junction_delay(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> Data
         (F.col("standing_seconds") / F.col("vehicles")).alias("delay_per_vehicle"),
         (F.get("green_seconds", "signal_group") / F.col("cycle_seconds")).alias("green_share"),
     )
+
+
+def retime(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per signal and phase, the ``planned_green`` and the ``proposed_green`` for the same cycle.
+
+    A phase keeps a minimum, and the rest of the cycle is shared in proportion to ``critical_load``:
+    the most crossings per lane among the phase's approaches. Without traffic the plan stays.
+    """
+    phase = ["node", "phase"]
+    is_sound = F.forall("green_seconds", lambda seconds: seconds > 0)
+    plans = nodes.where(is_sound).select(
+        "node", F.posexplode("green_seconds").alias("phase", "planned_green")
+    )
+    loaded = plans.join(_critical_loads(fixes, links), phase, "left").fillna({"critical_load": 0.0})
+
+    signal = Window.partitionBy("node")
+    load, planned = F.col("critical_load"), F.col("planned_green")
+    minimum = F.least(planned, F.lit(_MIN_GREEN_SECONDS))
+    share = F.try_divide(load, F.sum(load).over(signal))
+    proposed = minimum + share * F.sum(planned - minimum).over(signal)
+    return loaded.withColumn("proposed_green", F.coalesce(proposed, planned))
+
+
+def _critical_loads(fixes: DataFrame, links: DataFrame) -> DataFrame:
+    is_prompt = seconds_between("previous_time", "time") <= _MAX_CROSSING_SECONDS
+    turns = link_changes(fixes).where(is_prompt).groupBy("previous_link", "link").count()
+    entered = join_lookup(turns, links.select("link", F.col("from_node").alias("node")), "link")
+    served = approaches(links, "to_node", "signal_group", "lanes")
+    return (
+        entered.groupBy("previous_link", "node")
+        .agg(F.sum("count").alias("crossings"))
+        .join(served.toDF("previous_link", "node", "phase", "lanes"), ["previous_link", "node"])
+        .groupBy("node", "phase")
+        .agg(F.max(F.col("crossings") / F.greatest("lanes", F.lit(1))).alias("critical_load"))
+    )

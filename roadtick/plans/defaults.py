@@ -15,4 +15,8 @@ INGEST_STOPS = ("05/06/2024 17:16:00", "06/06/2024 08:16:00")
 # Models learn from what happened before this moment and are applied to the rest.
 TRAIN_BEFORE = "06/06/2024 00:00:00"
 
+# The start and end of the two periods that a before-and-after study compares.
+BEFORE_CHANGE = ("03/06/2024 00:00:00", "04/06/2024 23:59:59")
+AFTER_CHANGE = ("05/06/2024 00:00:00", "07/06/2024 23:59:59")
+
 CENTRE_NODE = "CORE"

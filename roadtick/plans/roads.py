@@ -1,9 +1,13 @@
 """Reports per link, junction and map cell."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtick.operators import diagrams, link_traffic, signals, sketches
+from roadtick.functions.clock import Period
+from roadtick.operators import diagrams, link_traffic, signals, sketches, studies
 from roadtick.operators.fixes import select_fixes
+from roadtick.plans.defaults import AFTER_CHANGE, BEFORE_CHANGE
 from roadtick.sources.tables import read_table, read_tables
 from roadtick.workspace import materialise
 
@@ -50,6 +54,23 @@ def junction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.junction_delay(select_fixes(history), links, nodes)
 
 
+def retime_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New green times for every signal, in proportion to the traffic that each phase serves."""
+    history, links, nodes = read_tables(spark, data_dir, *_HISTORY_AND_MAP)
+    return signals.retime(select_fixes(history), links, nodes)
+
+
+def before_after_speed_study(
+    spark: SparkSession,
+    data_dir: str,
+    before: Sequence[str] = BEFORE_CHANGE,
+    after: Sequence[str] = AFTER_CHANGE,
+) -> DataFrame:
+    """The links that became slower or faster between two periods by more than chance explains."""
+    history = read_table(spark, data_dir, "raw_positions")
+    return studies.speed_changes(history, Period.parse(*before), Period.parse(*after))
+
+
 def time_space_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean speed per link, 50 metres and minute."""
     return diagrams.time_space_speeds(select_fixes(read_table(spark, data_dir, "raw_positions")))

@@ -1,6 +1,6 @@
 """The results of ``roadtick.plans.roads``, stated in DuckDB SQL."""
 
-from roadtick.plans.common_sql import FIVE_MINUTE_START, FIXES, ROADS, TRAFFIC
+from roadtick.plans.common_sql import FIVE_MINUTE_START, FIXES, ROADS, TRACKS, TRAFFIC
 
 LINK_STATS_ROLLUP = f"""
 WITH {TRAFFIC},
@@ -107,3 +107,48 @@ SELECT date_trunc('minute', time) AS minute_start,
     count(*) AS fixes, count(DISTINCT name) AS vehicles, avg(speed) AS mean_speed
 FROM placed JOIN points a ON a.node = from_node JOIN points b ON b.node = to_node GROUP BY ALL
 """
+
+RETIME_SIGNALS = f"""
+WITH {TRACKS},
+loads AS (
+    SELECT a.to_node AS node, a.signal_group AS phase,
+        count(*) / CASE WHEN a.lanes >= 1 THEN a.lanes ELSE 1 END AS load
+    FROM tracks JOIN road_links a ON a.link = previous_link
+        JOIN road_links b ON b.link = tracks.link AND b.from_node = a.to_node
+    WHERE a.link <> b.link AND time <= previous_time + INTERVAL 10 SECOND
+    GROUP BY a.link, a.to_node, a.signal_group, a.lanes
+),
+plans AS (
+    SELECT node, (generate_subscripts(green_seconds, 1) - 1)::INTEGER AS phase,
+        unnest(green_seconds) AS planned_green
+    FROM road_nodes WHERE len(list_filter(green_seconds, g -> g IS NULL OR g <= 0)) = 0
+),
+phases AS (
+    SELECT node, phase, planned_green, coalesce(max(load), 0) AS critical_load
+    FROM plans LEFT JOIN loads USING (node, phase) GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(critical_load) OVER w = 0 THEN planned_green
+    ELSE least(5, planned_green) + sum(greatest(planned_green - 5, 0)) OVER w
+        * critical_load / sum(critical_load) OVER w END AS proposed_green
+FROM phases WINDOW w AS (PARTITION BY node)
+"""
+
+BEFORE_AFTER_SPEED_STUDY = f"""
+WITH {FIXES},
+vehicles AS (
+    SELECT link, time >= TIMESTAMP '2024-06-05' AS is_after, name, avg(speed) AS speed FROM fixes
+    WHERE time BETWEEN TIMESTAMP '2024-06-03' AND TIMESTAMP '2024-06-04 23:59:59'
+        OR time BETWEEN TIMESTAMP '2024-06-05' AND TIMESTAMP '2024-06-07 23:59:59'
+    GROUP BY ALL
+),
+periods AS (
+    SELECT link, is_after, count(*) AS n, avg(speed) AS mean, var_samp(speed) / count(*) AS error
+    FROM vehicles GROUP BY ALL
+)
+SELECT link, coalesce(b.n, 0) AS vehicles_before, coalesce(a.n, 0) AS vehicles_after,
+    b.mean AS speed_before, a.mean AS speed_after, sqrt(b.error + a.error) AS standard_error,
+    CASE WHEN vehicles_before < 10 OR vehicles_after < 10 THEN 'too_few'
+        WHEN abs(a.mean - b.mean) <= 3 * standard_error + 0.000001 THEN 'unclear'
+        WHEN a.mean < b.mean THEN 'slower' ELSE 'faster' END AS verdict
+FROM (FROM periods WHERE NOT is_after) b FULL JOIN (FROM periods WHERE is_after) a USING (link)
+"""
