@@ -42,7 +42,7 @@ _MAX_DEPTH = 256
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the ``blocks`` and their ``chars`` outside links anywhere below it."""
+    """An element, with the number of ``blocks`` anywhere below it."""
 
     tag: str
     attributes: dict[str, str | None]
@@ -50,7 +50,10 @@ class Element:
     is_unseen: bool = False
     is_link: bool = False
     blocks: int = 0
-    chars: int = 0
+
+    def lineage(self) -> list[Self]:
+        """This element and those around it, innermost first."""
+        return [self, *self.parent.lineage()] if self.parent else [self]
 
 
 class Block(NamedTuple):
@@ -70,7 +73,6 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     parser.end_block()
     for element in reversed(parser.elements[1:]):
         element.parent.blocks += element.blocks
-        element.parent.chars += element.chars
     return parser.blocks, parser.elements
 
 
@@ -114,7 +116,6 @@ class _BlockParser(HTMLParser):
             holders = (element for element in reversed(self._open) if element.tag in _BLOCKS)
             block = Block(text, min(self._link_chars, len(text)), next(holders, self._open[0]))
             block.element.blocks += 1
-            block.element.chars += len(text) - block.link_chars
             self.blocks.append(block)
         self._pieces, self._link_chars = [], 0
 

@@ -4,7 +4,8 @@ Blocks with the same path from the root play the same part in a page, and the pa
 hold long, punctuated text (Wu et al., "Web News Extraction via Path Ratios", 2013). Each path's
 length and punctuation ratios are fused into one score. Smoothing lends the best scores to paths
 close to them, which keeps an article's headings, lists and tables, and a threshold then selects the
-paths whose blocks are returned. Each page is judged on its own, so nothing is shuffled.
+paths whose blocks are returned. What a path's own steps say, such as ``nav`` or ``comments``,
+weighs on its score. Each page is judged on its own, so nothing is shuffled.
 """
 
 import heapq
@@ -41,8 +42,11 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # The tags that divide a page into areas. Others, such as lists, only structure one area's text.
 _AREA_TAGS = frozenset("article div main section td".split())
 
-# How a path's marks weigh on its score.
-_FURNITURE_WEIGHT, _CONTENT_WEIGHT = 0.0, 3.0
+# How a path's marks weigh on its score, and the further factor for lying under the headline.
+_FURNITURE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_FACTOR = 0.0, 4.0, 5.0
+
+# A block of this length is prose even without punctuation.
+_PROSE_CHARS = 80
 
 # So many of the best paths lend their score, and this share of it crosses each border of an area.
 _LENDERS = 8
@@ -122,14 +126,15 @@ def _tag_paths(blocks: list[Block], elements: list[Element]) -> list[_Path]:
 
     A box is an area with several blocks; an area with one is only that block's wrapper.
     """
-    page, frame = elements[0], _frame(elements)
+    page, frame = elements[0], _around_opening(blocks)
     paths, boxes, steps = {page: _Path()}, {page: page}, {}
     for element in (element for element in elements[1:] if element.blocks):
-        is_box = element.tag in _AREA_TAGS and element.blocks > 1
+        is_chapter = element.tag == "section" and "class" not in element.attributes
+        is_box = element.tag in _AREA_TAGS and element.blocks > 1 and not is_chapter
         boxes[element] = element if is_box else boxes[element.parent]
         parent = paths[element.parent]
-        weight = _weight(element, parent, element in frame)
-        name = element.attributes.get("class") or (is_box and element.tag != "section" and element)
+        weight = _weight(element, parent, frame)
+        name = element.attributes.get("class") or (is_box and element)
         step = (parent, element.tag, name, weight)
         if step not in steps:
             path = steps[step] = _Path(parent.areas, parent.article, weight)
@@ -149,29 +154,36 @@ def _tag_paths(blocks: list[Block], elements: list[Element]) -> list[_Path]:
     return [paths[block.element] for block in blocks]
 
 
-def _weight(element: Element, parent: _Path, is_frame: bool) -> float:
-    """How much an element's text counts, by its marks and those above it."""
+def _weight(element: Element, parent: _Path, frame: list[Element]) -> float:
+    """How much an element's text counts, by its marks and those above it.
+
+    On the ``frame``, a form or a mark such as ``with-sidebar`` only describes the layout.
+    """
     names = " ".join(element.attributes.get(key) or "" for key in ("class", "id", "role"))
     words = {part.lower() for part in _NAME_PARTS.findall(names)}
     marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
     is_content = element.tag in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS)
     if parent.article or (is_content and "main" not in words):
         marks.discard("header")
-    if not parent.weight or (marks and not is_frame):
+    if marks and element in frame:
+        marks &= {"header", element.tag} - {"form"}
+    if marks or not parent.weight:
         return _FURNITURE_WEIGHT
-    return _CONTENT_WEIGHT if is_content else parent.weight
+    weight = max(parent.weight, _CONTENT_WEIGHT) if is_content else parent.weight
+    return weight * _HEADLINE_FACTOR if element in frame[:1] else weight
 
 
-def _frame(elements: list[Element]) -> set[Element]:
-    """The elements around both the article's start and most of the text.
+def _around_opening(blocks: list[Block]) -> list[Element]:
+    """The elements that hold both the headline and the first prose after it, innermost first.
 
-    Marks such as ``with-sidebar`` on these, or a form around everything, describe the layout.
+    The headline is the longest ``h1``, as a site's own name may be one too.
     """
-    frame = set()
-    for tag in ("main", "h1"):
-        element = next((element for element in elements if element.tag == tag), None)
-        while element is not None:
-            if element.tag in ("div", "form", "main", "article") and element.blocks > 1:
-                frame.add(element)
-            element = element.parent
-    return {element for element in frame if 2 * element.chars > elements[0].chars}
+    titles = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    if not titles:
+        return []
+    headline, *rest = blocks[max(titles, key=lambda number: len(blocks[number].text)) :]
+    for text, link_chars, element in rest:
+        if len(text) - link_chars >= _PROSE_CHARS or (not link_chars and text[-1] in ".!?。"):
+            above_headline = set(headline.element.lineage())
+            return [holder for holder in element.lineage() if holder in above_headline]
+    return []

@@ -14,7 +14,7 @@ from tests.test_lost_executors import lose_data_after_writes
 ITEM = prose(5000, 30)
 CLEAN = ordinary_rows(160)
 PLANTED = [
-    (20, " ".join(prose(20, 80 // (1 + (lang == "cc")), lang) for lang in ("aa", "bb", "cc")), None),
+    (20, f"{prose(20, 80, 'aa')} {prose(20, 70, 'bb')} {prose(20, 45, 'cc')}", None),
     (21, prose(21, 2000), "aa"),
     (22, prose(21, 2000).upper() + " ka", "aa"),
     (23, f"{prose(23)} {ITEM} {prose(24)}", "aa"),

@@ -58,7 +58,7 @@ SMALL_PAGES = {
     "": "",
     "Plain text.": "Plain text.",
     f"<nav>{MENU}</nav><footer>{LEGAL}</footer>": "",
-    "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x41;&nbsp;in<b>li</b>ne <!-- no --> </p>": "a&b <i> éA inline",
+    "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x41;&nbsp;in<b>li</b>ne <!-- no --> ": "a&b <i> éA inline",
     "<p><b>Open.<br><p>Next.<span hidden>No.</span><p style='display: none'>No.": "Open.\nNext.",
     "</div></p><![odd[ x ]]><p>Stray &amp": "Stray &",
     f"<div class=ad>{BLURB}</div><article><h1>Hi</h1><p>Ok</article>": "Hi\nOk",
@@ -84,6 +84,11 @@ def test_small_broken_and_repeated_pages(spark):
     assert extracted(spark, list(SMALL_PAGES) * 2) == list(SMALL_PAGES.values()) * 2
 
 
+def test_the_headline_tells_a_short_article_from_longer_unmarked_comments(spark):
+    page = f"<div><h1>Headline</h1><p>{PARAGRAPHS[3]}</div><div>{comments('class=q', 4)}</div>"
+    assert extracted(spark, [page]) == [f"Headline\n{PARAGRAPHS[3]}"]
+
+
 def test_paragraphs_in_wrappers_of_their_own_stay_together(spark):
     wrapped = "".join(f"<div><p>{text}</p></div>" for text in PARAGRAPHS)
     assert extracted(spark, [f"<div>{MENU}</div><div>{wrapped}</div>"]) == ["\n".join(PARAGRAPHS)]

@@ -1,5 +1,6 @@
 """Memberships follow the words, and the fitted rates reach the targets as well as any can."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, ordinary_rows, prose, with_clashing_columns
 
 # A word or two from each of two languages leave real doubt.
-BLENDS = [(n, f"{prose(n, 1 + n % 2)} {prose(n, 1 + n % 3, 'bb')}", None) for n in range(1000, 1300)]
+BLENDS = [
+    (n, f"{prose(n, 1 + n % 2)} {prose(n, 1 + n % 3, 'bb')}", None) for n in range(1000, 1300)
+]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +60,7 @@ def test_unreachable_targets_are_approached_as_closely_as_by_a_dense_solver(spar
     for _ in range(20_000):
         best = np.clip(best + step * tokens @ (targets - best @ tokens), 0, 3)
     assert rates.min() == 0 and rates.max() == 3
-    assert np.linalg.norm(rates @ tokens - targets) < 1.001 * np.linalg.norm(best @ tokens - targets)
+    assert math.dist(rates @ tokens, targets) < 1.001 * math.dist(best @ tokens, targets)
 
 
 def test_odd_rows_are_repeated_whole_and_those_without_words_stay_once(spark, classifier):
