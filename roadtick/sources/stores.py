@@ -135,7 +135,7 @@ class ParquetTable:
         if dates and not any(part.within(dates) for part in commits.live_parts(seen)):
             return
 
-        # The new folder keeps merges from spanning this point, if it is there before the next write.
+        # The new folder keeps merges from spanning this point, if it precedes the next write.
         while True:
             folder = commits.folder_for_rewrite(self.spark, self.folder, seen, purpose, dates)
             folders.create(self.spark, self._own_folders.claim(folder))
