@@ -28,7 +28,7 @@ def sample_per_label(labelled: DataFrame, size: int, seed: int) -> DataFrame:
     than ``MAX_LABELS`` labels are refused, as they point to the wrong column.
     """
     labelled = labelled.select(F.col("label").cast("string"), "text").dropna()
-    counts = labelled.groupBy("label").count().take(MAX_LABELS + 1)
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct("text")).take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
     chances = F.map_from_arrays(
