@@ -2,7 +2,8 @@
 
 Hidden states emit the symbols of ``vocabulary``, and a shared symbol stands for each of its words
 in proportion to the word's count. The model thus covers every word of the corpus, while the part
-that tasks hold has a bounded size. The counts of rare words reach the texts through a join.
+that tasks hold has a bounded size. The counts of rare words reach the texts through a join,
+which has no hot keys because the frequent words are broadcast.
 """
 
 import math
@@ -76,18 +77,18 @@ def train_language_model(
     states: int = 8,
     iterations: int = 5,
     sequence_tokens: int = 512,
-    lexicon_words: int = 2**18,
+    lexicon_bytes: int = 6 * 2**20,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from every token of every ``text``, by ``iterations`` of Baum-Welch.
 
     For training, texts are cut into sequences of at most ``sequence_tokens``, which bounds a task's
-    memory. ``lexicon_words`` bounds the words whose counts are broadcast, and changes no count. A
+    memory. ``lexicon_bytes`` bounds the words whose counts are broadcast, and changes no count. A
     null text is empty and repeated rows count each time. Without rows, all endings are equally
     likely.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = count_words(docs, lexicon_words)
+    vocabulary = count_words(docs, lexicon_bytes)
     hmm = Hmm.guess(vocabulary.symbol_counts, states, seed)
     shape = (1 + states + len(vocabulary.symbol_counts), states)
 

@@ -29,7 +29,10 @@ _END = b"END"
 _ENDINGS = 509
 _MAX_SYMBOLS = 2**15
 _MIN_SYMBOL_COUNT = 8
-_MAX_LISTED_BYTES = 40
+
+# What a word takes in the lexicon beside its own bytes, and the largest share for any one word.
+_ENTRY_BYTES = 12
+_MAX_ENTRY_SHARE = 0.02
 
 
 class Encoded(NamedTuple):
@@ -75,15 +78,15 @@ class Vocabulary:
     symbol_counts: np.ndarray
 
 
-def count_words(docs: DataFrame, lexicon_words: int) -> Vocabulary:
-    """Count the tokens of every ``text``. The lexicon lists at most ``lexicon_words`` words."""
+def count_words(docs: DataFrame, lexicon_bytes: int) -> Vocabulary:
+    """Count the tokens of every ``text``. The lexicon takes at most ``lexicon_bytes``."""
     partial_counts = docs.select(utf8("text")).mapInArrow(
         _count_slices, "word binary, ending long, count long"
     )
     counts = partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
     counts = materialise(counts, "word-counts")
 
-    listed = _most_frequent(counts.where(F.length("word") <= _MAX_LISTED_BYTES), lexicon_words)
+    listed = _most_frequent(counts, lexicon_bytes)
     listed_counts = listed["count"].to_numpy()
     own_symbols = min(int((listed_counts >= _MIN_SYMBOL_COUNT).sum()), _MAX_SYMBOLS - _ENDINGS)
     lexicon = Lexicon(listed["word"].combine_chunks().cast(pa.binary()), listed_counts, own_symbols)
@@ -98,14 +101,16 @@ def count_words(docs: DataFrame, lexicon_words: int) -> Vocabulary:
     return Vocabulary(counts.drop("ending"), tokens, distinct, lexicon, np.append(own, shared))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
-    """The words above the lowest count that leaves no more than ``most``, most frequent first.
+def _most_frequent(counts: DataFrame, room: int) -> pa.Table:
+    """The words above the lowest count with which they fit in ``room``, most frequent first.
 
     N tokens have fewer than sqrt(2N) different counts, so this needs no sort of all words.
     """
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("words"))
-    spectrum = spectrum.orderBy(F.desc("count")).limit(most + 1).toArrow()
-    is_too_many = np.cumsum(spectrum["words"].to_numpy()) > most
+    size = F.length("word") + _ENTRY_BYTES
+    counts = counts.where(size <= _MAX_ENTRY_SHARE * room)
+    spectrum = counts.groupBy("count").agg(F.sum(size).alias("size"))
+    spectrum = spectrum.orderBy(F.desc("count")).limit(room // _ENTRY_BYTES + 1).toArrow()
+    is_too_many = np.cumsum(spectrum["size"].to_numpy()) > room
     floor = int(spectrum["count"].to_numpy()[is_too_many].max(initial=0))
     listed = counts.where(F.col("count") > floor).toArrow()
     return listed.sort_by([("count", "descending"), ("word", "ascending")])

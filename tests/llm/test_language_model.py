@@ -29,7 +29,7 @@ def hmm() -> Hmm:
 def model(spark):
     """Its lexicon is so small that most words take the way of the rare ones."""
     docs = with_clashing_columns(documents(spark, TRAINING))
-    return train_language_model(docs, states=4, lexicon_words=100)
+    return train_language_model(docs, states=4, lexicon_bytes=1600)
 
 
 def all_paths(hmm: Hmm, sequence: list[int]) -> dict[tuple, float]:
