@@ -123,9 +123,10 @@ def train_toxicity_model(
         shares = examples.repartitionById(learners, F.pmod(order, F.lit(learners)).cast("int"))
         shares = shares.sortWithinPartitions(order).persist()
         for epoch in range(epochs):
-            start = docs.sparkSession.sparkContext.broadcast(state)
-            learn = partial(_learn_share, start=start, ftrl=ftrl, seed=(abs(seed), epoch))
-            state = state + sum_over_tasks(shares, learn, state.shape).astype(np.float32) / learners
+            tracked = np.flatnonzero(state[:, 1])
+            start = docs.sparkSession.sparkContext.broadcast((tracked, state[tracked]))
+            learn = partial(_learn_share, start, ftrl, ftrl.l1 / epochs, (abs(seed), epoch))
+            state += sum_over_tasks(shares, learn, state.shape).astype(np.float32) / learners
             start.destroy()
         shares.unpersist()
 
@@ -135,10 +136,21 @@ def train_toxicity_model(
 
 
 def _learn_share(
-    batches: Iterator[pa.RecordBatch], start: Broadcast, ftrl: Ftrl, seed: tuple[int, int]
+    start: Broadcast,
+    ftrl: Ftrl,
+    negligible: float,
+    seed: tuple[int, int],
+    batches: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """How one pass over these examples changes the state."""
-    splitter, random, state = WordSplitter(), np.random.default_rng(seed), start.value.copy()
+    """How one pass over these examples changes the state of the features tracked at its ``start``.
+
+    Another feature is reported only if its pull is not ``negligible``, which is to say that it
+    would reach the L1 penalty at this pace. That leaves out nearly all of them.
+    """
+    tracked, before = start.value
+    state = np.zeros((_FEATURES + 1, 2), np.float32)
+    state[tracked] = before
+    splitter, random = WordSplitter(), np.random.default_rng(seed)
     for batch in batches:
         for part in slices(batch["text"]):
             texts, labels = batch["text"][part].to_pylist(), batch["toxic"][part].to_pylist()
@@ -148,7 +160,12 @@ def _learn_share(
                 if is_toxic:
                     shown = shown[random.random(len(shown)) >= _DROPOUT]
                 ftrl.learn(state, np.append(shown, _INTERCEPT), is_toxic)
-    return np.subtract(state, start.value, out=state)
+
+    is_reported = np.abs(state[:, 0]) >= negligible
+    is_reported[tracked] = is_reported[_INTERCEPT] = True
+    state[tracked] -= before
+    state[~is_reported] = 0
+    return state
 
 
 def _distinct_features(words: Words, only: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
