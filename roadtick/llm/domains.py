@@ -12,6 +12,7 @@ from roadtick.llm.rows import identity, sample_per_label
 from roadtick.toolkit.joins import broadcast_if_small
 from roadtick.workspace import Scratch, materialise
 
+_KEY = ("doc_id", "text_hash")
 _FEATURES = 2**16
 
 # Each domain's word frequencies are blended with this share of the mean over all domains.
@@ -36,9 +37,9 @@ class DomainClassifier:
         equally likely for a text that is null, empty or all unknown words. Words are far from
         independent, so their evidence is divided by the root of their number.
         """
-        words = docs.select(
-            identity(docs).alias("key"), F.posexplode_outer(_words()).alias("place", "word")
-        )
+        # Beside the generator, the text would be hashed again for each of its words.
+        keyed = docs.select(identity(docs).alias("key"), "text").select("key.*", "text")
+        words = keyed.select(*_KEY, F.posexplode_outer(_words()).alias("place", "word"))
         narrow_rows = _FEATURES * len(self.domains) // _NUMBERS_PER_NARROW_ROW
         weights = broadcast_if_small(self.weights, narrow_rows)
         weighted = words.withColumn("feature", _feature()).join(weights, "feature", "left")
@@ -50,7 +51,8 @@ class DomainClassifier:
             F.coalesce(F.sum(F.col("log_likelihoods")[number]), F.lit(0.0)) / scale
             for number in range(len(self.domains))
         ]
-        scored = weighted.groupBy("key").agg(
+        scored = weighted.groupBy(*_KEY).agg(
+            F.struct(*_KEY).alias("key"),
             repeats.alias("repeats"),
             n_tokens.alias("n_tokens"),
             F.array(*evidence).cast("array<double>").alias("evidence"),
