@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadtick.graphs.components import edges_between_roots, nearby_roots, rename
 from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.ranking import with_place
+from roadtick.toolkit.tasks import in_heavy_groups
 from roadtick.workspace import Scratch, materialise, new_folder, write_and_scan
 
 # Plain Python walks this many edges in about the time that Spark needs to start a step.
@@ -108,12 +109,9 @@ class Rounds:
         edges = join_lookup(self._blocks, rows.select(*task).distinct(), "block")
         # Both sides stem from ``rows``; only fresh aliases let Spark tell their columns apart.
         edges = edges.select(*(F.col(name).alias(name) for name in edges.columns))
-
-        # Spark would merge these few bytes of much work into one task, unless given a number.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows, edges = (side.repartition(tasks, *task).groupBy(*task) for side in (rows, edges))
+        paired = in_heavy_groups(rows, *task).cogroup(in_heavy_groups(edges, *task))
+        results = paired.applyInPandas(work, self._schema)
         self.count += 1
-        results = rows.cogroup(edges).applyInPandas(work, self._schema)
         return write_and_scan(results, f"{self._folder}/round={self.count}")
 
     def results(self) -> DataFrame:

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.tasks import runs_in_tasks
 from roadtick.workspace import Scratch, materialise
 
 EDGES_PER_CHUNK = 1_000_000

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.graphs.blocks import Rounds, each_exit, exits_of, nodes_of, split_into_blocks
-from roadtick.session import runs_in_tasks
 from roadtick.toolkit.ranking import with_share
+from roadtick.toolkit.tasks import runs_in_tasks
 from roadtick.workspace import materialise
 
 # The work in a block is vectorised, so a block can be large.

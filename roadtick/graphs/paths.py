@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.graphs.blocks import EDGES_PER_BLOCK, Rounds, each_exit, exits_of, split_into_blocks
-from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
-from roadtick.workspace import materialise
+from roadtick.toolkit.tasks import runs_in_tasks
+from roadtick.workspace import Scratch
 
 SEARCHES_PER_TASK = 512
 
@@ -58,26 +58,17 @@ def search(blocks: DataFrame, seeds: DataFrame, goals: DataFrame | None = None)
         F.array().cast("array<string>").alias("route"),
     )
     offers = join_lookup(starts, exits_of(blocks), "node").withColumn("block", each_exit())
-    sites = []
-    if goals is not None:
-        entrances = blocks.select(F.col("dst").alias("node"), "block").distinct()
-        sited = join_lookup(goals.select("search", "node"), entrances, "node")
-        sites.append(materialise(sited.withColumn("role", F.lit("goal")), "goals"))
-
-    labels, context = starts, sites
-    while not (offers := _limited(offers, goals, labels)).isEmpty():
-        rows = offers.withColumn("role", F.lit("offer"))
-        for others in context:
-            concerned = others.join(offers, ["search", "block"], "left_semi")
-            rows = rows.unionByName(concerned, allowMissingColumns=True)
-        shard = F.floor(F.col("search") / SEARCHES_PER_TASK)
-        improved = rounds.run(rows.withColumn("shard", shard), work)
-
-        offers = improved.withColumnRenamed("block", "found_in").withColumn("block", each_exit())
-        offers = offers.where("block != found_in").drop("found_in")
-        so_far = rounds.results()
-        labels = so_far.select(*starts.columns).union(starts)
-        context = [*sites, so_far.drop("route", "round").withColumn("role", F.lit("known"))]
+    with Scratch(blocks.sparkSession) as scratch:
+        sites = [] if goals is None else [scratch.materialise(_sited(goals, blocks), "goals")]
+        labels, context = starts, sites
+        while not (offers := _limited(offers, goals, labels, scratch)).isEmpty():
+            improved = rounds.run(_task_rows(offers, context), work)
+            offers = improved.withColumnRenamed("block", "origin").withColumn("block", each_exit())
+            offers = offers.where("block != origin").drop("origin")
+
+            so_far = rounds.results()
+            labels = so_far.select(*starts.columns).union(starts)
+            context = [*sites, so_far.drop("route", "round").withColumn("role", F.lit("known"))]
 
     best = F.min(F.struct("distance", "seed", "route")).alias("best")
     return labels.groupBy("search", "node").agg(best).select("search", "node", "best.*")
@@ -114,7 +105,25 @@ def marked(mark: Column, node: Column | str) -> Column:
     return F.concat(mark, node)
 
 
-def _limited(offers: DataFrame, goals: DataFrame | None, labels: DataFrame) -> DataFrame:
+def _sited(goals: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each goal in every ``block`` that has an edge to it."""
+    entrances = blocks.select(F.col("dst").alias("node"), "block").distinct()
+    sited = join_lookup(goals.select("search", "node"), entrances, "node")
+    return sited.withColumn("role", F.lit("goal"))
+
+
+def _task_rows(offers: DataFrame, context: list[DataFrame]) -> DataFrame:
+    """The offers, and the rows of ``context`` that share a search and block with one."""
+    rows = offers.withColumn("role", F.lit("offer"))
+    for others in context:
+        concerned = others.join(offers, ["search", "block"], "left_semi")
+        rows = rows.unionByName(concerned, allowMissingColumns=True)
+    return rows.withColumn("shard", F.floor(F.col("search") / SEARCHES_PER_TASK))
+
+
+def _limited(
+    offers: DataFrame, goals: DataFrame | None, labels: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The offers that can still help, with their search's ``limit`` and its number of ``goals``."""
     if goals is None:
         return offers.withColumns({"limit": F.lit(math.inf), "goals": F.lit(-1)})
@@ -126,7 +135,8 @@ def _limited(offers: DataFrame, goals: DataFrame | None, labels: DataFrame) -> D
         .groupBy("search")
         .agg(F.max("bound").alias("limit"), F.count("*").alias("goals"))
     )
-    return materialise(join_lookup(offers, limits, "search").where("distance <= limit"), "offers")
+    helpful = join_lookup(offers, limits, "search").where("distance <= limit")
+    return scratch.materialise(helpful, "offers")
 
 
 @runs_in_tasks

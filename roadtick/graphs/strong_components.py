@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from roadtick.graphs.blocks import EDGES_PER_BLOCK, nodes_of, split_into_blocks
 from roadtick.graphs.components import connected_components, edges_between_roots, rename
 from roadtick.graphs.paths import FORWARD, both_ways, search
-from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.tasks import in_heavy_groups, runs_in_tasks
 from roadtick.workspace import Scratch, materialise
 
 
@@ -25,8 +25,7 @@ def strong_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK)
     """Each ``node`` with a ``root`` that it shares with the nodes it reaches and is reached by."""
     remaining = split_into_blocks(edges.select("src", "dst"), edges_per_block)
     owners = nodes_of(remaining).withColumn("root", F.col("node"))
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_block = remaining.repartition(tasks, "block").groupBy("block")
+    by_block = in_heavy_groups(remaining, "block")
     roots = connected_components(by_block.applyInPandas(_cycles_in_block, "src string, dst string"))
 
     with Scratch(edges.sparkSession) as scratch:

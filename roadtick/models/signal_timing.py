@@ -16,8 +16,8 @@ from roadtick.functions.clock import HOUR, window_number
 from roadtick.operators.events import TICK_SECONDS
 from roadtick.operators.moves import link_changes
 from roadtick.operators.signals import approaches, signal_plans
-from roadtick.session import runs_in_tasks
 from roadtick.toolkit.joins import join_lookup
+from roadtick.toolkit.tasks import in_heavy_groups, runs_in_tasks
 
 # A cycle can be seen if it lasts over two ticks, and fits this often into a span of traffic.
 _SHORTEST_CYCLE = 2 * TICK_SECONDS + 1
@@ -53,7 +53,7 @@ def estimate_cycles(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> Dat
     lags = lags.groupBy("node", "lag").agg(F.sum("pairs").alias("pairs"), F.sum("own").alias("own"))
 
     plans = signal_plans(nodes).select("node", F.col("cycle_seconds").alias("planned_cycle"))
-    by_signal = lags.join(plans, "node", "left").groupBy("node")
+    by_signal = in_heavy_groups(lags.join(plans, "node", "left"), "node")
     found = by_signal.applyInPandas(
         _judge_signal, "node string, crossings long, observed_cycle long, strength double"
     )
@@ -117,12 +117,12 @@ def _spectrum(lags: pd.DataFrame, planned: float) -> _Spectrum:
     # Platoons and rush hours raise the power over a broad band, so a cycle must stand out from the
     # frequencies around it. Independent crossings would give the power of their number.
     by_frequency = np.fft.rfft(np.bincount(lag, pairs), 2 * HOUR).real
-    around = (by_frequency[HOUR // cycle : 3 * HOUR // cycle + 1] for cycle in cycles)
-    ratio = power / np.array([max(np.median(band), crossings) for band in around])
+    bands = [(HOUR // cycle, 3 * HOUR // cycle + 1) for cycle in cycles.tolist()]
+    usual = {band: max(np.median(by_frequency[slice(*band)]), crossings) for band in set(bands)}
+    ratio = np.maximum(power / [usual[band] for band in bands], 1)
 
     # By chance, the ratio is a mean of about this many exponential variables.
     samples = float(crossings) ** 2 / pairs.sum()
-    ratio = np.maximum(ratio, 1)
     return _Spectrum(cycles, power, samples * (ratio - 1 - np.log(ratio)))
 
 
