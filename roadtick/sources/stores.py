@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
@@ -102,9 +102,8 @@ class ParquetTable:
                 break
             merged, size = [commit, *merged], size + own_size
         if len(merged) >= WRITES_PER_MERGE:
-            rows = self._resolve([part for commit in merged for part in commit.parts])
             folder = self._own_folders.claim(commits.folder_for_merge(self.spark, merged))
-            self._save(self._in_large_files(rows), folder)
+            self._merge([part for commit in merged for part in commit.parts], folder)
             self._has_superseded = True
 
     def vacuum(self) -> None:
@@ -158,6 +157,9 @@ class ParquetTable:
         """The rows that count among those in the live ``parts``."""
         return self._scan(parts)
 
+    def _merge(self, parts: list[Part], folder: str) -> None:
+        self._save(self._in_large_files(self._resolve(parts)), folder)
+
     def _commits(self, merged_too: bool = False) -> list[Commit]:
         return commits.list_commits(self.spark, self.folder, bool(self.time_column), merged_too)
 
@@ -199,14 +201,17 @@ class ParquetTable:
         self._own_folders.remove(folder)
         self._own_parents.remove_if_empty(commits.parent_of(folder))
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
+    def _save(self, rows: DataFrame, folder: str, order: Column | None = None) -> None:
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema]
+        rows = rows.select(*typed, F.lit(order).alias("_order"))
         if "event_date" in self._partitions:
             rows = rows.withColumn("event_date", F.to_date(self.time_column))
         if "event_hour" in self._partitions:
             rows = rows.withColumn("event_hour", window_number(self.time_column, HOUR))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").partitionBy(*self._partitions).parquet(folder)
+        if order is not None:
+            rows = rows.orderBy(*self._partitions, "_order")
+        writer = rows.drop("_order").write.mode("append").partitionBy(*self._partitions)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
 
 class AppendTable(ParquetTable):
@@ -219,16 +224,20 @@ class AppendTable(ParquetTable):
     def read_records(self, period: Period | None = None) -> DataFrame:
         """Like ``read``, with the ``record_id`` and ``stored_at`` that work on a history needs.
 
-        The id is a struct that sorts by order of storage. A rewrite stores its rows anew.
+        The id is a struct that sorts rows of one time by their order of storage, also after merges.
+        A rewrite stores its rows anew.
         """
-        place = F.struct("commit", F.xxhash64("_metadata.file_path"), "_metadata.row_index")
         rows = self._current_rows(self._commits(), _dates_of(period)).select(
-            place.alias("record_id"),
+            _place_in_storage().alias("record_id"),
             *self.schema.names,
             F.col("_metadata.file_modification_time").alias("stored_at"),
         )
         return rows.where(period.contains(self.time_column)) if period else rows
 
+    def _merge(self, parts: list[Part], folder: str) -> None:
+        time = [self.time_column] if self.time_column else []
+        self._save(self._scan(parts), folder, order=F.struct(*time, _place_in_storage()))
+
 
 class KeyedTable(ParquetTable):
     """A table with one row per key, in which null is a key value like any other.
@@ -303,6 +312,11 @@ class TrafficStore(NamedTuple):
         )
 
 
+def _place_in_storage() -> Column:
+    task = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("task")
+    return F.struct("commit", task, F.xxhash64("_metadata.file_path"), "_metadata.row_index")
+
+
 def _dates_of(period: Period | None) -> DateRange | None:
     if period is None:
         return None

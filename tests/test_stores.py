@@ -202,6 +202,16 @@ class TestMerging:
         reopened = KeyedTable(spark, folder, LINK_STATS, LINK_STATS_KEY)
         assert not reopened.upsert(stats(spark, (at(1), "A", 0, 0.0)), "batch-7")
 
+    def test_the_first_stored_copy_still_counts(self, spark, store, settings, monkeypatch):
+        settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+        monkeypatch.setattr(stores, "WRITES_PER_MERGE", 2)
+        for copies in (3, 40):
+            speeds = range(copies, 2 * copies)
+            store.history.append(events(spark, *(event(speed=float(speed)) for speed in speeds)))
+        store.history.tidy()
+        assert all("merge" in file for file in store.history.read().inputFiles())
+        assert rows_of(select_fixes(store.history.read_records()).select("speed")) == [(3.0,)]
+
     def test_a_large_merge_is_left_alone(self, spark, store, monkeypatch):
         monkeypatch.setattr(stores, "_SMALL_MERGE_BYTES", 0)
         monkeypatch.setattr(stores, "WRITES_PER_MERGE", 2)
