@@ -14,6 +14,8 @@ from roadtick.operators.roads import on_roads
 from roadtick.toolkit.joins import join_salted
 from roadtick.workspace import materialise
 
+_LEAP_RATIO = 1.5
+
 
 def impute_speeds(history: DataFrame, links: DataFrame, train_before: datetime) -> DataFrame:
     """An ``estimated_speed`` for each located record without a usable speed.
@@ -74,15 +76,21 @@ def _move_speed(start: str, end: str) -> Column:
 
 
 def _features() -> list[Column]:
-    """Separate weights for each combination of known moves, and for the slower of two."""
-    arriving, leaving = F.col("arriving"), F.col("leaving")
-    blind = arriving.isNull() & leaving.isNull()
+    """Separate weights for each combination of known moves.
+
+    A move far above free flow has weights of its own, so training decides whether such moves are
+    real or only jumps in the reported position.
+    """
+    arriving, leaving, free_flow = F.col("arriving"), F.col("leaving"), F.col("free_flow_speed")
+    moved = F.coalesce(arriving, leaving)
+    is_leap = moved > _LEAP_RATIO * free_flow
     features = [
         arriving,
         leaving - arriving,
-        F.abs(leaving - arriving),
         F.when(arriving.isNull(), leaving),
-        F.when(blind, F.col("free_flow_speed")),
-        blind.cast("int"),
+        F.when(is_leap, moved),
+        F.when(is_leap, F.least(arriving, leaving, free_flow)),
+        F.when(moved.isNull(), free_flow),
+        moved.isNull().cast("int"),
     ]
     return [F.coalesce(feature, F.lit(0.0)) for feature in features]

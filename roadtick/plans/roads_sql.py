@@ -121,7 +121,7 @@ loads AS (
 plans AS (
     SELECT node, (generate_subscripts(green_seconds, 1) - 1)::INTEGER AS phase,
         unnest(green_seconds) AS planned_green
-    FROM road_nodes WHERE len(list_filter(green_seconds, g -> g IS NULL OR g <= 0)) = 0
+    FROM road_nodes WHERE len(list_filter(green_seconds, lambda g: g IS NULL OR g <= 0)) = 0
 ),
 phases AS (
     SELECT node, phase, planned_green, coalesce(max(load), 0) AS critical_load
