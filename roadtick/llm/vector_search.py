@@ -16,9 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from roadtick.toolkit.tasks import in_heavy_groups
 from roadtick.workspace import materialise
 
 _CELLS = 128
@@ -60,25 +61,24 @@ class ApproximationFile:
         ``queries`` has ``vec_id`` and ``vector``. The entry with a query's own id is no candidate,
         ties go to the smaller id, and there are fewer rows if there are fewer candidates. Missing
         components of a shorter vector are 0. Repeated entries are ranked one after another; of
-        queries that share an id, that with the least vector is answered. A task holds about
-        ``page_values`` components of entries and ``block_values`` of queries.
+        queries that share an id, that with the least vector is answered, and one with a null is
+        not. A task holds about ``page_values`` numbers of entries and ``block_values`` of queries.
         """
         edges, width = self.edges, len(self.edges)
+        queries = queries.select("vec_id", F.slice("vector", 1, width).alias("vector")).dropna()
         queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
         queries = materialise(queries, "search-queries")
         pages = max(math.ceil(self.size * width / page_values), 1)
         blocks = max(math.ceil(queries.count() * width / block_values), 1)
 
-        def tiled(rows: DataFrame, **parts: Column) -> DataFrame:
+        def tiled(rows: DataFrame, **parts: Column) -> GroupedData:
             rows = rows.select("*", *(part.alias(name) for name, part in parts.items()))
-            tile = (F.col("page") * blocks + F.col("block")).cast("long")
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return rows.withColumn("tile", tile).repartition(min(pages * blocks, tasks), "tile")
+            tile = F.col("page") * blocks + F.col("block")
+            return in_heavy_groups(rows.withColumn("tile", tile), "tile")
 
         entries = tiled(self.entries, page=_one_of(pages, "entry"), block=_each_of(blocks))
         asked = tiled(queries, page=_each_of(pages), block=_one_of(blocks, "vec_id"))
-        found = entries.groupBy("tile").cogroup(asked.groupBy("tile"))
-        found = found.applyInArrow(
+        found = entries.cogroup(asked).applyInArrow(
             lambda page, block: _search_page(page, block, edges, k),
             "query_id long, vec_id long, score long",
         )

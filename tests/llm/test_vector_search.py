@@ -52,6 +52,13 @@ def test_odd_vectors(spark, k):
     assert_same_rows(found, brute_force(usable, set(range(1, 8)), k))
 
 
+def test_outside_queries_may_be_longer_or_null(spark):
+    vectors = "vec_id long, vector array<long>"
+    index = build_approximation_file(frame(spark, vectors, [(1, [1, 2]), (2, [3, 0])]))
+    queries = frame(spark, vectors, [(9, [1, 5, 100]), (8, None), (None, [1, 1])])
+    assert rows_of(index.search(queries, 1)) == [(9, 1, 1, 11)]
+
+
 def test_no_vectors_one_vector_and_no_queries_give_no_rows(spark):
     assert search(spark, [], {0}, 5).isEmpty()
     assert search(spark, [(0, [1.0])], {0}, 5).isEmpty()
