@@ -1,4 +1,4 @@
-"""Cutting a graph into blocks of neighbouring edges, and working on them in rounds.
+"""Cutting a graph into blocks of neighbouring edges, and working on them in steps.
 
 Road networks are thousands of links across, so algorithms that advance one link per Spark job take
 far too long. With blocks, a task advances as far as its edges reach, and Spark only carries what
@@ -89,13 +89,13 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-class Rounds:
-    """Work on ``blocks`` in rounds. Each round writes only its own results, of one ``schema``."""
+class Supersteps:
+    """Work on ``blocks`` in steps. Each step writes only its own results, of one ``schema``."""
 
     def __init__(self, blocks: DataFrame, schema: str):
         self._blocks = blocks
         self._schema = schema
-        self._folder = new_folder(blocks.sparkSession, "rounds")
+        self._folder = new_folder(blocks.sparkSession, "steps")
         self.count = 0
 
     def run(
@@ -112,9 +112,9 @@ class Rounds:
         paired = in_heavy_groups(rows, *task).cogroup(in_heavy_groups(edges, *task))
         results = paired.applyInPandas(work, self._schema)
         self.count += 1
-        return write_and_scan(results, f"{self._folder}/round={self.count}")
+        return write_and_scan(results, f"{self._folder}/step={self.count}")
 
     def results(self) -> DataFrame:
-        """The results of all rounds so far, each with its ``round`` from 1."""
-        reader = self._blocks.sparkSession.read.schema(f"{self._schema}, round int")
+        """The results of all steps so far, each with its ``step`` from 1."""
+        reader = self._blocks.sparkSession.read.schema(f"{self._schema}, step int")
         return reader.parquet(self._folder)

@@ -4,9 +4,9 @@ Every node starts with one unit of mass and passes on a damped share of all that
 node has received in total is proportional to its PageRank, even with nodes that no edge leaves. If
 no node has more than a fraction ``e`` of a unit left to pass on, every total is within ``e`` of its
 limit, which gives a stopping rule with a guaranteed relative error. Mass moves freely inside a
-block, so a round is needed only for each border that it crosses.
+block, so a step is needed only for each border that it crosses.
 
-Mass that circles between blocks fades slowly. But the rule also holds for any blend of the rounds'
+Mass that circles between blocks fades slowly. But the rule also holds for any blend of the steps'
 totals, and in the right blend such mass cancels out (reduced-rank extrapolation).
 """
 
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import Rounds, each_exit, exits_of, nodes_of, split_into_blocks
+from roadtick.graphs.blocks import Supersteps, each_exit, exits_of, nodes_of, split_into_blocks
 from roadtick.toolkit.ranking import with_share
 from roadtick.toolkit.tasks import runs_in_tasks
 from roadtick.workspace import materialise
@@ -26,8 +26,8 @@ from roadtick.workspace import materialise
 # The work in a block is vectorised, so a block can be large.
 EDGES_PER_BLOCK = 500_000
 
-_ROUNDS_PER_TEST = 4
-_BLENDED_ROUNDS = 12
+_STEPS_PER_TEST = 4
+_BLENDED_STEPS = 12
 _RIDGE = 1e-14
 
 
@@ -41,7 +41,7 @@ def pagerank(
     shares = with_share(edges, "weight", ["src"], among=edges)
     shares = shares.select("src", "dst", (damping * F.col("share")).alias("share"))
     blocks = split_into_blocks(shares, edges_per_block)
-    rounds = Rounds(
+    steps = Supersteps(
         blocks, "node string, received double, unsent double, first_exit long, last_exit long"
     )
 
@@ -49,38 +49,38 @@ def pagerank(
     waiting = exits_of(blocks).withColumn("unsent", F.lit(1.0))
     most_unsent = math.inf
     while most_unsent > tolerance / 2:
-        for _ in range(_ROUNDS_PER_TEST):
+        for _ in range(_STEPS_PER_TEST):
             sent = waiting.select("node", "unsent", each_exit().alias("block"))
-            moved = rounds.run(sent.withColumn("shard", F.lit(0)), spread)
+            moved = steps.run(sent.withColumn("shard", F.lit(0)), spread)
             waiting = moved.where("unsent > 0")
-        blend, most_unsent = _best_blend(rounds)
+        blend, most_unsent = _best_blend(steps)
 
-    # The totals after a round include what was received in all rounds before it.
-    factor = F.get(F.lit(np.cumsum(blend[::-1])[::-1].tolist()), F.col("round") - 1)
+    # The totals after a step include what was received in all steps before it.
+    factor = F.get(F.lit(np.cumsum(blend[::-1])[::-1].tolist()), F.col("step") - 1)
     own_units = nodes_of(blocks).withColumn("received", F.lit(1.0))
-    received = own_units.union(rounds.results().select("node", F.col("received") * factor))
+    received = own_units.union(steps.results().select("node", F.col("received") * factor))
     totals = materialise(received.groupBy("node").agg(F.sum("received").alias("mass")), "masses")
     all_mass = totals.agg(F.sum("mass")).scalar()
     return totals.select("node", (F.col("mass") / all_mass).alias("score"))
 
 
-def _best_blend(rounds: Rounds) -> tuple[np.ndarray, float]:
-    """Factors for the rounds that sum to 1 and make their unsent masses cancel as far as possible.
+def _best_blend(steps: Supersteps) -> tuple[np.ndarray, float]:
+    """Factors for the steps that sum to 1 and make their unsent masses cancel as far as possible.
 
     Also returns the most that any node then has left, in either direction.
     """
-    recent = range(max(rounds.count - _BLENDED_ROUNDS, 0) + 1, rounds.count + 1)
+    recent = range(max(steps.count - _BLENDED_STEPS, 0) + 1, steps.count + 1)
     names = [f"after_{number}" for number in recent]
     unsent = (
-        rounds.results()
-        .where((F.col("round") >= recent[0]) & (F.col("unsent") > 0))
+        steps.results()
+        .where((F.col("step") >= recent[0]) & (F.col("unsent") > 0))
         .groupBy("node")
-        .agg(*(F.expr(f"sum(if(round = {n}, unsent, 0)) AS after_{n}") for n in recent))
+        .agg(*(F.expr(f"sum(if(step = {n}, unsent, 0)) AS after_{n}") for n in recent))
     )
     products = ", ".join(f"zeroifnull(sum({a} * {b}))" for a in names for b in names)
     gram = np.reshape(unsent.selectExpr(f"array({products})").first()[0], (len(names), -1))
 
-    blend, sizes = np.zeros(rounds.count), np.sqrt(gram.diagonal())
+    blend, sizes = np.zeros(steps.count), np.sqrt(gram.diagonal())
     if not sizes[-1]:
         return np.append(blend[1:], 1), 0.0
     cosines = gram / np.outer(sizes, sizes) + _RIDGE * np.eye(len(names))

@@ -1,7 +1,7 @@
 """Shortest-path searches over edges with text nodes and a ``weight`` that is not negative.
 
 A task runs Dijkstra's algorithm on one block from the labels that are offered to it. Those that
-it improves at the block's border are offered to the blocks beyond in the next round.
+it improves at the block's border are offered to the blocks beyond in the next step.
 """
 
 import heapq
@@ -14,7 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.graphs.blocks import EDGES_PER_BLOCK, Rounds, each_exit, exits_of, split_into_blocks
+from roadtick.graphs.blocks import (
+    EDGES_PER_BLOCK,
+    Supersteps,
+    each_exit,
+    exits_of,
+    split_into_blocks,
+)
 from roadtick.toolkit.joins import join_lookup
 from roadtick.toolkit.tasks import runs_in_tasks
 from roadtick.workspace import Scratch
@@ -48,7 +54,7 @@ def search(blocks: DataFrame, seeds: DataFrame, goals: DataFrame | None = None)
     those and at the borders of blocks. It also reports the nodes with a true ``is_landmark`` on
     their incoming edges, if it meets them before it stops.
     """
-    rounds = Rounds(blocks, ", ".join(f"{name} {kind}" for name, kind in _LABEL.items()))
+    steps = Supersteps(blocks, ", ".join(f"{name} {kind}" for name, kind in _LABEL.items()))
     work = partial(_search_block, keep_all=goals is None)
     starts = seeds.select(
         F.col("search").cast("long"),
@@ -62,13 +68,13 @@ def search(blocks: DataFrame, seeds: DataFrame, goals: DataFrame | None = None)
         sites = [] if goals is None else [scratch.materialise(_sited(goals, blocks), "goals")]
         labels, context = starts, sites
         while not (offers := _limited(offers, goals, labels, scratch)).isEmpty():
-            improved = rounds.run(_task_rows(offers, context), work)
+            improved = steps.run(_task_rows(offers, context), work)
             offers = improved.withColumnRenamed("block", "origin").withColumn("block", each_exit())
             offers = offers.where("block != origin").drop("origin")
 
-            so_far = rounds.results()
+            so_far = steps.results()
             labels = so_far.select(*starts.columns).union(starts)
-            context = [*sites, so_far.drop("route", "round").withColumn("role", F.lit("known"))]
+            context = [*sites, so_far.drop("route", "step").withColumn("role", F.lit("known"))]
 
     best = F.min(F.struct("distance", "seed", "route")).alias("best")
     return labels.groupBy("search", "node").agg(best).select("search", "node", "best.*")

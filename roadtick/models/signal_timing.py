@@ -55,7 +55,7 @@ def estimate_cycles(fixes: DataFrame, links: DataFrame, nodes: DataFrame) -> Dat
     plans = signal_plans(nodes).select("node", F.col("cycle_seconds").alias("planned_cycle"))
     by_signal = in_heavy_groups(lags.join(plans, "node", "left"), "node")
     found = by_signal.applyInPandas(
-        _judge_signal, "node string, crossings long, observed_cycle long, strength double"
+        _estimate_signal, "node string, crossings long, observed_cycle long, strength double"
     )
     signals = exits.select("node").distinct().join(plans, "node", "full")
     return signals.join(found, "node", "left").select(
@@ -96,7 +96,7 @@ class _Spectrum(NamedTuple):
         return self.cycles[best], self.evidence[best]
 
 
-def _judge_signal(lags: pd.DataFrame) -> pd.DataFrame:
+def _estimate_signal(lags: pd.DataFrame) -> pd.DataFrame:
     crossings, pairs = lags["own"].sum(), lags["pairs"].sum()
     planned = lags["planned_cycle"].iloc[0]
     spectrum = _spectrum(lags, planned)

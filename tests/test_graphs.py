@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roadtick.graphs.blocks import Rounds, split_into_blocks
+from roadtick.graphs.blocks import Supersteps, split_into_blocks
 from roadtick.graphs.components import connected_components
 from roadtick.graphs.pagerank import pagerank
 from roadtick.graphs.pairs import paths_between
@@ -74,20 +74,20 @@ def assert_is_path(route: list[str], roads: dict, source: str, target: str, leng
 
 
 @pytest.fixture
-def rounds(monkeypatch) -> list:
-    """The input and the results of every round of block work during the test."""
-    seen, run = [], Rounds.run
+def steps(monkeypatch) -> list:
+    """The input and the results of every step of block work during the test."""
+    seen, run = [], Supersteps.run
 
     def run_and_record(self, rows, work):
         seen.append((rows, run(self, rows, work)))
         return seen[-1][1]
 
-    monkeypatch.setattr(Rounds, "run", run_and_record)
+    monkeypatch.setattr(Supersteps, "run", run_and_record)
     return seen
 
 
-def blocks_in(rounds: list) -> set:
-    return {block for rows, _ in rounds[:3] for block in rows_of(rows.select("block").distinct())}
+def blocks_in(steps: list) -> set:
+    return {block for rows, _ in steps[:3] for block in rows_of(rows.select("block").distinct())}
 
 
 def test_blocks_are_bounded_even_around_a_hub(spark):
@@ -105,13 +105,13 @@ def test_distances_from_one_node(spark, edges_per_block):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("scrambled", "most_rounds"), [(False, 8), (True, 30)])
-def test_a_long_chain_takes_few_rounds_whatever_its_names(spark, rounds, scrambled, most_rounds):
+@pytest.mark.parametrize(("scrambled", "most_steps"), [(False, 8), (True, 30)])
+def test_a_long_chain_takes_few_steps_whatever_its_names(spark, steps, scrambled, most_steps):
     names = [f"{zlib.crc32(b'node %d' % n) if scrambled else n:010}" for n in range(3001)]
     chain = frame(spark, WEIGHTED, [(src, dst, 2.0) for src, dst in zip(names, names[1:])])
     found = distances_from(chain, names[0]).drop("via")
     assert_same_rows(found, [(name, 2.0 * n) for n, name in enumerate(names)])
-    assert len(rounds) <= most_rounds and len(blocks_in(rounds)) > 1
+    assert len(steps) <= most_steps and len(blocks_in(steps)) > 1
 
 
 def test_paths_between_pairs_through_hubs_and_blocks(spark):
@@ -132,15 +132,15 @@ def test_paths_between_pairs_through_hubs_and_blocks(spark):
         assert_is_path(route, roads, source, target, distance)
 
 
-def test_a_shared_destination_is_searched_once(spark, rounds):
+def test_a_shared_destination_is_searched_once(spark, steps):
     cells = {(x, y): f"{x:02}-{y:02}" for x in range(40) for y in range(40)}
-    steps = ((0, 1), (1, 0), (0, -1), (-1, 0))
-    sides = [((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in steps]
+    moves = ((0, 1), (1, 0), (0, -1), (-1, 0))
+    sides = [((x, y), (x + dx, y + dy)) for x, y in cells for dx, dy in moves]
     grid = frame(spark, WEIGHTED, [(cells[a], cells[b], 1.0) for a, b in sides if b in cells])
     pairs = frame(spark, PAIRS, [(name, "00-00", 100.0) for name in cells.values()])
     expected = [(name, "00-00", x + y) for (x, y), name in cells.items()]
     assert_same_rows(paths_between(grid, pairs).drop("route"), expected)
-    assert sum(labels.count() for _, labels in rounds) < 2 * len(cells)
+    assert sum(labels.count() for _, labels in steps) < 2 * len(cells)
 
 
 @pytest.mark.parametrize("edges_per_chunk", [20, 10_000])
@@ -175,19 +175,19 @@ def test_pagerank_is_within_its_tolerance(spark, edges_per_block):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_link_importance(spark, request, rounds, tables):
+def test_link_importance(spark, request, steps, tables):
     data_dir = request.getfixturevalue(tables)
     scores = dict(rows_of(network.link_importance(spark, data_dir)))
     expected = exact_pagerank(sql_rows(data_dir, network_sql.LINK_CHANGE_COUNTS))
     assert scores == pytest.approx(expected, rel=1e-4)
     assert sum(scores.values()) == pytest.approx(1)
-    assert len(blocks_in(rounds)) > 1
+    assert len(blocks_in(steps)) > 1
 
 
 @pytest.mark.parametrize(
     ("tables", "target"), [("awkward_dir", "CORE"), ("awkward_dir", "?"), ("sample_dir", "CORE")]
 )
-def test_quickest_times_and_first_roads(spark, request, rounds, tables, target):
+def test_quickest_times_and_first_roads(spark, request, steps, tables, target):
     data_dir = request.getfixturevalue(tables)
     roads = {link: road for link, *road in sql_rows(data_dir, network_sql.ROAD_TIMES)}
     exact = all_distances(list(roads.values()))
@@ -201,7 +201,7 @@ def test_quickest_times_and_first_roads(spark, request, rounds, tables, target):
             start, end, road_seconds = roads[next_link]
             assert start == node
             assert road_seconds + exact[end, target] == pytest.approx(seconds)
-    assert target not in nodes or len(blocks_in(rounds)) > 1
+    assert target not in nodes or len(blocks_in(steps)) > 1
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
