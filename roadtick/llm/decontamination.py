@@ -99,7 +99,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         texts = docs.select(identity(docs).alias("doc"), utf8("text"))
         candidates = _windows(texts, sorted(widths), _bloom_filter(wanted, count))
         matches = candidates.join(broadcast_if_small(wanted, count), ["window", "is_literal"])
-        return materialise(_judge(_consistent_alignments(matches, rule), rule), "leaks")
+        return materialise(_best_readings(_consistent_alignments(matches, rule), rule), "leaks")
 
 
 def _windows(
@@ -184,7 +184,7 @@ def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
     return alignments.where(one_to_one >= rule.min_consistency * swaps)
 
 
-def _judge(alignments: DataFrame, rule: LeakRule) -> DataFrame:
+def _best_readings(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     """Add up each reading's alignments of an item, and keep the better reading if it is enough."""
     changed = F.when(F.col("old") != F.col("new"), F.col("place"))
     readings = (

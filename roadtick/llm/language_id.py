@@ -101,15 +101,16 @@ def train_language_identifier(
     labelled: DataFrame,
     texts_per_language: int = 1000,
     windows_per_text: int = 8,
-    units: int = 8,
-    steps: int = 400,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of rows that have a language and a letter.
 
     The network is fitted on a bounded sample: at most ``texts_per_language`` distinct texts of each
-    language, and ``windows_per_text`` windows from anywhere in each. Allow about two ``units`` and
-    a hundred ``steps`` for each language; the time to read a text grows with the units.
+    language, and ``windows_per_text`` windows from anywhere in each. By default it has two
+    ``units`` and trains a hundred ``steps`` for each language, counting at least four. The time to
+    read a text grows with the units.
     """
     usable = labelled.where(has_letter("text")).select(F.col("lang").alias("label"), "text")
     draws = sample_per_label(usable, texts_per_language, seed).select(
@@ -125,7 +126,8 @@ def train_language_identifier(
 
     windows, owners = _windows([bytes(window) for _, window in sample])
     languages, labels = np.unique([label for label, _ in sample], return_inverse=True)
-    network = gru.train(windows, labels[owners], units, steps, seed)
+    demand = max(len(languages), 4)
+    network = gru.train(windows, labels[owners], units or 2 * demand, steps or 100 * demand, seed)
     return LanguageIdentifier(tuple(languages.tolist()), network)
 
 

@@ -5,7 +5,7 @@ hold long, punctuated text (Wu et al., "Web News Extraction via Path Ratios", 20
 length and punctuation ratios are fused into one score. Smoothing lends the best scores to paths
 close to them, which keeps an article's headings, lists and tables, and a threshold then selects the
 paths whose blocks are returned. What a path's own steps say, such as ``nav`` or ``comments``,
-weighs on its score. Each page is judged on its own, so nothing is shuffled.
+weighs on its score. Each page is read on its own, so nothing is shuffled.
 """
 
 import heapq
