@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or are not at least half in one learned language.
 
     The languages are learned from the rows that state a ``lang``. If none does, there is nothing
-    to judge by and every text with a letter stays.
+    to compare with and every text with a letter stays.
     """
     model = train_language_identifier(docs)
     if not model.languages:
