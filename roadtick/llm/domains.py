@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.llm.rows import identity, sample_per_label
+from roadtick.llm.rows import sample_per_label
 from roadtick.toolkit.joins import broadcast_if_small
 from roadtick.workspace import Scratch, materialise
 
-_KEY = ("doc_id", "text_hash")
 _FEATURES = 2**16
 
 # Each domain's word frequencies are blended with this share of the mean over all domains.
@@ -29,17 +28,19 @@ class DomainClassifier:
     domains: tuple[str, ...]
     weights: DataFrame
 
-    def memberships(self, docs: DataFrame) -> DataFrame:
-        """For each distinct document: ``key``, ``repeats``, ``n_tokens`` and ``posterior``.
+    def memberships(self, texts: DataFrame) -> DataFrame:
+        """For rows of a struct ``key`` and its ``text``: ``repeats``, ``n_tokens``, ``posterior``.
 
-        ``key`` is its ``rows.identity``, ``repeats`` its number of rows, and tokens are the words
-        between white space. ``posterior`` has a probability for each of the ``domains``, which are
-        equally likely for a text that is null, empty or all unknown words. Words are far from
-        independent, so their evidence is divided by the root of their number.
+        ``repeats`` counts the key's rows, and tokens are the words between white space.
+        ``posterior`` has a probability for each of the ``domains``, which are equally likely for a
+        text that is null, empty or all unknown words. Words are far from independent, so their
+        evidence is divided by the root of their number.
         """
-        # Beside the generator, the text would be hashed again for each of its words.
-        keyed = docs.select(identity(docs).alias("key"), "text").select("key.*", "text")
-        words = keyed.select(*_KEY, F.posexplode_outer(_words()).alias("place", "word"))
+        # Beside the generator, the key would be computed again for each word.
+        key = texts.schema["key"].dataType.names
+        words = texts.select("key.*", "text").select(
+            *key, F.posexplode_outer(_words()).alias("place", "word")
+        )
         narrow_rows = _FEATURES * len(self.domains) // _NUMBERS_PER_NARROW_ROW
         weights = broadcast_if_small(self.weights, narrow_rows)
         weighted = words.withColumn("feature", _feature()).join(weights, "feature", "left")
@@ -51,8 +52,8 @@ class DomainClassifier:
             F.coalesce(F.sum(F.col("log_likelihoods")[number]), F.lit(0.0)) / scale
             for number in range(len(self.domains))
         ]
-        scored = weighted.groupBy(*_KEY).agg(
-            F.struct(*_KEY).alias("key"),
+        scored = weighted.groupBy(*key).agg(
+            F.struct(*key).alias("key"),
             repeats.alias("repeats"),
             n_tokens.alias("n_tokens"),
             F.array(*evidence).cast("array<double>").alias("evidence"),

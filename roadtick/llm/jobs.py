@@ -1,13 +1,11 @@
 """Ready-to-run corpus jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds Parquet tables: ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). Jobs that learn keep a fold of the documents out of training and mark it ``held_out``,
+``data_dir`` holds Parquet tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding). Jobs that predict keep a fold of the documents out of training and mark it ``held_out``,
 so that their accuracy can be read off the result.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from roadtick.llm.domains import train_domain_classifier
 from roadtick.llm.language_id import train_language_identifier
 from roadtick.llm.language_model import train_language_model
 from roadtick.llm.main_text import main_text
-from roadtick.llm.mixing import Mixture, fit_mixture
+from roadtick.llm.mixing import Mixture, Weights, fit_mixture
 from roadtick.llm.near_duplicates import near_duplicate_groups
 from roadtick.llm.sharding import write_shards
 from roadtick.llm.tasks import utf8
@@ -115,24 +113,23 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(
     spark: SparkSession,
     data_dir: str,
-    domain: str = "lang",
-    weights: Mapping[str, float] | None = None,
+    weights: Weights | None = None,
+    source_weights: Weights | None = None,
 ) -> DataFrame:
-    """Give each document the rate and copies that bring the domains to their target weights."""
+    """Give each document the rate and copies that bring domains and sources to their weights."""
     docs = read_for_text_work(spark, data_dir, "documents")
-    return fit_document_mixture(docs, domain, weights).plan()
+    return fit_document_mixture(docs, weights, source_weights).plan()
 
 
 def fit_document_mixture(
-    docs: DataFrame, domain: str = "lang", weights: Mapping[str, float] | None = None
+    docs: DataFrame, weights: Weights | None = None, source_weights: Weights | None = None
 ) -> Mixture:
-    """Learn the domains from the documents' own column ``domain``, and fit rates to ``weights``.
+    """Fit rates for the documents' ``source`` and for domains that are learned from ``lang``.
 
-    Any column will do whose values show in the text, such as a language, a genre or a source with
-    a style of its own. Documents for which it is null or wrong are placed by their words.
+    Every document is placed by its words, also if its ``lang`` is null, wrong or one of several.
     """
-    classifier = train_domain_classifier(docs.select("text", F.col(domain).alias("domain")))
-    return fit_mixture(docs, classifier, weights)
+    classifier = train_domain_classifier(docs.select("text", F.col("lang").alias("domain")))
+    return fit_mixture(docs, classifier, weights, "source", source_weights)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

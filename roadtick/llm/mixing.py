@@ -1,62 +1,66 @@
-"""Resampling a corpus so that its domains get target shares of the tokens.
+"""Resampling a corpus so that its domains and its sources get target shares of the tokens.
 
-A document belongs to every domain with some probability, so its rate (the expected number of
-copies) moves several totals at once. The rates minimise the squared distance between the expected
-token totals and the targets, by projected gradient descent. Each step is one aggregate over the
-documents' memberships. Only Spark's built-in functions are used.
+A document belongs to every domain with some probability, and to one source, so its rate (the
+expected number of copies) moves several totals at once. The rates minimise the squared differences
+between the expected token totals and the targets, by projected gradient descent. Each step is one
+aggregate over the documents' memberships. Only Spark's built-in functions are used.
 """
 
 import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.llm.domains import DomainClassifier, total
-from roadtick.llm.rows import identity, uniform
+from roadtick.llm.rows import MAX_LABELS, identity, uniform
 from roadtick.workspace import materialise
 
-# Tried side by side in each step. The first always descends; overlapping domains need the others.
-_STEP_LENGTHS = (1.0, 2.0, 4.0, 16.0, 64.0)
+Weights = Mapping[str | None, float]
+
+# Tried side by side in each step. The first always descends; overlapping totals need the others.
+_STEP_LENGTHS = (1.0, 1.5, 2.0, 4.0, 16.0, 64.0)
 _MAX_STEPS = 60
-_TOLERANCE = 1e-5
+_TOLERANCE = 5e-5
+
+
+class Total(NamedTuple):
+    """A domain's or source's tokens. It misses its target only if no allowed rates can reach it."""
+
+    available: float
+    target: float
+    expected: float
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted ``rates``, with the token totals per domain: ``available``, ``targets``, ``expected``.
-
-    ``expected`` misses ``targets`` only where no rates within their bounds can reach them.
-    """
+    """Fitted ``rates``, and the totals of the ``domains`` and of the column ``source``'s values."""
 
     rates: DataFrame
-    available: dict[str, float]
-    targets: dict[str, float]
-    expected: dict[str, float]
+    domains: dict[str, Total]
+    source: str | None
+    sources: dict[str | None, Total]
 
     def plan(self, seed: int = 0) -> DataFrame:
-        """For each distinct document: ``doc_id``, ``n_tokens``, ``rate`` and drawn ``copies``.
+        """Each distinct document's ``doc_id``, ``source``, ``n_tokens``, ``rate`` and ``copies``.
 
         ``posterior`` lists its probabilities in the order of the domains' names, and ``domain`` is
         the likeliest, on a tie the first. ``copies`` is the rate rounded up or down at random.
         """
-        domains = F.lit(list(self.targets)).cast("array<string>")
+        domains = F.lit(list(self.domains)).cast("array<string>")
         likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
+        domain = F.get(domains, likeliest).alias("domain")
         return self.rates.select(
-            "key.doc_id",
-            "n_tokens",
-            F.get(domains, likeliest).alias("domain"),
-            "posterior",
-            "rate",
-            _copies(seed),
+            "key.doc_id", "key.source", "n_tokens", domain, "posterior", "rate", _copies(seed)
         )
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row of the fitted ``docs``, unchanged, as many times as ``plan`` draws it."""
         drawn = self.rates.select("key", _copies(seed))
-        rows = docs.select(identity(docs).alias("key"), F.struct("*").alias("row"))
+        rows = docs.select(_key(docs, self.source), F.struct("*").alias("row"))
         each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
         return rows.join(drawn, "key").select("row", each_copy).select("row.*")
 
@@ -64,68 +68,121 @@ class Mixture:
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
-    weights: Mapping[str, float] | None = None,
+    weights: Weights | None = None,
+    source: str | None = None,
+    source_weights: Weights | None = None,
     tokens: float | None = None,
     max_rate: float = 8.0,
 ) -> Mixture:
     """Find rates from 0 to ``max_rate`` that share ``tokens`` among the domains by ``weights``.
 
-    A domain that ``weights`` leaves out gets none. By default the weights are the square roots of
-    the domains' sizes, which lifts the small ones, and the corpus keeps its number of tokens.
-    Descent starts from rate 1. Documents without words keep that rate, as do all if the classifier
-    knows no domain. A repeated row counts, and is sampled, each time.
+    If ``source`` names a column, they also share them among its values by ``source_weights``. Null
+    and any values beyond the ``MAX_LABELS`` largest are pooled under ``None``. What the weights
+    leave out gets no tokens. By default they are the square roots of the present sizes, which lifts
+    the small ones, and the corpus keeps its number of tokens.
+
+    Descent starts from rate 1. Documents without words keep that rate, as do all if there is
+    neither a domain nor a source. A repeated row counts, and is sampled, each time.
     """
-    memberships = materialise(classifier.memberships(docs), "memberships")
-    domains = classifier.domains
-    [available] = _expected_totals(memberships, [F.lit(1.0)], len(domains))
-    if weights is None:
-        weights = {domain: math.sqrt(size) for domain, size in zip(domains, available)}
-    elif weights.keys() - set(domains) or min(weights.values(), default=0) < 0:
-        raise ValueError(f"Weights must be non-negative, and for the domains {domains}.")
-    budget = sum(available) if tokens is None else tokens
-    targets = [budget * weights.get(name, 0) / (sum(weights.values()) or 1) for name in domains]
+    memberships = classifier.memberships(docs.select(_key(docs, source), "text"))
+    memberships = materialise(memberships, "memberships")
+    memberships = memberships.withColumn("tokens", F.col("n_tokens") * F.col("repeats"))
+    sources = _largest_sources(memberships) if source else []
+    memberships = memberships.withColumn("shares", F.concat("posterior", _one_hot(sources)))
+
+    first_source = len(classifier.domains)
+    [available] = _expected_totals(memberships, [F.lit(1.0)], first_source + len(sources))
+    targets = [
+        *_targets(dict(zip(classifier.domains, available)), weights, tokens),
+        *_targets(dict(zip(sources, available[first_source:])), source_weights, tokens),
+    ]
+    rates, expected = _descend(memberships, available, targets, max_rate)
+    totals = list(map(Total, available, targets, expected))
+    of_sources = dict(zip(sources, totals[first_source:]))
+    return Mixture(rates, dict(zip(classifier.domains, totals)), source, of_sources)
+
+
+def _descend(
+    rows: DataFrame, available: list[float], targets: list[float], max_rate: float
+) -> tuple[DataFrame, list[float]]:
+    """The rows with their best ``rate``, and the totals that these rates give.
+
+    A squared difference is divided by the size of its total, so that small ones count too.
+    """
+    sizes = [max(*pair, 1.0) for pair in zip(available, targets)]
+
+    def distance(totals: list[float], others: list[float]) -> float:
+        squares = ((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes))
+        return math.sqrt(sum(squares) / max(sum(sizes), 1))
 
     # This bounds the curvature along a document's own rate, and so gives it a safe step length.
-    stiffness = F.greatest(_dot(_doubles(available)), F.lit(1.0))
-    movable = F.when(F.col("n_tokens") > 0, 1 / stiffness).otherwise(0.0)
-    memberships = memberships.withColumn("mobility", movable)
+    stiffness = _dot(_constant([present / size for present, size in zip(available, sizes)]))
+    rows = rows.withColumn("mobility", F.zeroifnull(F.try_divide(F.sign("tokens"), stiffness)))
 
-    def moved(rate: Column, move: Column) -> Column:
-        step = _dot(move) * F.col("mobility")
-        return F.least(F.greatest(rate + step, F.lit(0.0)), F.lit(float(max_rate)))
+    def moved(rate: Column, step: Column) -> Column:
+        return F.least(F.greatest(rate + step * F.col("mobility"), F.lit(0.0)), F.lit(max_rate))
 
     def after(moves: list[list[float]]) -> DataFrame:
         """Rates are replayed from the moves, which is cheaper than storing them at every step."""
-        history = F.from_json(F.lit(json.dumps(moves)), "array<array<double>>")
-        return memberships.withColumn("rate", F.aggregate(history, F.lit(1.0), moved))
+        history = _constant(moves, "array<array<double>>")
+        rate = F.aggregate(history, F.lit(1.0), lambda so_far, move: moved(so_far, _dot(move)))
+        return rows.withColumn("rate", rate)
 
+    trials = [moved(F.col("rate"), length * F.col("slope")) for length in _STEP_LENGTHS]
     moves, expected, progress = [], available, math.inf
-    while len(moves) < _MAX_STEPS and progress > _TOLERANCE * budget:
-        shortfall = [target - reached for target, reached in zip(targets, expected)]
-        trials = [[length * gap for gap in shortfall] for length in _STEP_LENGTHS]
-        rates = [moved(F.col("rate"), _doubles(trial)) for trial in trials]
-        outcomes = _expected_totals(after(moves), rates, len(domains))
-        reached, move = min(zip(outcomes, trials), key=lambda tried: math.dist(tried[0], targets))
-        progress = min(math.dist(reached, expected), math.dist(reached, targets))
-        moves.append(move)
+    while len(moves) < _MAX_STEPS and progress > _TOLERANCE:
+        shortfall = [(want - have) / size for want, have, size in zip(targets, expected, sizes)]
+        sloped = after(moves).withColumn("slope", _dot(_constant(shortfall)))
+        outcomes = zip(_expected_totals(sloped, trials, len(targets)), _STEP_LENGTHS)
+        reached, length = min(outcomes, key=lambda outcome: distance(outcome[0], targets))
+        progress = min(distance(reached, expected), distance(reached, targets))
+        moves.append([length * gap for gap in shortfall])
         expected = reached
+    return after(moves), expected
+
+
+def _expected_totals(rows: DataFrame, rates: list[Column], count: int) -> list[list[float]]:
+    """For each of several ways to set the rates, the ``count`` expected totals of tokens."""
+    drawn = {f"drawn_{number}": rate * F.col("tokens") for number, rate in enumerate(rates)}
+    sums = (
+        rows.withColumns(drawn)
+        .select(*drawn, F.posexplode("shares").alias("place", "share"))
+        .where(F.col("share") > 0)
+        .groupBy("place")
+        .agg(*(F.sum(F.col(name) * F.col("share")) for name in drawn))
+    )
+    totals = [[0.0] * count for _ in rates]
+    for place, *values in sums.collect():
+        for of_rates, value in zip(totals, values):
+            of_rates[place] = value
+    return totals
 
-    totals = (dict(zip(domains, values)) for values in (available, targets, expected))
-    return Mixture(after(moves).drop("mobility"), *totals)
 
+def _targets(available: Weights, weights: Weights | None, tokens: float | None) -> list[float]:
+    if weights is None:
+        weights = {name: math.sqrt(size) for name, size in available.items()}
+    elif weights.keys() - available.keys() or min(weights.values(), default=0) < 0:
+        raise ValueError(f"Weights must be non-negative, and for some of {list(available)}.")
+    budget = sum(available.values()) if tokens is None else tokens
+    return [budget * weights.get(name, 0) / (sum(weights.values()) or 1) for name in available]
 
-def _expected_totals(rows: DataFrame, rates: list[Column], domains: int) -> list[list[float]]:
-    """For each of several ways to set the rates, the expected tokens of each domain."""
-    tokens = F.col("n_tokens") * F.col("repeats")
-    names = [f"tokens_{number}" for number in range(len(rates))]
-    drawn = rows.select("posterior", *((rate * tokens).alias(n) for rate, n in zip(rates, names)))
-    shares = drawn.select(*names, F.posexplode("posterior").alias("domain", "share"))
-    sums = shares.groupBy("domain").agg(*(F.sum(F.col(name) * F.col("share")) for name in names))
-    totals = [[0.0] * domains for _ in rates]
-    for domain, *values in sums.collect():
-        for of_rates, value in zip(totals, values):
-            of_rates[domain] = value
-    return totals
+
+def _largest_sources(memberships: DataFrame) -> list[str | None]:
+    sizes = memberships.groupBy("key.source").agg(F.sum("tokens").alias("size")).dropna()
+    largest = sizes.orderBy(F.desc("size"), "source").take(MAX_LABELS)
+    return [None, *(row["source"] for row in largest)]
+
+
+def _one_hot(sources: list[str | None]) -> Column:
+    """A document's share in each of the ``sources``, of which the first stands for all others."""
+    named = _constant(sources[1:], "array<string>")
+    own = F.zeroifnull(F.array_position(named, F.col("key.source")))
+    return F.transform(_constant(list(range(len(sources)))), lambda n: (n == own).cast("double"))
+
+
+def _key(docs: DataFrame, source: str | None) -> Column:
+    origin = docs[source] if source else F.lit(None)
+    return identity(docs).withField("source", origin.cast("string")).alias("key")
 
 
 def _copies(seed: int) -> Column:
@@ -133,8 +190,8 @@ def _copies(seed: int) -> Column:
 
 
 def _dot(values: Column) -> Column:
-    return total(F.zip_with("posterior", values, lambda share, value: share * value))
+    return total(F.zip_with("shares", values, lambda share, value: share * value))
 
 
-def _doubles(values: list[float]) -> Column:
-    return F.lit(values).cast("array<double>")
+def _constant(values: list, kind: str = "array<double>") -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -61,3 +61,9 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add a column for each likely name, which holds its own name, and one with a dot in it."""
     return rows.select("*", *(F.lit(name).alias(name) for name in [*_CLASHING, "odd.name"]))
+
+
+def with_sources(docs: DataFrame) -> DataFrame:
+    """Add a ``source`` that is ``web`` for most rows, ``books`` for some and null for a few."""
+    kind = F.pmod("doc_id", F.lit(7))
+    return docs.withColumn("source", F.when(kind > 2, "web").when(kind > 0, "books"))

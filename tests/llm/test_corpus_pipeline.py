@@ -8,7 +8,14 @@ import corpus_pipeline
 from roadtick.workspace import materialise
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, odd_rows, ordinary_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    ordinary_rows,
+    prose,
+    with_clashing_columns,
+    with_sources,
+)
 from tests.test_lost_executors import lose_data_after_writes
 
 ITEM = prose(5000, 30)
@@ -25,7 +32,7 @@ PLANTED = [
 def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     docs = with_clashing_columns(documents(spark, CLEAN + PLANTED + odd_rows(5000)))
-    docs.write.parquet(f"{folder}/documents.parquet")
+    with_sources(docs).write.parquet(f"{folder}/documents.parquet")
     items = frame(spark, "item_id long, text string", [(1, ITEM), (None, None)])
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -60,7 +67,7 @@ def test_a_run_repeats_the_stages_even_if_executors_are_lost(spark, data_dir, ta
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, data_dir, name, stage):
-    assert materialise(stage(spark, documents(spark, []), data_dir), name).isEmpty()
+    assert materialise(stage(spark, with_sources(documents(spark, [])), data_dir), name).isEmpty()
 
 
 def test_without_stated_languages_only_letterless_texts_go(spark, data_dir):

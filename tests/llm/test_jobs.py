@@ -88,11 +88,12 @@ def test_likelihoods_match_sql_and_beat_independent_words(spark, sample_dir):
     assert (tested.score > tested.base_score).mean() > 0.9
 
 
-def test_the_mixture_follows_the_roots_of_the_languages_sizes(spark, sample_dir):
+def test_the_mixture_follows_the_roots_of_the_sizes(spark, sample_dir):
     plan = jobs.mix_documents(spark, sample_dir).toPandas().merge(table(sample_dir, "documents"))
-    roots = plan.n_tokens.groupby(plan.lang).sum() ** 0.5
-    mixed = (plan.n_tokens * plan.rate).groupby(plan.lang).sum() / plan.n_tokens.sum()
-    assert mixed.to_dict() == pytest.approx((roots / roots.sum()).to_dict(), abs=0.01)
+    for groups in (plan.lang, plan.source):
+        roots = plan.n_tokens.groupby(groups).sum() ** 0.5
+        mixed = (plan.n_tokens * plan.rate).groupby(groups).sum() / plan.n_tokens.sum()
+        assert mixed.to_dict() == pytest.approx((roots / roots.sum()).to_dict(), rel=0.01)
 
 
 def test_equal_texts_share_a_group(spark, sample_dir):

@@ -6,11 +6,19 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from roadtick.llm.domains import train_domain_classifier
 from roadtick.llm.mixing import fit_mixture
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, odd_rows, ordinary_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    odd_rows,
+    ordinary_rows,
+    prose,
+    with_clashing_columns,
+    with_sources,
+)
 
 # A word or two from each of two languages leave real doubt.
 BLENDS = [
@@ -42,7 +50,7 @@ def test_soft_memberships_reach_the_targets_in_expectation_and_in_the_sample(spa
     mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 3, "cc": 4}, tokens=16_000)
     tokens, rates = token_matrix(mixture)
     assert rates @ tokens == pytest.approx([2000, 6000, 8000], rel=1e-3)
-    assert mixture.expected == pytest.approx(mixture.targets, rel=1e-3)
+    assert rates @ tokens == pytest.approx([total.expected for total in mixture.domains.values()])
     assert rates.min() >= 0 and (tokens.max(axis=1) < 0.8 * tokens.sum(axis=1)).sum() > 20
 
     drawn = Counter(lang for (lang,) in rows_of(mixture.sample(docs).select("lang")))
@@ -50,11 +58,24 @@ def test_soft_memberships_reach_the_targets_in_expectation_and_in_the_sample(spa
     assert drawn.total() == sum(copies for (copies,) in rows_of(mixture.plan().select("copies")))
 
 
+def test_sources_and_domains_reach_their_weights_together(spark, classifier):
+    docs = with_sources(documents(spark, ordinary_rows(280, words=10) + BLENDS))
+    weights, source_weights = {"aa": 1, "bb": 1, "cc": 1}, {"web": 1, "books": 4, None: 1}
+    mixture = fit_mixture(docs, classifier, weights, "source", source_weights, tokens=6000)
+    tokens, rates = token_matrix(mixture)
+    assert rates @ tokens == pytest.approx([2000] * 3, rel=1e-3)
+    by_source = mixture.plan().groupBy("source").agg(F.sum(F.col("rate") * F.col("n_tokens")))
+    expected = {"web": 1000, "books": 4000, None: 1000}
+    assert dict(rows_of(by_source)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_unreachable_targets_are_approached_as_closely_as_by_a_dense_solver(spark, classifier):
     docs = documents(spark, ordinary_rows(40, words=4) + BLENDS)
     mixture = fit_mixture(docs, classifier, {"aa": 1, "cc": 1}, max_rate=3)
     tokens, rates = token_matrix(mixture)
-    targets = np.array(list(mixture.targets.values()))
+    available, targets, _ = np.transpose(list(mixture.domains.values()))
+    scale = np.maximum(available, targets) ** 0.5
+    tokens, targets = tokens / scale, targets / scale
 
     best, step = np.ones(len(rates)), 1 / np.linalg.norm(tokens, 2) ** 2
     for _ in range(20_000):
@@ -66,12 +87,12 @@ def test_unreachable_targets_are_approached_as_closely_as_by_a_dense_solver(spar
 def test_odd_rows_are_repeated_whole_and_those_without_words_stay_once(spark, classifier):
     rows = ordinary_rows(12) + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
-    natural = fit_mixture(docs, classifier).available
+    natural = {name: each.available for name, each in fit_mixture(docs, classifier).domains.items()}
     assert sum(natural.values()) == pytest.approx(
         sum(len((text or "").encode().split()) for _, text, _ in rows)
     )
 
-    doubled = fit_mixture(docs, classifier, natural, 2 * sum(natural.values())).sample(docs)
+    doubled = fit_mixture(docs, classifier, natural, tokens=2 * sum(natural.values())).sample(docs)
     assert doubled.columns == docs.columns
     with_words = [row for row in rows if (row[1] or "").strip()]
     assert_same_rows([row[:3] for row in rows_of(doubled)], rows + with_words)
@@ -86,7 +107,7 @@ def test_no_step_runs_python_in_tasks(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     docs = spark.sql("VALUES (1, 'ka', 'aa'), (2, 'pf', 'bb') AS docs(doc_id, text, domain)")
-    sample = fit_mixture(docs, train_domain_classifier(docs)).sample(docs)
+    sample = fit_mixture(docs, train_domain_classifier(docs), source="domain").sample(docs)
     plans.append(sample._jdf.queryExecution().executedPlan().toString())
     assert not any("Python" in plan or "Arrow" in plan for plan in plans)
 
