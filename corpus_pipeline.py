@@ -40,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large domains and repeat the small ones; rows without words stay once."""
+    """Thin out large domains and sources and repeat small ones; rows without words stay once."""
     return fit_document_mixture(docs).sample(docs)
 
 
