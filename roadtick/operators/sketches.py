@@ -69,6 +69,8 @@ def heavy_flows(events: DataFrame, min_share: float = 0.0015) -> DataFrame:
         .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        # Without a key, tasks that have no rows would send a sketch, which Spark cannot write.
+        .groupBy(F.lit(0).alias("everything"))
         .agg(heaviest.alias("heaviest"), F.sum("events").alias("total_events"))
         .select(F.inline("heaviest").alias("pair", "events"), "total_events")
         .where(F.col("events") >= min_share * F.col("total_events"))

@@ -108,9 +108,10 @@ def test_conflicts_shuffle_all_fixes_only_twice(spark, sample_dir):
     assert shuffle_keys(of_all_fixes) == ["time, link, stretch", "name, time"]
 
 
-def test_heavy_flow_sketches_are_merged_in_two_levels(spark, sample_dir):
-    plan = plan_of(roads.approx_heavy_flows(spark, sample_dir))
-    assert shuffle_keys(plan.partition("SinglePartition")[2]) == ["merger"]
+def test_heavy_flow_sketches_are_merged_in_two_levels(spark, settings, sample_dir):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    plan = final_plan_of(roads.approx_heavy_flows(spark, sample_dir))
+    assert shuffle_keys(plan) == ["0", "merger"]
 
 
 def test_filters_do_not_multiply_the_parsing(spark, sample_dir):
