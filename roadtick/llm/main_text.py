@@ -39,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
 # The tags and words by which they mark the article.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Words by which a class says what an element has or lacks, rather than what it is.
+_LAYOUT_WORDS = frozenset("has layout no with".split())
+
 # The tags that divide a page into areas. Others, such as lists, only structure one area's text.
 _AREA_TAGS = frozenset("article div main section td".split())
 
@@ -165,7 +168,8 @@ def _weight(element: Element, parent: _Path, frame: list[Element]) -> float:
     is_content = element.tag in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS)
     if parent.article or (is_content and "main" not in words):
         marks.discard("header")
-    if marks and element in frame:
+    is_layout = is_content or element.tag == "form" or not words.isdisjoint(_LAYOUT_WORDS)
+    if marks and element in (frame if is_layout else frame[1:]):
         marks &= {"header", element.tag} - {"form"}
     if marks or not parent.weight:
         return _FURNITURE_WEIGHT

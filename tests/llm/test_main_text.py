@@ -65,6 +65,8 @@ SMALL_PAGES = {
     "<div class=a><p>A tie.<p>A tie.</div><div class=b><p>A tie.<p>A tie.</div>": (
         "A tie.\nA tie.\nA tie.\nA tie."
     ),
+    f"<div class=popup><h1>We ask for your consent</h1><p>{BLURB}</div><h1>Hi</h1><p>Ok": "Hi\nOk",
+    "<div class=has-sidebar><h1>Hi</h1><p>Ok.<div class=sidebar>No.</div></div>": "Hi\nOk.",
     "<div>" * 5000 + "Deep.": "Deep.",
 }
 
