@@ -17,6 +17,8 @@ _LOCAL_CHECKPOINT_FILES = (
 STARTUP_SETTINGS = {
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps reuse their generated classes, of which Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where the session has no value of its own.
