@@ -83,6 +83,9 @@ def drop_near_duplicates(
         classes = _classes(printed, precedence, max_distance, scratch)
         kept = classes.groupBy("root").agg(F.min("first")["key"].alias("key"))
         kept = materialise(kept.select("key"), "kept-documents")
+
+    # With the key typed as it was stored, the join reuses the shuffle that merges repeated rows.
+    key = identity(docs).cast(kept.schema["key"].dataType).alias("key")
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(kept, "key", "left_semi").select("row.*")
 

@@ -99,6 +99,12 @@ class TestDocuments:
         assert kept.columns == docs.columns
         assert_same_rows([row[:3] for row in rows_of(kept)], expected)
 
+    def test_the_texts_are_shuffled_once(self, spark, settings):
+        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+        kept = drop_near_duplicates(frame(spark, "doc_id long, text string", [(1, "ka")]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.partition("LocalTableScan")[0].count("Exchange") == 1
+
     def test_no_documents_give_no_rows(self, spark):
         assert near_duplicate_groups(documents(spark, [])).isEmpty()
         assert drop_near_duplicates(documents(spark, [])).isEmpty()
