@@ -63,9 +63,9 @@ def open_store(spark: SparkSession, address: str) -> TrafficStore:
 
 
 def _export(options: argparse.Namespace) -> None:
-    """Write the trajectory table as CSV files."""
+    """Write the trajectory table as CSV files, and list the exports that this makes obsolete."""
     trajectories = read_table(build_session(), options.tables, "trajectories")
-    trajectory_csv.export_csv(trajectories, options.csv)
+    print(*trajectory_csv.export_csv(trajectories, options.csv), sep="\n")
 
 
 def _replay(options: argparse.Namespace) -> None:

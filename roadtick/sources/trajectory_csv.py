@@ -1,6 +1,8 @@
 """Trajectories as CSV. Columns are always found by their header name, never by position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,26 +36,53 @@ _ROWS_PER_FILE = 1_000_000
 # An export has this marker if some text in it spans lines.
 _MULTI_LINE = "_MULTI_LINE"
 
-# What a finished or interrupted export leaves in its folder.
-_EXPORT_FILES = f"{{part-*.csv,.*.crc,_SUCCESS,_temporary,{_MULTI_LINE}}}"
+# Each export is a numbered folder, which counts from the moment that it gets the marker.
+_EXPORT_NAME = "export-{:06d}"
+_ANY_EXPORT = "export-" + "[0-9]" * 6
+_COMPLETE = "_COMPLETE"
+
 
+def export_csv(trajectories: DataFrame, folder: str) -> list[str]:
+    """Write CSV files with headers below ``folder``, creating it or replacing an earlier export.
 
-def export_csv(trajectories: DataFrame, folder: str) -> None:
-    """Write CSV files with headers to ``folder``, creating it or replacing an earlier export.
+    The files go to a numbered subfolder, which takes the earlier one's place only once it is
+    complete. Exports that this session wrote are then deleted. Those of other sessions are no
+    longer read, and are returned for their owner to drop.
 
     Every value survives ``read_csv`` except empty text, which comes back null. A path that holds
-    anything but an export is refused, so that a mistyped one cannot cost other data.
+    anything but exports is refused, as the export would hide it.
     """
     spark = trajectories.sparkSession
-    present, exported = (set(folders.find(spark, folder, names)) for names in ("*", _EXPORT_FILES))
-    if present != exported or folders.is_file(spark, folder):
+    earlier, present = (list(folders.find(spark, folder, names)) for names in (_ANY_EXPORT, "*"))
+    if present != earlier or folders.is_file(spark, folder):
         raise FileExistsError(f"{folder} holds something other than a trajectory export")
-    writer = trajectories.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    number = int(earlier[0].rpartition("-")[2]) + 1 if earlier else 1
+    own = _exports_of(spark)
+    export = own.claim(f"{folder}/{_EXPORT_NAME.format(number)}")
 
+    seen = Observation()
     texts = [name for name, kind in trajectories.dtypes if kind == "string"]
-    if not trajectories.where(F.concat_ws("", *texts).rlike(r"[\r\n]")).isEmpty():
-        folders.create(spark, f"{folder}/{_MULTI_LINE}")
+    spans_lines = F.bool_or(F.concat_ws("", *texts).rlike(r"[\r\n]")).alias("spans_lines")
+    writer = trajectories.observe(seen, spans_lines).write
+    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(export)
+    if seen.get.get("spans_lines"):
+        folders.create(spark, f"{export}/{_MULTI_LINE}")
+    folders.create(spark, f"{export}/{_COMPLETE}")
+
+    for replaced in earlier:
+        own.remove(replaced)
+    return [left for left in folders.find(spark, folder, _ANY_EXPORT) if left in earlier]
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The newest complete export below ``path``, or ``path`` itself if it has none."""
+    marker = next(folders.find(spark, path, f"{_ANY_EXPORT}/{_COMPLETE}"), None)
+    return marker.rpartition("/")[0] if marker else path
+
+
+@cache
+def _exports_of(spark: SparkSession) -> folders.OwnFolders:
+    return folders.OwnFolders(spark)
 
 
 def read_csv(
@@ -66,6 +95,7 @@ def read_csv(
     unreadable values are null. A file with another header fails the job: see ``read_csv_lines``
     for mixed layouts.
     """
+    path = current_export(spark, path)
     multi_line = multi_line or any(folders.find(spark, path, _MULTI_LINE))
     reader = spark.read.options(**_DIALECT, **_READ_OPTIONS, multiLine=multi_line)
     return conform(reader.csv(path), schema)
@@ -76,7 +106,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Large files are read in parallel splits. The result suits ``parse_csv_lines(lines, "file")``.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(current_export(spark, path)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),

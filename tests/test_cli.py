@@ -105,7 +105,7 @@ def test_compact_and_expire_name_the_folders_they_replace(spark, tmp_path, capsy
 
 def test_export_writes_csv_files(spark, awkward_dir, folder):
     main(["export", "--tables", awkward_dir, "--csv", folder])
-    headers = {file.read_text("utf-8").partition("\n")[0] for file in Path(folder).glob("*.csv")}
+    headers = {file.read_text("utf-8").partition("\n")[0] for file in Path(folder).glob("*/*.csv")}
     assert headers == {"run_id,name,dn,orig,dest,t,link,x,s,v"}
 
 

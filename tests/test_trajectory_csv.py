@@ -1,5 +1,7 @@
 """CSV export and import."""
 
+import os
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -28,6 +30,29 @@ def test_an_export_replaces_the_one_before(spark, folder):
     for run_id in (1, 2):
         export_csv(frame(spark, TRAJECTORY, [{"run_id": run_id}]), f"{folder}/new/export")
     assert rows_of(read_csv(spark, f"{folder}/new/export").select("run_id")) == [(2,)]
+    assert os.listdir(f"{folder}/new/export") == ["export-000002"]
+
+
+def test_the_export_of_another_session_is_replaced_but_not_deleted(spark, tmp_path):
+    export_csv(frame(spark.newSession(), TRAJECTORY, [{"run_id": 1}]), str(tmp_path))
+    [obsolete] = export_csv(frame(spark, TRAJECTORY, [{"run_id": 2}]), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path)).select("run_id")) == [(2,)]
+    assert rows_of(read_csv(spark, obsolete).select("run_id")) == [(1,)]
+
+
+def test_a_failed_export_leaves_the_one_before_in_place(spark, folder):
+    rows = frame(spark, TRAJECTORY, [{"run_id": 1}])
+    export_csv(rows, folder)
+    with pytest.raises(Exception, match="disk is gone"):
+        failure = F.raise_error("disk is gone").cast("string")
+        export_csv(rows.repartition(1).withColumn("link", failure), folder)
+    assert rows_of(read_csv(spark, folder).select("run_id")) == [(1,)]
+
+
+def test_an_empty_export_replaces_the_one_before(spark, folder):
+    for rows in ([{"run_id": 1}], []):
+        export_csv(frame(spark, TRAJECTORY, rows).repartition(2), folder)
+    assert read_csv(spark, folder).isEmpty()
 
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])
