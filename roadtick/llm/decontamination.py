@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtick.llm.rows import identity
+from roadtick.llm.rows import identity, join_findings
 from roadtick.llm.tasks import slices, utf8
 from roadtick.llm.templates import WINDOW_COLUMNS, Canonicaliser
 from roadtick.toolkit.joins import broadcast_if_small
@@ -67,17 +67,13 @@ def contamination_report(
     best = F.min(F.struct(-F.col("coverage"), "item.item_id", "coverage", "changed_slots"))
     per_doc = _leaks(docs, benchmark, rule).groupBy("doc")
     found = per_doc.agg(F.count("*").alias("items"), best.alias("best"))
-    return (
-        docs.select(identity(docs).alias("doc"))
-        .join(found, "doc", "left")
-        .select(
-            "doc.doc_id",
-            F.isnotnull("items").alias("contaminated"),
-            F.coalesce("items", F.lit(0)).alias("items"),
-            "best.item_id",
-            "best.coverage",
-            "best.changed_slots",
-        )
+    return join_findings(docs.select(identity(docs).alias("doc")), found, "doc", "left").select(
+        "doc.doc_id",
+        F.isnotnull("items").alias("contaminated"),
+        F.coalesce("items", F.lit(0)).alias("items"),
+        "best.item_id",
+        "best.coverage",
+        "best.changed_slots",
     )
 
 
@@ -86,8 +82,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that hold no item, unchanged; that includes null and empty texts, and repeats."""
     leaks = _leaks(docs, benchmark, rule).select("doc")
-    leaks = broadcast_if_small(leaks, leaks.count())
-    return docs.join(leaks, identity(docs) == leaks["doc"], "left_anti")
+    rows = docs.select(identity(docs).alias("doc"), F.struct("*").alias("row"))
+    return join_findings(rows, leaks, "doc", "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:

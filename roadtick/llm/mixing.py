@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.llm.domains import DomainClassifier, total
-from roadtick.llm.rows import MAX_LABELS, identity, uniform
+from roadtick.llm.rows import MAX_LABELS, identity, join_findings, uniform
 from roadtick.workspace import materialise
 
 Weights = Mapping[str | None, float]
@@ -62,7 +62,7 @@ class Mixture:
         drawn = self.rates.select("key", _copies(seed))
         rows = docs.select(_key(docs, self.source), F.struct("*").alias("row"))
         each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-        return rows.join(drawn, "key").select("row", each_copy).select("row.*")
+        return join_findings(rows, drawn, "key", "inner").select("row", each_copy).select("row.*")
 
 
 def fit_mixture(

@@ -1,10 +1,16 @@
-"""Telling documents apart, and drawing repeatable samples of them."""
+"""Telling documents apart, joining findings back to them, and drawing repeatable samples."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtick.toolkit.joins import broadcast_if_small
+from roadtick.workspace import materialise
+
 MAX_LABELS = 256
 
+# The rows of a ``doc_id`` that has more than this many are joined by several tasks.
+ROWS_PER_ID = 50_000
+
 _FRACTION_BITS = 53
 
 
@@ -16,6 +22,31 @@ def identity(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def join_findings(
+    rows: DataFrame, findings: DataFrame, key: str, how: str, rows_per_id: int = ROWS_PER_ID
+) -> DataFrame:
+    """Join ``rows`` to ``findings``, which have few rows for each ``identity`` in column ``key``.
+
+    Repeated rows have no value to salt them by. So the rows of an id that has over ``rows_per_id``
+    are salted by the partition that they were read in, and its findings go to every such salt.
+    """
+    id_hash = F.xxhash64(F.col(key)["doc_id"])
+    sizes = rows.groupBy(id_hash.alias("_crowded")).count()
+    crowded = materialise(sizes.where(F.col("count") > rows_per_id).drop("count"), "crowded-ids")
+    crowded = broadcast_if_small(crowded, crowded.count())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.isnull("_crowded"), 1).otherwise(tasks)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(crowded, id_hash == F.col("_crowded"), "left")
+        return marked.withColumn("_salt", salt).drop("_crowded")
+
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    copies = materialise(salted(findings, F.explode(F.sequence(F.lit(0), salts - 1))), "findings")
+    copies = broadcast_if_small(copies, copies.count())
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def uniform(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS) / 2.0**_FRACTION_BITS
