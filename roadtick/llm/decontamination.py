@@ -67,7 +67,8 @@ def contamination_report(
     best = F.min(F.struct(-F.col("coverage"), "item.item_id", "coverage", "changed_slots"))
     per_doc = _leaks(docs, benchmark, rule).groupBy("doc")
     found = per_doc.agg(F.count("*").alias("items"), best.alias("best"))
-    return join_findings(docs.select(identity(docs).alias("doc")), found, "doc", "left").select(
+    rows = docs.select(identity(docs).alias("doc"))
+    return join_findings(rows, found, "doc", "left", are_rare=True).select(
         "doc.doc_id",
         F.isnotnull("items").alias("contaminated"),
         F.coalesce("items", F.lit(0)).alias("items"),
@@ -83,7 +84,7 @@ def drop_contaminated(
     """The rows that hold no item, unchanged; that includes null and empty texts, and repeats."""
     leaks = _leaks(docs, benchmark, rule).select("doc")
     rows = docs.select(identity(docs).alias("doc"), F.struct("*").alias("row"))
-    return join_findings(rows, leaks, "doc", "left_anti").select("row.*")
+    return join_findings(rows, leaks, "doc", "left_anti", are_rare=True).select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:

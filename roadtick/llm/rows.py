@@ -23,12 +23,18 @@ def identity(docs: DataFrame) -> Column:
 
 
 def join_findings(
-    rows: DataFrame, findings: DataFrame, key: str, how: str, rows_per_id: int = ROWS_PER_ID
+    rows: DataFrame,
+    findings: DataFrame,
+    key: str,
+    how: str,
+    are_rare: bool = False,
+    rows_per_id: int = ROWS_PER_ID,
 ) -> DataFrame:
     """Join ``rows`` to ``findings``, which have few rows for each ``identity`` in column ``key``.
 
     Repeated rows have no value to salt them by. So the rows of an id that has over ``rows_per_id``
     are salted by the partition that they were read in, and its findings go to every such salt.
+    Findings that ``are_rare`` are counted, and broadcast if their number allows.
     """
     id_hash = F.xxhash64(F.col(key)["doc_id"])
     sizes = rows.groupBy(id_hash.alias("_crowded")).count()
@@ -42,8 +48,10 @@ def join_findings(
         return marked.withColumn("_salt", salt).drop("_crowded")
 
     dealt = salted(rows, F.spark_partition_id() % salts)
-    copies = materialise(salted(findings, F.explode(F.sequence(F.lit(0), salts - 1))), "findings")
-    copies = broadcast_if_small(copies, copies.count())
+    copies = salted(findings, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if are_rare:
+        copies = materialise(copies, "findings")
+        copies = broadcast_if_small(copies, copies.count())
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 

@@ -10,8 +10,9 @@ from tests.llm.corpus import documents, odd_rows
 
 
 @pytest.fixture
-def no_broadcasts(monkeypatch):
-    """Only the single crowded id is small enough to broadcast."""
+def no_broadcasts(monkeypatch, settings):
+    """Nothing larger than one row is broadcast."""
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
 
 
@@ -19,13 +20,13 @@ def keys_of(docs):
     return docs.select(identity(docs).alias("key"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_the_result_is_that_of_a_plain_join(spark, no_broadcasts, how):
+@pytest.mark.parametrize(("how", "rare"), [("inner", False), ("left", True), ("left_anti", True)])
+def test_the_result_is_that_of_a_plain_join(spark, no_broadcasts, how, rare):
     repeats = [(50, "ka", None), (51, None, None), (None, "mo", None), (None, "mo ka", None)] * 9
     rows = keys_of(documents(spark, odd_rows(10) + repeats))
     findings = rows.distinct().where("key.doc_id IS NULL OR key.doc_id % 2 = 0")
     findings = findings.withColumn("found", F.col("key.text_hash"))
-    joined = join_findings(rows, findings, "key", how, rows_per_id=5)
+    joined = join_findings(rows, findings, "key", how, rare, rows_per_id=5)
     expected = rows.join(findings, "key", how)
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, expected.collect()))
 
