@@ -5,6 +5,9 @@ all that the stage before it kept. All but the last return whole rows of ``docs`
 unchanged, whatever extra columns there are. A table without rows passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtick.llm.decontamination import drop_contaminated
@@ -12,6 +15,7 @@ from roadtick.llm.jobs import SHARDS, fit_document_mixture, read_for_text_work,
 from roadtick.llm.language_id import has_letter, train_language_identifier
 from roadtick.llm.near_duplicates import drop_near_duplicates
 from roadtick.llm.sharding import shuffle_into_shards
+from roadtick.session import build_session
 from roadtick.workspace import Scratch, materialise
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -70,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, write(stage(spark, docs, sf_dir), name)
             scratch.release(earlier)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline over a folder of tables, and write one ``shard=<n>`` folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    shards = run(build_session(), options.tables).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
