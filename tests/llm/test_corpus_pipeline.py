@@ -65,6 +65,12 @@ def test_a_run_repeats_the_stages_even_if_executors_are_lost(spark, data_dir, ta
     assert_same_rows(corpus_pipeline.run(spark, data_dir), tables[-1])
 
 
+def test_the_command_writes_the_last_stage_as_shards(spark, data_dir, tables, folder):
+    corpus_pipeline.main(["--tables", data_dir, "--output", folder])
+    places = ["doc_id", "shard", "slot"]
+    assert_same_rows(spark.read.parquet(folder).select(places), tables[-1].select(places))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, data_dir, name, stage):
     assert materialise(stage(spark, with_sources(documents(spark, [])), data_dir), name).isEmpty()
