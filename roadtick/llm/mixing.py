@@ -3,7 +3,8 @@
 A document belongs to every domain with some probability, and to one source, so its rate (the
 expected number of copies) moves several totals at once. The rates minimise the squared differences
 between the expected token totals and the targets, by projected gradient descent. Each step is one
-aggregate over the documents' memberships. Only Spark's built-in functions are used.
+aggregate over the documents' memberships. The domains are few, but the sources stay in a table, so
+there may be any number of them. Only Spark's built-in functions are used.
 """
 
 import json
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtick.llm.domains import DomainClassifier, total
-from roadtick.llm.rows import MAX_LABELS, identity, join_findings, uniform
-from roadtick.workspace import materialise
+from roadtick.llm.rows import identity, join_findings, uniform
+from roadtick.toolkit import joins
+from roadtick.workspace import Scratch, materialise
 
 Weights = Mapping[str | None, float]
 
@@ -26,6 +28,12 @@ _STEP_LENGTHS = (1.0, 1.5, 2.0, 4.0, 16.0, 64.0)
 _MAX_STEPS = 60
 _TOLERANCE = 5e-5
 
+# A source with all its moves counts as this many rows towards the limit for broadcasts.
+_NARROW_ROWS_PER_SOURCE = 20
+
+# Among a document's shares, that in its source comes before those in the domains.
+_SOURCE_PLACE = 0
+
 
 class Total(NamedTuple):
     """A domain's or source's tokens. It misses its target only if no allowed rates can reach it."""
@@ -37,12 +45,15 @@ class Total(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted ``rates``, and the totals of the ``domains`` and of the column ``source``'s values."""
+    """Fitted ``rates``, and the totals of the ``domains`` and of the column ``source``'s values.
+
+    ``sources`` has a row for each ``source``, with the fields of ``Total`` as its other columns.
+    """
 
     rates: DataFrame
     domains: dict[str, Total]
     source: str | None
-    sources: dict[str | None, Total]
+    sources: DataFrame
 
     def plan(self, seed: int = 0) -> DataFrame:
         """Each distinct document's ``doc_id``, ``source``, ``n_tokens``, ``rate`` and ``copies``.
@@ -76,86 +87,144 @@ def fit_mixture(
 ) -> Mixture:
     """Find rates from 0 to ``max_rate`` that share ``tokens`` among the domains by ``weights``.
 
-    If ``source`` names a column, they also share them among its values by ``source_weights``. Null
-    and any values beyond the ``MAX_LABELS`` largest are pooled under ``None``. What the weights
-    leave out gets no tokens. By default they are the square roots of the present sizes, which lifts
-    the small ones, and the corpus keeps its number of tokens.
+    If ``source`` names a column, they also share them among its values by ``source_weights``. Every
+    value has a target of its own, and so has null, under ``None``. What the weights leave out gets
+    no tokens. By default they are the square roots of the present sizes, which lifts the small
+    ones, and the corpus keeps its number of tokens.
 
     Descent starts from rate 1. Documents without words keep that rate, as do all if there is
     neither a domain nor a source. A repeated row counts, and is sampled, each time.
     """
     memberships = classifier.memberships(docs.select(_key(docs, source), "text"))
     memberships = materialise(memberships, "memberships")
-    memberships = memberships.withColumn("tokens", F.col("n_tokens") * F.col("repeats"))
-    sources = _largest_sources(memberships) if source else []
-    memberships = memberships.withColumn("shares", F.concat("posterior", _one_hot(sources)))
-
-    first_source = len(classifier.domains)
-    [available] = _expected_totals(memberships, [F.lit(1.0)], first_source + len(sources))
-    targets = [
-        *_targets(dict(zip(classifier.domains, available)), weights, tokens),
-        *_targets(dict(zip(sources, available[first_source:])), source_weights, tokens),
-    ]
-    rates, expected = _descend(memberships, available, targets, max_rate)
-    totals = list(map(Total, available, targets, expected))
-    of_sources = dict(zip(sources, totals[first_source:]))
-    return Mixture(rates, dict(zip(classifier.domains, totals)), source, of_sources)
+    rows = memberships.withColumns(
+        {
+            "tokens": F.col("n_tokens") * F.col("repeats"),
+            "source": F.col("key.source"),
+            "in_source": F.lit(1.0 if source else 0.0),
+        }
+    )
+    with Scratch(docs.sparkSession) as scratch:
+        present = scratch.materialise(_expected_totals(rows, [F.lit(1.0)]), "totals")
+        [available] = _of_domains(present, 1, len(classifier.domains))
+        targets = _targets(dict(zip(classifier.domains, available)), weights, tokens)
+        sources = scratch.materialise(_source_targets(present, source_weights, tokens), "sources")
+        rates, expected, sources = _descend(rows, available, targets, sources, max_rate, scratch)
+    totals = map(Total, available, targets, expected)
+    return Mixture(rates, dict(zip(classifier.domains, totals)), source, sources)
 
 
 def _descend(
-    rows: DataFrame, available: list[float], targets: list[float], max_rate: float
-) -> tuple[DataFrame, list[float]]:
-    """The rows with their best ``rate``, and the totals that these rates give.
+    rows: DataFrame,
+    available: list[float],
+    targets: list[float],
+    sources: DataFrame,
+    max_rate: float,
+    scratch: Scratch,
+) -> tuple[DataFrame, list[float], DataFrame]:
+    """The rows with their best ``rate``, and the domains' and sources' totals at these rates.
 
     A squared difference is divided by the size of its total, so that small ones count too.
     """
     sizes = [max(*pair, 1.0) for pair in zip(available, targets)]
-
-    def distance(totals: list[float], others: list[float]) -> float:
-        squares = ((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes))
-        return math.sqrt(sum(squares) / max(sum(sizes), 1))
+    source_size = F.greatest("available", "target", F.lit(1.0))
+    source_shortfall = (F.col("target") - F.col("expected")) / source_size
+    n_sources, source_sizes = sources.agg(F.count("*"), F.zeroifnull(F.sum(source_size))).first()
+
+    def squares(totals: list[float], others: list[float]) -> float:
+        return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes))
+
+    def summary(reached: Column) -> Column:
+        """What the sources add to a trial's squared distance from the targets and the last step."""
+        loss, change = (
+            F.zeroifnull(F.sum((reached - F.col(name)) ** 2 / source_size))
+            for name in ("target", "expected")
+        )
+        return F.struct(loss.alias("loss"), change.alias("change"))
 
     # This bounds the curvature along a document's own rate, and so gives it a safe step length.
     stiffness = _dot(_constant([present / size for present, size in zip(available, sizes)]))
-    rows = rows.withColumn("mobility", F.zeroifnull(F.try_divide(F.sign("tokens"), stiffness)))
+    stiffness += F.zeroifnull(F.col("available") / source_size)
+    mobility = F.zeroifnull(F.try_divide(F.sign("tokens"), stiffness))
 
     def moved(rate: Column, step: Column) -> Column:
         return F.least(F.greatest(rate + step * F.col("mobility"), F.lit(0.0)), F.lit(max_rate))
 
-    def after(moves: list[list[float]]) -> DataFrame:
+    def after(moves: list[list[float]], sources: DataFrame) -> DataFrame:
         """Rates are replayed from the moves, which is cheaper than storing them at every step."""
-        history = _constant(moves, "array<array<double>>")
-        rate = F.aggregate(history, F.lit(1.0), lambda so_far, move: moved(so_far, _dot(move)))
-        return rows.withColumn("rate", rate)
+        steps = F.transform(
+            _constant(moves, "array<array<double>>"),
+            lambda move, number: _dot(move) + F.zeroifnull(F.get("moves", number)),
+        )
+        joined = _join_sources(rows, sources, n_sources).withColumn("mobility", mobility)
+        return joined.withColumn("rate", F.aggregate(steps, F.lit(1.0), moved))
 
+    numbers = range(len(_STEP_LENGTHS))
     trials = [moved(F.col("rate"), length * F.col("slope")) for length in _STEP_LENGTHS]
-    moves, expected, progress = [], available, math.inf
+    summaries = [summary(F.col("reached")[number]) for number in numbers]
+    moves, expected, totals, progress = [], available, sources, math.inf
     while len(moves) < _MAX_STEPS and progress > _TOLERANCE:
         shortfall = [(want - have) / size for want, have, size in zip(targets, expected, sizes)]
-        sloped = after(moves).withColumn("slope", _dot(_constant(shortfall)))
-        outcomes = zip(_expected_totals(sloped, trials, len(targets)), _STEP_LENGTHS)
-        reached, length = min(outcomes, key=lambda outcome: distance(outcome[0], targets))
-        progress = min(distance(reached, expected), distance(reached, targets))
+        slope = _dot(_constant(shortfall)) + F.zeroifnull(source_shortfall)
+        sums = _expected_totals(after(moves, sources).withColumn("slope", slope), trials)
+        earlier, totals = totals, scratch.materialise(_beside_sources(sums, sources), "totals")
+        scratch.release(earlier)
+        of_domains = _of_domains(totals, len(trials), len(targets))
+        sources = totals.where(F.col("place") == _SOURCE_PLACE)
+        of_sources = sources.agg(*summaries).first()
+
+        losses = [squares(of_domains[n], targets) + of_sources[n].loss for n in numbers]
+        best = losses.index(min(losses))
+        length, reached = _STEP_LENGTHS[best], of_domains[best]
+        change = squares(reached, expected) + of_sources[best].change
+        progress = math.sqrt(min(change, losses[best]) / max(sum(sizes) + source_sizes, 1))
         moves.append([length * gap for gap in shortfall])
         expected = reached
-    return after(moves), expected
+        sources = sources.select(
+            "source",
+            "available",
+            "target",
+            F.col("reached")[best].alias("expected"),
+            F.array_append("moves", length * source_shortfall).alias("moves"),
+        )
+    sources = materialise(sources, "sources")
+    return after(moves, sources), expected, sources.drop("moves")
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Give each row its source's columns. A large source's rows never meet in one task."""
+    if count * _NARROW_ROWS_PER_SOURCE <= joins.BROADCAST_ROW_LIMIT:
+        return joins.join_lookup(rows, F.broadcast(sources), "source", "left")
+    return joins.join_salted(rows, sources, "source", "key", "left")
 
 
-def _expected_totals(rows: DataFrame, rates: list[Column], count: int) -> list[list[float]]:
-    """For each of several ways to set the rates, the ``count`` expected totals of tokens."""
+def _expected_totals(rows: DataFrame, rates: list[Column]) -> DataFrame:
+    """The tokens ``reached`` by several ways to set the rates, for each domain and each source.
+
+    A domain is known by its ``place``, and a ``source`` stands at ``_SOURCE_PLACE``.
+    """
     drawn = {f"drawn_{number}": rate * F.col("tokens") for number, rate in enumerate(rates)}
-    sums = (
+    shares = F.concat(F.array("in_source"), "posterior")
+    sums = (F.sum(F.col(name) * F.col("share")) for name in drawn)
+    return (
         rows.withColumns(drawn)
-        .select(*drawn, F.posexplode("shares").alias("place", "share"))
+        .select("source", *drawn, F.posexplode(shares).alias("place", "share"))
         .where(F.col("share") > 0)
-        .groupBy("place")
-        .agg(*(F.sum(F.col(name) * F.col("share")) for name in drawn))
+        .groupBy("place", F.when(F.col("place") == _SOURCE_PLACE, F.col("source")).alias("source"))
+        .agg(F.array(*sums).alias("reached"))
     )
-    totals = [[0.0] * count for _ in rates]
-    for place, *values in sums.collect():
-        for of_rates, value in zip(totals, values):
-            of_rates[place] = value
-    return totals
+
+
+def _beside_sources(totals: DataFrame, sources: DataFrame) -> DataFrame:
+    placed = sources.withColumn("place", F.lit(_SOURCE_PLACE))
+    return joins.join_lookup(totals, placed, ["place", "source"], "left")
+
+
+def _of_domains(totals: DataFrame, ways: int, domains: int) -> list[list[float]]:
+    """For each of the ``ways`` to set the rates, the totals of all ``domains``."""
+    found = dict(totals.where(F.col("place") != _SOURCE_PLACE).select("place", "reached").collect())
+    places = range(_SOURCE_PLACE + 1, _SOURCE_PLACE + 1 + domains)
+    return [[found[at][way] if at in found else 0.0 for at in places] for way in range(ways)]
 
 
 def _targets(available: Weights, weights: Weights | None, tokens: float | None) -> list[float]:
@@ -167,17 +236,31 @@ def _targets(available: Weights, weights: Weights | None, tokens: float | None)
     return [budget * weights.get(name, 0) / (sum(weights.values()) or 1) for name in available]
 
 
-def _largest_sources(memberships: DataFrame) -> list[str | None]:
-    sizes = memberships.groupBy("key.source").agg(F.sum("tokens").alias("size")).dropna()
-    largest = sizes.orderBy(F.desc("size"), "source").take(MAX_LABELS)
-    return [None, *(row["source"] for row in largest)]
-
-
-def _one_hot(sources: list[str | None]) -> Column:
-    """A document's share in each of the ``sources``, of which the first stands for all others."""
-    named = _constant(sources[1:], "array<string>")
-    own = F.zeroifnull(F.array_position(named, F.col("key.source")))
-    return F.transform(_constant(list(range(len(sources)))), lambda n: (n == own).cast("double"))
+def _source_targets(present: DataFrame, weights: Weights | None, tokens: float | None) -> DataFrame:
+    """Each ``source`` with the fields of its ``Total`` at rate 1, and no ``moves`` yet."""
+    sources = present.where(F.col("place") == _SOURCE_PLACE)
+    sources = sources.select("source", F.col("reached")[0].alias("available"))
+    if weights is None:
+        sources = sources.withColumn("weight", F.sqrt("available"))
+    else:
+        pairs = [{"source": name, "weight": float(weight)} for name, weight in weights.items()]
+        listed = F.inline(_constant(pairs, "array<struct<source: string, weight: double>>"))
+        given = present.sparkSession.range(1).select(listed)
+        sources = joins.join_lookup(sources, given, "source", "left")
+
+    sums = (F.zeroifnull(F.sum(name)) for name in ("available", "weight"))
+    named = F.count_if(F.isnotnull("source") & F.isnotnull("weight"))
+    weighted, all_tokens, all_weight = sources.agg(named, *sums).first()
+    if weights and (weighted < len(weights.keys() - {None}) or min(weights.values()) < 0):
+        raise ValueError("Source weights must be non-negative, and for sources that occur.")
+    budget = all_tokens if tokens is None else tokens
+    return sources.select(
+        "source",
+        "available",
+        (F.zeroifnull("weight") * budget / (all_weight or 1)).alias("target"),
+        F.col("available").alias("expected"),
+        _constant([]).alias("moves"),
+    )
 
 
 def _key(docs: DataFrame, source: str | None) -> Column:
@@ -190,7 +273,7 @@ def _copies(seed: int) -> Column:
 
 
 def _dot(values: Column) -> Column:
-    return total(F.zip_with("shares", values, lambda share, value: share * value))
+    return total(F.zip_with("posterior", values, lambda share, value: share * value))
 
 
 def _constant(values: list, kind: str = "array<double>") -> Column:

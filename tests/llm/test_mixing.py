@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from roadtick.llm.domains import train_domain_classifier
 from roadtick.llm.mixing import fit_mixture
+from roadtick.toolkit import joins
+from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import (
     documents,
@@ -20,6 +22,8 @@ from tests.llm.corpus import (
     with_sources,
 )
 
+SOURCED = "doc_id long, text string, source string"
+
 # A word or two from each of two languages leave real doubt.
 BLENDS = [
     (n, f"{prose(n, 1 + n % 2)} {prose(n, 1 + n % 3, 'bb')}", None) for n in range(1000, 1300)
@@ -39,6 +43,11 @@ def token_matrix(mixture) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.array([rate for *_, rate in rows])
 
 
+def tokens_by_source(mixture) -> dict[str | None, float]:
+    drawn = F.sum(F.col("rate") * F.col("n_tokens"))
+    return dict(rows_of(mixture.plan().groupBy("source").agg(drawn)))
+
+
 def test_held_out_documents_are_placed_in_their_domain(spark, classifier):
     rows = [(n, prose(-n, 20, lang), lang) for n, lang in enumerate(classifier.domains * 20)]
     plan = fit_mixture(documents(spark, rows), classifier).plan()
@@ -69,6 +78,22 @@ def test_sources_and_domains_reach_their_weights_together(spark, classifier):
     assert dict(rows_of(by_source)) == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_thousand_equal_sources_all_keep_their_rate(spark, classifier):
+    docs = frame(spark, SOURCED, [(n, prose(0, 400), f"site {n}") for n in range(1000)])
+    mixture = fit_mixture(docs, classifier, source="source")
+    assert token_matrix(mixture)[1] == pytest.approx([1] * 1000, rel=1e-3)
+    assert_same_rows(mixture.sources.select("available", "target"), [(400.0, 400.0)] * 1000)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_ROW_LIMIT])
+def test_each_of_many_sources_takes_a_weight(spark, classifier, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    weights = {f"site {n}": 300 + n for n in range(300)} | {None: 700}
+    docs = frame(spark, SOURCED, [(n, prose(0, 400), name) for n, name in enumerate(weights)])
+    mixture = fit_mixture(docs, classifier, {"aa": 1}, "source", weights, sum(weights.values()))
+    assert tokens_by_source(mixture) == pytest.approx(weights, rel=1e-3)
+
+
 def test_unreachable_targets_are_approached_as_closely_as_by_a_dense_solver(spark, classifier):
     docs = documents(spark, ordinary_rows(40, words=4) + BLENDS)
     mixture = fit_mixture(docs, classifier, {"aa": 1, "cc": 1}, max_rate=3)
