@@ -115,21 +115,26 @@ def mix_documents(
     data_dir: str,
     weights: Weights | None = None,
     source_weights: Weights | None = None,
+    max_rate: float | None = None,
 ) -> DataFrame:
     """Give each document the rate and copies that bring domains and sources to their weights."""
     docs = read_for_text_work(spark, data_dir, "documents")
-    return fit_document_mixture(docs, weights, source_weights).plan()
+    return fit_document_mixture(docs, weights, source_weights, max_rate).plan()
 
 
 def fit_document_mixture(
-    docs: DataFrame, weights: Weights | None = None, source_weights: Weights | None = None
+    docs: DataFrame,
+    weights: Weights | None = None,
+    source_weights: Weights | None = None,
+    max_rate: float | None = None,
 ) -> Mixture:
     """Fit rates for the documents' ``source`` and for domains that are learned from ``lang``.
 
     Every document is placed by its words, also if its ``lang`` is null, wrong or one of several.
+    Rates have no ceiling unless ``max_rate`` sets one, and a warning tells of any missed target.
     """
     classifier = train_domain_classifier(docs.select("text", F.col("lang").alias("domain")))
-    return fit_mixture(docs, classifier, weights, "source", source_weights)
+    return fit_mixture(docs, classifier, weights, "source", source_weights, max_rate=max_rate)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ there may be any number of them. Only Spark's built-in functions are used.
 
 import json
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtick.llm.domains import DomainClassifier, total
@@ -23,11 +24,14 @@ from roadtick.workspace import Scratch, materialise
 
 Weights = Mapping[str | None, float]
 
-# Tried side by side in each step. The first always descends; overlapping totals need the others.
-_STEP_LENGTHS = (1.0, 1.5, 2.0, 4.0, 16.0, 64.0)
+# Tried side by side in each step. The short ones are safe; overlapping totals need the others.
+_STEP_LENGTHS = (0.5, 1.0, 1.5, 2.0, 4.0, 16.0, 64.0)
 _MAX_STEPS = 60
 _TOLERANCE = 5e-5
 
+# A total is reported if it is off by more than this share of its target, and by more than a token.
+_MISSED_SHARE = 0.01
+
 # A source with all its moves counts as this many rows towards the limit for broadcasts.
 _NARROW_ROWS_PER_SOURCE = 20
 
@@ -35,14 +39,26 @@ _NARROW_ROWS_PER_SOURCE = 20
 _SOURCE_PLACE = 0
 
 
+class MissedTargetWarning(UserWarning):
+    """The fitted rates leave some domain or source away from its target."""
+
+
 class Total(NamedTuple):
-    """A domain's or source's tokens. It misses its target only if no allowed rates can reach it."""
+    """A domain's or source's tokens: in the corpus, by its weight, and at the fitted rates."""
 
     available: float
     target: float
     expected: float
 
 
+class _Outcome(NamedTuple):
+    """A step's ``loss``, and the largest relative ``miss`` and ``change`` of any one total."""
+
+    loss: float
+    miss: float
+    change: float
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted ``rates``, and the totals of the ``domains`` and of the column ``source``'s values.
@@ -83,15 +99,19 @@ def fit_mixture(
     source: str | None = None,
     source_weights: Weights | None = None,
     tokens: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float | None = None,
 ) -> Mixture:
-    """Find rates from 0 to ``max_rate`` that share ``tokens`` among the domains by ``weights``.
+    """Find non-negative rates that share ``tokens`` among the domains by ``weights``.
 
     If ``source`` names a column, they also share them among its values by ``source_weights``. Every
     value has a target of its own, and so has null, under ``None``. What the weights leave out gets
     no tokens. By default they are the square roots of the present sizes, which lifts the small
     ones, and the corpus keeps its number of tokens.
 
+    Rates have no ceiling unless ``max_rate`` sets one. If targets are missed, because of it,
+    because they contradict each other or because descent runs out of steps, a
+    ``MissedTargetWarning`` says so, and the result's totals tell by how much.
+
     Descent starts from rate 1. Documents without words keep that rate, as do all if there is
     neither a domain nor a source. A repeated row counts, and is sampled, each time.
     """
@@ -110,8 +130,27 @@ def fit_mixture(
         targets = _targets(dict(zip(classifier.domains, available)), weights, tokens)
         sources = scratch.materialise(_source_targets(present, source_weights, tokens), "sources")
         rates, expected, sources = _descend(rows, available, targets, sources, max_rate, scratch)
-    totals = map(Total, available, targets, expected)
-    return Mixture(rates, dict(zip(classifier.domains, totals)), source, sources)
+    domains = dict(zip(classifier.domains, map(Total, available, targets, expected)))
+    _report_missed_targets(domains, sources)
+    return Mixture(rates, domains, source, sources)
+
+
+def _report_missed_targets(domains: dict[str, Total], sources: DataFrame) -> None:
+    missed = [
+        f"domain {name!r} gets {expected:.0f} tokens for a target of {target:.0f}"
+        for name, (_, target, expected) in domains.items()
+        if abs(expected - target) > max(_MISSED_SHARE * target, 1)
+    ]
+    gap = F.abs(F.col("expected") - F.col("target"))
+    off = sources.where(gap > F.greatest(_MISSED_SHARE * F.col("target"), F.lit(1.0)))
+    count, worst = off.agg(F.count("*"), F.max_by(F.struct(*off.columns), gap)).first()
+    if count:
+        missed.append(
+            f"source {worst.source!r}, the furthest off of {count}, gets {worst.expected:.0f} "
+            f"tokens for a target of {worst.target:.0f}"
+        )
+    if missed:
+        warnings.warn(f"Missed targets: {'; '.join(missed)}.", MissedTargetWarning, stacklevel=3)
 
 
 def _descend(
@@ -119,36 +158,45 @@ def _descend(
     available: list[float],
     targets: list[float],
     sources: DataFrame,
-    max_rate: float,
+    max_rate: float | None,
     scratch: Scratch,
 ) -> tuple[DataFrame, list[float], DataFrame]:
     """The rows with their best ``rate``, and the domains' and sources' totals at these rates.
 
-    A squared difference is divided by the size of its total, so that small ones count too.
+    A squared difference is divided by the size of its total, so that small ones count too. Descent
+    goes on while any one total is off its target and any one still moves, however small they are.
     """
     sizes = [max(*pair, 1.0) for pair in zip(available, targets)]
     source_size = F.greatest("available", "target", F.lit(1.0))
     source_shortfall = (F.col("target") - F.col("expected")) / source_size
-    n_sources, source_sizes = sources.agg(F.count("*"), F.zeroifnull(F.sum(source_size))).first()
+    n_sources = sources.count()
 
-    def squares(totals: list[float], others: list[float]) -> float:
-        return sum((a - b) ** 2 / size for a, b, size in zip(totals, others, sizes))
+    def judge(reached: list[float], before: list[float], of_sources: Row) -> _Outcome:
+        loss, miss, change = of_sources
+        for now, last, present, target, size in zip(reached, before, available, targets, sizes):
+            loss += (now - target) ** 2 / size
+            miss = max(miss, abs(now - target) / size)
+            change = max(change, abs(now - last) / max(present, last, 1.0))
+        return _Outcome(loss, miss, change)
 
     def summary(reached: Column) -> Column:
-        """What the sources add to a trial's squared distance from the targets and the last step."""
-        loss, change = (
-            F.zeroifnull(F.sum((reached - F.col(name)) ** 2 / source_size))
-            for name in ("target", "expected")
-        )
-        return F.struct(loss.alias("loss"), change.alias("change"))
+        """The ``_Outcome`` of the sources alone."""
+        gap, moved_by = (F.abs(reached - F.col(name)) for name in ("target", "expected"))
+        change = moved_by / F.greatest("available", "expected", F.lit(1.0))
+        parts = F.sum(gap * gap / source_size), F.max(gap / source_size), F.max(change)
+        return F.struct(*map(F.zeroifnull, parts))
 
     # This bounds the curvature along a document's own rate, and so gives it a safe step length.
     stiffness = _dot(_constant([present / size for present, size in zip(available, sizes)]))
     stiffness += F.zeroifnull(F.col("available") / source_size)
     mobility = F.zeroifnull(F.try_divide(F.sign("tokens"), stiffness))
+    totals_per_token = 2 if targets and n_sources else 1
 
     def moved(rate: Column, step: Column) -> Column:
-        return F.least(F.greatest(rate + step * F.col("mobility"), F.lit(0.0)), F.lit(max_rate))
+        """A high rate moves in proportion to itself, so that few steps reach any height."""
+        pace = F.greatest("mobility", F.sign("tokens") * rate / totals_per_token)
+        free = F.greatest(rate + step * pace, F.lit(0.0))
+        return free if max_rate is None else F.least(free, F.lit(max_rate))
 
     def after(moves: list[list[float]], sources: DataFrame) -> DataFrame:
         """Rates are replayed from the moves, which is cheaper than storing them at every step."""
@@ -173,13 +221,11 @@ def _descend(
         sources = totals.where(F.col("place") == _SOURCE_PLACE)
         of_sources = sources.agg(*summaries).first()
 
-        losses = [squares(of_domains[n], targets) + of_sources[n].loss for n in numbers]
-        best = losses.index(min(losses))
-        length, reached = _STEP_LENGTHS[best], of_domains[best]
-        change = squares(reached, expected) + of_sources[best].change
-        progress = math.sqrt(min(change, losses[best]) / max(sum(sizes) + source_sizes, 1))
+        outcomes = [judge(of_domains[number], expected, of_sources[number]) for number in numbers]
+        best = min(numbers, key=lambda number: outcomes[number].loss)
+        length, expected = _STEP_LENGTHS[best], of_domains[best]
+        progress = min(outcomes[best].miss, outcomes[best].change)
         moves.append([length * gap for gap in shortfall])
-        expected = reached
         sources = sources.select(
             "source",
             "available",

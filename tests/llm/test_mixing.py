@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadtick.llm.domains import train_domain_classifier
-from roadtick.llm.mixing import fit_mixture
+from roadtick.llm.jobs import fit_document_mixture
+from roadtick.llm.mixing import MissedTargetWarning, fit_mixture
 from roadtick.toolkit import joins
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -48,6 +49,13 @@ def tokens_by_source(mixture) -> dict[str | None, float]:
     return dict(rows_of(mixture.plan().groupBy("source").agg(drawn)))
 
 
+def hot_and_tiny(spark, hot_rows: int):
+    """One text of 100 words, many times in one source and once in another."""
+    source = F.when(F.col("id") == 0, "tiny").otherwise("hot").alias("source")
+    text = F.lit(prose(0, 100)).alias("text")
+    return spark.range(hot_rows + 1).select(F.col("id").alias("doc_id"), text, source)
+
+
 def test_held_out_documents_are_placed_in_their_domain(spark, classifier):
     rows = [(n, prose(-n, 20, lang), lang) for n, lang in enumerate(classifier.domains * 20)]
     plan = fit_mixture(documents(spark, rows), classifier).plan()
@@ -94,6 +102,22 @@ def test_each_of_many_sources_takes_a_weight(spark, classifier, monkeypatch, bro
     assert tokens_by_source(mixture) == pytest.approx(weights, rel=1e-3)
 
 
+@pytest.mark.parametrize("hot_rows", [999, 50_000])
+def test_a_tiny_source_beside_a_hot_one_reaches_its_target(spark, classifier, recwarn, hot_rows):
+    mixture = fit_mixture(hot_and_tiny(spark, hot_rows), classifier, {"aa": 1}, "source")
+    tiny = 100 * (hot_rows + 1) / (math.sqrt(hot_rows) + 1)
+    expected = {"tiny": tiny, "hot": tiny * math.sqrt(hot_rows)}
+    assert tokens_by_source(mixture) == pytest.approx(expected, rel=1e-3)
+    assert not any(warning.category is MissedTargetWarning for warning in recwarn)
+
+
+def test_a_ceiling_holds_and_reports_the_target_that_it_costs(spark):
+    docs = hot_and_tiny(spark, 999).withColumn("lang", F.lit("aa"))
+    with pytest.warns(MissedTargetWarning, match="'tiny'.* 800 tokens for a target of 3067"):
+        mixture = fit_document_mixture(docs, max_rate=8)
+    assert tokens_by_source(mixture)["tiny"] == 800
+
+
 def test_unreachable_targets_are_approached_as_closely_as_by_a_dense_solver(spark, classifier):
     docs = documents(spark, ordinary_rows(40, words=4) + BLENDS)
     mixture = fit_mixture(docs, classifier, {"aa": 1, "cc": 1}, max_rate=3)
