@@ -4,6 +4,8 @@ Both sides are cut into windows of template tokens (see ``templates``), which ar
 Windows that match at one offset form an alignment. It counts if it fills the slots consistently:
 a question with other parameters still uses one new name wherever the item used one name, and a
 text that only shares the phrasing does not. Case and punctuation play no part.
+
+A window of nothing but slots would fit any list, so it starts no alignment and only extends one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -36,6 +38,9 @@ class LeakRule:
     ``enough_share`` of it. A shorter item must match whole; one below ``shortest_item`` tokens
     cannot be told from chance and never matches. An alignment's consistency is the share of its
     different pairs of old and new slot contents that a one-to-one swap can account for.
+
+    Slots alone tell nothing: a match of the whole item must hold a fixed word, and a match of a
+    part must hold half a ``window`` of them, however far apart.
     """
 
     window: int = 8
@@ -90,15 +95,40 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         wanted = scratch.materialise(_item_windows(benchmark, rule), "item-windows")
-        widths = dict(wanted.groupBy(F.size("item_slots")).count().collect())
-        count = sum(widths.values())
-
-        texts = docs.select(identity(docs).alias("doc"), utf8("text"))
-        candidates = _windows(texts, sorted(widths), _bloom_filter(wanted, count))
-        matches = candidates.join(broadcast_if_small(wanted, count), ["window", "is_literal"])
+        has_word = F.array_contains("item_slots", 0)
+        seeds, lists = wanted.where(has_word), wanted.where(~has_word)
+
+        texts = docs.select(identity(docs).alias("doc"), utf8("text").alias("text"))
+        candidates, count = _candidates(texts, seeds)
+        matches = candidates.join(broadcast_if_small(seeds, count), ["window", "is_literal"])
+        if not lists.isEmpty():
+            matches = scratch.materialise(matches, "seed-matches")
+            matches = matches.unionByName(_extensions(texts, matches, lists))
         return materialise(_best_readings(_consistent_alignments(matches, rule), rule), "leaks")
 
 
+def _candidates(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """The windows of the texts that may be among those ``wanted``, and how many are wanted."""
+    widths = dict(wanted.groupBy(F.size("item_slots")).count().collect())
+    count = sum(widths.values())
+    return _windows(texts, sorted(widths), _bloom_filter(wanted, count)), count
+
+
+def _extensions(texts: DataFrame, matches: DataFrame, lists: DataFrame) -> DataFrame:
+    """The matches of ``lists``, the windows that are all slots, at the offsets of ``matches``.
+
+    Only texts that match such an item are cut again, and a window is compared at one position.
+    """
+    shift = (F.col("position") - F.col("item_position")).alias("shift")
+    alignments = matches.select("doc", "item", "is_literal", shift).distinct()
+    wanted = alignments.join(lists, ["item", "is_literal"])
+    wanted = wanted.withColumn("position", F.col("item_position") + F.col("shift")).drop("shift")
+    aligned = wanted.select("doc").distinct()
+    texts = join_findings(texts, aligned, "doc", "left_semi", are_rare=True)
+    candidates, _ = _candidates(texts, lists)
+    return candidates.join(wanted, ["doc", "position", "window", "is_literal"])
+
+
 def _windows(
     texts: DataFrame, widths: Sequence[int], is_wanted: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
@@ -117,15 +147,13 @@ def _windows(
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The items' windows, but for those that are mostly slots and so would fit any list."""
+    """All windows of the items; an item that is shorter than a window has one, of its length."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     widths = range(min(rule.shortest_item, rule.window), rule.window + 1)
     texts = benchmark.select(item, utf8("text")).distinct()
     windows = _windows(texts, widths, lambda hashes: np.ones(len(hashes), bool))
 
-    width = F.size("slots")
-    is_telling = 2 * F.size(F.array_remove("slots", 0)) <= width
-    return windows.where((width == F.least("tokens", F.lit(rule.window))) & is_telling).select(
+    return windows.where(F.size("slots") == F.least("tokens", F.lit(rule.window))).select(
         "window",
         "is_literal",
         "item",
@@ -184,19 +212,22 @@ def _consistent_alignments(matches: DataFrame, rule: LeakRule) -> DataFrame:
 def _best_readings(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     """Add up each reading's alignments of an item, and keep the better reading if it is enough."""
     changed = F.when(F.col("old") != F.col("new"), F.col("place"))
+    fixed = F.when(F.col("old") == 0, F.col("place"))
     readings = (
         alignments.select("doc", "item", "is_literal", "item_tokens", F.inline("pairs"))
         .groupBy("doc", "item", "is_literal", "item_tokens")
         .agg(
             F.size(F.collect_set("place")).alias("matched_tokens"),
             F.size(F.collect_set(changed)).alias("changed_slots"),
+            F.size(F.collect_set(fixed)).alias("fixed_words"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
     )
     has_tokens = F.col("matched_tokens") >= rule.enough_tokens
+    is_telling = (2 * F.col("fixed_words") >= rule.window) | (F.col("coverage") == 1)
     evidence = F.struct("coverage", "is_literal", "matched_tokens", "changed_slots")
     return (
-        readings.where(has_tokens | (F.col("coverage") >= rule.enough_share))
+        readings.where(is_telling & (has_tokens | (F.col("coverage") >= rule.enough_share)))
         .groupBy("doc", "item")
         .agg(F.max(evidence).alias("best"))
         .select("doc", "item", "best.*")

@@ -62,6 +62,41 @@ def test_copies_and_consistent_swaps_are_leaks_and_lookalikes_are_not(spark, ben
     }
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_ROW_LIMIT])
+def test_items_that_are_mostly_slots_are_found_swapped(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    old, new = (", ".join(map(str, range(first, first + 20))) for first in (10, 50))
+    # Questions and passages made up for the test.
+    items = [
+        "Ann walks 5 miles and Bob walks 3 miles in 2 hours. How far?",
+        "Ann: 5 miles, Bob: 3 miles, Cy: 9 miles, who won?",
+        f"sort {old}",
+        old,
+    ]
+    passages = {
+        "swapped": "Tom walks 7 km and Sue walks 4 km in 6 days. How far?",
+        "cut short": "Tom walks 7 km and Sue walks 4 km in 6 days.",
+        "two words": "Tom: 7 km, Sue: 4 km, Al: 1 km, who won?",
+        "long list": f"sort {new}",
+        "inconsistent": "Tom walks 7 km and Tom walks 7 days in 7 euros. How far?",
+        "inconsistent list": f"sort {new[:28]}{'1, ' * 13}",
+        "other words": "Tom: 7 km, Sue: 4 km, Al: 1 km, who knew?",
+        "bare list": new,
+    }
+    names = list(passages)
+    rows = [(n, f"{prose(n)}. {passages[name]} {prose(-n)}", None) for n, name in enumerate(names)]
+    leaks = find_leaks(documents(spark, rows * 2), frame(spark, ITEMS, list(enumerate(items))))
+    assert_same_rows(
+        [(names[doc], *rest) for doc, *rest in rows_of(leaks)],
+        [
+            ("swapped", 0, 14, 1.0, 8),
+            ("cut short", 0, 12, 12 / 14, 8),
+            ("two words", 1, 11, 1.0, 9),
+            ("long list", 2, 21, 1.0, 20),
+        ],
+    )
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_ROW_LIMIT])
 def test_excerpts_count_as_in_a_search_of_all_pairs(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
