@@ -2,16 +2,17 @@
 
 Blocks with the same path from the root play the same part in a page, and the paths of an article
 hold long, punctuated text (Wu et al., "Web News Extraction via Path Ratios", 2013). Each path's
-length and punctuation ratios are fused into one score. Smoothing lends the best scores to paths
-close to them, which keeps an article's headings, lists and tables, and a threshold then selects the
+length and punctuation ratios are fused into one score. Smoothing lends every path's score to those
+close to it, which keeps an article's headings, lists and tables, and a threshold then selects the
 paths whose blocks are returned. What a path's own steps say, such as ``nav`` or ``comments``,
 weighs on its score. Each page is read on its own, so nothing is shuffled.
 """
 
-import heapq
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 import pyarrow as pa
@@ -51,8 +52,7 @@ _FURNITURE_WEIGHT, _CONTENT_WEIGHT, _HEADLINE_FACTOR = 0.0, 4.0, 5.0
 # A block of this length is prose even without punctuation.
 _PROSE_CHARS = 80
 
-# So many of the best paths lend their score, and this share of it crosses each border of an area.
-_LENDERS = 8
+# This share of a lent score crosses each border of an area, the larger one within one article.
 _CROSSING_SHARE, _CROSSING_SHARE_IN_ARTICLE = 0.3, 0.75
 
 
@@ -79,14 +79,6 @@ class _Path:
         ratios = [total / n for total in (prose, marks) for n in (self.blocks, len(self.boxes))]
         return self.weight * math.prod(ratios) ** 0.25 * prose / self.chars
 
-    def nearness(self, other: Self) -> float:
-        """The share of ``other``'s score that this path may borrow."""
-        if not self.weight:
-            return 0.0
-        borders = len(set(self.areas).symmetric_difference(other.areas))
-        in_one_article = self.article is not None and self.article is other.article
-        return (_CROSSING_SHARE_IN_ARTICLE if in_one_article else _CROSSING_SHARE) ** borders
-
 
 def main_text(html: Column | str = "html", threshold: float = THRESHOLD) -> Column:
     """The article's blocks in page order, one per line, with character references decoded.
@@ -106,12 +98,11 @@ def _extract(html: str, threshold: float) -> str:
     blocks, elements = parse_blocks(html)
     paths = _tag_paths(blocks, elements)
     fused = {path: path.fused_score() for path in dict.fromkeys(paths)}
-    lenders = heapq.nlargest(_LENDERS, fused, key=fused.get)
+    loans = _best_loans(fused)
     bar = threshold * max(fused.values(), default=0)
 
     def smoothed(path: _Path) -> float:
-        loans = (fused[lender] * path.nearness(lender) for lender in lenders if lender is not path)
-        return fused[path] + max(loans, default=0) * (1 - path.link_chars / path.chars)
+        return fused[path] + loans[path] * (1 - path.link_chars / path.chars)
 
     selected = {path for path in fused if bar and smoothed(path) >= bar}
     kept, introduces = [], False
@@ -124,6 +115,48 @@ def _extract(html: str, threshold: float) -> str:
     return "\n".join(reversed(kept))
 
 
+def _best_loans(fused: dict[_Path, float]) -> dict[_Path, float]:
+    """The most that each path can borrow from any other. Furniture neither lends nor borrows."""
+    scores = {path: score for path, score in fused.items() if path.weight}
+    borders = {inner: outer for path in scores for outer, inner in pairwise((None, *path.areas))}
+    anywhere = _loans_across(borders, scores, _CROSSING_SHARE)
+    in_article = _loans_across(
+        {area: outer for area, outer in borders.items() if area.article not in (None, area)},
+        {path: score for path, score in scores.items() if path.article},
+        _CROSSING_SHARE_IN_ARTICLE,
+    )
+    return {path: max(anywhere.get(path, 0.0), in_article.get(path, 0.0)) for path in fused}
+
+
+def _loans_across(
+    borders: dict[_Path, _Path | None], scores: dict[_Path, float], share: float
+) -> dict[_Path, float]:
+    """Each path's best loan from another, of whose score a ``share`` crosses each border.
+
+    ``borders`` leads from an area to the one around it, outer areas first; ``None`` is the page.
+    Offers pass up this tree and then down, in linear time. An area keeps its two best, so that
+    whoever made the best one is offered the other.
+    """
+    homes = {path: path.areas[-1] if path.areas else None for path in scores}
+    offers = defaultdict(lambda: (0.0, 0.0))
+
+    def offer(area: _Path | None, score: float) -> None:
+        best, second = offers[area]
+        offers[area] = (score, best) if score > best else (best, max(second, score))
+
+    def best_beside(area: _Path | None, own: float) -> float:
+        best, second = offers[area]
+        return second if own == best else best
+
+    for path, home in homes.items():
+        offer(home, scores[path])
+    for area, outer in reversed(borders.items()):
+        offer(outer, share * offers[area][0])
+    for area, outer in borders.items():
+        offer(area, share * best_beside(outer, share * offers[area][0]))
+    return {path: best_beside(home, scores[path]) for path, home in homes.items()}
+
+
 def _tag_paths(blocks: list[Block], elements: list[Element]) -> list[_Path]:
     """The path of each block. A step is a tag with its class, or else a box's place in the page.
 

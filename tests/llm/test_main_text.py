@@ -1,8 +1,11 @@
 """Articles come out whole and alone, from differently built pages that are made up for the test."""
 
+import random
+
 import pytest
 
-from roadtick.llm.main_text import main_text
+from roadtick.llm.html_blocks import parse_blocks
+from roadtick.llm.main_text import _best_loans, _tag_paths, main_text
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -96,6 +99,31 @@ def test_paragraphs_in_wrappers_of_their_own_stay_together(spark):
     assert extracted(spark, [f"<div>{MENU}</div><div>{wrapped}</div>"]) == ["\n".join(PARAGRAPHS)]
 
 
+@pytest.mark.parametrize("count", [12, 3000])
+def test_every_section_of_a_long_article_keeps_its_list(spark, count):
+    sections = [(PARAGRAPHS[0], PARAGRAPHS[3], f"one {n}", f"two {n}") for n in range(count)]
+    body = "".join("<div><p>{}<p>{}<ul><li>{}<li>{}</ul></div>".format(*each) for each in sections)
+    [text] = extracted(spark, [f"<nav>{MENU}</nav><main>{body}</main>"])
+    assert text.split("\n") == [line for section in sections for line in section]
+
+
+def test_loans_are_those_of_a_search_of_all_pairs():
+    def nearness(path, lender) -> float:
+        share = 0.75 if path.article and path.article is lender.article else 0.3
+        return share ** len(set(path.areas) ^ set(lender.areas)) if path.weight else 0.0
+
+    rng = random.Random(5)
+    tags = "div div div /div /div article /article section /section nav /nav li p".split()
+    for _ in range(200):
+        lengths = rng.choices((0, 1, 2, 40), k=50)
+        pieces = (f"<{rng.choice(tags)}>{'Ka lo, mi. ' * length}" for length in lengths)
+        paths = _tag_paths(*parse_blocks("".join(pieces)))
+        fused = {path: path.fused_score() for path in paths}
+        for path, loan in _best_loans(fused).items():
+            offers = (fused[other] * nearness(path, other) for other in fused if other is not path)
+            assert loan == pytest.approx(max(offers, default=0))
+
+
 def test_a_very_long_article_is_not_cut(spark):
     lines = [f"Line {number}, of many." for number in range(40_000)]
     page = f"<nav>{MENU}</nav><div>{''.join(f'<p>{line}' for line in lines)}</div>"
