trajectories_to_answers: read and decode the topic once

Symptom: The ingest ran one stream per table, so every message was read and parsed twice, and every time and link went into RocksDB state that a one-off load never uses again.
Evidence: With 1,209,988 messages, two stages each scanned the whole topic (9 and 8 task seconds), and the state stage was the costliest of the job (14 task seconds).
Fix: ingest(bulk=True) feeds both tables from one stream: it appends a batch, then upserts the statistics of that batch's dates from four Parquet columns of the history. The chain uses it; endless streams keep their running state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 609 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.22 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3299 -> 2271 s, shuffle 5.54 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 20.44 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 386 -> 537 MB; with hot keys, at 1 GB of input CPU 982 -> 714 s, shuffle 0.84 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -115,7 +115,7 @@ def trajectories_to_answers(
     exported = export_trajectories_csv(spark, data_dir)
     topic = LineTopic(spark, new_folder(spark, "topic"))
     publish_events(replay_events(exported, read_table(spark, data_dir, "replay_runs")), topic)
-    store, job = _new_ingest(topic.stream())
+    store, job = _new_ingest(topic.stream(), bulk=True)
     job.run()
     return all_answers(store.stats.read(period), store.history.read(period))
 
@@ -149,10 +149,12 @@ def ingest_with_store_upkeep(
     return quality.store_contents(store.history.read(), store.stats.read())
 
 
-def _new_ingest(stream: DataFrame, folder: str | None = None) -> tuple[TrafficStore, StreamJob]:
+def _new_ingest(
+    stream: DataFrame, folder: str | None = None, bulk: bool = False
+) -> tuple[TrafficStore, StreamJob]:
     folder = folder or new_folder(stream.sparkSession, "store")
     store = TrafficStore.at(stream.sparkSession, folder)
-    return store, ingest(stream, store, f"{folder}/checkpoint")
+    return store, ingest(stream, store, f"{folder}/checkpoint", bulk=bulk)
 
 
 def _payload_bytes() -> Column:

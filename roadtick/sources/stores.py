@@ -61,6 +61,13 @@ class ParquetTable:
         """The rows that were written under ``label``."""
         return self._scan(commits.parts_labelled(self._commits(), label)).select(*self.schema.names)
 
+    def read_touched_dates(self, label: str) -> DataFrame:
+        """All current rows of the dates, null included, that received rows under ``label``."""
+        seen = self._commits()
+        dates = {part.date for part in commits.parts_labelled(seen, label)}
+        rows = self._resolve([part for part in commits.live_parts(seen) if part.date in dates])
+        return rows.select(*self.schema.names)
+
     def read_touched_hours(self, label: str) -> DataFrame:
         """All current rows of an hourly table in the hours that received rows under ``label``."""
         seen = self._commits()

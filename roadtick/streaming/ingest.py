@@ -33,22 +33,40 @@ def ingest(
     checkpoint: str,
     lateness: str | None = None,
     display: bool = False,
+    bulk: bool = False,
 ) -> StreamJob:
     """Append every event to the history and keep the link statistics current.
 
     An event of any age revises its statistics, at the price of one row of state per time and link
     for good. A ``lateness`` such as ``"1 day"`` bounds the state; older and untimed events then
     reach only the history. The tables are fed independently and agree once both have caught up.
+
+    ``bulk`` is for a backlog that comes in a few large batches. Each message is then read and
+    decoded once instead of once per table, and no state is kept: after a batch is appended, its
+    dates' statistics are computed from all that the history holds of them. That is costly for many
+    small batches, and leaves out expired events. A checkpoint must stay with one of the two ways.
     """
-    if isinstance(store.history, MongoCollection) and not has_offsets(messages):
+    in_mongo = isinstance(store.history, MongoCollection)
+    if in_mongo and not has_offsets(messages):
         raise ValueError("A MongoDB store tells events apart by offsets, which this topic lacks.")
+    if bulk and (in_mongo or lateness):
+        raise ValueError("A bulk ingest needs a Parquet store and takes no limit on lateness.")
     events = decode_events(messages, MESSAGE_ID)
-    stats = link_stats(within_lateness(events, lateness) if lateness else events)
     upsert = displaying(store.stats.upsert, "Link statistics") if display else store.stats.upsert
-    flows = [
-        Flow("history", events, store.history.append, [store.history]),
-        Flow("link_stats", stats, upsert, [store.stats]),
-    ]
+
+    def fill_both(batch: DataFrame, label: str) -> bool:
+        written = store.history.append(batch, label)
+        upsert(link_stats(store.history.read_touched_dates(label)), label)
+        return written
+
+    if bulk:
+        flows = [Flow("bulk", events, fill_both, [store.history, store.stats])]
+    else:
+        stats = link_stats(within_lateness(events, lateness) if lateness else events)
+        flows = [
+            Flow("history", events, store.history.append, [store.history]),
+            Flow("link_stats", stats, upsert, [store.stats]),
+        ]
     return StreamJob(flows, checkpoint, store.stats.read)
 
 
