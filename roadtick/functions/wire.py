@@ -39,8 +39,14 @@ def field_texts(payload: Column) -> Column:
     return F.from_json(payload.cast("string"), "map<string,string>")
 
 
-def field_count(payload: Column) -> Column:
-    """How many fields a JSON object has; null for anything but an object."""
+def field_count(payload: Column, is_complete: Column | bool = False) -> Column:
+    """How many fields a JSON object has; null for anything but an object.
+
+    ``is_complete`` tells where decoding has already found a value for every event field. Such a
+    payload is parsed again only if it has enough commas to hold a further field.
+    """
+    text, found = payload.cast("string"), len(EVENT_FIELDS)
+    has_no_more = F.substring_index(text, ",", found) == text
     # Listing the keys is several times faster than reading the values, but gives up at a bare NaN.
-    keys = F.json_object_keys(payload.cast("string"))
-    return F.array_size(F.coalesce(keys, F.map_keys(field_texts(payload))))
+    keys = F.coalesce(F.json_object_keys(text), F.map_keys(field_texts(payload)))
+    return F.when(F.lit(is_complete) & has_no_more, found).otherwise(F.array_size(keys))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtick.functions.clock import format_time
+from roadtick.functions.readings import all_present
 from roadtick.functions.wire import decode_utf8, field_count
 from roadtick.operators import events, messages, trajectories
 from roadtick.operators.events import HORIZON_SECONDS, TICK_SECONDS, TickGrid
@@ -101,8 +102,9 @@ def republish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history to a new topic; return its messages with their numbers of fields."""
     topic = LineTopic(spark, new_folder(spark, "topic"))
     publish_events(read_table(spark, data_dir, "raw_positions"), topic, in_order=False)
-    received = topic.read().withColumn("field_count", field_count(F.col("value")))
-    return messages.sent_events(received, ["field_count"]).select(*EVENT_FIELDS, "field_count")
+    received = messages.sent_events(topic.read(), ["value"])
+    fields = field_count(F.col("value"), is_complete=all_present(*EVENT_FIELDS))
+    return received.select(*EVENT_FIELDS, fields.alias("field_count"))
 
 
 def replay_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadtick.functions import clock
+from roadtick.functions import clock, wire
+from roadtick.functions.readings import all_present
 from roadtick.operators import events, messages
 from roadtick.plans import ingest, periods, replay
 from roadtick.plans.ingest_sql import FLAT_EVENTS
 from roadtick.schemas import EVENT, EVENT_FIELDS, MESSAGE_ID, conform
-from tests.building import INF, NAN, START, at, event, frame, payload
+from tests.building import INF, NAN, START, at, event, frame, payload, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 VALID_BOUNDS = {
@@ -103,6 +104,40 @@ def test_decoding_keeps_what_is_readable_and_validation_names_the_first_fault(sp
     )
 
 
+def test_fields_are_counted_alike_with_and_without_the_decoded_event(spark):
+    # Odd and damaged payloads, made up for the test.
+    unclosed = payload(event())[:-1]
+    counts = {
+        payload(event()): 8,
+        payload(event(speed=NAN)): 8,
+        payload(event(link=None)): 8,
+        payload(event(link='A,"B":')): 8,
+        payload(event(link={"a": 1})): 8,
+        unclosed + b', "lane": 2}': 9,
+        unclosed + b', "name": 2}': 9,
+        payload(event(link="A,B")).replace(b'"name": 1, ', b""): 7,
+        b"{}": 0,
+        unclosed: None,
+        b"[" + payload(event()) + b"]": None,
+        b"": None,
+        None: None,
+    }
+    sent = frame(spark, "value binary", [(value,) for value in counts])
+    received = messages.sent_events(sent, ["value"])
+    for is_complete in (False, all_present(*EVENT_FIELDS)):
+        counted = received.select("value", wire.field_count(F.col("value"), is_complete))
+        assert dict(rows_of(counted)) == counts
+
+
+def test_null_repeated_and_odd_events_are_republished_with_all_fields(spark, tmp_path):
+    stored = [event(), event(), NOTHING, event(origin="", link='A,"B":'), event(speed=NAN)]
+    write_table(tmp_path, "raw_positions", [{"record_id": 1} | fields for fields in stored])
+    assert_same_rows(
+        replay.republish_history(spark, str(tmp_path)),
+        [(*json.loads(payload(fields)).values(), 8) for fields in stored],
+    )
+
+
 def test_encoding_writes_nulls_and_bare_special_numbers(spark):
     tricky = event(link='"speed":"NaN"', position=INF, spacing=None, speed=NAN)
     [(_, value)] = rows_of(messages.to_messages(frame(spark, EVENT, [tricky])))

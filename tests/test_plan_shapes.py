@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from roadtick.operators.events import replay_events
 from roadtick.operators.fixes import is_fix
 from roadtick.operators.messages import decode_events
-from roadtick.plans import periods, roads, vehicles
+from roadtick.plans import periods, replay, roads, vehicles
 from roadtick.plans.catalogue import all_jobs
 from roadtick.schemas import TABLES
 from roadtick.sources.tables import read_table, read_tables
@@ -120,3 +120,10 @@ def test_filters_do_not_multiply_the_parsing(spark, sample_dir):
 
     lines, runs = read_tables(spark, sample_dir, "trajectory_csv_lines", "replay_runs")
     assert plan_of(replay_events(parse_csv_lines(lines), runs)).count("split(line_text") == 1
+
+
+def test_republished_messages_are_parsed_again_only_when_in_doubt(spark, awkward_dir):
+    plan = plan_of(replay.republish_history(spark, awkward_dir))
+    counting, _, decoding = plan.partition("Generate")
+    assert re.search("CASE WHEN .* ELSE .*jsonObjectKeys", counting)
+    assert decoding.count("from_json") == 1 and "jsonObjectKeys" not in decoding
