@@ -7,9 +7,9 @@ trip's unbroken stretch on one link.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtick.functions.clock import HOUR, seconds_between, window_start
+from roadtick.functions.clock import HOUR, add_seconds, seconds_between, window_number, window_start
 from roadtick.functions.readings import is_standing
-from roadtick.operators.fixes import with_adjacent_fixes
+from roadtick.operators.fixes import MAX_GAP_SECONDS, with_adjacent_fixes
 from roadtick.toolkit.percentiles import percentile_columns, ranked_histogram
 from roadtick.toolkit.ranking import with_share
 from roadtick.toolkit.sequences import (
@@ -77,7 +77,7 @@ def vehicle_trips(fixes: DataFrame) -> DataFrame:
 
 
 def _trip_pieces(fixes: DataFrame) -> DataFrame:
-    """At most two rows for each trip and hour: the hour's last ``visit``, and all before it.
+    """One row for each trip and hour, and another for a ``visit`` that may go on in the next hour.
 
     ``trip`` and ``visit`` are their starts, or null if they began in an earlier hour. ``whole`` is
     set for a trip that is known to lie within its hour.
@@ -110,7 +110,11 @@ def _trip_pieces(fixes: DataFrame) -> DataFrame:
         for end in _ENDS
     }
     visits = _merge_pieces(runs.withColumns(reports), "name", HOUR_NUMBER, "trip", "visit")
-    visits = visits.withColumns({f"{s}_is_over": F.col(s) < F.max(s).over(in_hour) for s in starts})
+    # An hour's last trip and visit are over too, unless a fix of the next hour can continue them.
+    reached_hour = window_number(add_seconds("end_time", MAX_GAP_SECONDS), HOUR)
+    falls_silent = F.max(reached_hour).over(in_hour) == F.col(HOUR_NUMBER)
+    is_over = {s: falls_silent | (F.col(s) < F.max(s).over(in_hour)) for s in starts}
+    visits = visits.withColumns({f"{s}_is_over": F.isnotnull(s) & is_over[s] for s in starts})
     pieces = _close_visits(visits, F.col("visit_is_over")).withColumns(
         {
             "whole": F.when(F.col("trip_is_over"), F.col("trip")),

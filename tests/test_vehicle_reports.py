@@ -33,6 +33,39 @@ def test_a_trip_runs_across_the_hour_and_ends_after_over_a_minute_of_silence(spa
     )
 
 
+def test_a_trip_that_ends_within_its_hour_is_shuffled_as_one_finished_row(spark):
+    scene = [
+        event(1, hour * HOUR + second, link)
+        for hour in range(3)
+        for second, link in ((0, "AB"), (5, "BC"))
+    ]
+    pieces = trips._trip_pieces(fixes_of(spark, scene))
+    assert_same_rows(pieces.select("whole", "visits"), [(at(hour * HOUR), 2) for hour in range(3)])
+
+
+def test_a_trip_goes_on_from_exactly_a_minute_before_the_hour_but_not_from_earlier(spark):
+    after = [(HOUR, "AB", 30.0), (HOUR + 5, "BC", 1.0), (HOUR + 10, "BC", 3.0)]
+    scene = [event(1, HOUR - 60, "AB", 10.0), event(2, HOUR - 60.000001, "AB", 10.0)]
+    scene += [event(name, *place) for name in (1, 2) for place in after]
+    assert_same_rows(
+        trips.vehicle_trips(fixes_of(spark, scene)),
+        [
+            (1, at(HOUR - 60), at(HOUR + 10), "A", "B", 4, 2, 22.0, 10.0, 0),
+            (2, at(HOUR - 60.000001), at(HOUR - 60.000001), "A", "B", 1, 1, 0.0, 10.0, 0),
+            (2, at(HOUR), at(HOUR + 10), "A", "B", 3, 2, 2.0, 10.0, 0),
+        ],
+    )
+
+
+def test_trips_skip_null_keys_and_repeated_records_but_keep_null_and_empty_texts(spark):
+    scene = [event(1, 5 * n, "", 7.0 * n, origin=None, destination="") for n in range(2)]
+    stored = history(spark, [*scene, event(None), event(second=None), event(1, 10, None)])
+    assert_same_rows(
+        trips.vehicle_trips(select_fixes(stored.union(stored))),
+        [(1, at(0), at(5), None, "", 2, 1, 7.0, 10.0, 0)],
+    )
+
+
 def test_each_kind_of_implausible_move_is_named(spark):
     places = [("AB", 0.0), ("AB", 250.0), ("AB", 500.5), ("AB", 9.0), ("CD", 0.0), ("other", 0.0)]
     scene = [event(1, 5 * tick, *place) for tick, place in enumerate(places)]
